@@ -83,3 +83,33 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``shopflow`` importable in Python workers (once per SparkContext).
+
+    Operators that run Python inside tasks (``mapInPandas``,
+    ``applyInPandas``) pickle references to this package's functions; the
+    workers must be able to import it. When the package is not installed on
+    the executors, a zip of it is added with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="shopflow-pkg-")
+    archive = os.path.join(out, "shopflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
