@@ -202,7 +202,8 @@ def file_intake(lines: DataFrame, parts: DataFrame) -> DataFrame:
         F.when(reason.isNull(), F.col("_nonblank") - 1).cast("bigint").alias("data_rows"))
 
 
-def _column_layout(headers: list[tuple[str, str]]) -> tuple[list[str], dict[str, list]]:
+def _column_layout(headers: list[tuple[str, str]],
+                   aliases: dict[str, str] | None = None) -> tuple[list[str], dict[str, list]]:
     """Columns in first-appearance order and, per header text, each column's field position.
 
     ``headers`` is (header text, first file path having it). Names are
@@ -213,7 +214,7 @@ def _column_layout(headers: list[tuple[str, str]]) -> tuple[list[str], dict[str,
     parsed: dict[str, list[str]] = {}
     for text, _ in sorted(headers, key=lambda h: h[1].encode("utf-8")):
         names = _parse_header(text)
-        keys = [n.lower() for n in names]
+        keys = [(aliases or {}).get(n.lower(), n.lower()) for n in names]
         if len(set(keys)) != len(keys):
             raise ValueError(f"header names one column twice (ignoring case): {text!r}")
         parsed[text] = keys
@@ -226,19 +227,29 @@ def _column_layout(headers: list[tuple[str, str]]) -> tuple[list[str], dict[str,
     return [seen[k] for k in order], positions
 
 
-def scan_ledger(spark: SparkSession, folder: str) -> LedgerScan:
-    """List, read, decide and align a folder of CSV parts (no cleaning).
+@dataclass
+class ParsedParts:
+    """Data lines of the accepted parts, as text aligned to the ledger's columns."""
 
-    Raises ``ValueError`` when no listed file is accepted.
+    files: DataFrame             # per-file intake decision
+    strings: DataFrame | None    # _file, _line and one string column per ledger column
+    columns: list[str]           # first-appearance spelling, files in path order
+    positions: dict[str, list]   # header text -> 1-based field position of each column (None if absent)
+
+
+def parse_parts(spark: SparkSession, parts: DataFrame, aliases: dict[str, str] | None = None) -> ParsedParts:
+    """Read, decide and align the listed parts; ``strings`` is None when no part is accepted.
+
+    ``aliases`` maps lowercased header names onto other names (for example
+    ``{"qty": "quantity"}``) before columns are matched.
     """
-    parts = list_csv_parts(spark, folder)
     lines = read_lines(parts)
     intake = file_intake(lines, parts)
     accepted = intake.where(F.col("status") == "accepted").select("file_path", "header", "header_line")
     variants = accepted.groupBy("header").agg(F.min("file_path").alias("first_path")).collect()
     if not variants:
-        raise ValueError(f"no readable CSV file in {folder}")
-    columns, positions = _column_layout([(r["header"], r["first_path"]) for r in variants])
+        return ParsedParts(files=intake, strings=None, columns=[], positions={})
+    columns, positions = _column_layout([(r["header"], r["first_path"]) for r in variants], aliases)
     width = max(len(_parse_header(h)) for h in positions) + 1
     wide = ", ".join(f"f{i} string" for i in range(width))
 
@@ -253,11 +264,24 @@ def scan_ledger(spark: SparkSession, folder: str) -> LedgerScan:
     raw_cols = [missing_to_null(F.try_element_at(F.col("_f"), F.col("_pos")[i])).alias(c)
                 for i, c in enumerate(columns)]
     strings = aligned.select("_file", "_line", *raw_cols)
+    return ParsedParts(files=intake, strings=strings, columns=columns, positions=positions)
 
-    types = infer_types(strings, columns)
-    typed = strings.select("_file", "_line", *[cast_to(F.col(f"`{c}`"), types[c]).alias(c) for c in columns])
-    everywhere = frozenset(c for i, c in enumerate(columns) if all(p[i] is not None for p in positions.values()))
-    return LedgerScan(files=intake, rows=typed, columns=columns, types=types, in_every_file=everywhere)
+
+def scan_ledger(spark: SparkSession, folder: str) -> LedgerScan:
+    """List, read, decide, align and type a folder of CSV parts (no cleaning).
+
+    Raises ``ValueError`` when no listed file is accepted.
+    """
+    parsed = parse_parts(spark, list_csv_parts(spark, folder))
+    if parsed.strings is None:
+        raise ValueError(f"no readable CSV file in {folder}")
+    columns = parsed.columns
+    types = infer_types(parsed.strings, columns)
+    typed = parsed.strings.select("_file", "_line",
+                                  *[cast_to(F.col(f"`{c}`"), types[c]).alias(c) for c in columns])
+    everywhere = frozenset(c for i, c in enumerate(columns)
+                           if all(p[i] is not None for p in parsed.positions.values()))
+    return LedgerScan(files=parsed.files, rows=typed, columns=columns, types=types, in_every_file=everywhere)
 
 
 def infer_types(strings: DataFrame, columns: list[str]) -> dict[str, str]:
