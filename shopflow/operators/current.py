@@ -36,9 +36,22 @@ def latest_rows(df: DataFrame, key: str, version: str) -> DataFrame:
     return picked.select(key, *[F.col(f"_latest.{c}").alias(c) for c in rest]).select(*cols)
 
 
-def current(df: DataFrame, feed: str) -> DataFrame:
-    """Current rows of a raw feed, by the feed's key and version columns."""
+def current(df: DataFrame, feed: str, columns=()) -> DataFrame:
+    """Current rows of a raw feed, by the feed's key and version columns.
+
+    With ``columns``, only the key, those columns (and the version, for the
+    choice) are carried: rows that share key and version are copies, so
+    projecting first gives the same rows, and the Parquet scan then reads
+    only the needed columns. A struct inside the aggregate would otherwise
+    keep every column alive.
+    """
     key, version = FEED_KEYS[feed]
+    if columns:
+        keep = [key] + [c for c in columns if c != key]
+        if version is None:
+            return df.select(*keep)
+        picked = latest_rows(df.select(*keep, *([version] if version not in keep else [])), key, version)
+        return picked.select(*keep)
     if version is None:
         return df
     return latest_rows(df, key, version)

@@ -26,16 +26,19 @@ CURRENT_LINES_CTE = """cur_lines AS (
   QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY loaded_at DESC) = 1)"""
 
 
-def current_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current(read_feed(spark, base_dir, "shoppers"), "shoppers")
+def current_shoppers(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Current rows of the shoppers feed; with ``columns``, only those (plus the key)."""
+    return current(read_feed(spark, base_dir, "shoppers"), "shoppers", columns)
 
 
-def current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current(read_feed(spark, base_dir, "purchase_orders"), "purchase_orders")
+def current_orders(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Current rows of the purchase_orders feed; with ``columns``, only those (plus the key)."""
+    return current(read_feed(spark, base_dir, "purchase_orders"), "purchase_orders", columns)
 
 
-def current_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current(read_feed(spark, base_dir, "order_lines"), "order_lines")
+def current_lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Current rows of the order_lines feed; with ``columns``, only those (plus the key)."""
+    return current(read_feed(spark, base_dir, "order_lines"), "order_lines", columns)
 
 
 SHOPPER_LIST_SQL = f"WITH {CURRENT_SHOPPERS_CTE} SELECT * FROM cur_shoppers"
@@ -52,7 +55,8 @@ SHOPPER_NAMES_CITIES_SQL = (
 
 def shopper_names_cities(spark: SparkSession, base_dir: str) -> DataFrame:
     """First name, last name and city of every current customer, unchanged."""
-    return current_shoppers(spark, base_dir).select("first_name", "last_name", "city")
+    return current_shoppers(spark, base_dir, "first_name", "last_name", "city") \
+        .select("first_name", "last_name", "city")
 
 
 PRODUCT_CATEGORIES_SQL = "SELECT DISTINCT category FROM products"

@@ -14,8 +14,8 @@ from shopflow.sources.feeds import read_feed
 
 def posting_input(spark: SparkSession, base_dir: str) -> PostingInput:
     return PostingInput(
-        orders=current_orders(spark, base_dir),
-        lines=current_lines(spark, base_dir),
+        orders=current_orders(spark, base_dir, "batch_id", "customer_id", "order_date", "status", "total_amount"),
+        lines=current_lines(spark, base_dir, "order_id", "product_id", "quantity", "unit_price", "discount_pct"),
         customers=read_feed(spark, base_dir, "shoppers").select("customer_id"),
         products=read_feed(spark, base_dir, "products").select("product_id", "stock_qty"),
     )

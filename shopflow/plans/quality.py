@@ -102,7 +102,7 @@ def foreign_key_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def email_unique_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """E-mail addresses (exact text) held by two or more current customers."""
-    shoppers = current(read_feed(spark, base_dir, "shoppers"), "shoppers")
+    shoppers = current(read_feed(spark, base_dir, "shoppers"), "shoppers", ["email"])
     return q.unique_violations(shoppers, "email")
 
 

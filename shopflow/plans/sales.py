@@ -38,8 +38,8 @@ FROM cur_orders o JOIN cur_shoppers s ON o.customer_id = s.customer_id"""
 
 def orders_with_shopper(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current orders joined to their current customer (inner join)."""
-    orders = current_orders(spark, base_dir).select("order_id", "customer_id", "order_date", "total_amount")
-    shoppers = current_shoppers(spark, base_dir).select("customer_id", "first_name", "last_name")
+    orders = current_orders(spark, base_dir, "customer_id", "order_date", "total_amount")
+    shoppers = current_shoppers(spark, base_dir, "first_name", "last_name")
     return orders.join(shoppers, "customer_id", "inner") \
         .select("order_id", "order_date", "first_name", "last_name", "total_amount")
 
@@ -51,8 +51,8 @@ FROM cur_shoppers s LEFT JOIN cur_orders o ON o.customer_id = s.customer_id"""
 
 def shoppers_left_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every current customer with each of their orders, or one row of nulls."""
-    shoppers = current_shoppers(spark, base_dir).select("customer_id", "first_name", "last_name")
-    orders = current_orders(spark, base_dir).select("customer_id", "order_id", "status")
+    shoppers = current_shoppers(spark, base_dir, "first_name", "last_name")
+    orders = current_orders(spark, base_dir, "customer_id", "status")
     return shoppers.join(orders, "customer_id", "left") \
         .select("customer_id", "first_name", "last_name", "order_id", "status")
 
@@ -69,8 +69,8 @@ def order_line_details(spark: SparkSession, base_dir: str) -> DataFrame:
     The order side only filters (a semi join on the current order keys), so
     no order column is carried through the shuffle.
     """
-    lines = current_lines(spark, base_dir)
-    order_keys = current_orders(spark, base_dir).select("order_id")
+    lines = current_lines(spark, base_dir, "order_id", "product_id", "quantity", "unit_price", "discount_pct")
+    order_keys = read_feed(spark, base_dir, "purchase_orders").select("order_id").distinct()
     products = read_feed(spark, base_dir, "products").select("product_id", "product_name")
     return lines.join(order_keys, "order_id", "left_semi") \
         .join(products, "product_id", "inner") \
@@ -84,8 +84,8 @@ FROM cur_shoppers s RIGHT JOIN cur_orders o ON o.customer_id = s.customer_id"""
 
 def orders_right_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every current order with its customer's names (a right outer join)."""
-    shoppers = current_shoppers(spark, base_dir).select("customer_id", "first_name", "last_name")
-    orders = current_orders(spark, base_dir).select("order_id", "customer_id")
+    shoppers = current_shoppers(spark, base_dir, "first_name", "last_name")
+    orders = current_orders(spark, base_dir, "customer_id")
     joined = shoppers.alias("s").join(orders.alias("o"), F.col("s.customer_id") == F.col("o.customer_id"),
                                       "right")
     return joined.select("o.order_id", "o.customer_id", "s.first_name", "s.last_name")
@@ -100,8 +100,8 @@ FROM cur_shoppers s FULL OUTER JOIN cur_orders o ON o.customer_id = s.customer_i
 
 def shopper_order_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full outer match of customers and orders, labelling each row's side."""
-    shoppers = current_shoppers(spark, base_dir).select(F.col("customer_id").alias("shopper_id"))
-    orders = current_orders(spark, base_dir).select("order_id", F.col("customer_id").alias("order_customer_id"))
+    shoppers = read_feed(spark, base_dir, "shoppers").select(F.col("customer_id").alias("shopper_id")).distinct()
+    orders = current_orders(spark, base_dir, "customer_id").select("order_id", F.col("customer_id").alias("order_customer_id"))
     joined = shoppers.join(orders, F.col("shopper_id") == F.col("order_customer_id"), "full")
     side = (F.when(F.col("shopper_id").isNotNull() & F.col("order_id").isNotNull(), "both")
             .when(F.col("order_id").isNull(), "shopper_only").otherwise("order_only"))
@@ -116,7 +116,7 @@ SELECT CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue FROM cur_orders
 
 def delivered_revenue(spark: SparkSession, base_dir: str, status: str = "Delivered") -> DataFrame:
     """Sum of current order totals with status ``status``; null when there is none."""
-    orders = current_orders(spark, base_dir).where(F.col("status") == F.lit(status))
+    orders = current_orders(spark, base_dir, "status", "total_amount").where(F.col("status") == F.lit(status))
     return orders.agg(F.sum("total_amount").cast(MONEY).alias("total_revenue"))
 
 
@@ -149,7 +149,7 @@ def status_totals(orders: DataFrame) -> DataFrame:
 
 def status_count_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order count and value per status, ranked by revenue (the one explicit sort)."""
-    grouped = status_totals(current_orders(spark, base_dir))
+    grouped = status_totals(current_orders(spark, base_dir, "status", "total_amount"))
     # One row per status value: ranking the small grouped result in one
     # partition is cheap.
     w = Window.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("status").asc_nulls_last())
@@ -189,7 +189,7 @@ FROM cur_orders"""
 def delivered_split_counts(spark: SparkSession, base_dir: str, status: str = "Delivered") -> DataFrame:
     """Counts with and without ``status`` in one row; a null status counts in neither."""
     s = F.col("status")
-    return current_orders(spark, base_dir).agg(
+    return current_orders(spark, base_dir, "status").agg(
         F.count_if(s == F.lit(status)).alias("delivered_volume"),
         F.count_if(s != F.lit(status)).alias("non_delivered_volume"))
 
@@ -227,7 +227,8 @@ FROM cur_lines l JOIN products p ON l.product_id = p.product_id GROUP BY p.categ
 def _revenue_by_product_attribute(spark: SparkSession, base_dir: str, attribute: str) -> DataFrame:
     # Lines are first summed per product: the hot product collapses in the
     # partial aggregate and the join to products sees one row per product.
-    per_product = current_lines(spark, base_dir).where(F.col("product_id").isNotNull()) \
+    per_product = current_lines(spark, base_dir, "product_id", "quantity", "unit_price") \
+        .where(F.col("product_id").isNotNull()) \
         .groupBy("product_id").agg(F.sum(_line_gross()).alias("_rev"),
                                    F.sum("quantity").alias("_units"))
     products = read_feed(spark, base_dir, "products").select("product_id", attribute)
@@ -281,7 +282,8 @@ def lifetime_values(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total order value and order count per current customer."""
-    return lifetime_values(current_shoppers(spark, base_dir), current_orders(spark, base_dir))
+    return lifetime_values(current_shoppers(spark, base_dir, "first_name", "last_name"),
+                           current_orders(spark, base_dir, "customer_id", "total_amount"))
 
 
 TOP_CUSTOMERS_BY_VALUE_SQL = f"""WITH {CURRENT_SHOPPERS_CTE}, {CURRENT_ORDERS_CTE}, v AS (
@@ -300,7 +302,8 @@ def top_customers_by_value(spark: SparkSession, base_dir: str, k: int = 10) -> D
     ``orderBy().limit()`` plans as a distributed top-k: each partition keeps
     its best ``k`` rows and only those reach the final merge.
     """
-    values = lifetime_values(current_shoppers(spark, base_dir), current_orders(spark, base_dir))
+    values = lifetime_values(current_shoppers(spark, base_dir, "first_name", "last_name"),
+                           current_orders(spark, base_dir, "customer_id", "total_amount"))
     top = values.orderBy(F.col("lifetime_value").desc(), F.col("customer_id").asc()).limit(k)
     w = Window.orderBy(F.col("lifetime_value").desc(), F.col("customer_id").asc())
     return top.withColumn("rank", F.row_number().over(w).cast("int")) \
@@ -317,7 +320,7 @@ SELECT c AS cancelled_value, a AS total_value,
 
 def cancellation_loss(spark: SparkSession, base_dir: str, status: str = "Cancelled") -> DataFrame:
     """Cancelled order value as a percentage of all current order value."""
-    orders = current_orders(spark, base_dir)
+    orders = current_orders(spark, base_dir, "status", "total_amount")
     totals = orders.agg(
         F.coalesce(F.sum(F.when(F.col("status") == F.lit(status), F.col("total_amount"))),
                    F.lit(0)).cast(MONEY).alias("cancelled_value"),
@@ -334,8 +337,8 @@ FROM cur_shoppers s LEFT JOIN cur_orders o ON o.customer_id = s.customer_id GROU
 
 
 def _per_customer_joined(spark: SparkSession, base_dir: str, attribute: str) -> DataFrame:
-    shoppers = current_shoppers(spark, base_dir).select("customer_id", attribute)
-    per_customer = _orders_per_customer(current_orders(spark, base_dir))
+    shoppers = current_shoppers(spark, base_dir, attribute)
+    per_customer = _orders_per_customer(current_orders(spark, base_dir, "customer_id", "total_amount"))
     return shoppers.join(per_customer, "customer_id", "left")
 
 
@@ -376,8 +379,8 @@ WHERE o.total_amount IS NOT NULL GROUP BY s.state"""
 
 def state_median_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median order value per customer state, safe when one state dominates."""
-    shoppers = current_shoppers(spark, base_dir).select("customer_id", "state")
-    orders = current_orders(spark, base_dir).where(F.col("total_amount").isNotNull()) \
+    shoppers = current_shoppers(spark, base_dir, "state")
+    orders = current_orders(spark, base_dir, "customer_id", "total_amount").where(F.col("total_amount").isNotNull()) \
         .select("customer_id", "total_amount")
     values = orders.join(shoppers, "customer_id", "inner")
     med = exact_median(values, ["state"], "total_amount", out="median_value", count_out="orders")
@@ -392,7 +395,8 @@ FROM cur_orders WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 def customer_order_recency(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last order date, order count and value per ordering customer."""
-    orders = current_orders(spark, base_dir).where(F.col("customer_id").isNotNull())
+    orders = current_orders(spark, base_dir, "customer_id", "order_date", "total_amount") \
+        .where(F.col("customer_id").isNotNull())
     return orders.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("value"))
@@ -407,7 +411,7 @@ SELECT count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
 
 def repeat_customer_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of ordering customers with two or more current orders."""
-    per_customer = current_orders(spark, base_dir).where(F.col("customer_id").isNotNull()) \
+    per_customer = current_orders(spark, base_dir, "customer_id").where(F.col("customer_id").isNotNull()) \
         .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     agg = per_customer.agg(F.count(F.lit(1)).alias("buyers"),
                            F.count_if(F.col("n") >= 2).alias("repeat_buyers"))
@@ -425,7 +429,7 @@ FROM cur_orders GROUP BY 1, 2"""
 
 def monthly_status_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order count and value per calendar month of order date and status."""
-    orders = current_orders(spark, base_dir)
+    orders = current_orders(spark, base_dir, "order_date", "status", "total_amount")
     return orders.groupBy(F.trunc("order_date", "month").alias("month"), "status").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("revenue"))
 
@@ -442,7 +446,8 @@ def daily_order_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     The distinct count is done as a second grouping on (date, customer), so
     the hot customer adds one row per date rather than a large set.
     """
-    orders = current_orders(spark, base_dir).where(F.col("order_date").isNotNull())
+    orders = current_orders(spark, base_dir, "order_date", "customer_id", "total_amount") \
+        .where(F.col("order_date").isNotNull())
     per_cust = orders.groupBy("order_date", "customer_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_v"))
     return per_cust.groupBy("order_date").agg(
@@ -486,12 +491,12 @@ def order_total_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     Each line's exact value ``q * p * (100 - d)`` has scale 4; the sum is
     divided by 100 and rounded once, so no per-line rounding drifts.
     """
-    lines = current_lines(spark, base_dir)
+    lines = current_lines(spark, base_dir, "order_id", "quantity", "unit_price", "discount_pct")
     net = _line_gross() * (F.lit(100) - F.coalesce(F.col("discount_pct"), F.lit(0)))
     per_order = lines.groupBy("order_id").agg(F.sum(net).alias("_x"))
     lines_total = F.round(F.coalesce(F.col("_x"), F.lit(0)) / F.lit(100), 2).cast(WIDE_MONEY)
     totals = per_order.select("order_id", lines_total.alias("lines_total"))
-    orders = current_orders(spark, base_dir).select("order_id", "total_amount")
+    orders = current_orders(spark, base_dir, "total_amount")
     joined = orders.join(totals, "order_id", "inner")
     return joined.where(F.col("total_amount").isNull() | (F.col("total_amount") != F.col("lines_total"))) \
         .select("order_id", "total_amount", "lines_total",
@@ -509,7 +514,7 @@ SELECT category, CAST(rk AS INTEGER) AS rank, product_id, product_name, units FR
 
 def top_products_per_category(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` best-selling products by units within each category."""
-    units = current_lines(spark, base_dir).where(F.col("product_id").isNotNull()) \
+    units = current_lines(spark, base_dir, "product_id", "quantity").where(F.col("product_id").isNotNull()) \
         .groupBy("product_id").agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
     products = read_feed(spark, base_dir, "products").select("product_id", "category", "product_name")
     joined = units.join(products, "product_id", "inner")
@@ -537,7 +542,7 @@ def units_per_product(lines: DataFrame) -> DataFrame:
 def stock_after_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock lowered by the summed quantity of all current lines, unchecked."""
     products = read_feed(spark, base_dir, "products").select("product_id", "stock_qty")
-    sold = units_per_product(current_lines(spark, base_dir))
+    sold = units_per_product(current_lines(spark, base_dir, "product_id", "quantity"))
     joined = products.join(sold, "product_id", "left")
     sold_c = F.coalesce(F.col("sold"), F.lit(0)).cast("bigint")
     return joined.select("product_id", "stock_qty", sold_c.alias("sold"),
@@ -556,7 +561,7 @@ WHERE coalesce(s.sold, 0) > coalesce(p.stock_qty, 0)"""
 def overdrawn_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products whose units on current lines exceed their stock (null stock as 0)."""
     products = read_feed(spark, base_dir, "products").select("product_id", "stock_qty")
-    sold = units_per_product(current_lines(spark, base_dir))
+    sold = units_per_product(current_lines(spark, base_dir, "product_id", "quantity"))
     joined = products.join(sold, "product_id", "inner")
     stock = F.coalesce(F.col("stock_qty"), F.lit(0)).cast("int")
     return joined.where(F.col("sold") > stock).select(

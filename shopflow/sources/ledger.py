@@ -214,7 +214,9 @@ def _column_layout(headers: list[tuple[str, str]],
     parsed: dict[str, list[str]] = {}
     for text, _ in sorted(headers, key=lambda h: h[1].encode("utf-8")):
         names = _parse_header(text)
-        keys = [(aliases or {}).get(n.lower(), n.lower()) for n in names]
+        lowered = [n.lower() for n in names]
+        # An alias stands in for a name only when the header lacks that name.
+        keys = [(aliases or {}).get(k, k) if (aliases or {}).get(k, k) not in lowered else k for k in lowered]
         if len(set(keys)) != len(keys):
             raise ValueError(f"header names one column twice (ignoring case): {text!r}")
         parsed[text] = keys
