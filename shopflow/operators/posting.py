@@ -16,6 +16,8 @@ Read literally that is a sequential loop. It is computed here without one:
   bounds meet; at the first order where they differ both are decided
   exactly, so each round fixes at least one more order, and the common
   fixpoint is the sequential answer.
+* Only products whose total demand exceeds their stock can refuse an
+  order, so the rounds run on those products' rows alone.
 
 The prefix sum never gathers a product's whole history in one task, even
 for a product on a tenth of all lines: per-product totals of each load
@@ -109,26 +111,66 @@ def _differs(a: DataFrame, b: DataFrame) -> bool:
     return j.where(~F.col("ok").eqNullSafe(F.col("_ok2"))).limit(1).count() > 0
 
 
-def post_orders(inp: PostingInput) -> PostingResult:
-    """Decide every current order and the resulting stock (see module docstring)."""
+def _contended(demand: DataFrame) -> DataFrame:
+    """Demand rows of products whose total valid demand exceeds their stock.
+
+    Any other product can never refuse an order, whatever was accepted
+    before, so only these rows take part in the rounds.
+    """
+    totals = demand.groupBy("product_id").agg(F.sum("qty").alias("_total"), F.first("stock").alias("_stock"))
+    tight = totals.where(F.col("_total") > F.col("_stock")).select("product_id")
+    return demand.join(tight, "product_id", "left_semi")
+
+
+class _Rounds:
+    """Where each round's bound is kept: Spark checkpoints, or a folder that survives restarts."""
+
+    def __init__(self, spark: SparkSession, folder: str | None):
+        self.spark, self.folder = spark, folder
+
+    def resume(self):
+        if not self.folder:
+            return None
+        from shopflow.operators.merge import committed_tags, snapshot_path
+        tags = committed_tags(self.spark, self.folder)
+        if not tags:
+            return None
+        return tags[-1], self.spark.read.parquet(snapshot_path(self.folder, tags[-1]))
+
+    def keep(self, df: DataFrame, k: int) -> DataFrame:
+        if not self.folder:
+            return df.checkpoint(eager=True)
+        from shopflow.operators.merge import snapshot_path
+        df.write.mode("overwrite").parquet(snapshot_path(self.folder, k))
+        return self.spark.read.parquet(snapshot_path(self.folder, k))
+
+
+def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResult:
+    """Decide every current order and the resulting stock (see module docstring).
+
+    With ``rounds_dir`` every round's bound is written there, and a job
+    restarted with the same inputs continues from the last finished round.
+    """
     spark = inp.orders.sparkSession
     checkpoint_dir(spark)
     checks = order_rule_checks(inp).checkpoint(eager=True)
     valid = checks.where(F.size("rules") == 0).select("order_id", "batch_id")
     demand = _demand(inp, valid).checkpoint(eager=True)
-    upper = valid.select("order_id", F.lit(True).alias("ok")).checkpoint(eager=True)
-    rounds = 0
+    tight = _contended(demand).checkpoint(eager=True)
+    store = _Rounds(spark, rounds_dir)
+    resumed = store.resume()
+    if resumed is None:
+        k, bound = 0, store.keep(valid.select("order_id", F.lit(True).alias("ok")), 0)
+    else:
+        k, bound = resumed
+    # Even rounds hold an upper bound of the accepted set, odd rounds a lower one.
     while True:
-        lower = passes(demand, valid, upper).checkpoint(eager=True)
-        rounds += 1
-        if not _differs(lower, upper):
-            final = lower
-            break
-        upper = passes(demand, valid, lower).checkpoint(eager=True)
-        rounds += 1
-        if not _differs(upper, lower):
-            final = upper
+        nxt = store.keep(passes(tight, valid, bound), k + 1)
+        if not _differs(nxt, bound):
+            final = nxt
             break
+        k, bound = k + 1, nxt
+    rounds = k + 1
     decided = checks.join(final, "order_id", "left")
     posted = F.coalesce(F.col("ok"), F.lit(False))
     rules = F.when(F.size("rules") > 0, F.col("rules")) \
@@ -145,11 +187,16 @@ def post_orders(inp: PostingInput) -> PostingResult:
 
 
 def write_posting(spark: SparkSession, inp: PostingInput, result: PostingResult, out_dir: str) -> None:
-    """Write posted orders and their lines, product stock after posting, and refused orders."""
+    """Write posted orders and their lines, product stock after posting, refused orders and all decisions.
+
+    The decisions table is written last; its ``_SUCCESS`` marker says the
+    posting is complete.
+    """
     out = out_dir.rstrip("/")
-    dec = result.decisions
+    dec = result.decisions.checkpoint(eager=True)
     posted_ids = dec.where("posted").select("order_id")
     inp.orders.join(posted_ids, "order_id", "left_semi").write.mode("overwrite").parquet(f"{out}/posted_orders")
     inp.lines.join(posted_ids, "order_id", "left_semi").write.mode("overwrite").parquet(f"{out}/posted_lines")
     result.stock.write.mode("overwrite").parquet(f"{out}/product_stock")
     dec.where(~F.col("posted")).write.mode("overwrite").parquet(f"{out}/refused_orders")
+    dec.write.mode("overwrite").parquet(f"{out}/decisions")

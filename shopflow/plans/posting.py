@@ -21,19 +21,35 @@ def posting_input(spark: SparkSession, base_dir: str) -> PostingInput:
     )
 
 
-def run_posting(spark: SparkSession, base_dir: str):
-    inp = posting_input(spark, base_dir)
-    result = post_orders(inp)
+def _finished(spark: SparkSession, out: str) -> bool:
+    from shopflow.operators.merge import _fs
+    fs, _ = _fs(spark, out)
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/decisions/_SUCCESS")
+    return bool(fs.exists(marker))
+
+
+def run_posting(spark: SparkSession, base_dir: str) -> str:
+    """Post the feeds of ``base_dir`` into the work folder once; returns that folder.
+
+    A finished posting is reused; an interrupted one resumes from its last
+    finished round.
+    """
     tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    write_posting(spark, inp, result, work_dir(spark, "posting", tag))
-    return result
+    out = work_dir(spark, "posting", tag)
+    if not _finished(spark, out):
+        inp = posting_input(spark, base_dir)
+        result = post_orders(inp, rounds_dir=f"{out}/rounds")
+        write_posting(spark, inp, result, out)
+    return out
 
 
 def order_stock_posting(spark: SparkSession, base_dir: str) -> DataFrame:
     """Post every current order all-or-nothing; one row per order with posted true or false."""
-    return run_posting(spark, base_dir).decisions.select("order_id", "batch_id", "posted")
+    out = run_posting(spark, base_dir)
+    return spark.read.parquet(f"{out}/decisions").select("order_id", "batch_id", "posted")
 
 
 def product_stock_after_posting(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock of every product before and after all-or-nothing posting."""
-    return post_orders(posting_input(spark, base_dir)).stock
+    out = run_posting(spark, base_dir)
+    return spark.read.parquet(f"{out}/product_stock")

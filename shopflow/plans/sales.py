@@ -567,3 +567,63 @@ def overdrawn_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.where(F.col("sold") > stock).select(
         "product_id", stock.alias("stock"), "sold", (F.col("sold") - stock).cast("bigint").alias("shortfall"))
 
+
+
+# ---------------------------------------------------------------- cleaning aids
+
+STATUS_SPELLING_VARIANTS_SQL = f"""WITH {CURRENT_ORDERS_CTE}
+SELECT status, CASE lower(trim(status)) WHEN 'pending' THEN 'Pending' WHEN 'shipped' THEN 'Shipped'
+  WHEN 'delivered' THEN 'Delivered' WHEN 'cancelled' THEN 'Cancelled' END AS canonical_status,
+  count(*) AS orders
+FROM cur_orders
+WHERE lower(trim(status)) IN ('pending', 'shipped', 'delivered', 'cancelled')
+  AND status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')
+GROUP BY status"""
+
+
+def status_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status texts that name an allowed status only after trimming and case-folding.
+
+    One row per variant spelling with the allowed status it stands for and
+    the number of current orders carrying it: the input for a cleaning map.
+    """
+    from shopflow.functions import ORDER_STATUSES
+
+    folded = F.lower(F.trim(F.col("status")))
+    canonical = F.lit(None).cast("string")
+    for s in reversed(ORDER_STATUSES):
+        canonical = F.when(folded == F.lit(s.lower()), F.lit(s)).otherwise(canonical)
+    orders = current_orders(spark, base_dir, "status")
+    variants = orders.where(canonical.isNotNull() & ~F.col("status").isin(*ORDER_STATUSES))
+    return variants.groupBy("status").agg(F.first(canonical).alias("canonical_status"),
+                                          F.count(F.lit(1)).alias("orders"))
+
+
+CATEGORY_DISCOUNT_IMPACT_SQL = f"""WITH {CURRENT_LINES_CTE}
+SELECT p.category,
+  CAST(sum(l.quantity * l.unit_price) AS DECIMAL(38,2)) AS gross_revenue,
+  CAST(round(sum(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price * (100 - coalesce(l.discount_pct, 0)))
+       , 0) * 0.01 AS DECIMAL(38,2)) AS net_revenue,
+  CAST(round(sum(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price * coalesce(l.discount_pct, 0)), 0) * 0.01
+       AS DECIMAL(38,2)) AS discount_given
+FROM cur_lines l JOIN products p ON l.product_id = p.product_id GROUP BY p.category"""
+
+
+def category_discount_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gross revenue, revenue after line discounts, and discount given per product category.
+
+    A null discount means none. Lines are summed per product first, so the
+    hot product reaches the join with the product table as one row.
+    """
+    lines = current_lines(spark, base_dir, "product_id", "quantity", "unit_price", "discount_pct") \
+        .where(F.col("product_id").isNotNull())
+    d = F.coalesce(F.col("discount_pct"), F.lit(0))
+    per_product = lines.groupBy("product_id").agg(
+        F.sum(_line_gross()).alias("_g"), F.sum(_line_gross() * (F.lit(100) - d)).alias("_n"),
+        F.sum(_line_gross() * d).alias("_d"))
+    products = read_feed(spark, base_dir, "products").select("product_id", "category")
+    grouped = per_product.join(products, "product_id").groupBy("category").agg(
+        F.sum("_g").alias("_g"), F.sum("_n").alias("_n"), F.sum("_d").alias("_d"))
+    return grouped.select("category", F.col("_g").cast(WIDE_MONEY).alias("gross_revenue"),
+                          F.round(F.col("_n") / F.lit(100), 2).cast(WIDE_MONEY).alias("net_revenue"),
+                          F.round(F.col("_d") / F.lit(100), 2).cast(WIDE_MONEY).alias("discount_given"))

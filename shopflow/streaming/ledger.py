@@ -40,7 +40,7 @@ def ingested_files(spark: SparkSession, state_dir: str) -> set[str]:
     return done
 
 
-def ingest_new_parts(spark: SparkSession, folder: str, state_dir: str, files_per_commit: int = 4,
+def ingest_new_parts(spark: SparkSession, folder: str, state_dir: str, files_per_commit: int = 16,
                      max_commits: int | None = None) -> int:
     """Ingest parts of ``folder`` not yet ingested, oldest first; returns the number of commits made."""
     listing = list_csv_parts(spark, folder).orderBy("modified_at", "file_path").collect()

@@ -3,9 +3,9 @@
 For each new batch the job counts its order rows, the orders never seen in
 earlier batches, the re-sent rows, its order lines and the lines whose
 order is not known yet. It remembers the order ids seen so far in
-``seen/v=<batch>`` (only the new ids of each batch) and commits the batch's
-metrics row to ``metrics/v=<batch>`` last, so a restart continues from the
-first batch without a committed metrics row.
+``seen/v=<batch>`` (only the ids new in that commit) and commits the
+metrics rows to ``metrics/v=<batch>`` last, so a restart continues from
+the first batch without committed metrics.
 """
 
 from __future__ import annotations
@@ -20,36 +20,61 @@ METRICS = ("batch_id bigint, order_rows bigint, new_orders bigint, resent_rows b
 
 
 def _seen(spark: SparkSession, state_dir: str, below: int) -> DataFrame:
+    """Order ids seen in commits that end before batch ``below``."""
     tags = [t for t in committed_tags(spark, f"{state_dir}/seen") if t < below]
+    metrics = set(committed_tags(spark, f"{state_dir}/metrics"))
+    tags = [t for t in tags if t in metrics]
     if not tags:
         return spark.createDataFrame([], "order_id bigint")
-    return spark.read.parquet(*[snapshot_path(f"{state_dir}/seen", t) for t in tags])
+    return spark.read.parquet(*[snapshot_path(f"{state_dir}/seen", t) for t in tags]).select("order_id")
 
 
-def monitor_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame, state_dir: str) -> list[int]:
-    """Process every batch id above the last committed one, ascending; returns those processed."""
+def monitor_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame, state_dir: str,
+                    batches_per_commit: int | None = None) -> list[int]:
+    """Process every batch id above the last committed one, in ascending order.
+
+    Pending batches are processed together, up to ``batches_per_commit`` at
+    a time (all by default), in one set-based pass: an order is new in the
+    first batch that carries it, unless an earlier commit has seen it, and
+    a line is an orphan when its order is first seen after the line's
+    batch or never. The commit's new order ids and then its metrics rows
+    are written under the tag of its last batch. Returns the batch ids
+    processed.
+    """
     done = committed_tags(spark, f"{state_dir}/metrics")
     last = done[-1] if done else None
     ids = orders.select("batch_id").union(lines.select("batch_id")).distinct()
     if last is not None:
         ids = ids.where(F.col("batch_id") > F.lit(last))
+    pending = sorted(r[0] for r in ids.collect())
+    size = batches_per_commit or max(len(pending), 1)
     processed = []
-    for b in sorted(r[0] for r in ids.collect()):
-        ob = orders.where(F.col("batch_id") == F.lit(b)).select("order_id")
-        lb = lines.where(F.col("batch_id") == F.lit(b)).select("order_id")
-        seen = _seen(spark, state_dir, b)
-        batch_ids = ob.distinct()
-        new_ids = batch_ids.join(seen, "order_id", "left_anti")
-        new_ids.write.mode("overwrite").parquet(snapshot_path(f"{state_dir}/seen", b))
-        known = _seen(spark, state_dir, b + 1)
-        order_rows = ob.count()
-        new_orders = spark.read.parquet(snapshot_path(f"{state_dir}/seen", b)).count()
-        line_rows = lb.count()
-        orphans = lb.join(known, "order_id", "left_anti").count()
-        row = [(b, order_rows, new_orders, order_rows - new_orders, line_rows, orphans)]
-        spark.createDataFrame(row, METRICS).coalesce(1).write.mode("overwrite") \
-            .parquet(snapshot_path(f"{state_dir}/metrics", b))
-        processed.append(b)
+    for i in range(0, len(pending), size):
+        group = pending[i:i + size]
+        lo, hi = group[0], group[-1]
+        in_group = F.col("batch_id").between(lo, hi)
+        ob = orders.where(in_group).select("batch_id", "order_id")
+        lb = lines.where(in_group).select("batch_id", "order_id")
+        seen = _seen(spark, state_dir, lo)
+        first = ob.groupBy("order_id").agg(F.min("batch_id").alias("first_batch")) \
+            .join(seen, "order_id", "left_anti")
+        first.write.mode("overwrite").parquet(snapshot_path(f"{state_dir}/seen", hi))
+        first = spark.read.parquet(snapshot_path(f"{state_dir}/seen", hi))
+        order_rows = ob.groupBy("batch_id").agg(F.count(F.lit(1)).alias("order_rows"))
+        new_orders = first.groupBy(F.col("first_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("new_orders"))
+        seen_ids = seen.select("order_id").withColumn("_seen", F.lit(True))
+        orphan = lb.join(first, "order_id", "left").join(seen_ids, "order_id", "left") \
+            .where(F.col("_seen").isNull() & (F.col("first_batch").isNull() | (F.col("first_batch") > F.col("batch_id"))))
+        line_rows = lb.groupBy("batch_id").agg(F.count(F.lit(1)).alias("line_rows"))
+        orphans = orphan.groupBy("batch_id").agg(F.count(F.lit(1)).alias("orphan_lines"))
+        batches = spark.createDataFrame([(b,) for b in group], "batch_id bigint")
+        metrics = batches.join(order_rows, "batch_id", "left").join(new_orders, "batch_id", "left") \
+            .join(line_rows, "batch_id", "left").join(orphans, "batch_id", "left").fillna(0)
+        metrics = metrics.select("batch_id", "order_rows", "new_orders",
+                                 (F.col("order_rows") - F.col("new_orders")).alias("resent_rows"),
+                                 "line_rows", "orphan_lines")
+        metrics.coalesce(1).write.mode("overwrite").parquet(snapshot_path(f"{state_dir}/metrics", hi))
+        processed += group
     return processed
 
 

@@ -1,56 +1,62 @@
 """Streaming order and line metrics with corrections, re-sends and late rows.
 
 Each job reads a folder that receives the feed as files, in arrival order
-(one trigger per file by default), and keeps its result in epoch-versioned
-snapshots under ``state_dir``; the streaming checkpoint lives in
-``state_dir/_checkpoint``. Stopping and starting again resumes from the
-checkpoint without double counting.
+(a few files per trigger), and keeps its keyed state and its result in
+epoch-versioned snapshots under ``state_dir``; the streaming checkpoint
+lives in ``state_dir/_checkpoint``. Stopping and starting again resumes
+from the checkpoint without double counting, because a replayed epoch
+rebuilds its snapshots from the snapshots of the epoch before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.session import ship_package
 from shopflow.streaming import latest_snapshot, previous_snapshot, write_snapshot
 
 # ---------------------------------------------------------------- keyed latest-version state
 
-ORDER_DELTA = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("d_count", T.LongType()),
-    T.StructField("d_cents", T.LongType()),
-    T.StructField("d_valued", T.LongType()),
-])
+def keyed_changes(batch: DataFrame, state_table: str, epoch: int, key: str, version: str,
+                  payload: list[str], state_schema: T.StructType, retention_us: int | None = None):
+    """Compare a micro-batch with the keyed state; return (changes, new state) and commit the state.
+
+    ``changes`` has, for every key whose row in this batch is newer than the
+    stored one, the stored payload (``old_*``, null when the key is new) and
+    the new payload. Exact repeats and rows older than the stored version
+    change nothing. The new state snapshot is written at ``epoch``; with
+    ``retention_us`` keys whose version is older than the newest version
+    seen minus the retention are dropped from it, which bounds the state.
+    All of this is joins and aggregations, JVM-side.
+    """
+    from shopflow.operators.current import latest_rows
+
+    spark = batch.sparkSession
+    incoming = latest_rows(batch.select(key, version, *payload), key, version)
+    prev = previous_snapshot(spark, state_table, epoch, state_schema)
+    stored = prev.select(key, *[F.col(c).alias(f"old_{c}") for c in [version, *payload]])
+    joined = incoming.join(stored, key, "left")
+    changes = joined.where(F.col(f"old_{version}").isNull() | (F.col(version) > F.col(f"old_{version}"))) \
+        .persist()
+    state = prev.join(changes.select(key), key, "left_anti").unionByName(changes.select(key, version, *payload))
+    if retention_us is not None:
+        newest = batch.agg(F.max(version)).first()[0]
+        old_newest = prev.agg(F.max(version)).first()[0]
+        top = max(v for v in (newest, old_newest) if v is not None) if (newest or old_newest) else None
+        if top is not None:
+            state = state.where(F.col(version) >= F.lit(top - retention_us))
+    write_snapshot(state, state_table, epoch)
+    return changes
+
+
 ORDER_STATE = T.StructType([
+    T.StructField("order_id", T.LongType()),
     T.StructField("loaded_us", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("cents", T.LongType()),
 ])
 
-
-def _order_versions(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep one order's latest row; emit -old/+new contributions when it changes."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    top = rows.loc[rows["loaded_us"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and int(top["loaded_us"]) <= int(old[0]):
-        return
-    new_cents = None if pd.isna(top["cents"]) else int(top["cents"])
-    new_status = None if pd.isna(top["status"]) else str(top["status"])
-    out = []
-    if old is not None:
-        out.append((old[1], -1, -(old[2] or 0), -(0 if old[2] is None else 1)))
-    out.append((new_status, 1, new_cents or 0, 0 if new_cents is None else 1))
-    state.update((int(top["loaded_us"]), new_status, new_cents))
-    yield pd.DataFrame(out, columns=["status", "d_count", "d_cents", "d_valued"])
-
-
 TOTALS = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("status_count", T.LongType()),
@@ -59,38 +65,43 @@ TOTALS = T.StructType([
 ])
 
 
-def _apply_status_deltas(table: str):
-    def apply(deltas: DataFrame, epoch: int) -> None:
-        spark = deltas.sparkSession
-        prev = previous_snapshot(spark, table, epoch, TOTALS)
-        step = deltas.select("status", F.col("d_count").alias("status_count"),
-                             F.col("d_cents").alias("cents"), F.col("d_valued").alias("valued"))
-        merged = prev.unionByName(step).groupBy("status").agg(
+def _status_totals_batch(state_dir: str):
+    def apply(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        keyed = batch.select("order_id", F.unix_micros("loaded_at").alias("loaded_us"), "status",
+                             (F.col("total_amount") * 100).cast("bigint").alias("cents"))
+        changes = keyed_changes(keyed, f"{state_dir}/orders", epoch, "order_id", "loaded_us",
+                                ["status", "cents"], ORDER_STATE)
+        removed = changes.where(F.col("old_loaded_us").isNotNull()).select(
+            F.col("old_status").alias("status"), F.lit(-1).cast("bigint").alias("status_count"),
+            (-F.coalesce(F.col("old_cents"), F.lit(0))).alias("cents"),
+            (-F.col("old_cents").isNotNull().cast("bigint")).alias("valued"))
+        added = changes.select("status", F.lit(1).cast("bigint").alias("status_count"),
+                               F.coalesce(F.col("cents"), F.lit(0)).alias("cents"),
+                               F.col("cents").isNotNull().cast("bigint").alias("valued"))
+        prev = previous_snapshot(spark, f"{state_dir}/totals", epoch, TOTALS)
+        merged = prev.unionByName(removed).unionByName(added).groupBy("status").agg(
             F.sum("status_count").alias("status_count"), F.sum("cents").alias("cents"),
             F.sum("valued").alias("valued")).where(F.col("status_count") != 0)
-        write_snapshot(merged.coalesce(1), table, epoch)
+        write_snapshot(merged.coalesce(1), f"{state_dir}/totals", epoch)
+        changes.unpersist()
     return apply
 
 
 def order_status_totals_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                               max_files_per_trigger: int = 1) -> None:
+                               max_files_per_trigger: int = 8) -> None:
     """Run the order stream until every file in ``source_dir`` is processed.
 
     A later row of an order replaces its earlier one (moving the order
-    between statuses), an exact repeat or an older row changes nothing.
-    Per-order state lives in Spark's state store.
+    between statuses); an exact repeat or an older row changes nothing.
+    The latest version of every order is kept in a keyed state table next
+    to the totals, both versioned by epoch.
     """
     from shopflow.sources.feeds import PURCHASE_ORDERS
 
-    ship_package(spark)
     stream = (spark.readStream.schema(PURCHASE_ORDERS).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
-    keyed = stream.select(
-        "order_id", F.unix_micros("loaded_at").alias("loaded_us"), "status",
-        (F.col("total_amount") * 100).cast("bigint").alias("cents"))
-    deltas = keyed.groupBy("order_id").applyInPandasWithState(
-        _order_versions, ORDER_DELTA, ORDER_STATE, "append", "NoTimeout")
-    query = (deltas.writeStream.foreachBatch(_apply_status_deltas(f"{state_dir}/totals"))
+    query = (stream.writeStream.foreachBatch(_status_totals_batch(state_dir))
              .option("checkpointLocation", f"{state_dir}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -104,48 +115,14 @@ def order_status_totals(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- line stream
 
-LINE_DELTA = T.StructType([
-    T.StructField("product_id", T.LongType()),
-    T.StructField("d_lines", T.LongType()),
-    T.StructField("d_units", T.LongType()),
-    T.StructField("d_cents", T.LongType()),
-    T.StructField("d_valued", T.LongType()),
-])
 LINE_STATE = T.StructType([
+    T.StructField("item_id", T.LongType()),
     T.StructField("loaded_us", T.LongType()),
     T.StructField("product_id", T.LongType()),
     T.StructField("quantity", T.LongType()),
     T.StructField("cents", T.LongType()),
 ])
 
-
-def _line_versions(retention_ms: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            # No re-send within the retention: the item's contribution is
-            # final and its state is dropped, which bounds the state size.
-            state.remove()
-            return
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        top = rows.loc[rows["loaded_us"].idxmax()]
-        old = state.get if state.exists else None
-        if old is not None and int(top["loaded_us"]) <= int(old[0]):
-            return
-        out = []
-        if old is not None and old[1] is not None:
-            out.append((old[1], -1, -(old[2] or 0), -(old[3] or 0), -(0 if old[3] is None else 1)))
-        pid = None if pd.isna(top["product_id"]) else int(top["product_id"])
-        qty = None if pd.isna(top["quantity"]) else int(top["quantity"])
-        cents = None if pd.isna(top["cents"]) else int(top["cents"])
-        if pid is not None:
-            out.append((pid, 1, qty or 0, cents or 0, 0 if cents is None else 1))
-        state.update((int(top["loaded_us"]), pid, qty, cents))
-        state.setTimeoutTimestamp(int(top["loaded_us"]) // 1000 + retention_ms)
-        if out:
-            yield pd.DataFrame(out, columns=["product_id", "d_lines", "d_units", "d_cents", "d_valued"])
-    return fn
-
-
 PRODUCT_TOTALS = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("lines", T.LongType()),
@@ -155,40 +132,48 @@ PRODUCT_TOTALS = T.StructType([
 ])
 
 
-def _apply_line_deltas(table: str):
-    def apply(deltas: DataFrame, epoch: int) -> None:
-        spark = deltas.sparkSession
-        prev = previous_snapshot(spark, table, epoch, PRODUCT_TOTALS)
-        step = deltas.select("product_id", F.col("d_lines").alias("lines"), F.col("d_units").alias("units"),
-                             F.col("d_cents").alias("cents"), F.col("d_valued").alias("valued"))
-        merged = prev.unionByName(step).groupBy("product_id").agg(
+def _product_units_batch(state_dir: str, retention_us: int):
+    def apply(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        keyed = batch.select(
+            "item_id", F.unix_micros("loaded_at").alias("loaded_us"), "product_id",
+            F.col("quantity").cast("bigint").alias("quantity"),
+            (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * 100).cast("bigint").alias("cents"))
+        changes = keyed_changes(keyed, f"{state_dir}/items", epoch, "item_id", "loaded_us",
+                                ["product_id", "quantity", "cents"], LINE_STATE, retention_us)
+        removed = changes.where(F.col("old_product_id").isNotNull()).select(
+            F.col("old_product_id").alias("product_id"), F.lit(-1).cast("bigint").alias("lines"),
+            (-F.coalesce(F.col("old_quantity"), F.lit(0))).alias("units"),
+            (-F.coalesce(F.col("old_cents"), F.lit(0))).alias("cents"),
+            (-F.col("old_cents").isNotNull().cast("bigint")).alias("valued"))
+        added = changes.where(F.col("product_id").isNotNull()).select(
+            "product_id", F.lit(1).cast("bigint").alias("lines"),
+            F.coalesce(F.col("quantity"), F.lit(0)).alias("units"),
+            F.coalesce(F.col("cents"), F.lit(0)).alias("cents"),
+            F.col("cents").isNotNull().cast("bigint").alias("valued"))
+        prev = previous_snapshot(spark, f"{state_dir}/products", epoch, PRODUCT_TOTALS)
+        merged = prev.unionByName(removed).unionByName(added).groupBy("product_id").agg(
             *[F.sum(c).alias(c) for c in ("lines", "units", "cents", "valued")]).where(F.col("lines") != 0)
-        write_snapshot(merged, table, epoch)
+        write_snapshot(merged, f"{state_dir}/products", epoch)
+        changes.unpersist()
     return apply
 
 
-def product_units_stream(spark: SparkSession, source_dir: str, state_dir: str, retention: str = "30 days",
-                         max_files_per_trigger: int = 1) -> None:
+def product_units_stream(spark: SparkSession, source_dir: str, state_dir: str, retention_days: int = 30,
+                         max_files_per_trigger: int = 8) -> None:
     """Run the order-line stream: units and gross revenue per product, latest version per item.
 
-    Item state expires once the stream's event time (``loaded_at``) has
-    moved ``retention`` past the item's last version; a re-send arriving
-    later than that would be counted again, so ``retention`` must exceed
-    the longest re-send delay of the feed.
+    Item state is dropped once the newest ``loaded_at`` seen is more than
+    ``retention_days`` past the item's last version, so the state holds only
+    recently loaded items. A re-send arriving later than that would be
+    counted again: the retention must exceed the feed's longest re-send delay.
     """
     from shopflow.sources.feeds import ORDER_LINES
 
-    ship_package(spark)
-    days = int(retention.split()[0])
     stream = (spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
-    keyed = stream.withWatermark("loaded_at", retention).select(
-        "item_id", "loaded_at", F.unix_micros("loaded_at").alias("loaded_us"), "product_id",
-        F.col("quantity").cast("bigint").alias("quantity"),
-        (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * 100).cast("bigint").alias("cents"))
-    deltas = keyed.groupBy("item_id").applyInPandasWithState(
-        _line_versions(days * 86400 * 1000), LINE_DELTA, LINE_STATE, "append", "EventTimeTimeout")
-    query = (deltas.writeStream.foreachBatch(_apply_line_deltas(f"{state_dir}/products"))
+    retention_us = retention_days * 86400 * 1_000_000
+    query = (stream.writeStream.foreachBatch(_product_units_batch(state_dir, retention_us))
              .option("checkpointLocation", f"{state_dir}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -275,7 +260,7 @@ def _daily_windows_batch(state_dir: str, lateness_days: int):
 
 
 def daily_windows_stream(spark: SparkSession, source_dir: str, state_dir: str, lateness_days: int = 30,
-                         max_files_per_trigger: int = 1) -> None:
+                         max_files_per_trigger: int = 8) -> None:
     """Run the daily order-count stream with a lateness bound of ``lateness_days``.
 
     The watermark at a row is the newest order date among rows that arrived

@@ -45,6 +45,8 @@ CASES = [
     (sales.top_products_per_category, sales.TOP_PRODUCTS_PER_CATEGORY_SQL),
     (sales.stock_after_lines, sales.STOCK_AFTER_LINES_SQL),
     (sales.overdrawn_products, sales.OVERDRAWN_PRODUCTS_SQL),
+    (sales.status_spelling_variants, sales.STATUS_SPELLING_VARIANTS_SQL),
+    (sales.category_discount_impact, sales.CATEGORY_DISCOUNT_IMPACT_SQL),
     (quality.primary_key_violations, quality.PRIMARY_KEY_VIOLATIONS_SQL),
     (quality.not_null_violations, quality.NOT_NULL_VIOLATIONS_SQL),
     (quality.domain_violations, quality.DOMAIN_VIOLATIONS_SQL),

@@ -71,3 +71,23 @@ def test_strict_running_max_ignores_ties(spark):
     got = sorted(tuple(r) for r in S.strict_running_max(df, "us", "v", "m", chunk_us=2).select("us", "v", "m").collect())
     assert got == [(1, 10, None), (1, 50, None), (2, 20, 50), (3, 5, 50)]
 
+
+
+def test_batch_monitor_resumes_with_same_result(spark, odd_dir, tmp_dir):
+    from shopflow.sources.feeds import read_feed
+    from shopflow.streaming.monitor import batch_metrics, monitor_batches
+
+    orders = read_feed(spark, odd_dir, "purchase_orders")
+    lines = read_feed(spark, odd_dir, "order_lines")
+    one_go = os.path.join(tmp_dir, "one")
+    monitor_batches(spark, orders, lines, one_go)
+    stepped = os.path.join(tmp_dir, "stepped")
+    ids = sorted(r[0] for r in orders.select("batch_id").distinct().collect())
+    cut = ids[len(ids) // 2]
+    monitor_batches(spark, orders.where(f"batch_id <= {cut}"), lines.where(f"batch_id <= {cut}"), stepped,
+                    batches_per_commit=2)
+    monitor_batches(spark, orders, lines, stepped)
+    assert monitor_batches(spark, orders, lines, stepped) == []
+    a = sorted(tuple(r) for r in batch_metrics(spark, one_go).collect())
+    b = sorted(tuple(r) for r in batch_metrics(spark, stepped).collect())
+    assert a == b
