@@ -35,12 +35,6 @@ def as_date(value) -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
-def pct(numerator: Column, denominator: Column, half_even: bool = False) -> Column:
-    """100 * numerator / denominator to two places; null when the denominator is 0 or null."""
-    ratio = F.try_divide(numerator.cast("double") * F.lit(100.0), denominator.cast("double"))
-    return F.bround(ratio, 2) if half_even else F.round(ratio, 2)
-
-
 def join_null_safe(left, right, keys: list[str], how: str = "inner"):
     """Equi-join on ``keys`` where a null key matches a null key.
 

@@ -35,6 +35,46 @@ def dedupe_keep_first(df: DataFrame, data_cols: list[str], order_cols=ORDER_COLS
                           *[F.col(f"`{c}`") for c in data_cols])
 
 
+def columns_by_type(df: DataFrame, numeric: bool = True, skip=ORDER_COLS) -> list[str]:
+    """Names of the numeric columns, or of all the others (schema only, no job)."""
+    from pyspark.sql.types import NumericType
+
+    return [f.name for f in df.schema.fields
+            if f.name not in skip and isinstance(f.dataType, NumericType) == numeric]
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping duplicates and padding absent columns with nulls.
+
+    Columns that disagree in type are reconciled first: all-numeric
+    disagreements become double, any other disagreement becomes string.
+    Column order is first appearance across the frames.
+    """
+    from pyspark.sql.types import NumericType
+
+    order: list[str] = []
+    kinds: dict[str, set] = {}
+    for df in frames:
+        for f in df.schema.fields:
+            if f.name not in kinds:
+                order.append(f.name)
+                kinds[f.name] = set()
+            kinds[f.name].add(f.dataType)
+    target = {}
+    for c, ts in kinds.items():
+        if len(ts) == 1:
+            target[c] = next(iter(ts))
+        elif all(isinstance(t, NumericType) for t in ts):
+            target[c] = "double"
+        else:
+            target[c] = "string"
+    out = None
+    for df in frames:
+        aligned = df.select(*[F.col(f"`{c}`").cast(target[c]).alias(c) for c in df.columns])
+        out = aligned if out is None else out.unionByName(aligned, allowMissingColumns=True)
+    return out.select(*[F.col(f"`{c}`") for c in order])
+
+
 def lowercase_columns(df: DataFrame, keep=ORDER_COLS) -> DataFrame:
     """Rename every column to lower case; values are untouched."""
     return df.toDF(*[c if c in keep else c.lower() for c in df.columns])

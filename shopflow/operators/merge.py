@@ -1,11 +1,12 @@
 """Upserts into persistent current tables, restart-safe without a table format.
 
 A current table keeps the latest version of every key. It is stored as a
-series of complete snapshots, ``{table}/v=<tag>/``, each written by one
-Spark job. A snapshot counts only once its ``_SUCCESS`` marker exists (the
-file committer writes it last), so a job that dies mid-write leaves nothing
-that a reader or a restart would trust; the retry overwrites the partial
-folder. The newest committed snapshot is the table.
+series of complete snapshots, ``{table}/v=<tag>/attempt=<id>/``, each
+written by one Spark job into a folder of its own. A snapshot counts only
+once its ``_SUCCESS`` marker exists (the file committer writes it last), so
+a job that dies mid-write leaves nothing that a reader or a restart would
+trust, and the retry writes a new attempt instead of deleting anything.
+The newest committed snapshot is the table.
 
 Merging is ``latest_rows(snapshot UNION incoming)``: the greatest version
 wins, ties are identical rows, so the result depends only on the set of
@@ -19,6 +20,8 @@ tag, in ascending order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,16 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def _committed_attempts(spark: SparkSession, fs, version_dir) -> list[str]:
+    done = []
+    for st in fs.listStatus(version_dir):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("attempt="):
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(st.getPath().toString())
+    return sorted(done)
+
+
 def committed_tags(spark: SparkSession, table: str) -> list[int]:
     """Tags of the snapshots of ``table`` that finished writing, ascending."""
     fs, root = _fs(spark, table)
@@ -38,15 +51,40 @@ def committed_tags(spark: SparkSession, table: str) -> list[int]:
     tags = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                tags.append(int(name[2:]))
+        if st.isDirectory() and name.startswith("v=") and _committed_attempts(spark, fs, st.getPath()):
+            tags.append(int(name[2:]))
     return sorted(tags)
 
 
-def snapshot_path(table: str, tag: int) -> str:
-    return f"{table.rstrip('/')}/v={tag:020d}"
+def snapshot_path(spark: SparkSession, table: str, tag: int) -> str:
+    """Folder of the committed snapshot ``tag`` (the first finished attempt)."""
+    fs, _ = _fs(spark, table)
+    version_dir = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/v={tag:020d}")
+    attempts = _committed_attempts(spark, fs, version_dir)
+    if not attempts:
+        raise FileNotFoundError(f"no committed snapshot {tag} in {table}")
+    return attempts[0]
+
+
+def fresh_snapshot_path(table: str, tag: int) -> str:
+    """A new, unused folder for one attempt at writing snapshot ``tag``.
+
+    Every attempt writes its own folder, so a retry after a failure never
+    has to delete what an earlier attempt left behind; readers only trust
+    attempts whose ``_SUCCESS`` marker exists, and attempts at one tag hold
+    the same rows.
+    """
+    return f"{table.rstrip('/')}/v={tag:020d}/attempt={uuid.uuid4().hex}"
+
+
+def write_snapshot(df: DataFrame, table: str, tag: int) -> None:
+    df.write.parquet(fresh_snapshot_path(table, tag))
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Write the ``_SUCCESS`` marker of an attempt folder filled by several writes."""
+    fs, path = _fs(spark, folder)
+    fs.create(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"), False).close()
 
 
 def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
@@ -56,7 +94,7 @@ def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | No
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(snapshot_path(table, tags[-1]))
+    return spark.read.parquet(snapshot_path(spark, table, tags[-1]))
 
 
 def upsert_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str, version: str,
@@ -80,7 +118,7 @@ def upsert_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str
         merged = latest_rows(existing.unionByName(incoming.select(*existing.columns)), key, version)
     if tag is None:
         tag = (tags[-1] + 1) if tags else 0
-    merged.write.mode("overwrite").parquet(snapshot_path(table, tag))
+    write_snapshot(merged, table, tag)
     return True
 
 
@@ -103,6 +141,6 @@ def merge_batches(spark: SparkSession, table: str, feed: DataFrame, key: str, ve
         batch = feed.where(F.col(batch_col) == F.lit(b))
         existing = read_current(spark, table)
         combined = batch if existing is None else existing.unionByName(batch.select(*existing.columns))
-        latest_rows(combined, key, version).write.mode("overwrite").parquet(snapshot_path(table, b))
+        write_snapshot(latest_rows(combined, key, version), table, b)
         merged.append(b)
     return merged

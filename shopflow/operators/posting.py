@@ -135,14 +135,14 @@ class _Rounds:
         tags = committed_tags(self.spark, self.folder)
         if not tags:
             return None
-        return tags[-1], self.spark.read.parquet(snapshot_path(self.folder, tags[-1]))
+        return tags[-1], self.spark.read.parquet(snapshot_path(self.spark, self.folder, tags[-1]))
 
     def keep(self, df: DataFrame, k: int) -> DataFrame:
         if not self.folder:
             return df.checkpoint(eager=True)
-        from shopflow.operators.merge import snapshot_path
-        df.write.mode("overwrite").parquet(snapshot_path(self.folder, k))
-        return self.spark.read.parquet(snapshot_path(self.folder, k))
+        from shopflow.operators.merge import snapshot_path, write_snapshot
+        write_snapshot(df, self.folder, k)
+        return self.spark.read.parquet(snapshot_path(self.spark, self.folder, k))
 
 
 def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResult:
@@ -189,14 +189,13 @@ def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResu
 def write_posting(spark: SparkSession, inp: PostingInput, result: PostingResult, out_dir: str) -> None:
     """Write posted orders and their lines, product stock after posting, refused orders and all decisions.
 
-    The decisions table is written last; its ``_SUCCESS`` marker says the
-    posting is complete.
+    ``out_dir`` must not exist yet; nothing is replaced.
     """
     out = out_dir.rstrip("/")
     dec = result.decisions.checkpoint(eager=True)
     posted_ids = dec.where("posted").select("order_id")
-    inp.orders.join(posted_ids, "order_id", "left_semi").write.mode("overwrite").parquet(f"{out}/posted_orders")
-    inp.lines.join(posted_ids, "order_id", "left_semi").write.mode("overwrite").parquet(f"{out}/posted_lines")
-    result.stock.write.mode("overwrite").parquet(f"{out}/product_stock")
-    dec.where(~F.col("posted")).write.mode("overwrite").parquet(f"{out}/refused_orders")
-    dec.write.mode("overwrite").parquet(f"{out}/decisions")
+    inp.orders.join(posted_ids, "order_id", "left_semi").write.parquet(f"{out}/posted_orders")
+    inp.lines.join(posted_ids, "order_id", "left_semi").write.parquet(f"{out}/posted_lines")
+    result.stock.write.parquet(f"{out}/product_stock")
+    dec.where(~F.col("posted")).write.parquet(f"{out}/refused_orders")
+    dec.write.parquet(f"{out}/decisions")

@@ -67,8 +67,11 @@ def _data(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts with a header row; quotes are doubled, spaces kept."""
-    (df.write.mode("overwrite")
+    """Write a folder of CSV parts with a header row; quotes are doubled, spaces kept.
+
+    The folder must not exist yet: nothing at ``path`` is replaced.
+    """
+    (df.write
      .option("header", True).option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -168,11 +171,13 @@ def ledger_high_value_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows whose total_amount is strictly above the exact median total_amount."""
     cleaned = clean_ledger(scan_ledger(spark, folder))
     data = _data(cleaned.rows)
-    med = exact_median(data, [], "total_amount", out="threshold")
-    picked = data.crossJoin(med).where(F.col("total_amount") > F.col("threshold"))
+    med = exact_median(data, [], "total_amount", out="threshold").first()
     wanted = ["txn_id", "category", "unit_price", "quantity", "total_amount"]
     cols = [F.col(c) if c in data.columns else F.lit(None).alias(c) for c in wanted]
-    return picked.select(*cols, "threshold")
+    if med is None:
+        return data.where(F.lit(False)).select(*cols, F.lit(None).cast("double").alias("threshold"))
+    threshold = F.lit(med["threshold"]).cast("double")
+    return data.where(F.col("total_amount") > threshold).select(*cols, threshold.alias("threshold"))
 
 
 def ledger_category_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.operators.merge import committed_tags, fresh_snapshot_path, mark_committed, snapshot_path
 from shopflow.operators.posting import PostingInput, post_orders, write_posting
 from shopflow.plans.lookups import current_lines, current_orders
 from shopflow.session import work_dir
@@ -21,25 +22,22 @@ def posting_input(spark: SparkSession, base_dir: str) -> PostingInput:
     )
 
 
-def _finished(spark: SparkSession, out: str) -> bool:
-    from shopflow.operators.merge import _fs
-    fs, _ = _fs(spark, out)
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/decisions/_SUCCESS")
-    return bool(fs.exists(marker))
-
-
 def run_posting(spark: SparkSession, base_dir: str) -> str:
-    """Post the feeds of ``base_dir`` into the work folder once; returns that folder.
+    """Post the feeds of ``base_dir`` once; returns the folder holding the results.
 
-    A finished posting is reused; an interrupted one resumes from its last
-    finished round.
+    Results go to a fresh attempt folder that is marked committed only after
+    every table is written. A finished posting is reused; an interrupted one
+    resumes from its last finished round.
     """
     tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    out = work_dir(spark, "posting", tag)
-    if not _finished(spark, out):
-        inp = posting_input(spark, base_dir)
-        result = post_orders(inp, rounds_dir=f"{out}/rounds")
-        write_posting(spark, inp, result, out)
+    root = work_dir(spark, "posting", tag)
+    if committed_tags(spark, f"{root}/result"):
+        return snapshot_path(spark, f"{root}/result", 0)
+    inp = posting_input(spark, base_dir)
+    result = post_orders(inp, rounds_dir=f"{root}/rounds")
+    out = fresh_snapshot_path(f"{root}/result", 0)
+    write_posting(spark, inp, result, out)
+    mark_committed(spark, out)
     return out
 
 

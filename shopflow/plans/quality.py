@@ -9,6 +9,7 @@ tables.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import quality as q
 from shopflow.operators.current import current
 from shopflow.plans.lookups import CURRENT_SHOPPERS_CTE
-from shopflow.session import work_dir
+from shopflow.session import checkpoint_dir, work_dir
 from shopflow.sources.feeds import FEEDS, read_feed
 
 SPECS = [q.SHOPPERS_SPEC, q.PRODUCTS_SPEC, q.ORDERS_SPEC, q.LINES_SPEC]
@@ -175,7 +176,8 @@ def load_shop_tables(spark: SparkSession, base_dir: str, out_dir: str,
     by ``load_status``; ``{out_dir}/{table}`` then holds both the loaded
     table (``load_status=loaded``) and the quarantine with the names of all
     rules each row fails. Children read their parents back from storage,
-    which cuts the lineage between tables.
+    which cuts the lineage between tables. ``out_dir`` must not hold these
+    tables yet: nothing is replaced.
 
     Returns one row per table: rows_read, rows_current, rows_loaded,
     rows_quarantined.
@@ -208,7 +210,7 @@ def load_shop_tables(spark: SparkSession, base_dir: str, out_dir: str,
                             .otherwise(F.col("failed_rules"))).drop("_pk")
         status = F.when(F.size("failed_rules") == 0, "loaded").otherwise("quarantined")
         target = f"{out_dir}/{LOADED_NAMES[spec.name]}"
-        evaluated.withColumn("load_status", status).write.mode("overwrite") \
+        evaluated.withColumn("load_status", status).write \
             .partitionBy("load_status").parquet(target)
         stored = spark.read.parquet(target)
         table = stored.where(F.col("load_status") == "loaded").drop("load_status", "failed_rules")
@@ -218,11 +220,12 @@ def load_shop_tables(spark: SparkSession, base_dir: str, out_dir: str,
         counts = stored.agg(
             F.count(F.lit(1)).alias("rows_current"),
             F.count_if(F.col("load_status") == "loaded").alias("rows_loaded"),
-            F.count_if(F.col("load_status") == "quarantined").alias("rows_quarantined"))
-        read_count = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        summaries.append(read_count.crossJoin(counts).select(
-            F.lit(spec.name).alias("table_name"), "rows_read", "rows_current", "rows_loaded", "rows_quarantined"))
-    return _union(summaries)
+            F.count_if(F.col("load_status") == "quarantined").alias("rows_quarantined")).first()
+        rows_read = raw.count()
+        summaries.append((spec.name, rows_read, counts["rows_current"], counts["rows_loaded"],
+                          counts["rows_quarantined"]))
+    return spark.createDataFrame(summaries, "table_name string, rows_read bigint, rows_current bigint, "
+                                            "rows_loaded bigint, rows_quarantined bigint")
 
 
 def _scoped_dir(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -259,9 +262,8 @@ UNION ALL SELECT 'order_lines', (SELECT count(*) FROM order_lines), (SELECT coun
 
 def shop_tables_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validated load of the four feeds into the job's work folder; returns the load summary."""
-    summary = load_shop_tables(spark, base_dir, _scoped_dir(spark, "shop_tables", base_dir))
-    # The summary is small; materialise it so callers do not re-run the load.
-    return spark.createDataFrame(summary.collect(), summary.schema)
+    out = _scoped_dir(spark, "shop_tables", base_dir) + "/" + uuid.uuid4().hex
+    return load_shop_tables(spark, base_dir, out)
 
 
 # ---------------------------------------------------------------- batch insert
@@ -302,17 +304,18 @@ def insert_order_batch(spark: SparkSession, orders_path: str, batch: DataFrame,
                        shoppers: DataFrame) -> DataFrame:
     """Append ``batch`` to the orders table at ``orders_path`` only if it breaks no rule.
 
-    The batch is validated against the stored table and the violations are
-    materialised first; a refused batch writes nothing. Returns the
+    The batch is materialised first, so the rows checked are the rows
+    written, and validated against the stored table; the violations are
+    materialised too. A refused batch writes nothing. Returns the
     violations (empty when the batch was appended).
     """
+    checkpoint_dir(spark)
     existing = spark.read.parquet(orders_path)
-    violations = order_batch_violations(batch, existing, shoppers)
-    found = violations.collect() if violations.limit(1).count() else []
-    if not found:
-        batch.select(*existing.columns).write.mode("append").parquet(orders_path)
-        return spark.createDataFrame([], violations.schema)
-    return spark.createDataFrame(found, violations.schema)
+    rows = batch.select(*existing.columns).checkpoint(eager=True)
+    violations = order_batch_violations(rows, existing, shoppers).checkpoint(eager=True)
+    if violations.isEmpty():
+        rows.write.mode("append").parquet(orders_path)
+    return violations
 
 
 ORDER_BATCH_INSERT_CHECK_SQL = """WITH b AS (SELECT * FROM purchase_orders

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,14 +70,14 @@ def write_orders_by_year(orders: DataFrame, path: str) -> None:
     Rows are range-partitioned on the date (not hashed on the year, which
     would put a whole year into one task), so every task writes a sorted
     slice of one or two years. Orders without a date go to the year
-    folder for null.
+    folder for null. ``path`` must not exist yet.
     """
     spark = orders.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     (orders.withColumn("order_year", F.year("order_date"))
      .repartitionByRange(n, "order_date")
      .sortWithinPartitions("order_date")
-     .write.mode("overwrite").partitionBy("order_year").parquet(path))
+     .write.partitionBy("order_year").parquet(path))
 
 
 def orders_on_day_from_layout(spark: SparkSession, path: str, day) -> DataFrame:
@@ -98,7 +99,7 @@ ORDERS_YEAR_LAYOUT_SQL = (
 
 def orders_year_layout(spark: SparkSession, base_dir: str, day="2023-06-15") -> DataFrame:
     """Write current orders by year of order date, then read one day's orders from that layout."""
-    path = _table_dir(spark, "orders_by_year", base_dir)
+    path = _table_dir(spark, "orders_by_year", base_dir) + "/" + uuid.uuid4().hex
     write_orders_by_year(current_orders(spark, base_dir), path)
     return orders_on_day_from_layout(spark, path, day)
 

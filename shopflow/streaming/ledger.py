@@ -4,11 +4,11 @@ Spark's file stream source skips file names that start with ``_`` or
 ``.``, which back-office exports do produce, so arrivals are tracked here
 with the same listing the batch reader uses: each run lists the folder,
 takes the parts not yet ingested in ``modified_at`` order, and commits them
-a few files at a time. A commit ``k`` writes its rows to
-``raw/v=k``, its rejected files to ``rejected/v=k`` and, last,
-the list of its files to ``progress/v=k``; only commits whose progress
-entry finished writing count. A restart therefore re-runs an unfinished
-commit with the same files (overwriting its partial output) and never
+a few files at a time. A commit ``k`` writes its rows to ``raw/v=k``, its
+rejected files to ``rejected/v=k`` and, last, the list of its files to
+``progress/v=k`` (each in an attempt folder of its own); only commits whose
+progress entry finished writing count. A restart therefore re-runs an
+unfinished commit with the same files, into new attempt folders, and never
 repeats a finished one.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.merge import committed_tags
+from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
 from shopflow.sources.ledger import list_csv_parts, parse_parts
 
 # The ten standard ledger fields, in order; header names match ignoring case.
@@ -29,14 +29,14 @@ FIELD_ALIASES = {"qty": "quantity"}
 RAW_SCHEMA = "file_path string, line_no int, " + ", ".join(f"{c} string" for c in LEDGER_FIELDS)
 
 
-def _commit_dir(state_dir: str, part: str, k: int) -> str:
-    return f"{state_dir.rstrip('/')}/{part}/v={k:020d}"
+def _commit_dir(spark: SparkSession, state_dir: str, part: str, k: int) -> str:
+    return snapshot_path(spark, f"{state_dir.rstrip('/')}/{part}", k)
 
 
 def ingested_files(spark: SparkSession, state_dir: str) -> set[str]:
     done = set()
     for k in committed_tags(spark, f"{state_dir}/progress"):
-        done.update(r[0] for r in spark.read.parquet(_commit_dir(state_dir, "progress", k)).collect())
+        done.update(r[0] for r in spark.read.parquet(_commit_dir(spark, state_dir, "progress", k)).collect())
     return done
 
 
@@ -60,11 +60,11 @@ def ingest_new_parts(spark: SparkSession, folder: str, state_dir: str, files_per
             rows = parsed.strings.select(F.col("_file").alias("file_path"), F.col("_line").alias("line_no"), *cols)
         else:
             rows = spark.createDataFrame([], RAW_SCHEMA)
-        rows.write.mode("overwrite").parquet(_commit_dir(state_dir, "raw", k))
+        write_snapshot(rows, f"{state_dir}/raw", k)
         rejected = parsed.files.where(F.col("status") == "rejected").select("file_path", "reason")
-        rejected.write.mode("overwrite").parquet(_commit_dir(state_dir, "rejected", k))
-        spark.createDataFrame([(r["file_path"],) for r in group], "file_path string") \
-            .write.mode("overwrite").parquet(_commit_dir(state_dir, "progress", k))
+        write_snapshot(rejected, f"{state_dir}/rejected", k)
+        write_snapshot(spark.createDataFrame([(r["file_path"],) for r in group], "file_path string"),
+                       f"{state_dir}/progress", k)
         k += 1
         made += 1
     return made
@@ -73,8 +73,8 @@ def ingest_new_parts(spark: SparkSession, folder: str, state_dir: str, files_per
 def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """All rows of finished commits."""
     tags = committed_tags(spark, f"{state_dir}/progress")
-    paths = [_commit_dir(state_dir, "raw", k) for k in tags
-             if k in set(committed_tags(spark, f"{state_dir}/raw"))]
+    raw_done = set(committed_tags(spark, f"{state_dir}/raw"))
+    paths = [_commit_dir(spark, state_dir, "raw", k) for k in tags if k in raw_done]
     if not paths:
         return spark.createDataFrame([], RAW_SCHEMA)
     return spark.read.schema(RAW_SCHEMA).parquet(*paths)
@@ -82,7 +82,7 @@ def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def rejected_parts(spark: SparkSession, state_dir: str) -> DataFrame:
     tags = committed_tags(spark, f"{state_dir}/progress")
-    paths = [_commit_dir(state_dir, "rejected", k) for k in tags]
+    paths = [_commit_dir(spark, state_dir, "rejected", k) for k in tags]
     if not paths:
         return spark.createDataFrame([], "file_path string, reason string")
     return spark.read.parquet(*paths)

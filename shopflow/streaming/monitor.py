@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.merge import committed_tags, snapshot_path
+from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
 
 METRICS = ("batch_id bigint, order_rows bigint, new_orders bigint, resent_rows bigint, "
            "line_rows bigint, orphan_lines bigint")
@@ -26,7 +26,7 @@ def _seen(spark: SparkSession, state_dir: str, below: int) -> DataFrame:
     tags = [t for t in tags if t in metrics]
     if not tags:
         return spark.createDataFrame([], "order_id bigint")
-    return spark.read.parquet(*[snapshot_path(f"{state_dir}/seen", t) for t in tags]).select("order_id")
+    return spark.read.parquet(*[snapshot_path(spark, f"{state_dir}/seen", t) for t in tags]).select("order_id")
 
 
 def monitor_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame, state_dir: str,
@@ -58,8 +58,8 @@ def monitor_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame, st
         seen = _seen(spark, state_dir, lo)
         first = ob.groupBy("order_id").agg(F.min("batch_id").alias("first_batch")) \
             .join(seen, "order_id", "left_anti")
-        first.write.mode("overwrite").parquet(snapshot_path(f"{state_dir}/seen", hi))
-        first = spark.read.parquet(snapshot_path(f"{state_dir}/seen", hi))
+        write_snapshot(first, f"{state_dir}/seen", hi)
+        first = spark.read.parquet(snapshot_path(spark, f"{state_dir}/seen", hi))
         order_rows = ob.groupBy("batch_id").agg(F.count(F.lit(1)).alias("order_rows"))
         new_orders = first.groupBy(F.col("first_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("new_orders"))
         seen_ids = seen.select("order_id").withColumn("_seen", F.lit(True))
@@ -73,7 +73,7 @@ def monitor_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame, st
         metrics = metrics.select("batch_id", "order_rows", "new_orders",
                                  (F.col("order_rows") - F.col("new_orders")).alias("resent_rows"),
                                  "line_rows", "orphan_lines")
-        metrics.coalesce(1).write.mode("overwrite").parquet(snapshot_path(f"{state_dir}/metrics", hi))
+        write_snapshot(metrics.coalesce(1), f"{state_dir}/metrics", hi)
         processed += group
     return processed
 
@@ -82,4 +82,4 @@ def batch_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
     tags = committed_tags(spark, f"{state_dir}/metrics")
     if not tags:
         return spark.createDataFrame([], METRICS)
-    return spark.read.schema(METRICS).parquet(*[snapshot_path(f"{state_dir}/metrics", t) for t in tags])
+    return spark.read.schema(METRICS).parquet(*[snapshot_path(spark, f"{state_dir}/metrics", t) for t in tags])

@@ -251,3 +251,39 @@ def test_upsert_writes_nothing_when_nothing_is_newer(spark, tmp_dir):
     assert not upsert_latest(spark, table, older, "k", "ts")
     assert not upsert_latest(spark, table, feed, "k", "ts")
     assert [tuple(r) for r in read_current(spark, table).collect()] == [(1, "x", t(2024, 1, 2))]
+
+
+def test_union_by_name_aligns_and_reconciles(spark):
+    a = spark.createDataFrame([(1, "x")], "id bigint, name string")
+    b = spark.createDataFrame([(2.5, 7)], "id double, qty int")
+    c = spark.createDataFrame([("z", 1)], "name string, id int")
+    out = C.union_by_name([a, b, c])
+    assert out.columns == ["id", "name", "qty"]
+    assert dict(out.dtypes)["id"] == "double"
+    assert sorted(tuple(r) for r in out.collect()) == [(1.0, "x", None), (1.0, "z", None), (2.5, None, 7)]
+
+
+def test_columns_by_type(spark):
+    df = spark.createDataFrame([(1, 2.0, "a", True)], "a bigint, b double, c string, d boolean")
+    assert C.columns_by_type(df, True) == ["a", "b"]
+    assert C.columns_by_type(df, False) == ["c", "d"]
+
+
+def test_insert_order_batch_all_or_nothing(spark, tmp_dir):
+    from shopflow.plans.quality import insert_order_batch
+
+    t = dt.datetime(2024, 1, 1)
+    table = f"{tmp_dir}/orders"
+    spark.createDataFrame([(1, 1, dt.date(2024, 1, 1), "Pending", Decimal("5.00"), 0, t)], PURCHASE_ORDERS) \
+        .write.parquet(table)
+    shoppers = spark.createDataFrame([(1,)], "customer_id bigint")
+    bad = spark.createDataFrame([(2, 1, dt.date(2024, 1, 2), "Pending", Decimal("5.00"), 1, t),
+                                 (2, 1, dt.date(2024, 1, 2), "Pending", Decimal("5.00"), 1, t),
+                                 (1, 9, None, "Lost", Decimal("-1.00"), 1, t)], PURCHASE_ORDERS)
+    got = sorted((r["rule"], r["order_id"], r["n_rows"]) for r in insert_order_batch(spark, table, bad, shoppers).collect())
+    assert got == [("customer_ref", 1, 1), ("duplicate_key", 2, 2), ("existing_key", 1, 1), ("not_null", 1, 1),
+                   ("status", 1, 1), ("total_amount", 1, 1)]
+    assert spark.read.parquet(table).count() == 1
+    good = spark.createDataFrame([(3, 1, dt.date(2024, 1, 3), "Shipped", Decimal("7.00"), 1, t)], PURCHASE_ORDERS)
+    assert insert_order_batch(spark, table, good, shoppers).count() == 0
+    assert sorted(r["order_id"] for r in spark.read.parquet(table).collect()) == [1, 3]
