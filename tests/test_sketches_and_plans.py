@@ -76,3 +76,16 @@ def test_sales_plans_have_no_python_evaluation(spark, small_dir):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(sales.delivered_revenue(spark, small_dir))
     assert "ReadSchema: struct<order_id:bigint,status:string,total_amount:decimal(12,2),loaded_at:timestamp>" in plan
+
+
+def test_day_lookup_reads_one_year_folder(spark, small_dir, tmp_dir):
+    from shopflow.plans.tables import orders_on_day_from_layout, write_orders_by_year
+
+    path = f"{tmp_dir}/by_year"
+    write_orders_by_year(lookups.current_orders(spark, small_dir), path)
+    df = orders_on_day_from_layout(spark, path, "2023-06-15")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(order_year" in plan and "(order_year#" in plan
+    assert "EqualTo(order_date,2023-06-15)" in plan
+    want = lookups.orders_on_day(spark, small_dir, "2023-06-15").count()
+    assert df.count() == want
