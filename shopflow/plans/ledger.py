@@ -27,8 +27,6 @@ class CleanLedger:
     rows: DataFrame          # _file, _line, lowercased data columns, total_amount
     types: dict[str, str]    # lowercased column -> bigint/double/string after filling
     fills: C.FillPlan        # gaps after deduplication and the values written into them
-    rows_before: int
-    rows_after: int
 
 
 def clean_ledger(scan: LedgerScan, materialise: bool = True) -> CleanLedger:
@@ -57,9 +55,7 @@ def clean_ledger(scan: LedgerScan, materialise: bool = True) -> CleanLedger:
         out_types["total_amount"] = "double"
     if qty is not None:
         out_types[qty] = "bigint"
-    before = scan.rows.count()
-    after = lowered.count()
-    return CleanLedger(rows=derived, types=out_types, fills=plan, rows_before=before, rows_after=after)
+    return CleanLedger(rows=derived, types=out_types, fills=plan)
 
 
 def _data(df: DataFrame) -> DataFrame:
@@ -198,7 +194,12 @@ def approx_ledger_distinct_values(spark: SparkSession, folder: str, rsd: float =
     """
     scan = scan_ledger(spark, folder)
     cols = scan.columns
-    one = scan.rows.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}") for i, c in enumerate(cols)])
-    return one.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("double").alias("distinct_est"))
-        for i, c in enumerate(cols)])))
+    # One (column, value) row per cell, values as the canonical text of their
+    # parsed type; one sketch per column key keeps each aggregation buffer small.
+    cells = scan.rows.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v")) for c in cols]))
+        .alias("_c")).select("_c.*")
+    est = cells.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).cast("double").alias("distinct_est"))
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(est, "column_name", "left") \
+        .select("column_name", F.coalesce("distinct_est", F.lit(0.0)).alias("distinct_est"))

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.session import ship_package
+from shopflow.session import checkpoint_dir, ship_package
 
 # Field values that mean "missing", as pandas.read_csv treats them by default.
 MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -245,7 +245,10 @@ def parse_parts(spark: SparkSession, parts: DataFrame, aliases: dict[str, str] |
     ``aliases`` maps lowercased header names onto other names (for example
     ``{"qty": "quantity"}``) before columns are matched.
     """
-    lines = read_lines(parts)
+    # The files are read once; intake, typing and the job itself read the
+    # checkpointed lines, which also cuts the lineage back to the files.
+    checkpoint_dir(spark)
+    lines = read_lines(parts).checkpoint(eager=True)
     intake = file_intake(lines, parts)
     accepted = intake.where(F.col("status") == "accepted").select("file_path", "header", "header_line")
     variants = accepted.groupBy("header").agg(F.min("file_path").alias("first_path")).collect()

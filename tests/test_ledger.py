@@ -238,3 +238,11 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, folder, tmp_dir):
     qty = {r["txn_id"]: r["quantity"] for r in rows if r["file_path"].endswith("_p0.csv")}
     assert qty == {"10": "5", "11": None}
     assert {r["reason"] for r in rejected_parts(spark, state).collect()} == {"empty", "extra_fields"}
+
+
+def test_distinct_estimates_match_plain_counts(spark, folder):
+    _, order, spelling, _, typed = brute_force(folder)
+    got = {r["column_name"]: r["distinct_est"] for r in ledger.approx_ledger_distinct_values(spark, folder).collect()}
+    for i, k in enumerate(order):
+        exact = len({t[i] for _, _, t in typed if t[i] is not None})
+        assert abs(got[spelling[k]] - exact) <= 0.05 * exact
