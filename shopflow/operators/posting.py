@@ -18,6 +18,9 @@ Read literally that is a sequential loop. It is computed here without one:
   fixpoint is the sequential answer.
 * Only products whose total demand exceeds their stock can refuse an
   order, so the rounds run on those products' rows alone.
+* Once the undecided orders carry few enough demand rows (a bound the
+  caller sets), they are posted in sequence in one task on top of the
+  decided orders' stock use, which ends the long tail of rounds exactly.
 
 The prefix sum never gathers a product's whole history in one task, even
 for a product on a tenth of all lines: per-product totals of each load
@@ -35,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import ORDER_STATUSES
-from shopflow.session import checkpoint_dir
+from shopflow.session import checkpoint_dir, ship_package
 
 
 @dataclass
@@ -88,8 +91,8 @@ def _demand(inp: PostingInput, valid: DataFrame) -> DataFrame:
     return per.join(stock, "product_id", "inner")
 
 
-def passes(demand: DataFrame, valid: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Decide every valid order given ``accepted`` (order_id, ok) as the earlier acceptances."""
+def prior_usage(demand: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each demand row with ``_prior``: stock its product lost to earlier orders in ``accepted``."""
     d = demand.join(accepted.select("order_id", F.col("ok").alias("_in")), "order_id", "left") \
         .withColumn("_used", F.when(F.col("_in"), F.col("qty")).otherwise(F.lit(0)))
     per_batch = d.groupBy("product_id", "batch_id").agg(F.sum("_used").alias("_bt"))
@@ -99,16 +102,53 @@ def passes(demand: DataFrame, valid: DataFrame, accepted: DataFrame) -> DataFram
     w_o = Window.partitionBy("product_id", "batch_id").orderBy("order_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
     within = d.withColumn("_within", F.coalesce(F.sum("_used").over(w_o), F.lit(0)))
-    fit = within.join(before_batch, ["product_id", "batch_id"], "inner") \
-        .withColumn("_fits", F.col("_prev") + F.col("_within") + F.col("qty") <= F.col("stock"))
-    per_order = fit.groupBy("order_id").agg(F.bool_and("_fits").alias("_fits"))
-    return valid.select("order_id").join(per_order, "order_id", "left") \
-        .select("order_id", F.coalesce(F.col("_fits"), F.lit(True)).alias("ok"))
+    return within.join(before_batch, ["product_id", "batch_id"], "inner") \
+        .withColumn("_prior", F.col("_prev") + F.col("_within")).drop("_prev", "_within", "_in", "_used")
 
 
-def _differs(a: DataFrame, b: DataFrame) -> bool:
-    j = a.join(b.withColumnRenamed("ok", "_ok2"), "order_id", "full")
-    return j.where(~F.col("ok").eqNullSafe(F.col("_ok2"))).limit(1).count() > 0
+def passes(demand: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Decide every order of ``demand`` given ``accepted`` (order_id, ok) as the earlier acceptances."""
+    fit = prior_usage(demand, accepted).withColumn("_fits", F.col("_prior") + F.col("qty") <= F.col("stock"))
+    return fit.groupBy("order_id").agg(F.bool_and("_fits").alias("ok"))
+
+
+FINISH_SCHEMA = "order_id bigint, ok boolean"
+
+
+def _finish_in_sequence(pdf):
+    """Post the undecided orders one by one on top of the decided ones' stock use."""
+    import pandas as pd
+
+    pdf = pdf.sort_values(["batch_id", "order_id"], kind="stable")
+    extra: dict = {}
+    out_ids, out_ok = [], []
+    for oid, rows in pdf.groupby(["batch_id", "order_id"], sort=False):
+        items = list(zip(rows["product_id"], rows["qty"], rows["stock"], rows["_prior"]))
+        ok = all(prior + extra.get(p, 0) + q <= st for p, q, st, prior in items)
+        if ok:
+            for p, q, _, _ in items:
+                extra[p] = extra.get(p, 0) + q
+        out_ids.append(oid[1])
+        out_ok.append(ok)
+    return pd.DataFrame({"order_id": out_ids, "ok": out_ok})
+
+
+def finish_undecided(demand: DataFrame, lower: DataFrame, upper: DataFrame) -> DataFrame:
+    """Exact decisions for the orders in ``upper`` but not in ``lower``, in one task.
+
+    Decided orders are final: those in ``lower`` are accepted, those outside
+    ``upper`` refused. So each undecided row's stock already used by decided
+    orders is the prefix sum over ``lower``, and only undecided orders are
+    replayed in posting order. The caller bounds how many rows this task gets.
+    """
+    undecided = upper.where(F.col("ok")).join(lower.where(F.col("ok")), "order_id", "left_anti")
+    rows = prior_usage(demand.join(undecided.select("order_id"), "order_id", "left_semi")
+                       .unionByName(demand.join(lower.where(F.col("ok")).select("order_id"), "order_id", "left_semi")),
+                       lower) \
+        .join(undecided.select("order_id"), "order_id", "left_semi")
+    ship_package(demand.sparkSession)
+    return rows.select("order_id", "batch_id", "product_id", "qty", "stock", "_prior") \
+        .groupBy(F.lit(0).alias("_all")).applyInPandas(_finish_in_sequence, FINISH_SCHEMA)
 
 
 def _contended(demand: DataFrame) -> DataFrame:
@@ -145,9 +185,12 @@ class _Rounds:
         return self.spark.read.parquet(snapshot_path(self.spark, self.folder, k))
 
 
-def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResult:
+def post_orders(inp: PostingInput, rounds_dir: str | None = None, finish_rows: int = 1_000_000) -> PostingResult:
     """Decide every current order and the resulting stock (see module docstring).
 
+    Rounds stop once the orders still undecided carry at most
+    ``finish_rows`` demand rows; those are then posted in sequence in one
+    task (``finish_undecided``), which is exact and bounded by that number.
     With ``rounds_dir`` every round's bound is written there, and a job
     restarted with the same inputs continues from the last finished round.
     """
@@ -160,23 +203,35 @@ def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResu
     store = _Rounds(spark, rounds_dir)
     resumed = store.resume()
     if resumed is None:
-        k, bound = 0, store.keep(valid.select("order_id", F.lit(True).alias("ok")), 0)
+        start = tight.select("order_id").distinct().withColumn("ok", F.lit(True))
+        k, bound = 0, store.keep(start, 0)
     else:
         k, bound = resumed
-    # Even rounds hold an upper bound of the accepted set, odd rounds a lower one.
+    # Even rounds hold an upper bound of the accepted set, odd rounds a lower
+    # one; orders in the upper but not the lower bound are still undecided.
     while True:
-        nxt = store.keep(passes(tight, valid, bound), k + 1)
-        if not _differs(nxt, bound):
-            final = nxt
+        nxt = store.keep(passes(tight, bound), k + 1)
+        lower, upper = (nxt, bound) if k % 2 == 0 else (bound, nxt)
+        undecided = upper.where(F.col("ok")).join(lower.where(F.col("ok")), "order_id", "left_anti")
+        open_rows = tight.join(undecided, "order_id", "left_semi").count()
+        if open_rows == 0:
+            final = lower
+            break
+        if open_rows <= finish_rows:
+            finished = finish_undecided(tight, lower, upper)
+            final = lower.join(finished.withColumnRenamed("ok", "_fin"), "order_id", "left") \
+                .select("order_id", (F.col("ok") | F.coalesce(F.col("_fin"), F.lit(False))).alias("ok"))
             break
         k, bound = k + 1, nxt
     rounds = k + 1
     decided = checks.join(final, "order_id", "left")
-    posted = F.coalesce(F.col("ok"), F.lit(False))
+    # Valid orders without a contended product are always accepted.
+    posted = F.coalesce(F.col("ok"), F.size("rules") == 0)
     rules = F.when(F.size("rules") > 0, F.col("rules")) \
         .when(~posted, F.array(F.lit("stock"))).otherwise(F.array().cast("array<string>"))
     decisions = decided.select("order_id", "batch_id", posted.alias("posted"), rules.alias("rules"))
-    used = demand.join(final.where(F.col("ok")), "order_id", "inner").groupBy("product_id") \
+    posted_ids = decisions.where(F.col("posted")).select("order_id")
+    used = demand.join(posted_ids, "order_id", "left_semi").groupBy("product_id") \
         .agg(F.sum("qty").alias("units_posted"))
     before = inp.products.select("product_id", F.coalesce(F.col("stock_qty"), F.lit(0)).cast("int").alias("stock_before"))
     stock = before.join(used, "product_id", "left").select(

@@ -157,7 +157,8 @@ def _brute_post(orders, lines, customers, stock):
     return out, stock
 
 
-def test_posting_matches_sequential_loop(spark):
+@pytest.mark.parametrize("finish_rows", [0, 20, 1_000_000])
+def test_posting_matches_sequential_loop(spark, finish_rows):
     rnd = random.Random(11)
     day = dt.date(2024, 1, 1)
     orders = [(i, i // 10, rnd.choice([1, 2, 3, 99]), rnd.choice(["Pending", "Delivered", "delivered"]),
@@ -174,7 +175,7 @@ def test_posting_matches_sequential_loop(spark):
         customers=spark.createDataFrame([(1,), (2,), (3,)], "customer_id bigint"),
         products=spark.createDataFrame([(p, s) for p, s in stock.items()] + [(5, None)],
                                        "product_id bigint, stock_qty int"))
-    result = post_orders(inp)
+    result = post_orders(inp, finish_rows=finish_rows)
     want, left = _brute_post(orders, lines, {1, 2, 3}, {**stock, 5: 0})
     got = {r["order_id"]: r["posted"] for r in result.decisions.collect()}
     assert got == want
