@@ -3,7 +3,7 @@
 Feeds re-send records: a customer whose city changed, an order whose status
 was corrected, a line whose quantity was amended. The *current* row of a key
 is the one with the greatest version timestamp. Rows that share key and
-timestamp are exact copies by contract, so picking any of them is exact.
+timestamp are exact copies in these feeds, so picking any of them is exact.
 
 The selection is a single hash-partitioned aggregation: ``max_by`` over a
 struct of the remaining columns keeps one value per key in the partial
