@@ -194,7 +194,6 @@ DAY_COUNTS = T.StructType([
 ])
 COUNTED = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("order_date", T.DateType())])
 HIGH = T.StructType([T.StructField("max_date", T.DateType())])
-CLOSED = T.StructType([T.StructField("closed_before", T.DateType())])
 
 
 def strict_running_max(df: DataFrame, ts_us: str, value: str, out: str, chunk_us: int = 60_000_000) -> DataFrame:
@@ -250,11 +249,16 @@ def _daily_windows_batch(state_dir: str, lateness_days: int):
             kept = kept.where(F.col("order_date") >= watermark)
         write_snapshot(late.select("order_id", "order_date", "loaded_at"), late_t, epoch)
         write_snapshot(kept, counted_t, epoch)
-        write_snapshot(counts.coalesce(1), counts_t, epoch)
+        counts = counts.coalesce(1).cache()
+        write_snapshot(counts, counts_t, epoch)
         if watermark is not None:
-            write_snapshot(spark.createDataFrame([(new_high,)], HIGH).select(
-                F.date_sub("max_date", lateness_days).alias("closed_before")), closed_t, epoch)
+            # Days whose window closed in this trigger: their order counts are final.
+            closing = counts.where(F.col("order_date") < watermark)
+            if base_date is not None:
+                closing = closing.where(F.col("order_date") >= F.date_sub(F.lit(base_date), lateness_days))
+            write_snapshot(closing, closed_t, epoch)
         write_snapshot(spark.createDataFrame([(new_high,)], HIGH), high_t, epoch)
+        counts.unpersist()
         rows.unpersist()
     return apply
 
@@ -266,8 +270,8 @@ def daily_windows_stream(spark: SparkSession, source_dir: str, state_dir: str, l
     The watermark at a row is the newest order date among rows that arrived
     strictly earlier, minus the lateness. Late rows go to a side table
     (``late_rows``) instead of being dropped silently; among the others
-    only the first arrival of each order counts. ``closed_days`` records,
-    per trigger, the date before which every day's count is final.
+    only the first arrival of each order counts. ``closed_days`` receives,
+    in the trigger where a day's window closes, that day's final count.
     """
     from shopflow.sources.feeds import PURCHASE_ORDERS
 
@@ -281,3 +285,14 @@ def daily_windows_stream(spark: SparkSession, source_dir: str, state_dir: str, l
 def daily_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current daily counts: orders counted and late rows per order date."""
     return latest_snapshot(spark, f"{state_dir}/day_counts", DAY_COUNTS)
+
+
+def closed_days(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Days whose window has closed, each with the count written when it closed."""
+    from shopflow.operators.merge import committed_tags, snapshot_path
+
+    table = f"{state_dir}/closed_days"
+    tags = committed_tags(spark, table)
+    if not tags:
+        return spark.createDataFrame([], DAY_COUNTS)
+    return spark.read.schema(DAY_COUNTS).parquet(*[snapshot_path(spark, table, t) for t in tags])

@@ -91,3 +91,15 @@ def test_batch_monitor_resumes_with_same_result(spark, odd_dir, tmp_dir):
     a = sorted(tuple(r) for r in batch_metrics(spark, one_go).collect())
     b = sorted(tuple(r) for r in batch_metrics(spark, stepped).collect())
     assert a == b
+
+
+def test_days_close_once_with_final_counts(spark, tmp_dir):
+    src, state = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "state")
+    os.makedirs(src)
+    d = dt.date(2024, 3, 1)
+    _drop(spark, src, "a", [_order(1, "Pending", "1.00", 0, d), _order(2, "Pending", "1.00", 1, d)],
+          PURCHASE_ORDERS, 1_000)
+    _drop(spark, src, "b", [_order(3, "Pending", "1.00", 60, d + dt.timedelta(days=45))], PURCHASE_ORDERS, 2_000)
+    S.daily_windows_stream(spark, src + "/*", state, lateness_days=30, max_files_per_trigger=1)
+    closed = [(r["order_date"], r["orders"]) for r in S.closed_days(spark, state).collect()]
+    assert closed == [(d, 2)]
