@@ -65,13 +65,13 @@ TOTALS = T.StructType([
 ])
 
 
-def _status_totals_batch(state_dir: str):
+def _status_totals_batch(state_dir: str, retention_us: int | None):
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         keyed = batch.select("order_id", F.unix_micros("loaded_at").alias("loaded_us"), "status",
                              (F.col("total_amount") * 100).cast("bigint").alias("cents"))
         changes = keyed_changes(keyed, f"{state_dir}/orders", epoch, "order_id", "loaded_us",
-                                ["status", "cents"], ORDER_STATE)
+                                ["status", "cents"], ORDER_STATE, retention_us)
         removed = changes.where(F.col("old_loaded_us").isNotNull()).select(
             F.col("old_status").alias("status"), F.lit(-1).cast("bigint").alias("status_count"),
             (-F.coalesce(F.col("old_cents"), F.lit(0))).alias("cents"),
@@ -89,19 +89,23 @@ def _status_totals_batch(state_dir: str):
 
 
 def order_status_totals_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                               max_files_per_trigger: int = 8) -> None:
+                               max_files_per_trigger: int = 8, retention_days: int | None = None) -> None:
     """Run the order stream until every file in ``source_dir`` is processed.
 
     A later row of an order replaces its earlier one (moving the order
     between statuses); an exact repeat or an older row changes nothing.
     The latest version of every order is kept in a keyed state table next
-    to the totals, both versioned by epoch.
+    to the totals, both versioned by epoch. By default every order is
+    remembered; with ``retention_days`` an order is forgotten once the
+    newest ``loaded_at`` is that far past its last version, which bounds the
+    state when corrections are known to arrive within that window.
     """
     from shopflow.sources.feeds import PURCHASE_ORDERS
 
     stream = (spark.readStream.schema(PURCHASE_ORDERS).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(_status_totals_batch(state_dir))
+    retention_us = retention_days * 86400 * 1_000_000 if retention_days else None
+    query = (stream.writeStream.foreachBatch(_status_totals_batch(state_dir, retention_us))
              .option("checkpointLocation", f"{state_dir}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -226,7 +230,7 @@ def _daily_windows_batch(state_dir: str, lateness_days: int):
         seen = strict_running_max(rows, "_us", "order_date", "_prior")
         prior = F.greatest(F.col("_prior"), F.lit(base_date).cast("date")) if base_date else F.col("_prior")
         marked = seen.withColumn("_wm", F.date_sub(prior, lateness_days)) \
-            .withColumn("_late", F.coalesce(F.col("order_date") < F.col("_wm"), F.lit(False)))
+            .withColumn("_late", F.coalesce(F.col("order_date") < F.col("_wm"), F.lit(False))).cache()
         late = marked.where("_late")
         on_time = marked.where(~F.col("_late"))
         first = on_time.groupBy("order_id").agg(F.min_by("order_date", "_us").alias("order_date"))
@@ -259,6 +263,7 @@ def _daily_windows_batch(state_dir: str, lateness_days: int):
             write_snapshot(closing, closed_t, epoch)
         write_snapshot(spark.createDataFrame([(new_high,)], HIGH), high_t, epoch)
         counts.unpersist()
+        marked.unpersist()
         rows.unpersist()
     return apply
 
