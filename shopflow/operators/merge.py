@@ -8,12 +8,14 @@ a job that dies mid-write leaves nothing that a reader or a restart would
 trust, and the retry writes a new attempt instead of deleting anything.
 The newest committed snapshot is the table.
 
-Merging is ``latest_rows(snapshot UNION incoming)``: the greatest version
-wins, ties are identical rows, so the result depends only on the set of
-rows and merging the same rows twice changes nothing. When the incoming
-rows change no key the merge writes nothing at all.
-
-For load batches the snapshot tag is the batch id, so the table itself
+A keyed current table is a ``KeyedLog``: each merge commits only the rows
+that are newer than the stored version of their key, and a full base is
+compacted every few commits. The greatest version wins and ties are
+identical rows, so the result depends only on the set of rows and merging
+the same rows twice changes nothing. When the incoming rows change no key
+the merge writes nothing at all.
+
+For load batches the commit tag is the batch id, so the table itself
 records progress: a restart merges the batches above the newest committed
 tag, in ascending order.
 """
@@ -87,60 +89,137 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     fs.create(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"), False).close()
 
 
-def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
-    """The newest committed snapshot, or None for a table never written."""
-    tags = committed_tags(spark, table)
-    if not tags:
-        if schema is None:
-            return None
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(snapshot_path(spark, table, tags[-1]))
+def newer_rows(incoming: DataFrame, stored: DataFrame, key: str, version: str) -> DataFrame:
+    """Latest incoming row per key, kept only when newer than the stored version of its key."""
+    latest = latest_rows(incoming, key, version)
+    current = stored.select(key, F.col(version).alias("_stored"))
+    return latest.join(current, key, "left") \
+        .where(F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))).drop("_stored")
 
 
 def upsert_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str, version: str,
-                  tag: int | None = None) -> bool:
-    """Merge ``incoming`` into ``table`` keeping the latest version per key.
+                  tag: int | None = None, schema=None) -> bool:
+    """Merge ``incoming`` into the keyed table at ``table``, keeping the latest version per key.
 
-    Writes snapshot ``tag`` (default: one above the newest) only when some
-    incoming row is newer than the stored row of its key. Returns whether a
-    snapshot was written.
+    Only rows newer than the stored version of their key are committed
+    (materialised first, so the rows checked are the rows written); when
+    there is none nothing is written. Returns whether a commit was made.
     """
-    tags = committed_tags(spark, table)
-    existing = read_current(spark, table)
-    if existing is None:
-        merged = latest_rows(incoming, key, version)
-    else:
-        stored = existing.select(key, F.col(version).alias("_stored"))
-        newer = incoming.join(stored, key, "left") \
-            .where(F.col("_stored").isNull() | (F.col(version) > F.col("_stored")))
-        if newer.limit(1).count() == 0:
-            return False
-        merged = latest_rows(existing.unionByName(incoming.select(*existing.columns)), key, version)
-    if tag is None:
-        tag = (tags[-1] + 1) if tags else 0
-    write_snapshot(merged, table, tag)
+    from shopflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    log = KeyedLog(spark, table, key, version, schema or incoming.schema)
+    last = log.last_tag()
+    rows = incoming.select(*[f.name for f in log.schema.fields])
+    changes = newer_rows(rows, log.as_of(None, [key, version]), key, version).checkpoint(eager=True)
+    if changes.isEmpty():
+        return False
+    log.commit(tag if tag is not None else (0 if last is None else last + 1), changes)
     return True
 
 
 def merge_batches(spark: SparkSession, table: str, feed: DataFrame, key: str, version: str,
-                  batch_col: str = "batch_id") -> list[int]:
+                  batch_col: str = "batch_id", compact_every: int = 8) -> list[int]:
     """Merge every load batch of ``feed`` not yet in ``table``, in ascending batch order.
 
-    The newest committed snapshot tag is the last merged batch; batches at
-    or below it are skipped, so a restart resumes with the first batch not
-    yet merged. Returns the batch ids merged by this call.
+    Each batch commits only its rows that are newer than the stored version
+    of their key, under the batch id as tag; the comparison reads just the
+    key and version columns of the table. The newest tag is the last merged
+    batch, so a restart resumes with the first batch not yet merged, and
+    merging a batch again changes nothing. Returns the batch ids merged.
     """
-    tags = committed_tags(spark, table)
-    last = tags[-1] if tags else None
+    log = KeyedLog(spark, table, key, version, feed.schema, compact_every)
+    last = log.last_tag()
     pending_q = feed.select(batch_col).distinct()
     if last is not None:
         pending_q = pending_q.where(F.col(batch_col) > F.lit(last))
     pending = sorted(r[0] for r in pending_q.collect())
-    merged = []
     for b in pending:
         batch = feed.where(F.col(batch_col) == F.lit(b))
-        existing = read_current(spark, table)
-        combined = batch if existing is None else existing.unionByName(batch.select(*existing.columns))
-        write_snapshot(latest_rows(combined, key, version), table, b)
-        merged.append(b)
-    return merged
+        log.commit(b, newer_rows(batch, log.as_of(b, [key, version]), key, version))
+    return pending
+
+
+def read_table(spark: SparkSession, table: str, key: str, version: str, schema) -> DataFrame:
+    """The current rows of a keyed table written by ``merge_batches`` or ``upsert_latest``."""
+    return KeyedLog(spark, table, key, version, schema).as_of()
+
+
+class KeyedLog:
+    """A current table kept as a compacted base plus per-commit deltas of changed rows.
+
+    Commit ``t`` writes only the rows that changed in it (``delta/v=t``);
+    every ``compact_every`` commits the current table is also written whole
+    (``base/v=t``). The table as of a tag is the latest version per key over
+    the newest base at or below it and the deltas after that base: a commit
+    costs a write of its changes, not of the whole table. Every file is
+    written once, into its own attempt folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, version: str, schema,
+                 compact_every: int = 8):
+        self.spark, self.root, self.key, self.version = spark, root.rstrip("/"), key, version
+        self.schema, self.compact_every = schema, compact_every
+
+    def tags(self) -> tuple[list[int], list[int]]:
+        return committed_tags(self.spark, f"{self.root}/base"), committed_tags(self.spark, f"{self.root}/delta")
+
+    def last_tag(self) -> int | None:
+        bases, deltas = self.tags()
+        return max(bases + deltas) if bases or deltas else None
+
+    def as_of(self, below: int | None = None, columns: list[str] | None = None) -> DataFrame:
+        """The table after every commit with a tag lower than ``below`` (all commits if None)."""
+        bases, deltas = self.tags()
+        if below is not None:
+            bases = [t for t in bases if t < below]
+            deltas = [t for t in deltas if t < below]
+        base = bases[-1] if bases else None
+        parts = []
+        if base is not None:
+            parts.append(snapshot_path(self.spark, f"{self.root}/base", base))
+        parts += [snapshot_path(self.spark, f"{self.root}/delta", t) for t in deltas if base is None or t > base]
+        cols = columns or [f.name for f in self.schema.fields]
+        if not parts:
+            return self.spark.createDataFrame([], self.schema).select(*cols)
+        rows = self.spark.read.schema(self.schema).parquet(*parts)
+        keep = [self.key] + [c for c in cols if c != self.key]
+        if self.version not in keep:
+            keep.append(self.version)
+        if base is not None and len(parts) == 1:
+            return rows.select(*cols)
+        return latest_rows(rows.select(*keep), self.key, self.version).select(*cols)
+
+    def lookup(self, keys: DataFrame, below: int | None = None) -> DataFrame:
+        """Latest stored rows of the keys in ``keys`` (one ``key`` column), as of ``below``.
+
+        Stored rows are first filtered to those keys with a semi join, so only
+        the matching rows are shuffled for the latest-version choice.
+        """
+        bases, deltas = self.tags()
+        if below is not None:
+            bases = [t for t in bases if t < below]
+            deltas = [t for t in deltas if t < below]
+        base = bases[-1] if bases else None
+        parts = []
+        if base is not None:
+            parts.append(snapshot_path(self.spark, f"{self.root}/base", base))
+        parts += [snapshot_path(self.spark, f"{self.root}/delta", t) for t in deltas if base is None or t > base]
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*parts).join(keys, self.key, "left_semi")
+        return latest_rows(rows, self.key, self.version)
+
+    def commit(self, tag: int, changes: DataFrame, retention: object | None = None) -> None:
+        """Record ``changes`` (newer versions only) as commit ``tag``; compact when due.
+
+        ``retention`` (a version value) drops keys older than it at compaction.
+        """
+        write_snapshot(changes.select(*[f.name for f in self.schema.fields]), f"{self.root}/delta", tag)
+        bases, deltas = self.tags()
+        since = [t for t in deltas if not bases or t > bases[-1]]
+        if len(since) >= self.compact_every:
+            full = self.as_of(tag + 1)
+            if retention is not None:
+                full = full.where(F.col(self.version) >= F.lit(retention))
+            write_snapshot(full, f"{self.root}/base", tag)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import as_date
-from shopflow.operators.merge import merge_batches, read_current, upsert_latest
+from shopflow.operators.merge import merge_batches, read_table, upsert_latest
 from shopflow.operators.quality import ORDERS_SPEC, apply_defaults
 from shopflow.plans.lookups import CURRENT_LINES_CTE, CURRENT_ORDERS_CTE, CURRENT_SHOPPERS_CTE, current_orders
 from shopflow.session import work_dir
@@ -23,20 +23,20 @@ def _table_dir(spark: SparkSession, name: str, base_dir: str) -> str:
 
 def merge_shoppers(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
     """Upsert a shopper feed into the current customer table at ``table`` and return the table."""
-    upsert_latest(spark, table, feed, "customer_id", "updated_at")
-    return read_current(spark, table, SHOPPERS)
+    upsert_latest(spark, table, feed, "customer_id", "updated_at", schema=SHOPPERS)
+    return read_table(spark, table, "customer_id", "updated_at", SHOPPERS)
 
 
 def merge_order_batches(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
     """Merge order-header load batches into the current orders table, in batch order, and return it."""
     merge_batches(spark, table, feed, "order_id", "loaded_at")
-    return read_current(spark, table, PURCHASE_ORDERS)
+    return read_table(spark, table, "order_id", "loaded_at", PURCHASE_ORDERS)
 
 
 def merge_line_batches(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
     """Merge order-line load batches into the current order-items table and return it."""
     merge_batches(spark, table, feed, "item_id", "loaded_at")
-    return read_current(spark, table, ORDER_LINES)
+    return read_table(spark, table, "item_id", "loaded_at", ORDER_LINES)
 
 
 SHOPPER_CURRENT_MERGE_SQL = f"WITH {CURRENT_SHOPPERS_CTE} SELECT * FROM cur_shoppers"

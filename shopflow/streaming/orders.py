@@ -19,34 +19,35 @@ from shopflow.streaming import latest_snapshot, previous_snapshot, write_snapsho
 # ---------------------------------------------------------------- keyed latest-version state
 
 def keyed_changes(batch: DataFrame, state_table: str, epoch: int, key: str, version: str,
-                  payload: list[str], state_schema: T.StructType, retention_us: int | None = None):
-    """Compare a micro-batch with the keyed state; return (changes, new state) and commit the state.
+                  payload: list[str], state_schema: T.StructType, retention_us: int | None = None,
+                  compact_every: int = 8):
+    """Compare a micro-batch with the keyed state; commit and return the changes.
 
     ``changes`` has, for every key whose row in this batch is newer than the
     stored one, the stored payload (``old_*``, null when the key is new) and
     the new payload. Exact repeats and rows older than the stored version
-    change nothing. The new state snapshot is written at ``epoch``; with
-    ``retention_us`` keys whose version is older than the newest version
-    seen minus the retention are dropped from it, which bounds the state.
-    All of this is joins and aggregations, JVM-side.
+    change nothing. The state is a ``KeyedLog``: the lookup reads only the
+    stored rows of this batch's keys, and the commit writes only the
+    changes (tagged with the epoch, so a replayed epoch rebuilds the same
+    commit). With ``retention_us``, compaction drops keys whose version is
+    older than the newest version seen minus the retention, which bounds
+    the state. All of this is joins and aggregations, JVM-side.
     """
     from shopflow.operators.current import latest_rows
-
-    spark = batch.sparkSession
-    incoming = latest_rows(batch.select(key, version, *payload), key, version)
-    prev = previous_snapshot(spark, state_table, epoch, state_schema)
-    stored = prev.select(key, *[F.col(c).alias(f"old_{c}") for c in [version, *payload]])
-    joined = incoming.join(stored, key, "left")
-    changes = joined.where(F.col(f"old_{version}").isNull() | (F.col(version) > F.col(f"old_{version}"))) \
-        .persist()
-    state = prev.join(changes.select(key), key, "left_anti").unionByName(changes.select(key, version, *payload))
+    from shopflow.operators.merge import KeyedLog
+
+    log = KeyedLog(batch.sparkSession, state_table, key, version, state_schema, compact_every)
+    incoming = latest_rows(batch.select(key, version, *payload), key, version).cache()
+    stored = log.lookup(incoming.select(key), below=epoch) \
+        .select(key, *[F.col(c).alias(f"old_{c}") for c in [version, *payload]])
+    changes = incoming.join(stored, key, "left") \
+        .where(F.col(f"old_{version}").isNull() | (F.col(version) > F.col(f"old_{version}"))).persist()
+    cutoff = None
     if retention_us is not None:
-        newest = batch.agg(F.max(version)).first()[0]
-        old_newest = prev.agg(F.max(version)).first()[0]
-        top = max(v for v in (newest, old_newest) if v is not None) if (newest or old_newest) else None
-        if top is not None:
-            state = state.where(F.col(version) >= F.lit(top - retention_us))
-    write_snapshot(state, state_table, epoch)
+        newest = incoming.agg(F.max(version)).first()[0]
+        cutoff = None if newest is None else newest - retention_us
+    log.commit(epoch, changes.select(key, version, *payload), cutoff)
+    incoming.unpersist()
     return changes
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import cleaning as C
 from shopflow.operators import quality as Q
 from shopflow.operators.current import latest_rows
-from shopflow.operators.merge import committed_tags, merge_batches, read_current, upsert_latest
+from shopflow.operators.merge import committed_tags, merge_batches, read_table, upsert_latest
 from shopflow.operators.posting import PostingInput, post_orders
 from shopflow.operators.stats import exact_median, most_frequent, top_k_per_group
 from shopflow.plans.insights import email_clusters
@@ -233,11 +233,12 @@ def test_merge_batches_resumes_and_matches_latest(spark, tmp_dir):
             (2, "Cancelled", 2, t(2024, 1, 2))]
     feed = spark.createDataFrame(rows, "order_id bigint, status string, batch_id bigint, loaded_at timestamp")
     table = f"{tmp_dir}/orders"
-    merge_batches(spark, table, feed.where("batch_id < 2"), "order_id", "loaded_at")
-    assert committed_tags(spark, table) == [0, 1]
+    merge_batches(spark, table, feed.where("batch_id < 2"), "order_id", "loaded_at", compact_every=1)
+    assert committed_tags(spark, f"{table}/delta") == [0, 1]
+    assert committed_tags(spark, f"{table}/base") == [0, 1]
     merged = merge_batches(spark, table, feed, "order_id", "loaded_at")
     assert merged == [2]
-    got = sorted(tuple(r) for r in read_current(spark, table).collect())
+    got = sorted(tuple(r) for r in read_table(spark, table, "order_id", "loaded_at", feed.schema).collect())
     want = sorted(tuple(r) for r in latest_rows(feed, "order_id", "loaded_at").collect())
     assert got == want
     assert merge_batches(spark, table, feed, "order_id", "loaded_at") == []
@@ -251,7 +252,7 @@ def test_upsert_writes_nothing_when_nothing_is_newer(spark, tmp_dir):
     older = spark.createDataFrame([(1, "old", t(2024, 1, 1))], "k bigint, v string, ts timestamp")
     assert not upsert_latest(spark, table, older, "k", "ts")
     assert not upsert_latest(spark, table, feed, "k", "ts")
-    assert [tuple(r) for r in read_current(spark, table).collect()] == [(1, "x", t(2024, 1, 2))]
+    assert [tuple(r) for r in read_table(spark, table, "k", "ts", feed.schema).collect()] == [(1, "x", t(2024, 1, 2))]
 
 
 def test_union_by_name_aligns_and_reconciles(spark):
