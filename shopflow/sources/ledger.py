@@ -39,9 +39,8 @@ from pyspark.sql import types as T
 
 from shopflow.session import checkpoint_dir, ship_package
 
-# Field values that mean "missing", as pandas.read_csv treats them by default.
-MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
-                  "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+# Field values that mean "missing" in the ledger exports: the empty field and these tokens.
+MISSING_TOKENS = ["", "NA", "N/A", "n/a", "null", "NaN", "None", "#N/A"]
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
