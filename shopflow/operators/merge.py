@@ -111,7 +111,8 @@ def upsert_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str
     log = KeyedLog(spark, table, key, version, schema or incoming.schema)
     last = log.last_tag()
     rows = incoming.select(*[f.name for f in log.schema.fields])
-    changes = newer_rows(rows, log.as_of(None, [key, version]), key, version).checkpoint(eager=True)
+    stored = log.lookup(rows.select(key).distinct()).select(key, version)
+    changes = newer_rows(rows, stored, key, version).checkpoint(eager=True)
     if changes.isEmpty():
         return False
     log.commit(tag if tag is not None else (0 if last is None else last + 1), changes)
@@ -123,8 +124,8 @@ def merge_batches(spark: SparkSession, table: str, feed: DataFrame, key: str, ve
     """Merge every load batch of ``feed`` not yet in ``table``, in ascending batch order.
 
     Each batch commits only its rows that are newer than the stored version
-    of their key, under the batch id as tag; the comparison reads just the
-    key and version columns of the table. The newest tag is the last merged
+    of their key, under the batch id as tag; the comparison looks up only
+    the stored rows of the batch's keys. The newest tag is the last merged
     batch, so a restart resumes with the first batch not yet merged, and
     merging a batch again changes nothing. Returns the batch ids merged.
     """
@@ -136,7 +137,8 @@ def merge_batches(spark: SparkSession, table: str, feed: DataFrame, key: str, ve
     pending = sorted(r[0] for r in pending_q.collect())
     for b in pending:
         batch = feed.where(F.col(batch_col) == F.lit(b))
-        log.commit(b, newer_rows(batch, log.as_of(b, [key, version]), key, version))
+        stored = log.lookup(batch.select(key).distinct(), below=b).select(key, version)
+        log.commit(b, newer_rows(batch, stored, key, version))
     return pending
 
 
