@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shopflow.operators import cleaning as C
 from shopflow.operators.quality import column_profile
 from shopflow.operators.stats import exact_median
-from shopflow.session import checkpoint_dir
-from shopflow.sources.ledger import LedgerScan, scan_ledger
+from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
+from shopflow.session import checkpoint_dir, work_dir
+from shopflow.sources.ledger import LedgerScan, list_csv_parts, listing_fingerprint, scan_ledger
 
 
 @dataclass
@@ -62,6 +63,46 @@ def _data(df: DataFrame) -> DataFrame:
     return df.drop(*C.ORDER_COLS)
 
 
+def _store(spark: SparkSession) -> str:
+    return work_dir(spark, "ledger")
+
+
+def consolidated(spark: SparkSession, folder: str) -> LedgerScan:
+    """The consolidated ledger of ``folder``, materialised once per state of the folder."""
+    return scan_ledger(spark, folder, store=f"{_store(spark)}/scans")
+
+
+_FILL_META = ("pos int, column_name string, data_type string, method string, value_num double, "
+              "value_text string, gaps bigint")
+
+
+def cleaned(spark: SparkSession, folder: str) -> CleanLedger:
+    """The cleaned ledger of ``folder`` and its fill plan, materialised once per state of the folder.
+
+    Later jobs on an unchanged folder (same parts, sizes and modification
+    times) read the stored tables instead of cleaning again.
+    """
+    root = f"{_store(spark)}/cleaned/{listing_fingerprint(list_csv_parts(spark, folder))}"
+    if not committed_tags(spark, f"{root}/meta"):
+        c = clean_ledger(consolidated(spark, folder))
+        write_snapshot(c.rows, f"{root}/rows", 0)
+        meta = []
+        for i, col in enumerate(c.types):
+            value = c.fills.value.get(col)
+            meta.append((i, col, c.types[col], c.fills.method.get(col),
+                         float(value) if isinstance(value, (int, float)) else None,
+                         value if isinstance(value, str) else None, c.fills.gaps.get(col, 0)))
+        write_snapshot(spark.createDataFrame(meta, _FILL_META).coalesce(1), f"{root}/meta", 0)
+    meta = sorted(spark.read.parquet(snapshot_path(spark, f"{root}/meta", 0)).collect(), key=lambda r: r["pos"])
+    plan = C.FillPlan(
+        method={r["column_name"]: r["method"] for r in meta if r["method"]},
+        value={r["column_name"]: (r["value_num"] if r["value_num"] is not None else r["value_text"])
+               for r in meta if r["method"]},
+        gaps={r["column_name"]: r["gaps"] for r in meta if r["method"]})
+    rows = spark.read.parquet(snapshot_path(spark, f"{root}/rows", 0))
+    return CleanLedger(rows=rows, types={r["column_name"]: r["data_type"] for r in meta}, fills=plan)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV parts with a header row; quotes are doubled, spaces kept.
 
@@ -78,30 +119,28 @@ def ledger_clean_export(spark: SparkSession, folder: str, out_path: str | None =
 
     Returns the cleaned ledger (data columns and total_amount).
     """
-    cleaned = clean_ledger(scan_ledger(spark, folder))
-    result = _data(cleaned.rows)
+    result = _data(cleaned(spark, folder).rows)
     if out_path:
-        result = result.checkpoint(eager=True)
         export_csv(result, out_path)
     return result
 
 
 def ledger_file_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Per CSV part: read or rejected whole, the reason, and its data row count."""
-    scan = scan_ledger(spark, folder)
+    scan = consolidated(spark, folder)
     return scan.files.select("file_path", "status", "reason", "data_rows")
 
 
 def ledger_audit_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Type, populated count, null count and null percentage of every column before cleaning."""
-    scan = scan_ledger(spark, folder)
+    scan = consolidated(spark, folder)
     prof = column_profile(_data(scan.rows))
     return prof.select("column_name", "data_type", "populated", "nulls", "null_pct")
 
 
 def ledger_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of the consolidated ledger before cleaning."""
-    scan = scan_ledger(spark, folder)
+    scan = consolidated(spark, folder)
     return scan.rows.agg(F.count(F.lit(1)).alias("row_count")) \
         .select("row_count", F.lit(len(scan.columns)).cast("int").alias("column_count"))
 
@@ -117,7 +156,7 @@ def ledger_head_tail(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     ledger has fewer than ``2n`` rows the tail leaves out rows already in
     the head.
     """
-    scan = scan_ledger(spark, folder)
+    scan = consolidated(spark, folder)
     txn = _column_like(scan.columns, "txn_id")
     txn_col = F.col(f"`{txn}`").cast("bigint") if txn else F.lit(None).cast("bigint")
     rows = scan.rows.select("_file", "_line", txn_col.alias("txn_id"))
@@ -133,7 +172,7 @@ def ledger_head_tail(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 
 def ledger_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeated rows: rows before, distinct rows after, and the difference."""
-    scan = scan_ledger(spark, folder)
+    scan = consolidated(spark, folder)
     grouped = _data(scan.rows).groupBy(*[F.col(f"`{c}`") for c in scan.columns]).agg(F.count(F.lit(1)).alias("_c"))
     return grouped.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("rows_before"),
                        F.count(F.lit(1)).alias("rows_after")) \
@@ -142,8 +181,8 @@ def ledger_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_imputation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per column with gaps after deduplication: fill method, value (as text) and cells filled."""
-    cleaned = clean_ledger(scan_ledger(spark, folder))
-    plan = cleaned.fills
+    clean = cleaned(spark, folder)
+    plan = clean.fills
     rows = []
     for c, method in plan.method.items():
         value = plan.value.get(c)
@@ -153,8 +192,8 @@ def ledger_imputation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_remaining_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Null cells left after cleaning, per column and in total (column '*')."""
-    cleaned = clean_ledger(scan_ledger(spark, folder))
-    data = _data(cleaned.rows)
+    clean = cleaned(spark, folder)
+    data = _data(clean.rows)
     cols = data.columns
     one = data.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
     per = one.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"))
@@ -165,8 +204,8 @@ def ledger_remaining_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_high_value_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows whose total_amount is strictly above the exact median total_amount."""
-    cleaned = clean_ledger(scan_ledger(spark, folder))
-    data = _data(cleaned.rows)
+    clean = cleaned(spark, folder)
+    data = _data(clean.rows)
     med = exact_median(data, [], "total_amount", out="threshold").first()
     wanted = ["txn_id", "category", "unit_price", "quantity", "total_amount"]
     cols = [F.col(c) if c in data.columns else F.lit(None).alias(c) for c in wanted]
@@ -178,8 +217,8 @@ def ledger_high_value_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_category_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, units and total amount per category of the cleaned ledger (exact text)."""
-    cleaned = clean_ledger(scan_ledger(spark, folder))
-    data = _data(cleaned.rows)
+    clean = cleaned(spark, folder)
+    data = _data(clean.rows)
     return data.groupBy("category").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum("quantity").cast("bigint").alias("units"),
@@ -192,7 +231,7 @@ def approx_ledger_distinct_values(spark: SparkSession, folder: str, rsd: float =
     One aggregate holds one fixed-size sketch per column, however many rows
     and values there are.
     """
-    scan = scan_ledger(spark, folder)
+    scan = consolidated(spark, folder)
     cols = scan.columns
     # One (column, value) row per cell, values as the canonical text of their
     # parsed type; one sketch per column key keeps each aggregation buffer small.

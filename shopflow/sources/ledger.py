@@ -271,12 +271,46 @@ def parse_parts(spark: SparkSession, parts: DataFrame, aliases: dict[str, str] |
     return ParsedParts(files=intake, strings=strings, columns=columns, positions=positions)
 
 
-def scan_ledger(spark: SparkSession, folder: str) -> LedgerScan:
+def listing_fingerprint(parts: DataFrame) -> str:
+    """A digest of the listing (full paths, sizes, modification times): changes whenever a part does."""
+    import hashlib
+
+    rows = sorted((r["uri"], r["size"], str(r["modified_at"])) for r in parts.collect())
+    return hashlib.sha1(repr(rows).encode()).hexdigest()[:16]
+
+
+def scan_ledger(spark: SparkSession, folder: str, store: str | None = None) -> LedgerScan:
     """List, read, decide, align and type a folder of CSV parts (no cleaning).
 
-    Raises ``ValueError`` when no listed file is accepted.
+    With ``store`` (a folder), the consolidated ledger and its intake are
+    written there once per state of the folder (keyed by
+    ``listing_fingerprint``) and later scans of the unchanged folder read
+    them back instead of parsing the parts again. Raises ``ValueError`` when
+    no listed file is accepted.
     """
-    parsed = parse_parts(spark, list_csv_parts(spark, folder))
+    parts = list_csv_parts(spark, folder)
+    if store is None:
+        return _scan(spark, folder, parts)
+    from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
+
+    root = f"{store.rstrip('/')}/{listing_fingerprint(parts)}"
+    if not committed_tags(spark, f"{root}/meta"):
+        scan = _scan(spark, folder, parts)
+        write_snapshot(scan.files, f"{root}/intake", 0)
+        write_snapshot(scan.rows, f"{root}/rows", 0)
+        meta = [(i, c, scan.types[c], c in scan.in_every_file) for i, c in enumerate(scan.columns)]
+        write_snapshot(spark.createDataFrame(meta, "pos int, column_name string, data_type string, everywhere boolean")
+                       .coalesce(1), f"{root}/meta", 0)
+    meta = sorted(spark.read.parquet(snapshot_path(spark, f"{root}/meta", 0)).collect(), key=lambda r: r["pos"])
+    columns = [r["column_name"] for r in meta]
+    return LedgerScan(files=spark.read.parquet(snapshot_path(spark, f"{root}/intake", 0)),
+                      rows=spark.read.parquet(snapshot_path(spark, f"{root}/rows", 0)),
+                      columns=columns, types={r["column_name"]: r["data_type"] for r in meta},
+                      in_every_file=frozenset(r["column_name"] for r in meta if r["everywhere"]))
+
+
+def _scan(spark: SparkSession, folder: str, parts: DataFrame) -> LedgerScan:
+    parsed = parse_parts(spark, parts)
     if parsed.strings is None:
         raise ValueError(f"no readable CSV file in {folder}")
     columns = parsed.columns
