@@ -2,8 +2,9 @@
 
 Each job takes the SparkSession and the folder holding the raw feeds,
 reduces the feeds to their current rows where they carry versions, and
-applies one selection. Predicates are written so Catalyst pushes them into
-the Parquet scan; a year test, for example, is a date range.
+applies one selection. Current rows are materialised once per state of a
+feed (``current_table``), and predicates are written so Catalyst pushes
+them into that Parquet scan; a year test, for example, is a date range.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import as_date, year_range
 from shopflow.operators.current import current
-from shopflow.sources.feeds import read_feed
+from shopflow.sources.feeds import FEED_KEYS, read_feed
 
 CURRENT_SHOPPERS_CTE = """cur_shoppers AS (
   SELECT * FROM shoppers
@@ -26,19 +27,59 @@ CURRENT_LINES_CTE = """cur_lines AS (
   QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY loaded_at DESC) = 1)"""
 
 
+def feed_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path`` (full paths, sizes, modification times)."""
+    import hashlib
+
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = []
+    it = fs.listFiles(jpath, True)
+    while it.hasNext():
+        st = it.next()
+        files.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:16]
+
+
+def current_table(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
+    """Current rows of a feed, materialised once per state of the feed's files.
+
+    The first job on a feed chooses the latest version of every key and
+    writes the result (write-once, under the work folder); later jobs read
+    that table, so their filters and column choices reach its Parquet scan.
+    A changed feed has a new fingerprint and gets a new table.
+    """
+    from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
+    from shopflow.session import work_dir
+
+    path = f"{base_dir.rstrip('/')}/{feed}.parquet"
+    root = work_dir(spark, "current", feed, feed_fingerprint(spark, path))
+    if not committed_tags(spark, root):
+        write_snapshot(current(read_feed(spark, base_dir, feed), feed), root, 0)
+    return spark.read.parquet(snapshot_path(spark, root, 0))
+
+
+def _current(spark: SparkSession, base_dir: str, feed: str, columns) -> DataFrame:
+    table = current_table(spark, base_dir, feed)
+    if not columns:
+        return table
+    key = FEED_KEYS[feed][0]
+    return table.select(key, *[c for c in columns if c != key])
+
+
 def current_shoppers(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Current rows of the shoppers feed; with ``columns``, only those (plus the key)."""
-    return current(read_feed(spark, base_dir, "shoppers"), "shoppers", columns)
+    return _current(spark, base_dir, "shoppers", columns)
 
 
 def current_orders(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Current rows of the purchase_orders feed; with ``columns``, only those (plus the key)."""
-    return current(read_feed(spark, base_dir, "purchase_orders"), "purchase_orders", columns)
+    return _current(spark, base_dir, "purchase_orders", columns)
 
 
 def current_lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Current rows of the order_lines feed; with ``columns``, only those (plus the key)."""
-    return current(read_feed(spark, base_dir, "order_lines"), "order_lines", columns)
+    return _current(spark, base_dir, "order_lines", columns)
 
 
 SHOPPER_LIST_SQL = f"WITH {CURRENT_SHOPPERS_CTE} SELECT * FROM cur_shoppers"

@@ -75,7 +75,17 @@ def test_sales_plans_have_no_python_evaluation(spark, small_dir):
 
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(sales.delivered_revenue(spark, small_dir))
-    assert "ReadSchema: struct<order_id:bigint,status:string,total_amount:decimal(12,2),loaded_at:timestamp>" in plan
+    assert "ReadSchema: struct<status:string,total_amount:decimal(12,2)>" in plan
+    assert "EqualTo(status,Delivered)" in plan
+
+
+def test_choosing_current_rows_reads_only_needed_columns(spark, small_dir):
+    from shopflow.operators.current import current
+    from shopflow.sources.feeds import read_feed
+
+    df = current(read_feed(spark, small_dir, "purchase_orders"), "purchase_orders", ["status", "total_amount"])
+    assert "ReadSchema: struct<order_id:bigint,status:string,total_amount:decimal(12,2),loaded_at:timestamp>" \
+        in _plan(df)
 
 
 def test_day_lookup_reads_one_year_folder(spark, small_dir, tmp_dir):
