@@ -99,3 +99,36 @@ def test_day_lookup_reads_one_year_folder(spark, small_dir, tmp_dir):
     assert "EqualTo(order_date,2023-06-15)" in plan
     want = lookups.orders_on_day(spark, small_dir, "2023-06-15").count()
     assert df.count() == want
+
+
+def test_cancellation_model_learns_a_planted_signal(spark):
+    import datetime as dt
+    import random
+    from decimal import Decimal
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from shopflow.plans.insights import order_features, train_cancellation_model
+
+    # Made-up orders: large orders with many lines are cancelled far more often.
+    rnd = random.Random(4)
+    t0 = dt.datetime(2024, 1, 1)
+    orders, lines = [], []
+    for i in range(600):
+        n = rnd.randint(1, 6)
+        total = rnd.uniform(10, 1000)
+        risky = total > 600 and n >= 3
+        status = "Cancelled" if rnd.random() < (0.85 if risky else 0.1) else "Delivered"
+        orders.append((i, 1, dt.date(2024, 1, 1 + i % 28), status, Decimal(f"{total:.2f}"), 0, t0))
+        lines += [(i * 10 + j, i, 1, 1, Decimal("5.00"), None, 0, t0) for j in range(n)]
+    from shopflow.sources.feeds import ORDER_LINES, PURCHASE_ORDERS, SHOPPERS
+
+    o = spark.createDataFrame(orders, PURCHASE_ORDERS)
+    ln = spark.createDataFrame(lines, ORDER_LINES)
+    s = spark.createDataFrame([(1, "A", "B", "a@b", "c", "d", dt.date(2023, 1, 1), True, t0)], SHOPPERS)
+    feats = order_features(o, ln, s)
+    train, test = feats.randomSplit([0.8, 0.2], seed=1)
+    model = train_cancellation_model(train)
+    scored = model.transform(test.withColumn("label", (F.col("status") == "Cancelled").cast("double")))
+    assert BinaryClassificationEvaluator(labelCol="label").evaluate(scored) > 0.8
