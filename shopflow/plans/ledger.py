@@ -242,3 +242,17 @@ def approx_ledger_distinct_values(spark: SparkSession, folder: str, rsd: float =
     names = spark.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(est, "column_name", "left") \
         .select("column_name", F.coalesce("distinct_est", F.lit(0.0)).alias("distinct_est"))
+
+
+def ledger_category_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Category spellings of the cleaned ledger that collapse to one value after trimming and case-folding.
+
+    One row per spelling of a folded value that has two or more spellings,
+    with the folded value and the row count: the input for a category
+    cleaning map.
+    """
+    data = _data(cleaned(spark, folder).rows)
+    per = data.groupBy("category").agg(F.count(F.lit(1)).alias("rows")) \
+        .withColumn("folded", F.lower(F.trim(F.col("category"))))
+    spellings = per.groupBy("folded").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return per.join(spellings, "folded").select("folded", "category", "rows")

@@ -627,3 +627,50 @@ def category_discount_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouped.select("category", F.col("_g").cast(WIDE_MONEY).alias("gross_revenue"),
                           F.round(F.col("_n") / F.lit(100), 2).cast(WIDE_MONEY).alias("net_revenue"),
                           F.round(F.col("_d") / F.lit(100), 2).cast(WIDE_MONEY).alias("discount_given"))
+
+
+LATE_LINE_REPORT_SQL = """WITH f AS (SELECT order_id, min(batch_id) AS order_batch FROM purchase_orders GROUP BY order_id)
+SELECT l.batch_id, count(*) AS late_lines, CAST(max(l.batch_id - f.order_batch) AS BIGINT) AS max_batch_gap
+FROM order_lines l JOIN f ON l.order_id = f.order_id
+WHERE l.batch_id > f.order_batch GROUP BY l.batch_id"""
+
+
+def late_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per load batch: raw order lines that arrive in a later batch than their order's first one.
+
+    ``max_batch_gap`` is the largest difference in batch ids. Lines of
+    orders that never arrived are not counted here (they are orphans).
+    """
+    first = read_feed(spark, base_dir, "purchase_orders").groupBy("order_id") \
+        .agg(F.min("batch_id").alias("order_batch"))
+    lines = read_feed(spark, base_dir, "order_lines").select("order_id", "batch_id")
+    late = lines.join(first, "order_id").where(F.col("batch_id") > F.col("order_batch"))
+    return late.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.max(F.col("batch_id") - F.col("order_batch")).cast("bigint").alias("max_batch_gap"))
+
+
+ORDER_LINE_PRICE_DRIFT_SQL = f"""WITH {CURRENT_LINES_CTE}
+SELECT l.product_id, p.unit_price AS list_price, count(*) AS drifting_lines,
+  min(l.unit_price) AS lowest_line_price, max(l.unit_price) AS highest_line_price
+FROM cur_lines l JOIN products p ON l.product_id = p.product_id
+WHERE p.unit_price > 0 AND l.unit_price IS NOT NULL
+  AND abs(l.unit_price - p.unit_price) > 0.10 * p.unit_price
+GROUP BY l.product_id, p.unit_price"""
+
+
+def order_line_price_drift(spark: SparkSession, base_dir: str, share: str = "0.10") -> DataFrame:
+    """Products whose current lines are priced more than ``share`` away from the list price.
+
+    One row per product with such lines: its list price, the number of
+    drifting lines and their lowest and highest line price. Products
+    without a positive list price are left out.
+    """
+    lines = current_lines(spark, base_dir, "product_id", "unit_price").where(F.col("unit_price").isNotNull())
+    products = read_feed(spark, base_dir, "products").where(F.col("unit_price") > 0) \
+        .select("product_id", F.col("unit_price").alias("list_price"))
+    joined = lines.join(products, "product_id")
+    drift = F.abs(F.col("unit_price") - F.col("list_price")) > F.lit(share).cast("decimal(4,2)") * F.col("list_price")
+    return joined.where(drift).groupBy("product_id", "list_price").agg(
+        F.count(F.lit(1)).alias("drifting_lines"), F.min("unit_price").alias("lowest_line_price"),
+        F.max("unit_price").alias("highest_line_price"))

@@ -246,3 +246,16 @@ def test_distinct_estimates_match_plain_counts(spark, folder):
     for i, k in enumerate(order):
         exact = len({t[i] for _, _, t in typed if t[i] is not None})
         assert abs(got[spelling[k]] - exact) <= 0.05 * exact
+
+
+def test_category_variants_group_spellings(spark, folder):
+    cleaned = ledger.ledger_clean_export(spark, folder).collect()
+    counts = {}
+    for r in cleaned:
+        counts[r["category"]] = counts.get(r["category"], 0) + 1
+    folded = {}
+    for c in counts:
+        folded.setdefault(c.strip().lower(), []).append(c)
+    want = sorted((f, c, counts[c]) for f, cs in folded.items() if len(cs) > 1 for c in cs)
+    got = sorted(tuple(r) for r in ledger.ledger_category_variants(spark, folder).collect())
+    assert got == want and want

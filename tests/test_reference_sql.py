@@ -47,6 +47,8 @@ CASES = [
     (sales.overdrawn_products, sales.OVERDRAWN_PRODUCTS_SQL),
     (sales.status_spelling_variants, sales.STATUS_SPELLING_VARIANTS_SQL),
     (sales.category_discount_impact, sales.CATEGORY_DISCOUNT_IMPACT_SQL),
+    (sales.late_line_report, sales.LATE_LINE_REPORT_SQL),
+    (sales.order_line_price_drift, sales.ORDER_LINE_PRICE_DRIFT_SQL),
     (quality.primary_key_violations, quality.PRIMARY_KEY_VIOLATIONS_SQL),
     (quality.not_null_violations, quality.NOT_NULL_VIOLATIONS_SQL),
     (quality.domain_violations, quality.DOMAIN_VIOLATIONS_SQL),
