@@ -278,6 +278,8 @@ def daily_windows_stream(spark: SparkSession, source_dir: str, state_dir: str, l
     (``late_rows``) instead of being dropped silently; among the others
     only the first arrival of each order counts. ``closed_days`` receives,
     in the trigger where a day's window closes, that day's final count.
+    Files must arrive in ``loaded_at`` order, with rows of one ``loaded_at``
+    value in one file, so that earlier triggers hold only earlier rows.
     """
     from shopflow.sources.feeds import PURCHASE_ORDERS
 
