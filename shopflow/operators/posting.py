@@ -23,9 +23,9 @@ Read literally that is a sequential loop. It is computed here without one:
   decided orders' stock use, which ends the long tail of rounds exactly.
 
 The prefix sum never gathers a product's whole history in one task, even
-for a product on a tenth of all lines: per-product totals of each load
-batch form a small table whose running sum gives the stock used by earlier
-batches, and only one batch's lines of a product are ranked together.
+for a product on a large share of all lines: rows are range-partitioned on
+(product, batch, order), each slice is summed locally, and a small table of
+slice totals supplies the offsets.
 Each round's decisions are checkpointed, which cuts lineage and lets a
 restarted job continue from the last finished round.
 """
@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import ORDER_STATUSES
+from shopflow.operators.stats import prefix_sum_before
 from shopflow.session import checkpoint_dir, ship_package
 
 
@@ -92,18 +93,15 @@ def _demand(inp: PostingInput, valid: DataFrame) -> DataFrame:
 
 
 def prior_usage(demand: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Each demand row with ``_prior``: stock its product lost to earlier orders in ``accepted``."""
+    """Each demand row with ``_prior``: stock its product lost to earlier orders in ``accepted``.
+
+    A skew-proof prefix sum per product along (batch_id, order_id): a
+    product on a large share of all lines is spread over many tasks.
+    """
     d = demand.join(accepted.select("order_id", F.col("ok").alias("_in")), "order_id", "left") \
         .withColumn("_used", F.when(F.col("_in"), F.col("qty")).otherwise(F.lit(0)))
-    per_batch = d.groupBy("product_id", "batch_id").agg(F.sum("_used").alias("_bt"))
-    w_b = Window.partitionBy("product_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    before_batch = per_batch.select("product_id", "batch_id",
-                                    F.coalesce(F.sum("_bt").over(w_b), F.lit(0)).alias("_prev"))
-    w_o = Window.partitionBy("product_id", "batch_id").orderBy("order_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    within = d.withColumn("_within", F.coalesce(F.sum("_used").over(w_o), F.lit(0)))
-    return within.join(before_batch, ["product_id", "batch_id"], "inner") \
-        .withColumn("_prior", F.col("_prev") + F.col("_within")).drop("_prev", "_within", "_in", "_used")
+    return prefix_sum_before(d, "product_id", ["batch_id", "order_id"], "_used", "_prior") \
+        .drop("_in", "_used")
 
 
 def passes(demand: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import join_null_safe
+from shopflow.session import checkpoint_dir
 
 
 def _target_partitions(df: DataFrame) -> int:
@@ -43,8 +44,11 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "m
         return res.drop("_g")
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     n_parts = _target_partitions(df)
+    # The slice ids come from range bounds sampled when the shuffle runs; the
+    # rows are materialised once so every later use sees the same slices.
+    checkpoint_dir(df.sparkSession)
     ranged = vals.repartitionByRange(n_parts, *[F.col(k) for k in keys], F.col("_v")) \
-        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     # Rows of each group in each range partition; the table has at most
     # (partitions x groups) rows, so its window is small.
     per_part = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -101,3 +105,25 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list, k: i
             .drop("_salt", "_sr")
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def prefix_sum_before(df: DataFrame, group: str, order_cols: list[str], value: str, out: str) -> DataFrame:
+    """Per row: the sum of ``value`` over earlier rows of its group under ``order_cols``.
+
+    The order must be total within a group. Rows are range-partitioned on
+    (group, order), so one group holding a large share of all rows is
+    spread over many partitions; each partition sums its slice with a
+    window, and the totals of earlier slices of the group (a table of at
+    most groups x partitions rows) are added as offsets.
+    """
+    n_parts = _target_partitions(df)
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n_parts, F.col(group), *[F.col(c) for c in order_cols]) \
+        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    per_part = ranged.groupBy(group, "_pid").agg(F.sum(value).alias("_slice"))
+    w_off = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(group, "_pid", F.coalesce(F.sum("_slice").over(w_off), F.lit(0)).alias("_off"))
+    w_local = Window.partitionBy("_pid", group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(w_local), F.lit(0)))
+    return join_null_safe(local, offsets, [group, "_pid"]) \
+        .withColumn(out, F.col("_off") + F.col("_local")).drop("_pid", "_off", "_local")

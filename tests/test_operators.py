@@ -289,3 +289,19 @@ def test_insert_order_batch_all_or_nothing(spark, tmp_dir):
     good = spark.createDataFrame([(3, 1, dt.date(2024, 1, 3), "Shipped", Decimal("7.00"), 1, t)], PURCHASE_ORDERS)
     assert insert_order_batch(spark, table, good, shoppers).count() == 0
     assert sorted(r["order_id"] for r in spark.read.parquet(table).collect()) == [1, 3]
+
+
+def test_prefix_sum_before_matches_running_totals(spark):
+    from shopflow.operators.stats import prefix_sum_before
+
+    rnd = random.Random(8)
+    rows = [(rnd.choice([1, 1, 1, 2, None]), rnd.randint(0, 3), i, rnd.randint(0, 5)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g bigint, b bigint, o bigint, v bigint")
+    got = {(r["g"], r["o"]): r["s"] for r in prefix_sum_before(df, "g", ["b", "o"], "v", "s").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        total = 0
+        for r in sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2])):
+            want[(g, r[2])] = total
+            total += r[3]
+    assert got == want
