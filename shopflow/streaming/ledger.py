@@ -4,12 +4,11 @@ Spark's file stream source skips file names that start with ``_`` or
 ``.``, which back-office exports do produce, so arrivals are tracked here
 with the same listing the batch reader uses: each run lists the folder,
 takes the parts not yet ingested in ``modified_at`` order, and commits them
-a few files at a time. A commit ``k`` writes its rows to ``raw/v=k``, its
-rejected files to ``rejected/v=k`` and, last, the list of its files to
-``progress/v=k`` (each in an attempt folder of its own); only commits whose
-progress entry finished writing count. A restart therefore re-runs an
-unfinished commit with the same files, into new attempt folders, and never
-repeats a finished one.
+a few files at a time. A commit ``k`` writes its rows, its rejected files
+and the list of its files into one attempt folder of its own
+(``commits/v=k/attempt=<id>/``) and marks it finished last; only finished
+commits count. A restart therefore re-runs an unfinished commit into a new
+attempt folder, and never repeats a finished one.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
+from shopflow.operators.merge import committed_tags, fresh_snapshot_path, mark_committed, snapshot_path
 from shopflow.sources.ledger import list_csv_parts, parse_parts
 
 # The ten standard ledger fields, in order; header names match ignoring case.
@@ -29,14 +28,16 @@ FIELD_ALIASES = {"qty": "quantity"}
 RAW_SCHEMA = "file_path string, line_no int, " + ", ".join(f"{c} string" for c in LEDGER_FIELDS)
 
 
-def _commit_dir(spark: SparkSession, state_dir: str, part: str, k: int) -> str:
-    return snapshot_path(spark, f"{state_dir.rstrip('/')}/{part}", k)
+def _commits(spark: SparkSession, state_dir: str) -> list[str]:
+    """Folders of the finished commits, in commit order."""
+    table = f"{state_dir.rstrip('/')}/commits"
+    return [snapshot_path(spark, table, k) for k in committed_tags(spark, table)]
 
 
 def ingested_files(spark: SparkSession, state_dir: str) -> set[str]:
     done = set()
-    for k in committed_tags(spark, f"{state_dir}/progress"):
-        done.update(r[0] for r in spark.read.parquet(_commit_dir(spark, state_dir, "progress", k)).collect())
+    for folder in _commits(spark, state_dir):
+        done.update(r[0] for r in spark.read.parquet(f"{folder}/progress").collect())
     return done
 
 
@@ -46,13 +47,14 @@ def ingest_new_parts(spark: SparkSession, folder: str, state_dir: str, files_per
     listing = list_csv_parts(spark, folder).orderBy("modified_at", "file_path").collect()
     done = ingested_files(spark, state_dir)
     pending = [r for r in listing if r["file_path"] not in done]
-    tags = committed_tags(spark, f"{state_dir}/progress")
+    table = f"{state_dir.rstrip('/')}/commits"
+    tags = committed_tags(spark, table)
     k = (tags[-1] + 1) if tags else 0
     made = 0
+    schema = list_csv_parts(spark, folder).schema
     while pending and (max_commits is None or made < max_commits):
         group, pending = pending[:files_per_commit], pending[files_per_commit:]
-        parts = spark.createDataFrame(group, list_csv_parts(spark, folder).schema)
-        parsed = parse_parts(spark, parts, FIELD_ALIASES)
+        parsed = parse_parts(spark, spark.createDataFrame(group, schema), FIELD_ALIASES)
         if parsed.strings is not None:
             lower = {c.lower(): c for c in parsed.columns}
             cols = [F.col(f"`{lower[f]}`").alias(f) if f in lower else F.lit(None).cast("string").alias(f)
@@ -60,11 +62,15 @@ def ingest_new_parts(spark: SparkSession, folder: str, state_dir: str, files_per
             rows = parsed.strings.select(F.col("_file").alias("file_path"), F.col("_line").alias("line_no"), *cols)
         else:
             rows = spark.createDataFrame([], RAW_SCHEMA)
-        write_snapshot(rows, f"{state_dir}/raw", k)
-        rejected = parsed.files.where(F.col("status") == "rejected").select("file_path", "reason")
-        write_snapshot(rejected, f"{state_dir}/rejected", k)
-        write_snapshot(spark.createDataFrame([(r["file_path"],) for r in group], "file_path string"),
-                       f"{state_dir}/progress", k)
+        # One attempt folder holds the commit's rows, rejections and file
+        # list; it counts only once marked, so its parts always belong together.
+        attempt = fresh_snapshot_path(table, k)
+        rows.write.parquet(f"{attempt}/raw")
+        parsed.files.where(F.col("status") == "rejected").select("file_path", "reason") \
+            .write.parquet(f"{attempt}/rejected")
+        spark.createDataFrame([(r["file_path"],) for r in group], "file_path string") \
+            .write.parquet(f"{attempt}/progress")
+        mark_committed(spark, attempt)
         k += 1
         made += 1
     return made
@@ -72,17 +78,14 @@ def ingest_new_parts(spark: SparkSession, folder: str, state_dir: str, files_per
 
 def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """All rows of finished commits."""
-    tags = committed_tags(spark, f"{state_dir}/progress")
-    raw_done = set(committed_tags(spark, f"{state_dir}/raw"))
-    paths = [_commit_dir(spark, state_dir, "raw", k) for k in tags if k in raw_done]
+    paths = [f"{c}/raw" for c in _commits(spark, state_dir)]
     if not paths:
         return spark.createDataFrame([], RAW_SCHEMA)
     return spark.read.schema(RAW_SCHEMA).parquet(*paths)
 
 
 def rejected_parts(spark: SparkSession, state_dir: str) -> DataFrame:
-    tags = committed_tags(spark, f"{state_dir}/progress")
-    paths = [_commit_dir(spark, state_dir, "rejected", k) for k in tags]
+    paths = [f"{c}/rejected" for c in _commits(spark, state_dir)]
     if not paths:
         return spark.createDataFrame([], "file_path string, reason string")
-    return spark.read.parquet(*paths)
+    return spark.read.schema("file_path string, reason string").parquet(*paths)

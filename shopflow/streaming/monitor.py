@@ -2,10 +2,10 @@
 
 For each new batch the job counts its order rows, the orders never seen in
 earlier batches, the re-sent rows, its order lines and the lines whose
-order is not known yet. It remembers the order ids seen so far in
-``seen/v=<batch>`` (only the ids new in that commit) and commits the
-metrics rows to ``metrics/v=<batch>`` last, so a restart continues from
-the first batch without committed metrics.
+order is not known yet. Each commit writes the order ids new in it and
+its metrics rows into one attempt folder (``commits/v=<last batch>/``),
+marked finished last, so a restart continues from the first batch
+without a finished commit.
 """
 
 from __future__ import annotations
@@ -13,20 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
+from shopflow.operators.merge import committed_tags, fresh_snapshot_path, mark_committed, snapshot_path
 
 METRICS = ("batch_id bigint, order_rows bigint, new_orders bigint, resent_rows bigint, "
            "line_rows bigint, orphan_lines bigint")
 
 
+def _commits(spark: SparkSession, state_dir: str, below: int | None = None) -> list[str]:
+    table = f"{state_dir}/commits"
+    return [snapshot_path(spark, table, t) for t in committed_tags(spark, table) if below is None or t < below]
+
+
 def _seen(spark: SparkSession, state_dir: str, below: int) -> DataFrame:
     """Order ids seen in commits that end before batch ``below``."""
-    tags = [t for t in committed_tags(spark, f"{state_dir}/seen") if t < below]
-    metrics = set(committed_tags(spark, f"{state_dir}/metrics"))
-    tags = [t for t in tags if t in metrics]
-    if not tags:
+    folders = _commits(spark, state_dir, below)
+    if not folders:
         return spark.createDataFrame([], "order_id bigint")
-    return spark.read.parquet(*[snapshot_path(spark, f"{state_dir}/seen", t) for t in tags]).select("order_id")
+    return spark.read.parquet(*[f"{c}/seen" for c in folders]).select("order_id")
 
 
 def monitor_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame, state_dir: str,
@@ -41,7 +44,7 @@ def monitor_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame, st
     are written under the tag of its last batch. Returns the batch ids
     processed.
     """
-    done = committed_tags(spark, f"{state_dir}/metrics")
+    done = committed_tags(spark, f"{state_dir}/commits")
     last = done[-1] if done else None
     ids = orders.select("batch_id").union(lines.select("batch_id")).distinct()
     if last is not None:
@@ -58,8 +61,11 @@ def monitor_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame, st
         seen = _seen(spark, state_dir, lo)
         first = ob.groupBy("order_id").agg(F.min("batch_id").alias("first_batch")) \
             .join(seen, "order_id", "left_anti")
-        write_snapshot(first, f"{state_dir}/seen", hi)
-        first = spark.read.parquet(snapshot_path(spark, f"{state_dir}/seen", hi))
+        # One attempt folder holds the commit's new order ids and metrics; it
+        # counts only once marked, so the two always belong together.
+        attempt = fresh_snapshot_path(f"{state_dir}/commits", hi)
+        first.write.parquet(f"{attempt}/seen")
+        first = spark.read.parquet(f"{attempt}/seen")
         order_rows = ob.groupBy("batch_id").agg(F.count(F.lit(1)).alias("order_rows"))
         new_orders = first.groupBy(F.col("first_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("new_orders"))
         seen_ids = seen.select("order_id").withColumn("_seen", F.lit(True))
@@ -73,13 +79,15 @@ def monitor_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame, st
         metrics = metrics.select("batch_id", "order_rows", "new_orders",
                                  (F.col("order_rows") - F.col("new_orders")).alias("resent_rows"),
                                  "line_rows", "orphan_lines")
-        write_snapshot(metrics.coalesce(1), f"{state_dir}/metrics", hi)
+        metrics.coalesce(1).write.parquet(f"{attempt}/metrics")
+        mark_committed(spark, attempt)
         processed += group
     return processed
 
 
 def batch_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
-    tags = committed_tags(spark, f"{state_dir}/metrics")
-    if not tags:
+    """Metrics rows of every finished commit."""
+    folders = _commits(spark, state_dir)
+    if not folders:
         return spark.createDataFrame([], METRICS)
-    return spark.read.schema(METRICS).parquet(*[snapshot_path(spark, f"{state_dir}/metrics", t) for t in tags])
+    return spark.read.schema(METRICS).parquet(*[f"{c}/metrics" for c in folders])
