@@ -127,3 +127,43 @@ def prefix_sum_before(df: DataFrame, group: str, order_cols: list[str], value: s
     local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(w_local), F.lit(0)))
     return join_null_safe(local, offsets, [group, "_pid"]) \
         .withColumn(out, F.col("_off") + F.col("_local")).drop("_pid", "_off", "_local")
+
+
+def _misra_gries(capacity: int, column: str):
+    """Task body: a Misra-Gries summary of ``column`` with at most ``capacity`` counters."""
+    def summarize(batches):
+        import pandas as pd
+
+        counters: dict = {}
+        for pdf in batches:
+            for value, n in pdf[column].dropna().value_counts().items():
+                counters[value] = counters.get(value, 0) + int(n)
+            if len(counters) > capacity:
+                # Subtracting the (capacity+1)-th largest count keeps at most
+                # `capacity` counters and never drops an item above n/(capacity+1).
+                cut = sorted(counters.values(), reverse=True)[capacity]
+                counters = {v: c - cut for v, c in counters.items() if c > cut}
+        yield pd.DataFrame({column: list(counters), "_c": list(counters.values())})
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int, capacity: int = 1000) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``column`` with their exact counts.
+
+    Each task keeps a Misra-Gries summary of at most ``capacity`` counters,
+    so any value occurring more than n/(capacity+1) times overall survives
+    in the summary of at least one task. The union of the summaries is the
+    candidate set (at most capacity x tasks values); candidates are then
+    counted exactly with a semi join, and the top ``k`` by count (ties by
+    value) are returned. A value missing from the result occurs at most
+    n/(capacity+1) times.
+    """
+    from shopflow.session import ship_package
+
+    ship_package(df.sparkSession)
+    field = df.schema[column]
+    summaries = df.select(column).mapInPandas(_misra_gries(capacity, column),
+                                              f"`{column}` {field.dataType.simpleString()}, _c long")
+    candidates = summaries.select(column).distinct()
+    exact = df.join(candidates, column, "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    return exact.orderBy(F.col("_n").desc(), F.col(column).asc()).limit(k)

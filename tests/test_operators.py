@@ -305,3 +305,17 @@ def test_prefix_sum_before_matches_running_totals(spark):
             want[(g, r[2])] = total
             total += r[3]
     assert got == want
+
+
+def test_heavy_hitters_find_every_frequent_value(spark):
+    from collections import Counter
+
+    from shopflow.operators.stats import heavy_hitters
+
+    rnd = random.Random(12)
+    values = [7] * 900 + [rnd.randint(0, 5000) for _ in range(3000)] + [8] * 300 + [9] * 120 + [None] * 40
+    rnd.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "p bigint").repartition(6)
+    got = [(r["p"], r["_n"]) for r in heavy_hitters(df, "p", 3, capacity=50).collect()]
+    counts = Counter(v for v in values if v is not None)
+    assert got == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
