@@ -259,3 +259,16 @@ def test_category_variants_group_spellings(spark, folder):
     want = sorted((f, c, counts[c]) for f, cs in folded.items() if len(cs) > 1 for c in cs)
     got = sorted(tuple(r) for r in ledger.ledger_category_variants(spark, folder).collect())
     assert got == want and want
+
+
+def test_invalid_utf8_part_is_rejected_whole(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "parts")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "good.csv"), "w") as fh:
+        fh.write("Txn_ID,Unit_Price\n1,2.5\n")
+    # Deliberately corrupted bytes, made up for the test.
+    with open(os.path.join(folder, "bad.csv"), "wb") as fh:
+        fh.write(b"Txn_ID,Unit_Price\n2,\xff\xfe9\n")
+    got = {r["file_path"]: (r["status"], r["reason"]) for r in ledger.ledger_file_intake(spark, folder).collect()}
+    assert got == {"parts/good.csv": ("accepted", None), "parts/bad.csv": ("rejected", "invalid_utf8")}
+    assert [r["txn_id"] for r in ledger.ledger_clean_export(spark, folder).collect()] == [1]

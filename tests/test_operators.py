@@ -319,3 +319,20 @@ def test_heavy_hitters_find_every_frequent_value(spark):
     got = [(r["p"], r["_n"]) for r in heavy_hitters(df, "p", 3, capacity=50).collect()]
     counts = Counter(v for v in values if v is not None)
     assert got == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+
+
+def test_rows_made_equal_by_filling_both_remain(spark):
+    df = spark.createDataFrame([("f", 1, 1.0, None), ("f", 2, 1.0, 5.0)], "_file string, _line int, x double, y double")
+    types = {"x": "double", "y": "double"}
+    filled, _ = C.fill_gaps(df, types, C.plan_fills(df.drop("_file", "_line"), types), widen=set())
+    assert sorted(tuple(r) for r in filled.select("x", "y").collect()) == [(1.0, 5.0), (1.0, 5.0)]
+
+
+def test_average_threshold_uses_the_unrounded_mean(spark, tmp_dir):
+    from shopflow.plans.sales import category_average_over
+
+    rows = [(1, "a", "Gadgets", "b", Decimal("2000.00"), 1), (2, "b", "Gadgets", "b", Decimal("2000.01"), 1),
+            (3, "c", "Gadgets", "b", Decimal("2000.00"), 1), (4, "d", "Flat", "b", Decimal("2000.00"), 1)]
+    spark.createDataFrame(rows, PRODUCTS).write.parquet(f"{tmp_dir}/products.parquet")
+    got = [tuple(r) for r in category_average_over(spark, tmp_dir, "2000.00").collect()]
+    assert got == [("Gadgets", Decimal("2000.00"))]
