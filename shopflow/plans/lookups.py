@@ -190,3 +190,20 @@ def order_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     orders = read_feed(spark, base_dir, "purchase_orders")
     return orders.agg(F.count_distinct("order_id").alias("total_orders"))
+
+
+def register_current_views(spark: SparkSession, base_dir: str) -> list[str]:
+    """Register the current tables as temporary views for ad-hoc ``spark.sql``.
+
+    Views: ``current_shoppers``, ``products``, ``current_orders`` and
+    ``current_lines``. Returns their names.
+    """
+    views = {
+        "current_shoppers": current_shoppers(spark, base_dir),
+        "products": read_feed(spark, base_dir, "products"),
+        "current_orders": current_orders(spark, base_dir),
+        "current_lines": current_lines(spark, base_dir),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

@@ -132,3 +132,12 @@ def test_cancellation_model_learns_a_planted_signal(spark):
     model = train_cancellation_model(train)
     scored = model.transform(test.withColumn("label", (F.col("status") == "Cancelled").cast("double")))
     assert BinaryClassificationEvaluator(labelCol="label").evaluate(scored) > 0.8
+
+
+def test_current_views_answer_ad_hoc_sql(spark, small_dir):
+    names = lookups.register_current_views(spark, small_dir)
+    assert names == ["current_shoppers", "products", "current_orders", "current_lines"]
+    (n,) = spark.sql("SELECT count(*) FROM current_orders").first()
+    assert n == lookups.order_count(spark, small_dir).first()["total_orders"]
+    joined = spark.sql("SELECT count(*) FROM current_lines l JOIN current_orders o USING (order_id)").first()[0]
+    assert joined > 0
