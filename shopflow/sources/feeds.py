@@ -82,8 +82,3 @@ def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read feed ``name`` from ``{base_dir}/{name}.parquet`` with its declared schema."""
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     return conform(df, FEEDS[name])
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read any table ``{base_dir}/{name}.parquet`` as stored."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
