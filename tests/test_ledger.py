@@ -272,3 +272,15 @@ def test_invalid_utf8_part_is_rejected_whole(spark, tmp_dir):
     got = {r["file_path"]: (r["status"], r["reason"]) for r in ledger.ledger_file_intake(spark, folder).collect()}
     assert got == {"parts/good.csv": ("accepted", None), "parts/bad.csv": ("rejected", "invalid_utf8")}
     assert [r["txn_id"] for r in ledger.ledger_clean_export(spark, folder).collect()] == [1]
+
+
+def test_head_and_tail_never_repeat_a_row(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "small")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("Txn_ID,Unit_Price\n1,1.0\n2,2.0\n\n3,3.0\n")
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("Txn_ID,Unit_Price\n4,4.0\n")
+    got = [(r["edge"], r["n"], r["txn_id"], r["line_no"])
+           for r in ledger.ledger_head_tail(spark, folder).orderBy("edge", "n").collect()]
+    assert got == [("head", 1, 1, 2), ("head", 2, 2, 3), ("head", 3, 3, 5), ("tail", 1, 4, 2)]
