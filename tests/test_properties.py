@@ -76,3 +76,27 @@ def test_posting_does_not_depend_on_partitions(spark, small_dir):
     a = _run_with_partitions(spark, 3, lambda: post_orders(inp, finish_rows=0).decisions.select("order_id", "posted"))
     b = _run_with_partitions(spark, 9, lambda: post_orders(inp).decisions.select("order_id", "posted"))
     assert a == b
+
+
+def test_exact_median_equals_statistics_median(spark):
+    import statistics
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    groups = st.lists(st.tuples(st.sampled_from(["a", "b", None]),
+                                st.one_of(st.none(), st.integers(-50, 50).map(float))), min_size=1, max_size=40)
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(groups)
+    def check(rows):
+        df = spark.createDataFrame(rows, "g string, v double")
+        got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", out="m").collect()}
+        want = {}
+        for g in {g for g, _ in rows}:
+            vals = [v for k, v in rows if k == g and v is not None]
+            if vals:
+                want[g] = float(statistics.median(vals))
+        assert got == want
+
+    check()
