@@ -56,7 +56,8 @@ def dedupe_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     document; rows without it count for no line and keep all of theirs.
 
     Only digests of lines are grouped, pre-aggregated by task and document, so a
-    line that every document has is no large group anywhere.
+    line that every document has is no large group anywhere. Texts are shuffled once,
+    to meet the list of their shared lines, which no task has to hold whole.
     """
     ready(docs)
     held = stored(docs.where(F.col("doc_id").isNotNull())
@@ -68,7 +69,7 @@ def dedupe_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     drop = stored(held.join(shared, "line").where("doc_id != keeper")
                   .groupBy(F.col("doc_id").alias(key)).agg(F.collect_list("line").alias(lines)))
     result = unused_name(docs, "cleaned_lines")
-    cleaned = docs.join(drop, F.col("doc_id") == F.col(key), "left") \
+    cleaned = docs.join(drop.hint("merge"), F.col("doc_id") == F.col(key), "left") \
         .withColumn(result, _without_lines(F.col("text").cast("binary"), lines, F.lit(min_chars)))
     kept = {"text": F.col(f"{result}.kept").cast("string"), "n_lines": F.col(f"{result}.n_lines"),
             "n_dropped": F.col(f"{result}.n_dropped")}
