@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopflow.llm.common import read_table, ready, unused_name
+from shopflow.llm.common import read_table, ready, slices, unused_name
 from shopflow.llm.pretokens import SETTLED, Splitter, to_letters
 
 NEVER = 1 << 60
@@ -203,19 +203,6 @@ def with_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Dat
         .withColumns({"ids": F.col(f"{both}.ids"), "decoded": F.col(f"{both}.decoded")}).drop(both)
 
 
-def slices(texts: list[str | None], most_chars: int) -> Iterator[list[str | None]]:
-    """The texts in order, in lists that end once they hold so many characters."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text or "")
-        if size >= most_chars:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per row of ``documents``: number of tokens and the SHA-256 of its packed ids and of the decoded text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

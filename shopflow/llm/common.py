@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +40,16 @@ def stored(df: DataFrame) -> DataFrame:
     path = work_dir(spark, "corpus", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def slices(texts: list[str | None], most_chars: int) -> Iterator[list[str | None]]:
+    """The texts in order, in lists that end once they hold so many characters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "")
+        if size >= most_chars:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
