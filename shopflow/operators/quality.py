@@ -167,7 +167,7 @@ def column_profile(df: DataFrame, table_name: str | None = None, half_even: bool
     ``inline``, so the number of scans does not grow with the column count.
     """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(F.col(c)).alias(f"_p{i}") for i, c in enumerate(cols)]
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(F.col(f"`{c}`")).alias(f"_p{i}") for i, c in enumerate(cols)]
     one = df.agg(*aggs)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     structs = [F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
@@ -186,7 +186,7 @@ def column_profile(df: DataFrame, table_name: str | None = None, half_even: bool
 
 def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
     """Raw rows, distinct rows (all columns, nulls equal) and exact repeats."""
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
     return distinct.agg(F.sum("_c").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")).select(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),

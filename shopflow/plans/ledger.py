@@ -158,7 +158,7 @@ def ledger_head_tail(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """
     scan = consolidated(spark, folder)
     txn = _column_like(scan.columns, "txn_id")
-    txn_col = F.col(f"`{txn}`").cast("bigint") if txn else F.lit(None).cast("bigint")
+    txn_col = F.col(f"`{txn}`").try_cast("bigint") if txn else F.lit(None).cast("bigint")
     rows = scan.rows.select("_file", "_line", txn_col.alias("txn_id"))
     head = rows.orderBy("_file", "_line").limit(n)
     tail = rows.orderBy(F.col("_file").desc(), F.col("_line").desc()).limit(n) \

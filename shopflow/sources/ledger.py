@@ -9,7 +9,7 @@ misread a part with swapped columns, so the folder is read in four steps:
    (case-sensitive). Spark's file readers skip names starting with ``_``
    or ``.``, so the listing uses the Hadoop FileSystem API directly.
 2. **Read lines** in parallel: the file list is spread over tasks and each
-   task streams its files line by line (``mapInPandas`` with
+   task streams its files record by record (``mapInPandas`` with
    ``pyarrow.fs``), emitting ``(file_path, line_no, line)``. Line numbers
    are exact and no file name is filtered.
 3. **Decide per file**: the header is a file's first non-blank line; a
@@ -23,13 +23,13 @@ misread a part with swapped columns, so the folder is read in four steps:
    type each column with one aggregate over the whole ledger.
 
 Only metadata reaches the driver: the file listing and the distinct header
-variants. Quoted fields that contain a newline are not supported (every
-physical line is one record).
+variants.
 """
 
 from __future__ import annotations
 
 import csv
+import re
 from dataclasses import dataclass
 
 import pandas as pd
@@ -46,7 +46,9 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 LINE_SCHEMA = "file_path string, line_no int, line string, bad_utf8 boolean"
-_QUOTED = r'"([^"]|"")*"'
+_QUOTED = '"[^"]*"'
+_CLOSING_QUOTE = re.compile(rb'(?:[^"]|"")*+"')
+_WHOLE_FIELDS = re.compile(rb'(?:(?:"(?:[^"]|"")*+"[^,]*+|(?!")[^,]*+)(?:,|\Z))*+')
 
 
 @dataclass
@@ -123,8 +125,32 @@ def _iter_lines(stream, block: int = 1 << 20):
         yield rest
 
 
+def _is_open(record: bytes) -> bool:
+    """Whether a quoted field of the record hasn't ended."""
+    return b'"' in record and _WHOLE_FIELDS.match(record).end() < len(record)
+
+
+def _records(lines):
+    """Lines with their numbers; those that share a quoted field are one, with the first one's number.
+
+    A quote that is never closed joins nothing.
+    """
+    held = []
+    for no, line in enumerate(lines, start=1):
+        line = line.removesuffix(b"\r")
+        if not held and not _is_open(line):
+            yield no, line
+            continue
+        closing = _CLOSING_QUOTE.match(line) if held else None
+        held.append((no, line))
+        if closing and not _is_open(b"-" + line[closing.end():]):
+            yield held[0][0], b"\n".join(text for _, text in held)
+            held = []
+    yield from held
+
+
 def _read_parts(batches):
-    """Task body: stream each listed file and emit its physical lines in bounded chunks."""
+    """Task body: stream each listed file and emit its records in bounded chunks."""
     chunk = 65536
 
     def frame(fp, nos, lines, bads):
@@ -134,9 +160,7 @@ def _read_parts(batches):
         for fp, uri in zip(pdf["file_path"], pdf["uri"]):
             nos, lines, bads = [], [], []
             with _open_uri(uri) as stream:
-                for no, raw in enumerate(_iter_lines(stream), start=1):
-                    if raw.endswith(b"\r"):
-                        raw = raw[:-1]
+                for no, raw in _records(_iter_lines(stream)):
                     try:
                         text, bad = raw.decode("utf-8"), False
                     except UnicodeDecodeError:
@@ -152,7 +176,7 @@ def _read_parts(batches):
 
 
 def read_lines(parts: DataFrame) -> DataFrame:
-    """Physical lines of the listed files, ``(file_path, line_no, line, bad_utf8)``.
+    """Records of the listed files, ``(file_path, line_no, line, bad_utf8)``.
 
     Files are spread over tasks by hashing their path; each task reads its
     files sequentially and in bounded chunks.
@@ -206,7 +230,7 @@ def _column_layout(headers: list[tuple[str, str]],
     """Columns in first-appearance order and, per header text, each column's field position.
 
     ``headers`` is (header text, first file path having it). Names are
-    matched ignoring case; a header naming one column twice is an error.
+    matched ignoring case; a name that a header repeats gets a number, as in ``note_1``.
     """
     order: list[str] = []
     seen: dict[str, str] = {}
@@ -216,8 +240,8 @@ def _column_layout(headers: list[tuple[str, str]],
         lowered = [n.lower() for n in names]
         # An alias stands in for a name only when the header lacks that name.
         keys = [(aliases or {}).get(k, k) if (aliases or {}).get(k, k) not in lowered else k for k in lowered]
-        if len(set(keys)) != len(keys):
-            raise ValueError(f"header names one column twice (ignoring case): {text!r}")
+        repeats = [keys[:i].count(k) for i, k in enumerate(keys)]
+        names, keys = ([f"{x}_{n}" if n else x for x, n in zip(xs, repeats)] for xs in (names, keys))
         parsed[text] = keys
         for n, k in zip(names, keys):
             if k not in seen:
@@ -259,7 +283,7 @@ def parse_parts(spark: SparkSession, parts: DataFrame, aliases: dict[str, str] |
 
     data = lines.join(accepted, "file_path", "inner") \
         .where((F.trim(F.col("line")) != "") & (F.col("line_no") > F.col("header_line")))
-    parsed = F.from_csv(F.col("line"), wide, {"escape": '"', "mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col("line"), wide, {"escape": '"', "mode": "PERMISSIVE", "multiLine": "true"})
     fields = F.array(*[parsed.getField(f"f{i}") for i in range(width)])
     pos_map = F.create_map(*[x for h, pos in positions.items()
                              for x in (F.lit(h), F.array(*[F.lit(p).cast("int") for p in pos]))])

@@ -284,3 +284,19 @@ def test_head_and_tail_never_repeat_a_row(spark, tmp_dir):
     got = [(r["edge"], r["n"], r["txn_id"], r["line_no"])
            for r in ledger.ledger_head_tail(spark, folder).orderBy("edge", "n").collect()]
     assert got == [("head", 1, 1, 2), ("head", 2, 2, 3), ("head", 3, 3, 5), ("tail", 1, 4, 2)]
+
+
+def test_long_fields_line_ends_in_quotes_and_repeated_names(spark, tmp_dir):
+    parts = os.path.join(tmp_dir, "odd_parts")
+    os.makedirs(parts)
+    note = 'said ""yes"", then\n\nleft ' * 4000  # made up for the test
+    with open(os.path.join(parts, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(f'Txn_ID,Note,note,Unit.Price\n1,"{note}",5" pipe,2.5\nT2,x,"",3\n3,"never closed,y,4\n')
+    scan = scan_ledger(spark, parts)
+    assert scan.columns == ["Txn_ID", "Note", "note_1", "Unit.Price"]
+    rows = [tuple(r) for r in scan.rows.orderBy("_line").collect()]
+    assert rows[0][1:] == (2, "1", note.replace('""', '"'), '5" pipe', 2.5)
+    assert rows[1][1:] == (3 + note.count("\n"), "T2", "x", None, 3.0) and len(rows) == 3
+    profile = {r.column_name: r.nulls for r in ledger.ledger_audit_matrix(spark, parts).collect()}
+    assert profile["Txn_ID"] == 0 and set(profile) == set(scan.columns)
+    assert [r.txn_id for r in ledger.ledger_head_tail(spark, parts, 1).collect()] == [1, 3]
