@@ -101,6 +101,10 @@ def upsert_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str
                   tag: int | None = None, schema=None) -> bool:
     """Merge ``incoming`` into the keyed table at ``table``, keeping the latest version per key.
 
+    All load batches in ``incoming`` are merged in one pass and one commit, so a
+    stop leaves either none or all of them merged. Batches merged before change
+    nothing, and rows that arrive late for one are still taken.
+
     Only rows newer than the stored version of their key are committed
     (materialised first, so the rows checked are the rows written); when
     there is none nothing is written. Returns whether a commit was made.
@@ -119,46 +123,8 @@ def upsert_latest(spark: SparkSession, table: str, incoming: DataFrame, key: str
     return True
 
 
-def merge_batches(spark: SparkSession, table: str, feed: DataFrame, key: str, version: str,
-                  batch_col: str = "batch_id", compact_every: int = 8) -> list[int]:
-    """Merge every load batch of ``feed`` not yet in ``table``, in ascending batch order.
-
-    Each batch commits only its rows that are newer than the version of
-    their key after the batches before it, under the batch id as tag. The
-    changes of all pending batches are found in one pass (looking up only
-    the stored rows of their keys), then committed batch by batch. The newest tag is the last merged
-    batch, so a restart resumes with the first batch not yet merged, and
-    merging a batch again changes nothing. Returns the batch ids merged.
-    """
-    from pyspark.sql import Window
-
-    from shopflow.session import checkpoint_dir
-
-    log = KeyedLog(spark, table, key, version, feed.schema, compact_every)
-    last = log.last_tag()
-    rows = feed if last is None else feed.where(F.col(batch_col) > F.lit(last))
-    pending = sorted(r[0] for r in rows.select(batch_col).distinct().collect())
-    if not pending:
-        return []
-    # All pending batches at once: a row changes its key when its version
-    # beats the stored version and every version of the key in an earlier
-    # pending batch -- exactly what merging the batches one by one keeps.
-    per_batch = latest_rows(rows.withColumn("_kb", F.struct(key, batch_col)), "_kb", version).drop("_kb")
-    stored = log.lookup(rows.select(key).distinct(), below=pending[0]) \
-        .select(key, F.col(version).alias("_stored"))
-    earlier = Window.partitionBy(key).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_batch.join(stored, key, "left").withColumn("_before", F.max(version).over(earlier))
-    best_before = F.greatest(F.col("_stored"), F.col("_before"))
-    checkpoint_dir(spark)
-    changes = ranked.where(best_before.isNull() | (F.col(version) > best_before)) \
-        .drop("_stored", "_before").checkpoint(eager=True)
-    for b in pending:
-        log.commit(b, changes.where(F.col(batch_col) == F.lit(b)))
-    return pending
-
-
 def read_table(spark: SparkSession, table: str, key: str, version: str, schema) -> DataFrame:
-    """The current rows of a keyed table written by ``merge_batches`` or ``upsert_latest``."""
+    """The current rows of a keyed table written by ``upsert_latest``."""
     return KeyedLog(spark, table, key, version, schema).as_of()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import as_date
-from shopflow.operators.merge import merge_batches, read_table, upsert_latest
+from shopflow.operators.merge import read_table, upsert_latest
 from shopflow.operators.quality import ORDERS_SPEC, apply_defaults
 from shopflow.plans.lookups import CURRENT_LINES_CTE, CURRENT_ORDERS_CTE, CURRENT_SHOPPERS_CTE, current_orders
 from shopflow.session import work_dir
@@ -28,14 +28,14 @@ def merge_shoppers(spark: SparkSession, feed: DataFrame, table: str) -> DataFram
 
 
 def merge_order_batches(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
-    """Merge order-header load batches into the current orders table, in batch order, and return it."""
-    merge_batches(spark, table, feed, "order_id", "loaded_at")
+    """Merge order-header load batches into the current orders table and return it."""
+    upsert_latest(spark, table, feed, "order_id", "loaded_at", schema=PURCHASE_ORDERS)
     return read_table(spark, table, "order_id", "loaded_at", PURCHASE_ORDERS)
 
 
 def merge_line_batches(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
     """Merge order-line load batches into the current order-items table and return it."""
-    merge_batches(spark, table, feed, "item_id", "loaded_at")
+    upsert_latest(spark, table, feed, "item_id", "loaded_at", schema=ORDER_LINES)
     return read_table(spark, table, "item_id", "loaded_at", ORDER_LINES)
 
 
