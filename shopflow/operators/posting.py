@@ -7,39 +7,35 @@ earlier *accepted* orders; a refused order changes nothing.
 
 Read literally that is a sequential loop. It is computed here without one:
 
-* ``passes(X)`` decides every order at once, assuming the set of earlier
-  accepted orders is ``X``. Stock used before an order is a prefix sum of
-  demand per product along the posting sequence.
-* Acceptance is monotone: fewer accepted predecessors leave more stock. So
-  ``passes`` of an over-estimate is an under-estimate of the true answer
-  and vice versa. Starting from "every valid order" and alternating, the
-  bounds meet; at the first order where they differ both are decided
-  exactly, so each round fixes at least one more order, and the common
-  fixpoint is the sequential answer.
+* Fewer earlier acceptances leave more stock. So an order that fits even if
+  every open order before it is accepted is surely accepted, and one that
+  doesn't fit even if only the surely accepted ones are is surely refused.
+* A round finds both kinds for all open orders at once, by prefix sums of
+  demand per product along the posting sequence. The first open order is
+  always decided, and usually many more are.
+* What the accepted orders took before each row that is still open is kept
+  with the row, so the next round reads open orders only.
 * Only products whose total demand exceeds their stock can refuse an
   order, so the rounds run on those products' rows alone.
-* Once the undecided orders carry few enough demand rows (a bound the
-  caller sets), they are posted in sequence in one task on top of the
-  decided orders' stock use, which ends the long tail of rounds exactly.
-
-The prefix sum never gathers a product's whole history in one task, even
-for a product on a large share of all lines: rows are range-partitioned on
-(product, batch, order), each slice is summed locally, and a small table of
-slice totals supplies the offsets.
-Each round's decisions are checkpointed, which cuts lineage and lets a
-restarted job continue from the last finished round.
+
+A prefix sum never gathers a product's whole history in one task, even for a
+product on a large share of all lines: its rows are split into slices along the
+sequence, and a small table of slice totals supplies the offsets. Each round is
+written once, and a restarted job continues after the last finished one.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import ORDER_STATUSES
-from shopflow.operators.stats import prefix_sum_before
-from shopflow.session import checkpoint_dir, ship_package
+from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
+from shopflow.operators.stats import in_slices, sum_before
+from shopflow.session import checkpoint_dir, work_dir
 
 
 @dataclass
@@ -92,61 +88,23 @@ def _demand(inp: PostingInput, valid: DataFrame) -> DataFrame:
     return per.join(stock, "product_id", "inner")
 
 
-def prior_usage(demand: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Each demand row with ``_prior``: stock its product lost to earlier orders in ``accepted``.
-
-    A skew-proof prefix sum per product along (batch_id, order_id): a
-    product on a large share of all lines is spread over many tasks.
-    """
-    d = demand.join(accepted.select("order_id", F.col("ok").alias("_in")), "order_id", "left") \
-        .withColumn("_used", F.when(F.col("_in"), F.col("qty")).otherwise(F.lit(0)))
-    return prefix_sum_before(d, "product_id", ["batch_id", "order_id"], "_used", "_prior") \
-        .drop("_in", "_used")
-
-
-def passes(demand: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Decide every order of ``demand`` given ``accepted`` (order_id, ok) as the earlier acceptances."""
-    fit = prior_usage(demand, accepted).withColumn("_fits", F.col("_prior") + F.col("qty") <= F.col("stock"))
-    return fit.groupBy("order_id").agg(F.bool_and("_fits").alias("ok"))
-
-
-FINISH_SCHEMA = "order_id bigint, ok boolean"
-
+SEQUENCE = ["batch_id", "order_id"]
 
-def _finish_in_sequence(pdf):
-    """Post the undecided orders one by one on top of the decided ones' stock use."""
-    import pandas as pd
 
-    pdf = pdf.sort_values(["batch_id", "order_id"], kind="stable")
-    extra: dict = {}
-    out_ids, out_ok = [], []
-    for oid, rows in pdf.groupby(["batch_id", "order_id"], sort=False):
-        items = list(zip(rows["product_id"], rows["qty"], rows["stock"], rows["_prior"]))
-        ok = all(prior + extra.get(p, 0) + q <= st for p, q, st, prior in items)
-        if ok:
-            for p, q, _, _ in items:
-                extra[p] = extra.get(p, 0) + q
-        out_ids.append(oid[1])
-        out_ok.append(ok)
-    return pd.DataFrame({"order_id": out_ids, "ok": out_ok})
+def decide_round(rows: DataFrame) -> DataFrame:
+    """Adds to open demand rows whether their order is surely ``accepted`` and whether it is still ``open``.
 
-
-def finish_undecided(demand: DataFrame, lower: DataFrame, upper: DataFrame) -> DataFrame:
-    """Exact decisions for the orders in ``upper`` but not in ``lower``, in one task.
-
-    Decided orders are final: those in ``lower`` are accepted, those outside
-    ``upper`` refused. So each undecided row's stock already used by decided
-    orders is the prefix sum over ``lower``, and only undecided orders are
-    replayed in posting order. The caller bounds how many rows this task gets.
+    ``taken`` is the stock that accepted orders used before the row: given for
+    those of earlier rounds, returned with those of this round.
     """
-    undecided = upper.where(F.col("ok")).join(lower.where(F.col("ok")), "order_id", "left_anti")
-    rows = prior_usage(demand.join(undecided.select("order_id"), "order_id", "left_semi")
-                       .unionByName(demand.join(lower.where(F.col("ok")).select("order_id"), "order_id", "left_semi")),
-                       lower) \
-        .join(undecided.select("order_id"), "order_id", "left_semi")
-    ship_package(demand.sparkSession)
-    return rows.select("order_id", "batch_id", "product_id", "qty", "stock", "_prior") \
-        .groupBy(F.lit(0).alias("_all")).applyInPandas(_finish_in_sequence, FINISH_SCHEMA)
+    whole_order = Window.partitionBy("order_id")
+    fits = F.col("taken") + F.col("_before") + F.col("qty") <= F.col("stock")
+    most = sum_before(rows, "product_id", SEQUENCE, F.col("qty"), "_before") \
+        .withColumn("accepted", F.bool_and(fits).over(whole_order)).drop("_before")
+    used = F.when(F.col("accepted"), F.col("qty")).otherwise(0)
+    return sum_before(most, "product_id", SEQUENCE, used, "_before") \
+        .withColumn("open", F.bool_and(fits).over(whole_order) & ~F.col("accepted")) \
+        .withColumn("taken", F.col("taken") + F.col("_before")).drop("_before")
 
 
 def _contended(demand: DataFrame) -> DataFrame:
@@ -160,68 +118,33 @@ def _contended(demand: DataFrame) -> DataFrame:
     return demand.join(tight, "product_id", "left_semi")
 
 
-class _Rounds:
-    """Where each round's bound is kept: Spark checkpoints, or a folder that survives restarts."""
-
-    def __init__(self, spark: SparkSession, folder: str | None):
-        self.spark, self.folder = spark, folder
-
-    def resume(self):
-        if not self.folder:
-            return None
-        from shopflow.operators.merge import committed_tags, snapshot_path
-        tags = committed_tags(self.spark, self.folder)
-        if not tags:
-            return None
-        return tags[-1], self.spark.read.parquet(snapshot_path(self.spark, self.folder, tags[-1]))
-
-    def keep(self, df: DataFrame, k: int) -> DataFrame:
-        if not self.folder:
-            return df.checkpoint(eager=True)
-        from shopflow.operators.merge import snapshot_path, write_snapshot
-        write_snapshot(df, self.folder, k)
-        return self.spark.read.parquet(snapshot_path(self.spark, self.folder, k))
-
-
-def post_orders(inp: PostingInput, rounds_dir: str | None = None, finish_rows: int = 1_000_000) -> PostingResult:
+def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResult:
     """Decide every current order and the resulting stock (see module docstring).
 
-    Rounds stop once the orders still undecided carry at most
-    ``finish_rows`` demand rows; those are then posted in sequence in one
-    task (``finish_undecided``), which is exact and bounded by that number.
-    With ``rounds_dir`` every round's bound is written there, and a job
-    restarted with the same inputs continues from the last finished round.
+    Every round is written to ``rounds_dir``, which must belong to these inputs
+    alone; a job restarted with it continues after the last finished round.
     """
     spark = inp.orders.sparkSession
     checkpoint_dir(spark)
+    rounds_dir = rounds_dir or work_dir(spark, "posting", uuid.uuid4().hex)
     checks = order_rule_checks(inp).checkpoint(eager=True)
     valid = checks.where(F.size("rules") == 0).select("order_id", "batch_id")
     demand = _demand(inp, valid).checkpoint(eager=True)
-    tight = _contended(demand).checkpoint(eager=True)
-    store = _Rounds(spark, rounds_dir)
-    resumed = store.resume()
-    if resumed is None:
-        start = tight.select("order_id").distinct().withColumn("ok", F.lit(True))
-        k, bound = 0, store.keep(start, 0)
-    else:
-        k, bound = resumed
-    # Even rounds hold an upper bound of the accepted set, odd rounds a lower
-    # one; orders in the upper but not the lower bound are still undecided.
+    done = committed_tags(spark, rounds_dir)
+    if not done:
+        first = in_slices(_contended(demand), "product_id", SEQUENCE).withColumn("taken", F.lit(0).cast("bigint"))
+        write_snapshot(decide_round(first), rounds_dir, 0)
+        done = [0]
     while True:
-        nxt = store.keep(passes(tight, bound), k + 1)
-        lower, upper = (nxt, bound) if k % 2 == 0 else (bound, nxt)
-        undecided = upper.where(F.col("ok")).join(lower.where(F.col("ok")), "order_id", "left_anti")
-        open_rows = tight.join(undecided, "order_id", "left_semi").count()
-        if open_rows == 0:
-            final = lower
-            break
-        if open_rows <= finish_rows:
-            finished = finish_undecided(tight, lower, upper)
-            final = lower.join(finished.withColumnRenamed("ok", "_fin"), "order_id", "left") \
-                .select("order_id", (F.col("ok") | F.coalesce(F.col("_fin"), F.lit(False))).alias("ok"))
+        last = spark.read.parquet(snapshot_path(spark, rounds_dir, done[-1]))
+        still_open = last.where("open").drop("accepted", "open")
+        if still_open.isEmpty():
             break
-        k, bound = k + 1, nxt
-    rounds = k + 1
+        write_snapshot(decide_round(still_open), rounds_dir, done[-1] + 1)
+        done.append(done[-1] + 1)
+    rounds = len(done)
+    contended = spark.read.parquet(*[snapshot_path(spark, rounds_dir, k) for k in done])
+    final = contended.groupBy("order_id").agg(F.bool_or("accepted").alias("ok"))
     decided = checks.join(final, "order_id", "left")
     # Valid orders without a contended product are always accepted.
     posted = F.coalesce(F.col("ok"), F.size("rules") == 0)

@@ -5,10 +5,10 @@ one task. When one group holds a third of the rows (a hot state, a single
 global median over a whole ledger) that task holds a third of the data. The
 operators here avoid that:
 
-* ``exact_median`` range-partitions the values by (group, value), so a hot
-  group is spread over many partitions, counts each partition's share of
-  every group, turns those counts into rank offsets (a small table), and
-  keeps only the one or two rows at the middle ranks.
+* ``exact_median`` first counts the rows of each (group, value), then
+  range-partitions these counts, so that neither a large group nor a
+  frequent value gathers in one task, and keeps the values that reach the
+  middle ranks.
 * ``most_frequent`` counts (group, value) pairs with a partial aggregate,
   then keeps the largest count and the smallest value among ties with two
   more aggregates; no group is ever gathered whole.
@@ -18,7 +18,7 @@ operators here avoid that:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import join_null_safe
@@ -39,41 +39,21 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "m
     the number of values per group.
     """
     keys = list(group_cols)
-    if not keys:
-        res = exact_median(df.withColumn("_g", F.lit(0)), ["_g"], value, out, count_out)
-        return res.drop("_g")
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    n_parts = _target_partitions(df)
-    # The slice ids come from range bounds sampled when the shuffle runs; the
-    # rows are materialised once so every later use sees the same slices.
-    checkpoint_dir(df.sparkSession)
-    ranged = vals.repartitionByRange(n_parts, *[F.col(k) for k in keys], F.col("_v")) \
-        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    # Rows of each group in each range partition; the table has at most
-    # (partitions x groups) rows, so its window is small.
-    per_part = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    w_off = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*keys)
-    offsets = per_part.select(
-        *keys, "_pid",
-        F.coalesce(F.sum("_cnt").over(w_off), F.lit(0)).alias("_off"),
-        F.sum("_cnt").over(w_all).alias("_n"))
-    # Rank inside a (partition, group) slice, which is bounded by the range
-    # partition size, then shift by the slice's offset.
-    w_local = Window.partitionBy("_pid", *keys).orderBy("_v")
-    ranked = ranged.withColumn("_r", F.row_number().over(w_local))
-    joined = join_null_safe(ranked, offsets, [*keys, "_pid"])
-    rank = F.col("_off") + F.col("_r")
-    lo_rank = F.floor((F.col("_n") + 1) / 2)
-    hi_rank = F.ceil((F.col("_n") + 1) / 2)
-    middle = joined.where((rank == lo_rank) | (rank == hi_rank))
-    aggs = [F.avg("_v").alias(out)]
+    names = [f"_key{i}" for i in range(len(keys))]
+    counts = df.where(F.col(value).isNotNull()) \
+        .groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(value).cast("double").alias("_v")) \
+        .agg(F.count(F.lit(1)).alias("_n")).withColumn("_keys", F.struct(F.lit(0), *names))
+    ranked = sum_before(in_slices(counts, "_keys", ["_v"]), "_keys", ["_v"], F.col("_n"), "_before")
+    sizes = counts.groupBy("_keys").agg(F.sum("_n").alias("_size"))
+    middle = ranked.join(sizes.withColumnRenamed("_keys", "_of"), F.col("_keys").eqNullSafe(F.col("_of")))
+    low, high = F.floor((F.col("_size") + 1) / 2), F.ceil((F.col("_size") + 1) / 2)
+    upto = F.col("_before") + F.col("_n")
+    aggs = [((F.max(F.when((F.col("_before") < low) & (low <= upto), F.col("_v")))
+              + F.max(F.when((F.col("_before") < high) & (high <= upto), F.col("_v")))) / 2).alias(out)]
     if count_out:
-        aggs.append(F.first("_n").alias(count_out))
-    res = middle.groupBy(*keys).agg(*aggs)
-    if count_out:
-        res = res.withColumn(count_out, F.col(count_out).cast("bigint"))
-    return res
+        aggs.append(F.first("_size").cast("bigint").alias(count_out))
+    return middle.groupBy(*[F.col(n).alias(k) for n, k in zip(names, keys)]).agg(*aggs) if keys else \
+        middle.groupBy("_keys").agg(*aggs).drop("_keys")
 
 
 def most_frequent(df: DataFrame, group_cols: list[str], value: str, out: str = "mode_value") -> DataFrame:
@@ -107,63 +87,42 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list, k: i
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def prefix_sum_before(df: DataFrame, group: str, order_cols: list[str], value: str, out: str) -> DataFrame:
-    """Per row: the sum of ``value`` over earlier rows of its group under ``order_cols``.
+def in_slices(df: DataFrame, group: str, order_cols: list[str]) -> DataFrame:
+    """The rows with ``slice``, a number that grows along (group, order) and splits large groups over many tasks.
 
-    The order must be total within a group. Rows are range-partitioned on
-    (group, order), so one group holding a large share of all rows is
-    spread over many partitions; each partition sums its slice with a
-    window, and the totals of earlier slices of the group (a table of at
-    most groups x partitions rows) are added as offsets.
+    Slices come from range bounds sampled when the shuffle runs, so the rows
+    are materialised once and every later use sees the same slices.
     """
-    n_parts = _target_partitions(df)
     checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(n_parts, F.col(group), *[F.col(c) for c in order_cols]) \
-        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    per_part = ranged.groupBy(group, "_pid").agg(F.sum(value).alias("_slice"))
-    w_off = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(group, "_pid", F.coalesce(F.sum("_slice").over(w_off), F.lit(0)).alias("_off"))
-    w_local = Window.partitionBy("_pid", group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(w_local), F.lit(0)))
-    return join_null_safe(local, offsets, [group, "_pid"]) \
-        .withColumn(out, F.col("_off") + F.col("_local")).drop("_pid", "_off", "_local")
-
-
-def _misra_gries(capacity: int, column: str):
-    """Task body: a Misra-Gries summary of ``column`` with at most ``capacity`` counters."""
-    def summarize(batches):
-        import pandas as pd
-
-        counters: dict = {}
-        for pdf in batches:
-            for value, n in pdf[column].dropna().value_counts().items():
-                counters[value] = counters.get(value, 0) + int(n)
-            if len(counters) > capacity:
-                # Subtracting the (capacity+1)-th largest count keeps at most
-                # `capacity` counters and never drops an item above n/(capacity+1).
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        yield pd.DataFrame({column: list(counters), "_c": list(counters.values())})
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int, capacity: int = 1000) -> DataFrame:
-    """The ``k`` most frequent non-null values of ``column`` with their exact counts.
-
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters,
-    so any value occurring more than n/(capacity+1) times overall survives
-    in the summary of at least one task. The union of the summaries is the
-    candidate set (at most capacity x tasks values); candidates are then
-    counted exactly with a semi join, and the top ``k`` by count (ties by
-    value) are returned. A value missing from the result occurs at most
-    n/(capacity+1) times.
+    return df.repartitionByRange(_target_partitions(df), F.col(group), *[F.col(c) for c in order_cols]) \
+        .withColumn("slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def sum_before(df: DataFrame, group: str, order_cols: list[str], value: Column, out: str) -> DataFrame:
+    """Per row of ``in_slices``: the sum of ``value`` over earlier rows of its group.
+
+    The order must be total within a group. Each slice of a group is summed on
+    its own; the totals of the group's earlier slices (at most groups x slices
+    rows) are added.
+    """
+    df = df.withColumn("_value", value)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(F.col(group).alias("_group"), F.col("slice").alias("_slice")).agg(F.sum("_value").alias("_total"))
+    offsets = totals.withColumn("_offset", F.sum("_total").over(earlier.partitionBy("_group").orderBy("_slice")))
+    local = F.sum("_value").over(earlier.partitionBy(group, "slice").orderBy(*order_cols))
+    return df.withColumn("_local", local) \
+        .join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("slice") == F.col("_slice"))) \
+        .withColumn(out, F.coalesce("_local", F.lit(0)) + F.coalesce("_offset", F.lit(0))) \
+        .drop("_value", "_local", "_group", "_slice", "_total", "_offset")
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int, capacity: int = 20_000) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``column`` with approximate counts, as ``_n``.
+
+    One mergeable sketch of at most ``capacity`` counters finds them; a count is
+    off by a few rows in ``capacity`` at most.
     """
-    from shopflow.session import ship_package
-
-    ship_package(df.sparkSession)
-    field = df.schema[column]
-    summaries = df.select(column).mapInPandas(_misra_gries(capacity, column),
-                                              f"`{column}` {field.dataType.simpleString()}, _c long")
-    candidates = summaries.select(column).distinct()
-    exact = df.join(candidates, column, "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return exact.orderBy(F.col("_n").desc(), F.col(column).asc()).limit(k)
+    sketch = F.expr(f"approx_top_k(`{column}`, {k}, {capacity})")
+    found = df.where(F.col(column).isNotNull()).agg(sketch.alias("_top"))
+    return found.select(F.explode("_top").alias("_top")).select(F.col("_top.item").alias(column),
+                                                               F.col("_top.count").alias("_n"))

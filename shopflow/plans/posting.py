@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators.merge import committed_tags, fresh_snapshot_path, mark_committed, snapshot_path
 from shopflow.operators.posting import PostingInput, post_orders, write_posting
-from shopflow.plans.lookups import current_lines, current_orders
+from shopflow.plans.lookups import current_lines, current_orders, feed_fingerprint
 from shopflow.session import work_dir
 from shopflow.sources.feeds import read_feed
 
+POSTED_FEEDS = ["purchase_orders", "order_lines", "shoppers", "products"]
+
 
 def posting_input(spark: SparkSession, base_dir: str) -> PostingInput:
     return PostingInput(
@@ -23,13 +25,14 @@ def posting_input(spark: SparkSession, base_dir: str) -> PostingInput:
 
 
 def run_posting(spark: SparkSession, base_dir: str) -> str:
-    """Post the feeds of ``base_dir`` once; returns the folder holding the results.
+    """Post the feeds of ``base_dir`` once per state of their files; returns the folder holding the results.
 
     Results go to a fresh attempt folder that is marked committed only after
-    every table is written. A finished posting is reused; an interrupted one
-    resumes from its last finished round.
+    every table is written. A finished posting is reused and an interrupted one
+    resumes from its last finished round, as long as no feed has changed.
     """
-    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
+    feeds = [feed_fingerprint(spark, f"{base_dir.rstrip('/')}/{name}.parquet") for name in POSTED_FEEDS]
+    tag = hashlib.sha1("".join(feeds).encode()).hexdigest()[:16]
     root = work_dir(spark, "posting", tag)
     if committed_tags(spark, f"{root}/result"):
         return snapshot_path(spark, f"{root}/result", 0)

@@ -300,18 +300,19 @@ def order_batch_violations(batch: DataFrame, existing_orders: DataFrame, shopper
     return dup.unionByName(exist).unionByName(row_rules.select("rule", "order_id", "n_rows")).unionByName(refs)
 
 
-def insert_order_batch(spark: SparkSession, orders_path: str, batch: DataFrame,
-                       shoppers: DataFrame) -> DataFrame:
+def insert_order_batch(spark: SparkSession, orders_path: str, batch: DataFrame, shoppers: DataFrame,
+                       existing: DataFrame | None = None) -> DataFrame:
     """Append ``batch`` to the orders table at ``orders_path`` only if it breaks no rule.
 
-    The batch is materialised first, so the rows checked are the rows
-    written, and validated against the stored table; the violations are
-    materialised too. A refused batch writes nothing. Returns the
-    violations (empty when the batch was appended).
+    Columns that the batch omits get their declared defaults first. The batch is
+    materialised, so the rows checked are the rows written, and validated
+    against ``existing`` orders (the stored table if not given). A refused batch
+    writes nothing. Returns the violations (empty when the batch was appended).
     """
     checkpoint_dir(spark)
-    existing = spark.read.parquet(orders_path)
-    rows = batch.select(*existing.columns).checkpoint(eager=True)
+    if existing is None:
+        existing = spark.read.parquet(orders_path)
+    rows = q.apply_defaults(batch, q.ORDERS_SPEC, existing.schema).checkpoint(eager=True)
     violations = order_batch_violations(rows, existing, shoppers).checkpoint(eager=True)
     if violations.isEmpty():
         rows.write.mode("append").parquet(orders_path)
@@ -333,14 +334,17 @@ UNION ALL SELECT 'customer_ref', order_id, count(*) FROM b
   WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shoppers) GROUP BY order_id"""
 
 
-def order_batch_insert_check(spark: SparkSession, base_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Validate one load batch of order headers against the orders loaded before it.
+def order_batch_insert_check(spark: SparkSession, base_dir: str, batch_id: int | None = None,
+                             accepted_path: str | None = None) -> DataFrame:
+    """Validate one load batch of order headers against the orders before it, and append it if no rule breaks.
 
-    Without ``batch_id`` the latest batch of the feed is checked.
+    Without ``batch_id`` the latest batch of the feed is taken. An accepted batch
+    goes to the table at ``accepted_path``, by default a new one in the work folder.
     """
     orders = read_feed(spark, base_dir, "purchase_orders")
     if batch_id is None:
         batch_id = orders.agg(F.max("batch_id")).first()[0]
-    batch = orders.where(F.col("batch_id") == F.lit(batch_id))
-    existing = orders.where(F.col("batch_id") < F.lit(batch_id))
-    return order_batch_violations(batch, existing, read_feed(spark, base_dir, "shoppers"))
+    return insert_order_batch(
+        spark, accepted_path or work_dir(spark, "accepted_orders", uuid.uuid4().hex),
+        orders.where(F.col("batch_id") == F.lit(batch_id)), read_feed(spark, base_dir, "shoppers"),
+        existing=orders.where(F.col("batch_id") < F.lit(batch_id)))

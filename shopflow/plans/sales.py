@@ -53,8 +53,11 @@ def shoppers_left_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every current customer with each of their orders, or one row of nulls."""
     shoppers = current_shoppers(spark, base_dir, "first_name", "last_name")
     orders = current_orders(spark, base_dir, "customer_id", "status")
-    return shoppers.join(orders, "customer_id", "left") \
-        .select("customer_id", "first_name", "last_name", "order_id", "status")
+    # Two joins instead of an outer one: the inner join can split a customer with very many orders.
+    columns = ["customer_id", "first_name", "last_name", "order_id", "status"]
+    without = shoppers.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
+    return orders.join(shoppers, "customer_id").select(columns).unionByName(without, allowMissingColumns=True) \
+        .select(columns)
 
 
 ORDER_LINE_DETAILS_SQL = f"""WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE}
@@ -102,7 +105,13 @@ def shopper_order_reconciliation(spark: SparkSession, base_dir: str) -> DataFram
     """Full outer match of customers and orders, labelling each row's side."""
     shoppers = read_feed(spark, base_dir, "shoppers").select(F.col("customer_id").alias("shopper_id")).distinct()
     orders = current_orders(spark, base_dir, "customer_id").select("order_id", F.col("customer_id").alias("order_customer_id"))
-    joined = shoppers.join(orders, F.col("shopper_id") == F.col("order_customer_id"), "full")
+    # A full outer join can't split a customer with very many orders; these parts can.
+    same = F.col("shopper_id") == F.col("order_customer_id")
+    named = orders.where(F.col("order_customer_id").isNotNull())
+    without = shoppers.join(named.select("order_customer_id").distinct(), same, "left_anti")
+    joined = named.join(shoppers, same, "left") \
+        .unionByName(orders.where(F.col("order_customer_id").isNull()), allowMissingColumns=True) \
+        .unionByName(without, allowMissingColumns=True)
     side = (F.when(F.col("shopper_id").isNotNull() & F.col("order_id").isNotNull(), "both")
             .when(F.col("order_id").isNull(), "shopper_only").otherwise("order_only"))
     return joined.select("shopper_id", "order_id", "order_customer_id", side.alias("side"))
@@ -125,11 +134,17 @@ CATEGORY_AVERAGE_PRICE_SQL = """SELECT category,
 FROM products GROUP BY category"""
 
 
+def _rounded_mean(price: str):
+    """The mean of a two-place decimal, rounded once from the exact quotient, halves away from zero."""
+    cents = F.expr(f"(abs(sum({price})) * 200 + count({price})) div (count({price}) * 2)")
+    return (F.when(F.sum(price) < 0, -cents).otherwise(cents).cast("decimal(16,0)") / 100).cast("decimal(14,2)")
+
+
 def category_average_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean product price per category, rounded half away from zero."""
     products = read_feed(spark, base_dir, "products")
     return products.groupBy("category").agg(
-        F.round(F.avg("unit_price"), 2).cast("decimal(14,2)").alias("average_price"))
+        _rounded_mean("unit_price").alias("average_price"))
 
 
 STATUS_COUNT_REVENUE_SQL = f"""WITH {CURRENT_ORDERS_CTE}, g AS (
@@ -175,9 +190,9 @@ FROM products GROUP BY category HAVING avg(unit_price) > 2000.00"""
 def category_average_over(spark: SparkSession, base_dir: str, threshold: str = "2000.00") -> DataFrame:
     """Categories whose unrounded mean price exceeds ``threshold``; the mean is shown rounded."""
     products = read_feed(spark, base_dir, "products")
-    grouped = products.groupBy("category").agg(F.avg("unit_price").alias("_avg"))
-    return grouped.where(F.col("_avg") > F.lit(threshold).cast("decimal(14,2)")) \
-        .select("category", F.round("_avg", 2).cast("decimal(14,2)").alias("avg_price"))
+    over = F.sum("unit_price") > F.lit(threshold).cast("decimal(14,2)") * F.count("unit_price")
+    return products.groupBy("category").agg(over.alias("_over"), _rounded_mean("unit_price").alias("avg_price")) \
+        .where("_over").select("category", "avg_price")
 
 
 DELIVERED_SPLIT_COUNTS_SQL = f"""WITH {CURRENT_ORDERS_CTE}
@@ -666,11 +681,13 @@ def order_line_price_drift(spark: SparkSession, base_dir: str, share: str = "0.1
     drifting lines and their lowest and highest line price. Products
     without a positive list price are left out.
     """
-    lines = current_lines(spark, base_dir, "product_id", "unit_price").where(F.col("unit_price").isNotNull())
+    # One row per product and price, so a product on very many lines is a small group.
+    lines = current_lines(spark, base_dir, "product_id", "unit_price").where(F.col("unit_price").isNotNull()) \
+        .groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("_n"))
     products = read_feed(spark, base_dir, "products").where(F.col("unit_price") > 0) \
         .select("product_id", F.col("unit_price").alias("list_price"))
     joined = lines.join(products, "product_id")
     drift = F.abs(F.col("unit_price") - F.col("list_price")) > F.lit(share).cast("decimal(4,2)") * F.col("list_price")
     return joined.where(drift).groupBy("product_id", "list_price").agg(
-        F.count(F.lit(1)).alias("drifting_lines"), F.min("unit_price").alias("lowest_line_price"),
+        F.sum("_n").alias("drifting_lines"), F.min("unit_price").alias("lowest_line_price"),
         F.max("unit_price").alias("highest_line_price"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import cleaning as C
 from shopflow.operators import quality as Q
 from shopflow.operators.current import latest_rows
-from shopflow.operators.merge import committed_tags, merge_batches, read_table, upsert_latest
+from shopflow.operators.merge import committed_tags, read_table, upsert_latest
 from shopflow.operators.posting import PostingInput, post_orders
 from shopflow.operators.stats import exact_median, most_frequent, top_k_per_group
 from shopflow.plans.insights import email_clusters
@@ -157,8 +157,7 @@ def _brute_post(orders, lines, customers, stock):
     return out, stock
 
 
-@pytest.mark.parametrize("finish_rows", [0, 20, 1_000_000])
-def test_posting_matches_sequential_loop(spark, finish_rows):
+def test_posting_matches_sequential_loop(spark):
     rnd = random.Random(11)
     day = dt.date(2024, 1, 1)
     orders = [(i, i // 10, rnd.choice([1, 2, 3, 99]), rnd.choice(["Pending", "Delivered", "delivered"]),
@@ -175,7 +174,7 @@ def test_posting_matches_sequential_loop(spark, finish_rows):
         customers=spark.createDataFrame([(1,), (2,), (3,)], "customer_id bigint"),
         products=spark.createDataFrame([(p, s) for p, s in stock.items()] + [(5, None)],
                                        "product_id bigint, stock_qty int"))
-    result = post_orders(inp, finish_rows=finish_rows)
+    result = post_orders(inp)
     want, left = _brute_post(orders, lines, {1, 2, 3}, {**stock, 5: 0})
     got = {r["order_id"]: r["posted"] for r in result.decisions.collect()}
     assert got == want
@@ -226,22 +225,19 @@ def test_email_clusters_match_union_find(spark):
     assert got == want
 
 
-def test_merge_batches_resumes_and_matches_latest(spark, tmp_dir):
+def test_merging_batches_again_or_late_matches_latest(spark, tmp_dir):
     t = dt.datetime
-    rows = [(1, "Pending", 0, t(2024, 1, 1)), (2, "Pending", 0, t(2024, 1, 1)),
-            (1, "Shipped", 1, t(2024, 1, 3)), (2, "Cancelled", 2, t(2024, 1, 2)),
-            (2, "Cancelled", 2, t(2024, 1, 2))]
+    rows = [(1, "Pending", 0, t(2024, 1, 1)), (2, "Pending", 0, t(2024, 1, 1)), (1, "Shipped", 1, t(2024, 1, 3)),
+            (2, "Cancelled", 2, t(2024, 1, 2)), (2, "Cancelled", 2, t(2024, 1, 2)), (3, "Pending", 0, t(2024, 1, 1))]
     feed = spark.createDataFrame(rows, "order_id bigint, status string, batch_id bigint, loaded_at timestamp")
     table = f"{tmp_dir}/orders"
-    merge_batches(spark, table, feed.where("batch_id < 2"), "order_id", "loaded_at", compact_every=1)
-    assert committed_tags(spark, f"{table}/delta") == [0, 1]
-    assert committed_tags(spark, f"{table}/base") == [0, 1]
-    merged = merge_batches(spark, table, feed, "order_id", "loaded_at")
-    assert merged == [2]
+    assert upsert_latest(spark, table, feed.where("batch_id < 2 AND order_id < 3"), "order_id", "loaded_at")
+    assert upsert_latest(spark, table, feed.where("order_id < 3"), "order_id", "loaded_at")
+    assert upsert_latest(spark, table, feed, "order_id", "loaded_at")  # order 3 arrives late for batch 0
+    assert committed_tags(spark, f"{table}/delta") == [0, 1, 2]
     got = sorted(tuple(r) for r in read_table(spark, table, "order_id", "loaded_at", feed.schema).collect())
-    want = sorted(tuple(r) for r in latest_rows(feed, "order_id", "loaded_at").collect())
-    assert got == want
-    assert merge_batches(spark, table, feed, "order_id", "loaded_at") == []
+    assert got == sorted(tuple(r) for r in latest_rows(feed, "order_id", "loaded_at").collect())
+    assert not upsert_latest(spark, table, feed, "order_id", "loaded_at")
 
 
 def test_upsert_writes_nothing_when_nothing_is_newer(spark, tmp_dir):
@@ -291,13 +287,13 @@ def test_insert_order_batch_all_or_nothing(spark, tmp_dir):
     assert sorted(r["order_id"] for r in spark.read.parquet(table).collect()) == [1, 3]
 
 
-def test_prefix_sum_before_matches_running_totals(spark):
-    from shopflow.operators.stats import prefix_sum_before
+def test_sum_before_matches_running_totals(spark):
+    from shopflow.operators.stats import in_slices, sum_before
 
     rnd = random.Random(8)
     rows = [(rnd.choice([1, 1, 1, 2, None]), rnd.randint(0, 3), i, rnd.randint(0, 5)) for i in range(400)]
     df = spark.createDataFrame(rows, "g bigint, b bigint, o bigint, v bigint")
-    got = {(r["g"], r["o"]): r["s"] for r in prefix_sum_before(df, "g", ["b", "o"], "v", "s").collect()}
+    got = {(r["g"], r["o"]): r["s"] for r in sum_before(in_slices(df, "g", ["b", "o"]), "g", ["b", "o"], F.col("v"), "s").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         total = 0
@@ -316,7 +312,7 @@ def test_heavy_hitters_find_every_frequent_value(spark):
     values = [7] * 900 + [rnd.randint(0, 5000) for _ in range(3000)] + [8] * 300 + [9] * 120 + [None] * 40
     rnd.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "p bigint").repartition(6)
-    got = [(r["p"], r["_n"]) for r in heavy_hitters(df, "p", 3, capacity=50).collect()]
+    got = [(r["p"], r["_n"]) for r in heavy_hitters(df, "p", 3).collect()]
     counts = Counter(v for v in values if v is not None)
     assert got == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
 
@@ -336,3 +332,21 @@ def test_average_threshold_uses_the_unrounded_mean(spark, tmp_dir):
     spark.createDataFrame(rows, PRODUCTS).write.parquet(f"{tmp_dir}/products.parquet")
     got = [tuple(r) for r in category_average_over(spark, tmp_dir, "2000.00").collect()]
     assert got == [("Gadgets", Decimal("2000.00"))]
+
+
+def test_category_means_are_exact(spark, tmp_dir):
+    from shopflow.plans.sales import category_average_over, category_average_price
+
+    def products(category, cents, n, last):
+        return spark.range(n).select(
+            F.col("id").alias("product_id"), F.lit("p").alias("product_name"), F.lit(category).alias("category"),
+            F.lit("b").alias("brand"), ((F.lit(cents) + F.when(F.col("id") == 0, last).otherwise(0)) / 100)
+            .cast("decimal(10,2)").alias("unit_price"), F.lit(1).alias("stock_qty"))
+
+    # One cent among many products: means just above 2000 and just below a half cent.
+    rows = products("above", 200_000, 3_000_001, 1).union(products("equal", 200_000, 10, 0))
+    half = products("half", 200_000, 15_000_001, 7_500_000)
+    rows.union(half).write.parquet(f"{tmp_dir}/products.parquet")
+    assert {r.category for r in category_average_over(spark, tmp_dir).collect()} == {"above", "half"}
+    assert {r.category: str(r.average_price) for r in category_average_price(spark, tmp_dir).collect()} == {
+        "above": "2000.00", "equal": "2000.00", "half": "2000.00"}

@@ -73,7 +73,7 @@ def test_posting_does_not_depend_on_partitions(spark, small_dir):
     from shopflow.operators.posting import post_orders
 
     inp = posting.posting_input(spark, small_dir)
-    a = _run_with_partitions(spark, 3, lambda: post_orders(inp, finish_rows=0).decisions.select("order_id", "posted"))
+    a = _run_with_partitions(spark, 3, lambda: post_orders(inp).decisions.select("order_id", "posted"))
     b = _run_with_partitions(spark, 9, lambda: post_orders(inp).decisions.select("order_id", "posted"))
     assert a == b
 
