@@ -6,7 +6,7 @@ score texts. Neither the driver nor a task ever holds all of it.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -33,6 +33,11 @@ WORD_COUNTS = ["once", "twice", "often", "before", "n"]
 COUNT_TYPES = [np.uint32] * 4 + [np.int64]
 
 
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder of Spark's, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 class Vocabulary(dict):
     """A small number for each word met, and the hash behind each number."""
 
@@ -82,7 +87,7 @@ class Layout:
 
     def write(self, kind: str, part: int, arrays: list[np.ndarray]) -> None:
         """Writes the arrays one after the other; a repeated task puts an equal file in place."""
-        store, folder = fs.FileSystem.from_uri(self.folder)
+        store, folder = open_store(self.folder)
         path, own = f"{folder}/{kind}-{part}", f"{folder}/{uuid.uuid4().hex}"
         with store.open_output_stream(own, compression=None) as out:
             out.write(np.array([len(a) for a in arrays], np.int64).tobytes())
@@ -97,7 +102,7 @@ def mapped(folder: str, kind: str, part: int, types: tuple) -> list[np.ndarray]
 
     A file in a store that can't be mapped is copied to a local one, which ends with its mapping.
     """
-    store, path = fs.FileSystem.from_uri(f"{folder}/{kind}-{part}")
+    store, path = open_store(f"{folder}/{kind}-{part}")
     if store.get_file_info(path).type == fs.FileType.NotFound:
         return None
     if isinstance(store, fs.LocalFileSystem):
@@ -279,7 +284,7 @@ def train_pair_model(docs: DataFrame) -> PairModel:
     spark = ready(docs)
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = work_dir(spark, "language-models", uuid.uuid4().hex)
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = open_store(folder)
     store.create_dir(path)
     layout = Layout(folder, parts, frequent_words(docs, parts))
     packed = docs.select("text").mapInPandas(
