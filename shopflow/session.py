@@ -73,18 +73,6 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-def local_path(path: str) -> str | None:
-    """The plain file-system path of a ``file:`` URI or bare path, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 _SHIPPED: set[str] = set()
 
 

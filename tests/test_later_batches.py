@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from shopflow.operators.merge import committed_tags
 from shopflow.plans.posting import order_stock_posting, product_stock_after_posting
 from shopflow.plans.quality import order_batch_insert_check
+from shopflow.plans.reports import shopper_history
 from shopflow.sources.feeds import read_feed
 
 
@@ -61,3 +63,16 @@ def test_accepted_batch_is_appended_and_refused_one_is_not(spark, small_dir, tmp
     assert order_batch_insert_check(spark, tmp_dir, 1, f"{tmp_dir}/accepted").count() == 0
     assert order_batch_insert_check(spark, tmp_dir, 2, f"{tmp_dir}/accepted").count() == good.count() > 0
     assert {r.batch_id for r in spark.read.parquet(f"{tmp_dir}/accepted").collect()} == {1}
+
+
+def test_late_records_take_their_place_in_the_history(spark, small_dir, tmp_dir):
+    feed = read_feed(spark, small_dir, "shoppers")
+    whole = sorted(map(repr, shopper_history(spark, small_dir, f"{tmp_dir}/whole").collect()))
+    newest = feed.groupBy("customer_id").agg(F.max("updated_at").alias("updated_at"))
+    path = f"{tmp_dir}/shoppers.parquet"
+    feed.join(newest, ["customer_id", "updated_at"], "left_semi").select(feed.columns).write.parquet(path)
+    shopper_history(spark, tmp_dir, f"{tmp_dir}/parts").count()
+    feed.join(newest, ["customer_id", "updated_at"], "left_anti").select(feed.columns).write.mode("append").parquet(path)
+    for _ in range(2):  # again changes nothing
+        assert sorted(map(repr, shopper_history(spark, tmp_dir, f"{tmp_dir}/parts").collect())) == whole
+    assert committed_tags(spark, f"{tmp_dir}/parts") == [0, 1]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopflow.plans import arrivals, insights, lookups, quality, sales, tables
+from shopflow.plans import arrivals, insights, lookups, quality, reports, sales, tables
 from shopflow.testing import diff, duckdb_connection
 
 CASES = [
@@ -49,6 +49,11 @@ CASES = [
     (sales.category_discount_impact, sales.CATEGORY_DISCOUNT_IMPACT_SQL),
     (sales.late_line_report, sales.LATE_LINE_REPORT_SQL),
     (sales.order_line_price_drift, sales.ORDER_LINE_PRICE_DRIFT_SQL),
+    (reports.cohort_lifecycle_value, reports.COHORT_LIFECYCLE_VALUE_SQL),
+    (reports.product_bundle_pairs, reports.PRODUCT_BUNDLE_PAIRS_SQL),
+    (reports.sales_cube, reports.SALES_CUBE_SQL),
+    (reports.shopper_history, reports.SHOPPER_HISTORY_SQL),
+    (reports.order_status_cleaning_map, reports.ORDER_STATUS_CLEANING_MAP_SQL),
     (quality.primary_key_violations, quality.PRIMARY_KEY_VIOLATIONS_SQL),
     (quality.not_null_violations, quality.NOT_NULL_VIOLATIONS_SQL),
     (quality.domain_violations, quality.DOMAIN_VIOLATIONS_SQL),
