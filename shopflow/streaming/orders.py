@@ -29,19 +29,34 @@ def keyed_changes(batch: DataFrame, state_table: str, epoch: int, key: str, vers
     change nothing. The state is a ``KeyedLog``: the lookup reads only the
     stored rows of this batch's keys, and the commit writes only the
     changes (tagged with the epoch, so a replayed epoch rebuilds the same
-    commit). With ``retention_us``, compaction drops keys whose version is
-    older than the newest version seen minus the retention, which bounds
-    the state. All of this is joins and aggregations, JVM-side.
+    commit). With ``retention_us``, a version that much later than the one before
+    it doesn't replace it but counts anew, whether both are in this batch or the
+    earlier one is stored; so compaction may drop rows older than that, which
+    bounds the state. All of this is joins and aggregations, JVM-side.
     """
     from shopflow.operators.current import latest_rows
     from shopflow.operators.merge import KeyedLog
 
     log = KeyedLog(batch.sparkSession, state_table, key, version, state_schema, compact_every)
-    incoming = latest_rows(batch.select(key, version, *payload), key, version).cache()
+    rows = batch.select(key, version, *payload)
+    if retention_us is None:
+        incoming = latest_rows(rows, key, version).withColumn("_first", F.col(version)).cache()
+    else:
+        in_order = Window.partitionBy(key).orderBy(version)
+        anew = F.coalesce(F.col(version) - F.lag(version).over(in_order) > retention_us, F.lit(False)).cast("int")
+        spans = rows.where(F.col(key).isNotNull()).withColumn("_anew", anew) \
+            .withColumn("_span", F.struct(key, F.sum("_anew").over(in_order).alias("n"))).drop("_anew")
+        first = F.min(version).over(Window.partitionBy("_span"))
+        incoming = latest_rows(spans.withColumn("_first", first), "_span", version).drop("_span").cache()
     stored = log.lookup(incoming.select(key), below=epoch) \
         .select(key, *[F.col(c).alias(f"old_{c}") for c in [version, *payload]])
-    changes = incoming.join(stored, key, "left") \
-        .where(F.col(f"old_{version}").isNull() | (F.col(version) > F.col(f"old_{version}"))).persist()
+    if retention_us is not None:
+        replaces = F.col("_first") - F.col(f"old_{version}") <= retention_us
+        joined = incoming.join(stored, key, "left")
+        matched = joined.select(key, version, *payload, *[F.when(replaces, F.col(c)).alias(c) for c in stored.columns[1:]])
+    else:
+        matched = incoming.join(stored, key, "left").drop("_first")
+    changes = matched.where(F.col(f"old_{version}").isNull() | (F.col(version) > F.col(f"old_{version}"))).persist()
     cutoff = None
     if retention_us is not None:
         newest = incoming.agg(F.max(version)).first()[0]

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from shopflow.sources.feeds import ORDER_LINES, PURCHASE_ORDERS
 from shopflow.streaming import orders as S
 
@@ -103,3 +105,17 @@ def test_days_close_once_with_final_counts(spark, tmp_dir):
     S.daily_windows_stream(spark, src + "/*", state, lateness_days=30, max_files_per_trigger=1)
     closed = [(r["order_date"], r["orders"]) for r in S.closed_days(spark, state).collect()]
     assert closed == [(d, 2)]
+
+
+@pytest.mark.parametrize("files", [1, 8])
+def test_versions_past_the_retention_count_anew_for_any_trigger_size(spark, tmp_dir, files):
+    src, state = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "state")
+    os.makedirs(src)
+    for day in range(0, 50, 5):
+        rows = [(100 + day, 1, 7, 1, Decimal("1.00"), None, 0, T0 + dt.timedelta(days=day))]
+        if day in (0, 5, 45):  # item 1: a correction in time, and one after the retention
+            rows.append((1, 1, 7, 10 + day, Decimal("1.00"), None, 0, T0 + dt.timedelta(days=day)))
+        _drop(spark, src, f"f{day:02}", rows, ORDER_LINES, 1_000 + day)
+    S.product_units_stream(spark, src + "/*", state, retention_days=30, max_files_per_trigger=files)
+    got = [tuple(r) for r in S.product_units(spark, state).select("product_id", "lines", "units").collect()]
+    assert got == [(7, 12, 10 + 15 + 55)]
