@@ -91,20 +91,22 @@ def _demand(inp: PostingInput, valid: DataFrame) -> DataFrame:
 SEQUENCE = ["batch_id", "order_id"]
 
 
-def decide_round(rows: DataFrame) -> DataFrame:
-    """Adds to open demand rows whether their order is surely ``accepted`` and whether it is still ``open``.
+def write_round(rows: DataFrame, rounds_dir: str, number: int) -> None:
+    """Writes open demand rows with whether their order is surely ``accepted`` and whether it is still ``open``.
 
     ``taken`` is the stock that accepted orders used before the row: given for
-    those of earlier rounds, returned with those of this round.
+    those of earlier rounds, written with those of this round.
     """
     whole_order = Window.partitionBy("order_id")
     fits = F.col("taken") + F.col("_before") + F.col("qty") <= F.col("stock")
     most = sum_before(rows, "product_id", SEQUENCE, F.col("qty"), "_before") \
-        .withColumn("accepted", F.bool_and(fits).over(whole_order)).drop("_before")
+        .withColumn("accepted", F.bool_and(fits).over(whole_order)).drop("_before").persist()
     used = F.when(F.col("accepted"), F.col("qty")).otherwise(0)
-    return sum_before(most, "product_id", SEQUENCE, used, "_before") \
+    decided = sum_before(most, "product_id", SEQUENCE, used, "_before") \
         .withColumn("open", F.bool_and(fits).over(whole_order) & ~F.col("accepted")) \
         .withColumn("taken", F.col("taken") + F.col("_before")).drop("_before")
+    write_snapshot(decided, rounds_dir, number)
+    most.unpersist()
 
 
 def _contended(demand: DataFrame) -> DataFrame:
@@ -133,14 +135,14 @@ def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResu
     done = committed_tags(spark, rounds_dir)
     if not done:
         first = in_slices(_contended(demand), "product_id", SEQUENCE).withColumn("taken", F.lit(0).cast("bigint"))
-        write_snapshot(decide_round(first), rounds_dir, 0)
+        write_round(first, rounds_dir, 0)
         done = [0]
     while True:
         last = spark.read.parquet(snapshot_path(spark, rounds_dir, done[-1]))
         still_open = last.where("open").drop("accepted", "open")
         if still_open.isEmpty():
             break
-        write_snapshot(decide_round(still_open), rounds_dir, done[-1] + 1)
+        write_round(still_open, rounds_dir, done[-1] + 1)
         done.append(done[-1] + 1)
     rounds = len(done)
     contended = spark.read.parquet(*[snapshot_path(spark, rounds_dir, k) for k in done])
