@@ -1,14 +1,13 @@
 """Finding benchmark passages in documents, also after small edits.
 
-Random walks turn word sequences into strings in which few edits change few
-places, so that sampling places finds near copies by equality. Edit distances
-then decide.
+So many edits leave at least one of one more parts of a passage as it was. Texts
+are searched for all these parts, and edit distances then decide.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,9 +16,8 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.common import read_table, ready, slices, unused_name
 
-#: Places of an embedded window that one signature samples, and the most signatures per window.
-SAMPLED, MOST_WALKS = 4, 64
-WINDOWS_AT_ONCE = 2000
+#: Places where an item may begin, and words compared there, that are held at once.
+PLACES_AT_ONCE, WORDS_AT_ONCE = 1 << 18, 1 << 20
 #: Benchmark items searched for at once: what a worker holds. More items take more scans of the documents.
 BLOCK_ITEMS = 20_000
 SLICE_CHARS = 4 << 20
@@ -49,65 +47,68 @@ def fewest_edits(item: list[int], words: list[int]) -> int:
     return fewest
 
 
-def window_size(words: int) -> int:
-    """The size of the windows in which an item is searched for: its own, rounded down by less than a fifth."""
-    size = 1
-    while (larger := max(size + 1, size * 6 // 5)) <= words:
-        size = larger
-    return size
+def stretch_keys(ids: np.ndarray, size: int) -> np.ndarray:
+    """A number for each stretch of ``size`` word ids, the same for equal stretches."""
+    count = max(0, len(ids) - size + 1)
+    keys = np.zeros(count, np.uint64)
+    for i in range(size):
+        keys = (keys + ids[i:i + count].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+    return keys
+
+
+class Seeds:
+    """The parts of items that have one size, by their keys: the items they are from, and how far into them they begin."""
+
+    BITS = 22
+
+    def __init__(self, keys: np.ndarray, items: np.ndarray, offsets: np.ndarray):
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.items, self.offsets = keys[order], items[order], offsets[order]
+        self.marks = np.zeros(1 << self.BITS, bool)  # rules out most places before the search
+        self.marks[keys >> np.uint64(64 - self.BITS)] = True
+
+    def places(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Where the keys have a seed, the seed's item, and where this item would begin."""
+        at = np.flatnonzero(self.marks[keys >> np.uint64(64 - self.BITS)])
+        first, last = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
+        at, first, n = at[last > first], first[last > first], (last - first)[last > first]
+        for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(n) // PLACES_AT_ONCE)) + 1):
+            before = np.cumsum(n[some]) - n[some]
+            seeds = np.arange(n[some].sum()) + np.repeat(first[some] - before, n[some])
+            where = np.repeat(at[some], n[some])
+            yield where, self.items[seeds], where - self.offsets[seeds]
 
 
 class PassageIndex:
     """Searches texts for benchmark items within ``max_edits`` word edits per item word.
 
-    Every word of a text may begin an item-sized window. A window is looked at
-    only if it has enough pairs of different neighbouring words that occur in the
-    items at all. An edit takes two such pairs at most, so copies within the limit pass. Its signatures are compared with those of the
-    items of that size; there are as many as it takes for ``recall`` of simulated
-    copies, edited as much as allowed, to share one with their item.
+    An item is cut into one more part than it may have edits, so every copy within
+    the limit holds one of the parts unchanged. Where a text has such a part, the
+    item's other words are looked for as far from it as edits may have moved them.
+    Only where enough are found are the edits counted.
     """
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float, recall: float, min_words: int):
+    def __init__(self, items: list[tuple[int, str]], max_edits: float, min_words: int):
         split = [(item_id, split_words(text)) for item_id, text in items]
-        split = [(item_id, words) for item_id, words in split if len(words) >= min_words]
+        split = [(item_id, words) for item_id, words in split if len(words) >= max(1, min_words)]
         self.word_ids = {w: i + 1 for i, w in enumerate(sorted({w for _, words in split for w in words}))}
         self.items = [(item_id, [self.word_ids[w] for w in words]) for item_id, words in split]
         self.max_edits = max_edits
-        self.pairs = np.array(sorted({p for _, ids in self.items for p in self._pairs(ids)} - {-1}), dtype=np.int64)
-        by_size = defaultdict(list)
-        for i, (_, ids) in enumerate(self.items):
-            by_size[window_size(len(ids))].append(i)
-        self.walks = self._walks_needed(by_size, recall)
-        self.tables = {}
-        for n, members in sorted(by_size.items()):
-            table = defaultdict(list)
-            for i, row in zip(members, signatures([self.items[i][1] for i in members], n, self.walks).tolist()):
-                for signature in row:
-                    table[signature].append(i)
-            enough = min((self._pairs(ids[:n]) >= 0).sum() - 2 * self.allowed(len(ids))
-                         for ids in (self.items[i][1] for i in members))
-            self.tables[n] = max(1, int(enough)), np.array(sorted(table), dtype=np.uint64), dict(table)
+        self.sizes = np.array([len(ids) for _, ids in self.items], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.words = np.array([w for _, ids in self.items for w in ids], np.int64)
+        parts = defaultdict(list)
+        for i, n in enumerate(self.sizes.tolist()):
+            count = self.allowed(n) + 1
+            parts[n // count] += [(i, part * n // count) for part in range(count)]
+        self.seeds = {}
+        for size, found in parts.items():
+            of_items, offsets = np.array(found, np.int64).T
+            self.seeds[size] = Seeds(stretch_keys(self.words, size)[self.begins[of_items] + offsets], of_items, offsets)
 
     def allowed(self, n: int) -> int:
-        return int(n * self.max_edits)
-
-    def _pairs(self, ids: Sequence[int]) -> np.ndarray:
-        """A number for each pair of neighbours, -1 for equal ones."""
-        first, second = np.array(ids[:-1], np.int64), np.array(ids[1:], np.int64)
-        return np.where(first == second, -1, first * (len(self.word_ids) + 1) + second)
-
-    def _walks_needed(self, by_size: dict[int, list[int]], recall: float, copies: int = 1000) -> int:
-        rng, same = np.random.default_rng(0), []
-        for n, members in by_size.items():
-            originals = [self.items[i][1] for i in members for _ in range(-(-copies // len(self.items)))]
-            edited = [list(ids) for ids in originals]
-            for ids in edited:
-                for _ in range(self.allowed(len(ids))):
-                    at, kind = int(rng.integers(len(ids))), int(rng.integers(3))
-                    ids[at:at + (kind < 2)] = [0] * (kind > 0)  # delete, replace or insert
-            same.append(signatures(originals, n, MOST_WALKS) == signatures(edited, n, MOST_WALKS))
-        reached = np.maximum.accumulate(np.concatenate(same), axis=1).mean(axis=0) >= recall if same else np.ones(1)
-        return int(reached.argmax()) + 1 if reached.any() else MOST_WALKS
+        return min(int(n * self.max_edits), n - 1)
 
     def find(self, texts: list[str | None]) -> list[list[tuple[int, int]]]:
         """For each text, the items found in it and their fewest edits."""
@@ -115,16 +116,13 @@ class PassageIndex:
         words = [[known(w, 0) for w in split_words(t)] + [0] for t in texts]  # 0 also parts the texts
         starts = np.cumsum([0, *map(len, words)])
         ids = np.fromiter((w for part in words for w in part), dtype=np.int64, count=starts[-1])
-        total = np.concatenate([[0], np.cumsum(np.isin(self._pairs(ids), self.pairs))])
         found = defaultdict(set)
-        for n, (enough, keys, table) in self.tables.items():
-            begins = np.flatnonzero(total[n - 1:] - total[:max(0, len(total) - n + 1)] >= enough)
-            for some in np.split(begins, range(WINDOWS_AT_ONCE, len(begins), WINDOWS_AT_ONCE)):
-                of_windows = signatures(ids[some[:, None] + np.arange(n)], n, self.walks)
-                for row, walk in np.argwhere(np.isin(of_windows, keys)).tolist():
-                    text = int(np.searchsorted(starts, some[row], side="right")) - 1
-                    for i in table[int(of_windows[row, walk])]:
-                        found[text, i].add(int(some[row]))
+        for size, seeds in self.seeds.items():
+            for where, items, begins in seeds.places(stretch_keys(ids, size)):
+                alike = self._alike(ids, items, begins)
+                of_texts = np.searchsorted(starts, where[alike], side="right") - 1
+                for text, i, begin in zip(of_texts.tolist(), items[alike].tolist(), begins[alike].tolist()):
+                    found[text, i].add(begin)
         result: list[list[tuple[int, int]]] = [[] for _ in texts]
         for (text, i), begins in sorted(found.items()):
             item_id, item = self.items[i]
@@ -134,6 +132,19 @@ class PassageIndex:
                 result[text].append((item_id, edits))
         return result
 
+    def _alike(self, ids: np.ndarray, items: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Which of the items have all but the allowed number of their words near the places where these would be."""
+        alike, sizes = np.zeros(len(items), bool), self.sizes[items]
+        for n in np.unique(sizes).tolist():
+            of_size, most = np.flatnonzero(sizes == n), self.allowed(n)
+            for some in np.split(of_size, range(WORDS_AT_ONCE // n + 1, len(of_size), WORDS_AT_ONCE // n + 1)):
+                wanted = self.words[self.begins[items[some], None] + np.arange(n)]
+                places, same = begins[some, None] + np.arange(n), np.zeros(wanted.shape, bool)
+                for moved in range(-most, most + 1):
+                    same |= ids.take(places + moved, mode="clip") == wanted
+                alike[some] = same.sum(axis=1) >= n - most
+        return alike
+
     def _regions(self, begins: list[int], n: int, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         """Stretches of the text around the windows, joined where they overlap."""
         margin, first = self.allowed(n), begins[0]
@@ -143,44 +154,13 @@ class PassageIndex:
                 first = following
 
 
-def signatures(windows: Sequence, n: int, walks: int) -> np.ndarray:
-    """A number per window and walk: a sample of the places of the window's random-walk embedding.
-
-    Windows are the first ``n`` of each row's word ids. A walk reads a word, writes
-    it, and stays or steps on by a random bit of the word and the step, so that two
-    windows that differ by an edit soon walk in step again.
-    """
-    width = 3 * n + 1  # the window, and room for all steps beyond it
-    padded = np.ones((len(windows), width), np.uint64)
-    if isinstance(windows, np.ndarray):
-        padded[:, :n] += windows[:, :n].astype(np.uint64)
-    else:
-        for row, ids in zip(padded, windows):
-            row[:min(n, len(ids))] += np.array(ids[:n], np.uint64)
-    rngs = [np.random.default_rng([n, walk]) for walk in range(walks)]
-    odd = np.stack([rng.integers(0, 1 << 63, 2 * n, dtype=np.uint64) for rng in rngs], axis=1) * np.uint64(2) + np.uint64(1)
-    sampled = np.zeros((2 * n, walks), bool)
-    for walk, rng in enumerate(rngs):
-        sampled[rng.choice(2 * n, min(SAMPLED, 2 * n), replace=False), walk] = True
-    at = np.repeat(np.arange(len(windows))[:, None] * width, walks, axis=1)
-    result = np.zeros((len(windows), walks), np.uint64)
-    for step in range(np.flatnonzero(sampled.any(axis=1))[-1] + 1):
-        mixed = padded.take(at)
-        mixed *= odd[step]
-        here = np.flatnonzero(sampled[step])
-        result[:, here] = (result[:, here] ^ mixed[:, here]) * np.uint64(0x9E3779B97F4A7C15)
-        at += (mixed >> np.uint64(63)).view(np.int64)
-    return result
-
-
 def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, out: str = "items", max_edits: float = 0.2,
-                         recall: float = 0.95, min_words: int = 5) -> DataFrame:
+                         min_words: int = 5) -> DataFrame:
     """Adds the benchmark items that a document holds, as an array of ``item_id, edits``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item is found where a stretch of
     the document turns into it by at most ``max_edits`` word edits per item word;
-    case and punctuation don't matter. Exact copies are always found, others with
-    the stated recall. Items under ``min_words`` words say too little to be
+    case and punctuation don't matter. All such copies are found. Items under ``min_words`` words say too little to be
     searched for. A null or empty text holds none.
 
     Items are searched for in blocks of bounded size, each in one pass over the documents.
@@ -190,7 +170,7 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, out: str = "item
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").distinct()
         index = PassageIndex([(r.item_id, r.text) for r in part.orderBy("item_id", "text").collect()],
-                             max_edits, recall, min_words)
+                             max_edits, min_words)
         found = _finder(spark.sparkContext.broadcast(index))(F.col("text"))
         docs = docs.withColumn(out, F.concat(out, found) if block else found)
     return docs

@@ -38,7 +38,7 @@ def test_finds_edited_copies_and_nothing_else():
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(300)] + ["the"] * 100
     items = [(i, " ".join(made_up(rng, rng.randrange(8, 70), vocabulary))) for i in range(80)]
-    index = PassageIndex(items, 0.2, 0.95, 5)
+    index = PassageIndex(items, 0.2, 5)
     texts, planted = [], []
     for k in range(600):
         item_id, item = rng.choice(items)
@@ -49,7 +49,7 @@ def test_finds_edited_copies_and_nothing_else():
         planted.append(item_id if k % 3 else None)
     found = index.find(texts)
     hits = [want in dict(got) for want, got in zip(planted, found) if want is not None]
-    assert sum(hits) >= 0.95 * len(hits)
+    assert all(hits)
     by_id = dict(items)
     for text, got in zip(texts, found):
         for item_id, edits in got:
@@ -57,6 +57,16 @@ def test_finds_edited_copies_and_nothing_else():
             assert plain_edits(item, split_words(text)) == edits <= len(item) // 5
 
 
+def test_finds_every_edited_copy_of_long_items():
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    items = [(n, " ".join(made_up(rng, n, vocabulary))) for n in (20, 59, 120, 200, 400)]
+    index = PassageIndex(items, 0.2, 5)
+    for item_id, item in items:
+        copies = [" ".join(edited(rng, item.split(), item_id // 5)) for _ in range(40)]
+        assert all(item_id in dict(got) for got in index.find(copies)), item_id
+
+
 def test_exact_copies_are_always_found_in_odd_rows(spark):
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(200)]
