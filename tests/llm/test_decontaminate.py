@@ -67,6 +67,13 @@ def test_finds_every_edited_copy_of_long_items():
         assert all(item_id in dict(got) for got in index.find(copies)), item_id
 
 
+def test_finds_shortened_copy_at_the_end_of_the_last_text():
+    item = [f"w{i}" for i in range(19)]
+    index = PassageIndex([(1, " ".join(item))], 0.2, 5)
+    copy = " ".join(["before", *item[:4], *item[5:9], *item[10:14], *item[15:]])
+    assert index.find([copy, copy]) == [[(1, 3)]] * 2
+
+
 def test_exact_copies_are_always_found_in_odd_rows(spark):
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(200)]
