@@ -74,6 +74,11 @@ def test_finds_shortened_copy_at_the_end_of_the_last_text():
     assert index.find([copy, copy]) == [[(1, 3)]] * 2
 
 
+def test_finds_items_of_one_repeated_word():
+    index = PassageIndex([(1, "0 0 0 0 0 0"), (2, "a a a a a b")], 0.2, 5)
+    assert index.find(["x 0 0 0 0 0 0 y", "0 0 0 0", "0 0 0 1 0 0", "a a a a a b"]) == [[(1, 0)], [], [(1, 1)], [(2, 0)]]
+
+
 def test_exact_copies_are_always_found_in_odd_rows(spark):
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(200)]
