@@ -6,6 +6,8 @@ are searched for all these parts, and edit distances then decide.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,10 +25,19 @@ BLOCK_ITEMS = 20_000
 SLICE_CHARS = 4 << 20
 #: Everything in ASCII but letters and digits separates words.
 SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+#: So do the spaces, punctuation and symbols of other scripts.
+OTHER_SEPARATORS = re.compile("[" + "".join(c for c in map(chr, range(128, 0x10000)) if unicodedata.category(c)[0] in "ZPS")
+                              + "\U0001f000-\U0001faff]+")
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese don't part words by spaces: each character counts as one.
+UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
 
 
 def split_words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(SEPARATORS).split()
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", OTHER_SEPARATORS.sub(" ", text))
+    return text.encode("utf-8", "surrogatepass").translate(SEPARATORS).split()
 
 
 def fewest_edits(item: list[int], words: list[int]) -> int:
@@ -81,7 +92,7 @@ class Seeds:
 
 
 class PassageIndex:
-    """Searches texts for benchmark items within ``max_edits`` word edits per item word.
+    """Searches texts for benchmark items within ``max_edits`` word edits per item word, none under ``min_words`` words.
 
     An item is cut into one more part than it may have edits, so every copy within
     the limit holds one of the parts unchanged. Where a text has such a part, the
@@ -91,10 +102,10 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float, min_words: int):
         split = [(item_id, split_words(text)) for item_id, text in items]
-        split = [(item_id, words) for item_id, words in split if len(words) >= max(1, min_words)]
+        split = [(item_id, words) for item_id, words in split if words]
         self.word_ids = {w: i + 1 for i, w in enumerate(sorted({w for _, words in split for w in words}))}
         self.items = [(item_id, [self.word_ids[w] for w in words]) for item_id, words in split]
-        self.max_edits = max_edits
+        self.max_edits, self.min_words = max_edits, min_words
         self.sizes = np.array([len(ids) for _, ids in self.items], np.int64)
         self.begins = np.cumsum(self.sizes) - self.sizes
         self.words = np.array([w for _, ids in self.items for w in ids], np.int64)
@@ -108,7 +119,7 @@ class PassageIndex:
             self.seeds[size] = Seeds(stretch_keys(self.words, size)[self.begins[of_items] + offsets], of_items, offsets)
 
     def allowed(self, n: int) -> int:
-        return min(int(n * self.max_edits), n - 1)
+        return min(int(n * self.max_edits), n - 1) if n >= self.min_words else 0
 
     def find(self, texts: list[str | None]) -> list[list[tuple[int, int]]]:
         """For each text, the items found in it and their fewest edits."""
@@ -160,8 +171,9 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, out: str = "item
 
     ``benchmark`` has ``item_id`` and ``text``. An item is found where a stretch of
     the document turns into it by at most ``max_edits`` word edits per item word;
-    case and punctuation don't matter. All such copies are found. Items under ``min_words`` words say too little to be
-    searched for. A null or empty text holds none.
+    case and punctuation don't matter. All such copies are found. Items under
+    ``min_words`` words are found only as exact copies. In scripts without spaces
+    each character is a word. A null or empty text holds none.
 
     Items are searched for in blocks of bounded size, each in one pass over the documents.
     """

@@ -79,6 +79,14 @@ def test_finds_items_of_one_repeated_word():
     assert index.find(["x 0 0 0 0 0 0 y", "0 0 0 0", "0 0 0 1 0 0", "a a a a a b"]) == [[(1, 0)], [], [(1, 1)], [(2, 0)]]
 
 
+def test_finds_text_without_spaces_and_short_items():
+    items = [(1, "今日は天気がいいから散歩しましょう"), (2, "ประเทศไทยรวมเลือดเนื้อ"), (3, "too few words"), (4, "„Guten Morgen“, sagte er – und ging")]
+    index = PassageIndex(items, 0.2, 5)
+    texts = ["彼は「今日は天気がいいので散歩しましょう」と言った。", "xประเทศไทยรวมเลือดเนื้อx", "Far too few words.", "too many words",
+             "«Guten Morgen» sagte er und ging"]
+    assert index.find(texts) == [[(1, 2)], [(2, 0)], [(3, 0)], [], [(4, 0)]]
+
+
 def test_exact_copies_are_always_found_in_odd_rows(spark):
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(200)]
@@ -92,8 +100,8 @@ def test_exact_copies_are_always_found_in_odd_rows(spark):
     got = with_benchmark_items(docs, benchmark)
     assert got.columns == docs.columns
     assert [[(x.item_id, x.edits) for x in r["items"]] for r in got.collect()] == [
-        [(i, 0)] for i in range(6)] + [[], [], [], [], [(0, 0)], [(1, 0)]]
+        [(i, 0)] for i in range(6)] + [[], [], [(8, 0)], [], [(0, 0)], [(1, 0)]]
     clean = drop_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [6, 7, 8, 9]
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [6, 7, 9]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
