@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 CANONICAL = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+#: What HTML's named character references stand for.
+NAMED = json.dumps({name[:-1]: value for name, value in html5.items() if name.endswith(";")})
 
 RULES_SQL = """SELECT * FROM VALUES
     ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
@@ -43,19 +48,57 @@ def address(url: Column) -> Column:
     return F.when(name != "", F.concat(name, F.regexp_replace(path(url), "/+$", ""), query))
 
 
+def decoded(text: Column) -> Column:
+    """The text with HTML character references such as ``&amp;`` or ``&#38;`` replaced by what they stand for."""
+    def replaced(part: Column) -> Column:
+        name = F.substring_index(part, ";", 1)
+        digits, hexadecimal = F.regexp_extract(name, "^#([0-9]{1,7})$", 1), F.regexp_extract(name, "^#[xX]([0-9a-fA-F]{1,6})$", 1)
+        code = F.when(digits != "", F.conv(digits, 10, 16)).when(hexadecimal != "", hexadecimal)
+        number = F.conv(code, 16, 10).cast("int")
+        character = F.when(number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF),
+                           F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
+        value = F.coalesce(F.try_element_at(F.from_json(F.lit(NAMED), "map<string,string>"), name), character)
+        return F.coalesce(F.when(part.contains(";"), F.concat(value, F.substring(part, F.length(name) + 2, F.length(part)))),
+                          F.concat(F.lit("&"), part))
+
+    parts = F.split(text, "&")
+    return F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), replaced), ""))
+
+
+def resolved(to: Column, url: Column) -> Column:
+    """The URL that a link on the page ``url`` leads to, which may still hold dot segments."""
+    site = F.concat(F.lit("http://"), host(url))
+    folder = F.concat(F.lit("/"), F.regexp_extract(path(url), "(?s)^/(.*/)?", 1))
+    return F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), to) \
+        .when(to.startswith("//"), F.concat(F.lit("http:"), to)) \
+        .when(to.startswith("/"), F.concat(site, to)) \
+        .when(to.startswith("?"), F.concat(site, path(url), to)) \
+        .when(to.startswith("#"), url) \
+        .otherwise(F.concat(site, folder, to))
+
+
+def without_dots(url: Column) -> Column:
+    """The URL with the ``.`` and ``..`` segments of its path carried out."""
+    names = F.split(path(url), "/")
+    kept = F.aggregate(F.slice(names, 2, F.size(names)), F.array(F.lit("")), lambda kept, name: F.when(name == ".", kept)
+                       .when(name == "..", F.slice(kept, 1, F.greatest(F.lit(1), F.size(kept) - 1)))
+                       .otherwise(F.concat(kept, F.array(name))))
+    return F.when(url.contains("://"), F.concat(F.lit("http://"), host(url), F.array_join(kept, "/"), _part(url, 3)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``address, target`` for each canonical link and redirect that a page's HTML states.
 
-    Targets that begin with a slash are on the page's own host; other relative ones are left out.
+    Relative targets are resolved against the page's URL.
     """
     url, html = F.col("url"), F.col("html")
     canonical = F.regexp_extract(F.regexp_extract(html, CANONICAL, 0), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, REFRESH, 0), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    to = F.col("to")
-    whole = F.when(to.startswith("//"), F.concat(F.lit("http:"), to)) \
-        .when(to.startswith("/"), F.concat(F.lit("http://"), host(url), to)).otherwise(to)
-    return pages.select("url", F.explode(F.array(canonical, refresh)).alias("to")).where("to != ''") \
-        .select(address(url).alias("address"), address(whole).alias("target")).where("address != target")
+    # Each step is a function over the array, so that the plan holds its expression once.
+    targets = F.filter(F.array(canonical, refresh), lambda to: to != "")
+    for step in (decoded, lambda to: resolved(to, url), without_dots, address):
+        targets = F.transform(targets, step)
+    return pages.select(address(url).alias("address"), F.explode(targets).alias("target")).where("address != target")
 
 
 def matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

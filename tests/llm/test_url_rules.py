@@ -56,5 +56,18 @@ def test_decisions_reach_other_addresses(spark):
     assert ("shop.example/a?id=1", "shop.example/a2") in {tuple(r) for r in page_links(pages).collect()}
 
 
+def test_relative_and_encoded_targets(spark):
+    page = "https://Shop.example/a/b/c?id=1"
+    cases = [("page2.html", "/a/b/page2.html"), ("../x", "/a/x"), ("../../../x/./y", "/x/y"), ("?id=3", "/a/b/c?id=3"), ("/r/../s", "/s"),
+             ("?a=1&amp;b=2", "/a/b/c?a=1&b=2"), ("d?a=1&#38;b=&#x20AC;&no;&c", "/a/b/d?a=1&b=€&no;&c"), (".", "/a/b"),
+             ("go?to=http://bad.net/", "/a/b/go?to=http://bad.net/"), ("//shop.example/q", "/q"), ("HTTP://shop.example/z#f", "/z")]
+    rows = [(i, page, f'<link rel="canonical" href="{to}">') for i, (to, _) in enumerate(cases)]
+    rows += [(20, page, '<link rel="canonical" href="#top">'), (21, page, '<link rel="canonical" href="mailto:x">'), (22, None, rows[0][2]),
+             (23, "http://bare.example", '<meta http-equiv="refresh" content="0; url=k">')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert sorted(tuple(r) for r in page_links(pages).collect()) == sorted(
+        [("shop.example/a/b/c?id=1", "shop.example" + to) for _, to in cases] + [("bare.example", "bare.example/k")])
+
+
 def test_empty_table(spark):
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), spark.sql(RULES_SQL)).count() == 0
