@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.operators.merge import KeyedLog
 from shopflow.streaming import latest_snapshot, previous_snapshot, write_snapshot
 
 # ---------------------------------------------------------------- keyed latest-version state
@@ -234,11 +235,12 @@ def strict_running_max(df: DataFrame, ts_us: str, value: str, out: str, chunk_us
 
 
 def _daily_windows_batch(state_dir: str, lateness_days: int):
-    counts_t, counted_t, high_t = f"{state_dir}/day_counts", f"{state_dir}/counted", f"{state_dir}/high"
+    counts_t, high_t = f"{state_dir}/day_counts", f"{state_dir}/high"
     late_t, closed_t = f"{state_dir}/late_rows", f"{state_dir}/closed_days"
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        counted = KeyedLog(spark, f"{state_dir}/counted", "order_id", "order_date", COUNTED)
         rows = batch.where(F.col("order_date").isNotNull()) \
             .select("order_id", "order_date", "loaded_at", F.unix_micros("loaded_at").alias("_us")).cache()
         base = previous_snapshot(spark, high_t, epoch, HIGH).first()
@@ -250,8 +252,8 @@ def _daily_windows_batch(state_dir: str, lateness_days: int):
         late = marked.where("_late")
         on_time = marked.where(~F.col("_late"))
         first = on_time.groupBy("order_id").agg(F.min_by("order_date", "_us").alias("order_date"))
-        counted_prev = previous_snapshot(spark, counted_t, epoch, COUNTED)
-        fresh = first.join(counted_prev.select("order_id"), "order_id", "left_anti")
+        known = counted.lookup(first.select("order_id"), below=epoch).select("order_id")
+        fresh = first.join(known, "order_id", "left_anti").cache()
         step = fresh.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"), F.lit(0).cast("bigint")
                                                .alias("late_rows")) \
             .unionByName(late.groupBy("order_date").agg(F.lit(0).cast("bigint").alias("orders"),
@@ -262,13 +264,8 @@ def _daily_windows_batch(state_dir: str, lateness_days: int):
         high = rows.agg(F.max("order_date").alias("m")).first()["m"]
         new_high = max(d for d in (base_date, high) if d is not None) if (base_date or high) else None
         watermark = F.date_sub(F.lit(new_high), lateness_days) if new_high else None
-        kept = counted_prev.unionByName(fresh.select("order_id", "order_date"))
-        if watermark is not None:
-            # An order dated before the watermark can only arrive late again,
-            # so its id no longer needs remembering.
-            kept = kept.where(F.col("order_date") >= watermark)
         write_snapshot(late.select("order_id", "order_date", "loaded_at"), late_t, epoch)
-        write_snapshot(kept, counted_t, epoch)
+        counted.commit(epoch, fresh)
         counts = counts.coalesce(1).cache()
         write_snapshot(counts, counts_t, epoch)
         if watermark is not None:
@@ -279,6 +276,7 @@ def _daily_windows_batch(state_dir: str, lateness_days: int):
             write_snapshot(closing, closed_t, epoch)
         write_snapshot(spark.createDataFrame([(new_high,)], HIGH), high_t, epoch)
         counts.unpersist()
+        fresh.unpersist()
         marked.unpersist()
         rows.unpersist()
     return apply
@@ -291,7 +289,9 @@ def daily_windows_stream(spark: SparkSession, source_dir: str, state_dir: str, l
     The watermark at a row is the newest order date among rows that arrived
     strictly earlier, minus the lateness. Late rows go to a side table
     (``late_rows``) instead of being dropped silently; among the others
-    only the first arrival of each order counts. ``closed_days`` receives,
+    only the first arrival of each order counts, however much later it is sent
+    again and with whatever date; a trigger adds only its new orders to the list of
+    counted ones. ``closed_days`` receives,
     in the trigger where a day's window closes, that day's final count.
     Files must arrive in ``loaded_at`` order, with rows of one ``loaded_at``
     value in one file, so that earlier triggers hold only earlier rows.

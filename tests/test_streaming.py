@@ -119,3 +119,14 @@ def test_versions_past_the_retention_count_anew_for_any_trigger_size(spark, tmp_
     S.product_units_stream(spark, src + "/*", state, retention_days=30, max_files_per_trigger=files)
     got = [tuple(r) for r in S.product_units(spark, state).select("product_id", "lines", "units").collect()]
     assert got == [(7, 12, 10 + 15 + 55)]
+
+
+@pytest.mark.parametrize("files", [1, 8])
+def test_an_order_sent_again_after_its_day_closed_counts_once(spark, tmp_dir, files):
+    src, state = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "state")
+    os.makedirs(src)
+    first, later = dt.date(2024, 3, 1), dt.date(2024, 5, 1)
+    for i, (order, day) in enumerate([(1, first), (2, later), (3, later), (1, later), (1, later + dt.timedelta(1))]):
+        _drop(spark, src, f"f{i}", [_order(order, "Pending", "1.00", 60 * i, day)], PURCHASE_ORDERS, 1_000 + i)
+    S.daily_windows_stream(spark, src + "/*", state, lateness_days=30, max_files_per_trigger=files)
+    assert sorted(tuple(r) for r in S.daily_counts(spark, state).collect()) == [(first, 1, 0), (later, 2, 0)]
