@@ -17,6 +17,8 @@ Read literally that is a sequential loop. It is computed here without one:
   with the row, so the next round reads open orders only.
 * Only products whose total demand exceeds their stock can refuse an
   order, so the rounds run on those products' rows alone.
+* An order may be tried in several batches until one posts it. A later try is
+  accepted only once the earlier ones are refused, and void once one is accepted.
 
 A prefix sum never gathers a product's whole history in one task, even for a
 product on a large share of all lines: its rows are split into slices along the
@@ -41,10 +43,15 @@ from shopflow.session import checkpoint_dir, work_dir
 @dataclass
 class PostingInput:
     orders: DataFrame     # current orders: order_id, batch_id, customer_id, order_date, status, total_amount
-    lines: DataFrame      # current lines: order_id, product_id, quantity, unit_price, discount_pct
+    lines: DataFrame      # current lines: order_id, product_id, quantity, unit_price, discount_pct;
+                          # with a batch_id if orders may be tried in several batches, each with lines of its own
     customers: DataFrame  # known customer ids: customer_id
     products: DataFrame   # product_id, stock_qty
 
+    @property
+    def line_keys(self) -> list[str]:
+        return ["order_id", "batch_id"] if "batch_id" in self.lines.columns else ["order_id"]
+
 
 @dataclass
 class PostingResult:
@@ -65,24 +72,24 @@ def order_rule_checks(inp: PostingInput) -> DataFrame:
         F.when(F.col("order_date").isNull() | F.col("total_amount").isNull(), F.lit("not_null")),
         F.when(F.coalesce(F.col("total_amount") < 0, F.lit(False)), F.lit("total_amount"))))
     headers = o.select("order_id", "batch_id", header_rules.alias("_hrules"))
-    ln = inp.lines.select("order_id", "product_id", "quantity", "unit_price", "discount_pct") \
+    ln = inp.lines.select(*inp.line_keys, "product_id", "quantity", "unit_price", "discount_pct") \
         .join(product_ids, F.col("product_id") == F.col("_pid"), "left")
     line_rules = F.array_compact(F.array(
         F.when(F.col("_pid").isNull(), F.lit("line_product_ref")),
         F.when(~F.coalesce(F.col("quantity") > 0, F.lit(False)), F.lit("line_quantity")),
         F.when(~F.coalesce(F.col("unit_price") > 0, F.lit(False)), F.lit("line_unit_price")),
         F.when(~F.coalesce(F.col("discount_pct").between(0, 100), F.lit(True)), F.lit("line_discount"))))
-    per_order = ln.select("order_id", F.explode(line_rules).alias("_r")).groupBy("order_id") \
+    per_order = ln.select(*inp.line_keys, F.explode(line_rules).alias("_r")).groupBy(*inp.line_keys) \
         .agg(F.array_sort(F.collect_set("_r")).alias("_lrules"))
-    joined = headers.join(per_order, "order_id", "left")
+    joined = headers.join(per_order, inp.line_keys, "left")
     rules = F.array_union(F.col("_hrules"), F.coalesce(F.col("_lrules"), F.array().cast("array<string>")))
     return joined.select("order_id", "batch_id", rules.alias("rules"))
 
 
 def _demand(inp: PostingInput, valid: DataFrame) -> DataFrame:
     """(order, product) demand of rule-passing orders, with batch and stock."""
-    lines = inp.lines.select("order_id", "product_id", "quantity") \
-        .join(valid.select("order_id", "batch_id"), "order_id", "inner")
+    lines = inp.lines.select(*inp.line_keys, "product_id", "quantity") \
+        .join(valid.select("order_id", "batch_id"), inp.line_keys, "inner")
     per = lines.groupBy("order_id", "batch_id", "product_id").agg(F.sum("quantity").alias("qty"))
     stock = inp.products.select("product_id", F.coalesce(F.col("stock_qty"), F.lit(0)).cast("bigint").alias("stock"))
     return per.join(stock, "product_id", "inner")
@@ -97,32 +104,42 @@ def write_round(rows: DataFrame, rounds_dir: str, number: int) -> None:
     ``taken`` is the stock that accepted orders used before the row: given for
     those of earlier rounds, written with those of this round.
     """
-    whole_order = Window.partitionBy("order_id")
+    order, one_try = Window.partitionBy("order_id"), Window.partitionBy("order_id", "batch_id")
+    earliest = F.col("batch_id") == F.min("batch_id").over(order)
     fits = F.col("taken") + F.col("_before") + F.col("qty") <= F.col("stock")
     most = sum_before(rows, "product_id", SEQUENCE, F.col("qty"), "_before") \
-        .withColumn("accepted", F.bool_and(fits).over(whole_order)).drop("_before").persist()
+        .withColumn("accepted", F.bool_and(fits).over(one_try) & earliest).drop("_before").persist()
     used = F.when(F.col("accepted"), F.col("qty")).otherwise(0)
     decided = sum_before(most, "product_id", SEQUENCE, used, "_before") \
-        .withColumn("open", F.bool_and(fits).over(whole_order) & ~F.col("accepted")) \
+        .withColumn("open", F.bool_and(fits).over(one_try) & ~F.bool_or("accepted").over(order)) \
         .withColumn("taken", F.col("taken") + F.col("_before")).drop("_before")
     write_snapshot(decided, rounds_dir, number)
     most.unpersist()
 
 
-def _contended(demand: DataFrame) -> DataFrame:
+def _contended(demand: DataFrame, valid: DataFrame) -> DataFrame:
     """Demand rows of products whose total valid demand exceeds their stock.
 
     Any other product can never refuse an order, whatever was accepted
-    before, so only these rows take part in the rounds.
+    before, so only these rows take part in the rounds. Another try of an order
+    among them that has no such row gets one of no product.
     """
     totals = demand.groupBy("product_id").agg(F.sum("qty").alias("_total"), F.first("stock").alias("_stock"))
     tight = totals.where(F.col("_total") > F.col("_stock")).select("product_id")
-    return demand.join(tight, "product_id", "left_semi")
+    rows = demand.join(tight, "product_id", "left_semi")
+    repeated = valid.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1") \
+        .join(rows, "order_id", "left_semi").select("order_id")
+    others = valid.join(repeated, "order_id", "left_semi").join(rows, ["order_id", "batch_id"], "left_anti")
+    nothing = others.select(F.lit(None).cast(rows.schema["product_id"].dataType).alias("product_id"), "order_id", "batch_id",
+                            F.lit(0).cast("bigint").alias("qty"), F.lit(0).cast("bigint").alias("stock"))
+    return rows.unionByName(nothing)
 
 
 def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResult:
     """Decide every current order and the resulting stock (see module docstring).
 
+    There is one decision per try; tries after the one that posted an order are left out.
+
     Every round is written to ``rounds_dir``, which must belong to these inputs
     alone; a job restarted with it continues after the last finished round.
     """
@@ -134,7 +151,7 @@ def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResu
     demand = _demand(inp, valid).checkpoint(eager=True)
     done = committed_tags(spark, rounds_dir)
     if not done:
-        first = in_slices(_contended(demand), "product_id", SEQUENCE).withColumn("taken", F.lit(0).cast("bigint"))
+        first = in_slices(_contended(demand, valid), "product_id", SEQUENCE).withColumn("taken", F.lit(0).cast("bigint"))
         write_round(first, rounds_dir, 0)
         done = [0]
     while True:
@@ -146,15 +163,18 @@ def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResu
         done.append(done[-1] + 1)
     rounds = len(done)
     contended = spark.read.parquet(*[snapshot_path(spark, rounds_dir, k) for k in done])
-    final = contended.groupBy("order_id").agg(F.bool_or("accepted").alias("ok"))
-    decided = checks.join(final, "order_id", "left")
-    # Valid orders without a contended product are always accepted.
-    posted = F.coalesce(F.col("ok"), F.size("rules") == 0)
+    final = contended.groupBy("order_id", "batch_id").agg(F.bool_or("accepted").alias("ok"))
+    # Valid orders without a contended product are always accepted, in their first valid try.
+    accepted = F.when(F.coalesce(F.col("ok"), F.size("rules") == 0), F.col("batch_id"))
+    decided = checks.join(final, ["order_id", "batch_id"], "left") \
+        .withColumn("_posted_in", F.min(accepted).over(Window.partitionBy("order_id"))) \
+        .where(F.col("_posted_in").isNull() | (F.col("batch_id") <= F.col("_posted_in")))
+    posted = F.coalesce(F.col("batch_id") == F.col("_posted_in"), F.lit(False))
     rules = F.when(F.size("rules") > 0, F.col("rules")) \
         .when(~posted, F.array(F.lit("stock"))).otherwise(F.array().cast("array<string>"))
     decisions = decided.select("order_id", "batch_id", posted.alias("posted"), rules.alias("rules"))
-    posted_ids = decisions.where(F.col("posted")).select("order_id")
-    used = demand.join(posted_ids, "order_id", "left_semi").groupBy("product_id") \
+    posted_tries = decisions.where(F.col("posted")).select("order_id", "batch_id")
+    used = demand.join(posted_tries, ["order_id", "batch_id"], "left_semi").groupBy("product_id") \
         .agg(F.sum("qty").alias("units_posted"))
     before = inp.products.select("product_id", F.coalesce(F.col("stock_qty"), F.lit(0)).cast("int").alias("stock_before"))
     stock = before.join(used, "product_id", "left").select(

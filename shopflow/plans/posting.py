@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopflow.operators.batch_posting import post_new_batches, posting_record
 from shopflow.operators.merge import committed_tags, fresh_snapshot_path, mark_committed, snapshot_path
 from shopflow.operators.posting import PostingInput, post_orders, write_posting
 from shopflow.plans.lookups import current_lines, current_orders, feed_fingerprint
@@ -54,3 +56,18 @@ def product_stock_after_posting(spark: SparkSession, base_dir: str) -> DataFrame
     """Stock of every product before and after all-or-nothing posting."""
     out = run_posting(spark, base_dir)
     return spark.read.parquet(f"{out}/product_stock")
+
+
+def order_posting_by_batch(spark: SparkSession, base_dir: str, record: str | None = None) -> DataFrame:
+    """When each order first arrived and which batch posted it, with what was known by then.
+
+    Each run posts the batches that have arrived since the last one. The record at
+    ``record``, by default in the work folder, keeps decisions, stock after each batch,
+    refusals with the rules broken, and lines that came after their order was posted.
+    """
+    record = record or work_dir(spark, "posting-by-batch", hashlib.sha1(base_dir.encode()).hexdigest()[:12])
+    post_new_batches(spark, *[read_feed(spark, base_dir, feed) for feed in POSTED_FEEDS], record)
+    posted = F.col("posted")
+    return posting_record(spark, record, "tries").groupBy("order_id").agg(
+        F.min("batch_id").alias("first_batch"), F.max(F.when(posted, F.col("batch_id"))).alias("posted_batch"),
+        F.max(F.when(posted, F.col("units"))).alias("units"))
