@@ -8,8 +8,8 @@ misread a part with swapped columns, so the folder is read in four steps:
 1. **List** the files directly in the folder whose names end in ``.csv``
    (case-sensitive). Spark's file readers skip names starting with ``_``
    or ``.``, so the listing uses the Hadoop FileSystem API directly.
-2. **Read lines** in parallel: the file list is spread over tasks and each
-   task streams its files record by record (``mapInPandas`` with
+2. **Read lines** in parallel: byte ranges of the files are spread over tasks
+   and each task streams its ranges record by record (``mapInPandas`` with
    ``pyarrow.fs``), emitting ``(file_path, line_no, line)``. Line numbers
    are exact and no file name is filtered.
 3. **Decide per file**: the header is a file's first non-blank line; a
@@ -46,6 +46,11 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 LINE_SCHEMA = "file_path string, line_no int, line string, bad_utf8 boolean"
+#: Bytes of a part that one task reads; longer parts are split.
+RANGE_BYTES = 128 << 20
+_SURVEY_SCHEMA = ("file_path string, uri string, begin long, end long, n long, open_if_outside boolean, since_if_outside long, "
+                  "open_if_inside boolean, since_if_inside long")
+_SURVEY_COLUMNS = [field.split()[0] for field in _SURVEY_SCHEMA.split(", ")]
 _QUOTED = '"[^"]*"'
 _CLOSING_QUOTE = re.compile(rb'(?:[^"]|"")*+"')
 _WHOLE_FIELDS = re.compile(rb'(?:(?:"(?:[^"]|"")*+"[^,]*+|(?!")[^,]*+)(?:,|\Z))*+')
@@ -104,25 +109,33 @@ def _open_uri(uri: str):
         local = uri[len("file:"):]
         while local.startswith("//"):
             local = local[1:]
-        return pafs.LocalFileSystem().open_input_stream(local)
+        return pafs.LocalFileSystem().open_input_file(local)
     if uri.startswith("s3a://") or uri.startswith("s3n://"):
         uri = "s3://" + uri.split("://", 1)[1]
     filesystem, p = pafs.FileSystem.from_uri(uri)
-    return filesystem.open_input_stream(p)
+    return filesystem.open_input_file(p)
 
 
-def _iter_lines(stream, block: int = 1 << 20):
-    """Physical lines of a byte stream, without their line ends."""
-    rest = b""
-    while True:
-        buf = stream.read(block)
-        if not buf:
-            break
-        pieces = (rest + buf).split(b"\n")
-        rest = pieces.pop()
-        yield from pieces
-    if rest:
-        yield rest
+def _lines_from(stream, begin: int, end: int, block: int = 1 << 20):
+    """Physical lines that start at byte ``begin`` or later, and whether they start before ``end``.
+
+    Goes on past ``end`` for as long as it is asked: a record may end there.
+    """
+    skip = begin > 0
+    at = max(begin - 1, 0)  # a line starts at ``begin`` only if the byte before ends one
+    stream.seek(at)
+    rest: list[bytes] = []
+    while buf := stream.read(block):
+        first, *others = buf.split(b"\n")
+        rest.append(first)
+        for following in others:
+            line = b"".join(rest)
+            if not skip:
+                yield line, at < end
+            skip, rest = False, [following]
+            at += len(line) + 1
+    if any(rest) and not skip:
+        yield b"".join(rest), at < end
 
 
 def _is_open(record: bytes) -> bool:
@@ -130,37 +143,92 @@ def _is_open(record: bytes) -> bool:
     return b'"' in record and _WHOLE_FIELDS.match(record).end() < len(record)
 
 
-def _records(lines):
-    """Lines with their numbers; those that share a quoted field are one, with the first one's number.
+def _open_after(line: bytes, was_open: bool) -> bool:
+    """Whether a quoted field goes on after the line, given whether one did before it."""
+    if not was_open:
+        return _is_open(line)
+    closing = _CLOSING_QUOTE.match(line)
+    return not closing or _is_open(b"-" + line[closing.end():])
+
 
-    A quote that is never closed joins nothing.
+def _survey(lines) -> tuple[int, list[tuple[bool, int]]]:
+    """Lines that start in a range and, for a range entered outside and inside a quoted field, how it is left.
+
+    That is whether a field is still open, and the line where its record began
+    (from 1; 0 if it began before the range).
+    """
+    n, left = 0, [(False, 0), (True, 0)]
+    for line, inside in lines:
+        if not inside:
+            break
+        n += 1
+        line = line.removesuffix(b"\r")
+        left = [(now, since if was_open else n) for was_open, since in left for now in [_open_after(line, was_open)]]
+    return n, left
+
+
+def _records(lines, no: int, is_open: bool, unclosed):
+    """The records that begin in a range, each with the number of its first line.
+
+    Lines that share a quoted field are one record. ``no`` lines come before the
+    range, and ``is_open`` tells that it starts within a record of an earlier one.
+    A quote that is never closed joins nothing: from line ``unclosed`` on, or from
+    where the last record began if the file ends in it, each line is a record.
     """
     held = []
-    for no, line in enumerate(lines, start=1):
+    for line, inside in lines:
+        if not inside and not held:
+            return
+        no += 1
         line = line.removesuffix(b"\r")
-        if not held and not _is_open(line):
+        if unclosed and no >= unclosed:
             yield no, line
-            continue
-        closing = _CLOSING_QUOTE.match(line) if held else None
-        held.append((no, line))
-        if closing and not _is_open(b"-" + line[closing.end():]):
-            yield held[0][0], b"\n".join(text for _, text in held)
-            held = []
+        elif is_open and not held:
+            is_open = _open_after(line, True)
+        else:
+            is_open = _open_after(line, bool(held))
+            held.append((no, line))
+            if not is_open:
+                yield held[0][0], b"\n".join(text for _, text in held)
+                held = []
     yield from held
 
 
-def _read_parts(batches):
-    """Task body: stream each listed file and emit its records in bounded chunks."""
+def _survey_ranges(batches):
+    for pdf in batches:
+        out = []
+        for r in pdf.itertuples():
+            with _open_uri(r.uri) as stream:
+                n, left = _survey(_lines_from(stream, r.begin, r.end))
+            out.append((r.file_path, r.uri, r.begin, r.end, n, *left[0], *left[1]))
+        yield pd.DataFrame(out, columns=_SURVEY_COLUMNS)
+
+
+def _enter_ranges(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Where each range of one file is entered: lines before it, whether in a record, and any quote left open."""
+    out, no, is_open, since = [], 0, False, 0
+    for r in pdf.sort_values("begin").itertuples():
+        out.append((r.file_path, r.uri, r.begin, r.end, no, is_open))
+        is_open, began = (r.open_if_inside, r.since_if_inside) if is_open else (r.open_if_outside, r.since_if_outside)
+        since = no + began if began else since
+        no += r.n
+    frame = pd.DataFrame(out, columns=["file_path", "uri", "begin", "end", "lines_before", "is_open"])
+    frame["unclosed"] = since if is_open else 0
+    return frame
+
+
+def _read_ranges(batches):
+    """Task body: stream each listed range and emit its records in bounded chunks."""
     chunk = 65536
 
     def frame(fp, nos, lines, bads):
         return pd.DataFrame({"file_path": [fp] * len(nos), "line_no": nos, "line": lines, "bad_utf8": bads})
 
     for pdf in batches:
-        for fp, uri in zip(pdf["file_path"], pdf["uri"]):
+        for r in pdf.itertuples():
             nos, lines, bads = [], [], []
-            with _open_uri(uri) as stream:
-                for no, raw in _records(_iter_lines(stream)):
+            with _open_uri(r.uri) as stream:
+                for no, raw in _records(_lines_from(stream, r.begin, r.end), r.lines_before, r.is_open, r.unclosed):
                     try:
                         text, bad = raw.decode("utf-8"), False
                     except UnicodeDecodeError:
@@ -169,23 +237,31 @@ def _read_parts(batches):
                     lines.append(text)
                     bads.append(bad)
                     if len(nos) >= chunk:
-                        yield frame(fp, nos, lines, bads)
+                        yield frame(r.file_path, nos, lines, bads)
                         nos, lines, bads = [], [], []
             if nos:
-                yield frame(fp, nos, lines, bads)
+                yield frame(r.file_path, nos, lines, bads)
 
 
-def read_lines(parts: DataFrame) -> DataFrame:
+def read_lines(parts: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Records of the listed files, ``(file_path, line_no, line, bad_utf8)``.
 
-    Files are spread over tasks by hashing their path; each task reads its
-    files sequentially and in bounded chunks.
+    Files are spread over tasks in ranges of ``range_bytes``. Those of one range are
+    read at once. Longer ones are surveyed first: each range counts its lines and
+    finds how it leaves quoted fields, whatever came before; in turn, these tell
+    each range its first line number and whether it starts within a record.
     """
     spark = parts.sparkSession
     ship_package(spark)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-    spread = parts.select("file_path", "uri").repartition(n, "file_path")
-    return spread.mapInPandas(_read_parts, LINE_SCHEMA)
+    whole = parts.where(F.col("size") <= range_bytes).selectExpr(
+        "file_path", "uri", "0L as begin", "size as end", "0L as lines_before", "false as is_open", "0L as unclosed")
+    long = parts.where(F.col("size") > range_bytes) \
+        .withColumn("begin", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long")))) \
+        .select("file_path", "uri", "begin", F.least("size", F.col("begin") + range_bytes).alias("end"))
+    surveyed = long.repartition(n).mapInPandas(_survey_ranges, _SURVEY_SCHEMA) \
+        .groupBy("file_path").applyInPandas(_enter_ranges, whole.schema)
+    return whole.union(surveyed).repartition(n).mapInPandas(_read_ranges, LINE_SCHEMA)
 
 
 def field_count(line):
