@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.merge import committed_tags, fresh_snapshot_path, mark_committed, snapshot_path
-from shopflow.sources.ledger import list_csv_parts, parse_parts
+from shopflow.sources.ledger import ParsedParts, list_csv_parts, parse_parts
 
 # The ten standard ledger fields, in order; header names match ignoring case.
 LEDGER_FIELDS = ["txn_id", "order_ref", "customer_ref", "category", "product_name", "unit_price",
@@ -41,6 +41,16 @@ def ingested_files(spark: SparkSession, state_dir: str) -> set[str]:
     return done
 
 
+def standard_rows(spark: SparkSession, parsed: ParsedParts) -> DataFrame:
+    """``file_path, line_no`` and the ten standard fields of each data row, as text; null where a part lacks a field."""
+    if parsed.strings is None:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    # A column is spelled as in the first part that has it, which may be an alias.
+    lower = {FIELD_ALIASES.get(c.lower(), c.lower()): c for c in parsed.columns} | {c.lower(): c for c in parsed.columns}
+    fields = [F.col(f"`{lower[f]}`").alias(f) if f in lower else F.lit(None).cast("string").alias(f) for f in LEDGER_FIELDS]
+    return parsed.strings.select(F.col("_file").alias("file_path"), F.col("_line").alias("line_no"), *fields)
+
+
 def ingest_new_parts(spark: SparkSession, folder: str, state_dir: str, files_per_commit: int = 16,
                      max_commits: int | None = None) -> int:
     """Ingest parts of ``folder`` not yet ingested, oldest first; returns the number of commits made."""
@@ -55,13 +65,7 @@ def ingest_new_parts(spark: SparkSession, folder: str, state_dir: str, files_per
     while pending and (max_commits is None or made < max_commits):
         group, pending = pending[:files_per_commit], pending[files_per_commit:]
         parsed = parse_parts(spark, spark.createDataFrame(group, schema), FIELD_ALIASES)
-        if parsed.strings is not None:
-            lower = {c.lower(): c for c in parsed.columns}
-            cols = [F.col(f"`{lower[f]}`").alias(f) if f in lower else F.lit(None).cast("string").alias(f)
-                    for f in LEDGER_FIELDS]
-            rows = parsed.strings.select(F.col("_file").alias("file_path"), F.col("_line").alias("line_no"), *cols)
-        else:
-            rows = spark.createDataFrame([], RAW_SCHEMA)
+        rows = standard_rows(spark, parsed)
         # One attempt folder holds the commit's rows, rejections and file
         # list; it counts only once marked, so its parts always belong together.
         attempt = fresh_snapshot_path(table, k)
