@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.operators.current import as_known_by_batch
 from shopflow.operators.merge import committed_tags, fresh_snapshot_path, mark_committed, snapshot_path
 from shopflow.operators.posting import PostingInput, post_orders
 
@@ -40,22 +41,10 @@ def posting_record(spark: SparkSession, record: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(*[f"{folder}/{table}" for folder in folders])
 
 
-def as_known_by_batch(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """The latest version of each key as of each batch that has one: ``key, batch_id, until`` and the columns.
-
-    It holds from ``batch_id`` to before ``until``, the key's next batch (null if there is none).
-    """
-    versions = rows.groupBy(key, "batch_id").agg(F.max(F.struct("loaded_at", *columns)).alias("_version"))
-    by_batch = Window.partitionBy(key).orderBy("batch_id")
-    return versions.select(key, "batch_id", F.lead("batch_id").over(by_batch).alias("until"),
-                           F.max("_version").over(by_batch).alias("_version")) \
-        .select(key, "batch_id", "until", *[F.col(f"_version.{c}").alias(c) for c in columns])
-
-
 def lines_of_tries(lines: DataFrame, tries: DataFrame) -> DataFrame:
     """All lines that carry a tried order's id as of the batch of the try."""
     items = lines.join(tries, "order_id", "left_semi").select("item_id").distinct()
-    versions = as_known_by_batch(lines.join(items, "item_id", "left_semi"), "item_id", LINE) \
+    versions = as_known_by_batch(lines.join(items, "item_id", "left_semi"), "item_id", "loaded_at", LINE) \
         .withColumnRenamed("batch_id", "since")
     known = (F.col("since") <= F.col("batch_id")) & (F.col("until").isNull() | (F.col("batch_id") < F.col("until")))
     return versions.join(tries.select("order_id", "batch_id"), "order_id").where(known).drop("since", "until")
@@ -91,7 +80,7 @@ def _post(spark: SparkSession, orders: DataFrame, lines: DataFrame, customers: D
     orders, lines = (rows.where(F.col("batch_id") <= last) for rows in (orders, lines))
     posted = posting_record(spark, record, "tries").where("posted").select("order_id", F.col("batch_id").alias("posted_batch"))
     resent = orders.where(new).select("order_id").distinct().join(posted, "order_id", "left_anti")
-    tries = as_known_by_batch(orders.join(resent, "order_id", "left_semi"), "order_id", HEADER).where(new).drop("until") \
+    tries = as_known_by_batch(orders.join(resent, "order_id", "left_semi"), "order_id", "loaded_at", HEADER).where(new).drop("until") \
         .checkpoint(eager=True)
     items = lines_of_tries(lines, tries).checkpoint(eager=True)
     sold = posting_record(spark, record, "stock").groupBy("product_id").agg(F.sum("units").alias("_sold"))

@@ -14,7 +14,7 @@ never on their arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.sources.feeds import FEED_KEYS
@@ -55,3 +55,15 @@ def current(df: DataFrame, feed: str, columns=()) -> DataFrame:
     if version is None:
         return df
     return latest_rows(df, key, version)
+
+
+def as_known_by_batch(rows: DataFrame, key: str, version: str, columns: list[str]) -> DataFrame:
+    """The latest version of each key as of each load batch that has one: ``key, batch_id, until`` and the columns.
+
+    It holds from ``batch_id`` to before ``until``, the key's next batch (null if there is none).
+    """
+    versions = rows.groupBy(key, "batch_id").agg(F.max(F.struct(version, *columns)).alias("_version"))
+    by_batch = Window.partitionBy(key).orderBy("batch_id")
+    return versions.select(key, "batch_id", F.lead("batch_id").over(by_batch).alias("until"),
+                           F.max("_version").over(by_batch).alias("_version")) \
+        .select(key, "batch_id", "until", *[F.col(f"_version.{c}").alias(c) for c in columns])

@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions import ORDER_STATUSES
+from shopflow.functions import ORDER_STATUSES, utc_date
+from shopflow.operators.category_totals import take_new_batches, totals_by_batch
 from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
 from shopflow.plans.lookups import (CURRENT_LINES_CTE, CURRENT_ORDERS_CTE, CURRENT_SHOPPERS_CTE, current_lines,
                                     current_orders, current_shoppers)
@@ -179,3 +180,38 @@ def order_status_cleaning_map(spark: SparkSession, base_dir: str, out_path: str
     return both.groupBy("status").agg(
         F.coalesce(F.sum("orders_before"), F.lit(0)).alias("orders_before"), F.max("revenue_before").alias("revenue_before"),
         F.coalesce(F.sum("orders_after"), F.lit(0)).alias("orders_after"), F.max("revenue_after").alias("revenue_after"))
+
+
+ORDERS_WITH_SHOPPER_OF_DAY_SQL = f"""WITH {CURRENT_ORDERS_CTE}, s AS (SELECT DISTINCT * FROM shoppers)
+SELECT o.order_id, o.customer_id, o.order_date, o.total_amount, s.city, s.state, s.is_premium, s.updated_at AS record_at
+FROM cur_orders o LEFT JOIN s ON o.customer_id = s.customer_id AND epoch_us(s.updated_at) < epoch_us(o.order_date + INTERVAL 1 DAY)
+QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY s.updated_at DESC NULLS LAST) = 1"""
+
+
+def orders_with_shopper_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders with the customer record that was valid on their day, so that later changes leave them alone.
+
+    A customer's last record of a day (UTC) holds until the day of the next one.
+    Orders look up the record by customer and day. Only records are sorted per
+    customer; the orders of a busy customer may be split over any number of tasks.
+    """
+    fields = ["city", "state", "is_premium"]
+    by_day = read_feed(spark, base_dir, "shoppers").groupBy("customer_id", utc_date(F.col("updated_at")).alias("since")) \
+        .agg(F.max(F.struct("updated_at", *fields)).alias("record"))
+    next_day = F.lead("since").over(Window.partitionBy("customer_id").orderBy("since"))
+    records = by_day.withColumn("until", next_day).withColumnRenamed("customer_id", "of")
+    valid = (F.col("order_date") >= F.col("since")) & (F.col("until").isNull() | (F.col("order_date") < F.col("until")))
+    orders = current_orders(spark, base_dir, "customer_id", "order_date", "total_amount")
+    return orders.join(records, (F.col("customer_id") == F.col("of")) & valid, "left").select(
+        *orders.columns, *[f"record.{c}" for c in fields], F.col("record.updated_at").alias("record_at"))
+
+
+def category_revenue_by_batch(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Revenue and units per category after every load batch; a product that moves takes its revenue along.
+
+    Totals are kept at ``state``, by default in the work folder, and each run takes only new batches.
+    """
+    state = state or work_dir(spark, "category-totals", hashlib.sha1(base_dir.encode()).hexdigest()[:12])
+    feeds = [read_feed(spark, base_dir, feed) for feed in ("order_lines", "category_changes", "products")]
+    take_new_batches(spark, *feeds, state)
+    return totals_by_batch(spark, state)

@@ -1,8 +1,9 @@
-"""The four raw shop feeds, as the jobs receive them.
+"""The raw shop feeds, as the jobs receive them.
 
 Each feed is one Parquet table: ``shoppers`` (customer records, re-sent when
 they change), ``products`` (product master), ``purchase_orders`` (order
-headers in load batches) and ``order_lines`` (order items in load batches).
+headers in load batches), ``order_lines`` (order items in load batches) and
+``category_changes`` (products moved to another category, in load batches).
 Reading selects and casts the declared columns, so a wider file or a
 narrower integer type upstream does not change what the jobs see, and the
 projection is pushed into the Parquet scan.
@@ -56,11 +57,19 @@ ORDER_LINES = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+CATEGORY_CHANGES = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 FEEDS = {
     "shoppers": SHOPPERS,
     "products": PRODUCTS,
     "purchase_orders": PURCHASE_ORDERS,
     "order_lines": ORDER_LINES,
+    "category_changes": CATEGORY_CHANGES,
 }
 
 # Key column and version column of each feed: the latest version of a key

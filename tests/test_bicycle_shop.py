@@ -37,8 +37,8 @@ def shop(spark, tmp_path_factory):
         "purchase_orders": [(i, who, MONDAY + dt.timedelta(day), status, D(total), 1, LOADED) for i, who, day, status, total in ORDERS],
         "order_lines": [(i, order, part, n, D(price), off and D(off), 1, LOADED) for i, order, part, n, price, off in ITEMS],
     }
-    for feed, schema in FEEDS.items():
-        spark.createDataFrame(rows[feed], schema).write.parquet(f"{folder}/{feed}.parquet")
+    for feed, of_feed in rows.items():
+        spark.createDataFrame(of_feed, FEEDS[feed]).write.parquet(f"{folder}/{feed}.parquet")
     return folder
 
 
