@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import quality as q
 from shopflow.operators.current import current
+from shopflow.operators.scorecard import score_new_batches, scorecard
 from shopflow.plans.lookups import CURRENT_SHOPPERS_CTE
 from shopflow.session import checkpoint_dir, work_dir
 from shopflow.sources.feeds import FEEDS, read_feed
@@ -125,6 +126,17 @@ def rule_violation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary.unionByName(emails)
 
 
+def rule_scorecard_by_batch(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Failing rows of orders and lines after every load batch, with the failures that began and ended in it.
+
+    The scorecard is kept at ``state``, by default in the work folder; a run takes only new batches.
+    """
+    state = state or _scoped_dir(spark, "rule-scorecard", base_dir)
+    score_new_batches(spark, *[read_feed(spark, base_dir, feed) for feed in
+                               ("purchase_orders", "order_lines", "shoppers", "products")], state)
+    return scorecard(spark, state)
+
+
 def _profile_sql() -> str:
     parts = []
     for s in SPECS:
