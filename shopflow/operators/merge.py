@@ -35,6 +35,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def _committed_attempts(spark: SparkSession, fs, version_dir) -> list[str]:
     done = []
     for st in fs.listStatus(version_dir):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import quality as q
 from shopflow.operators.current import current
+from shopflow.operators.merge import path_exists
 from shopflow.operators.scorecard import score_new_batches, scorecard
 from shopflow.plans.lookups import CURRENT_SHOPPERS_CTE
 from shopflow.session import checkpoint_dir, work_dir
@@ -351,12 +352,19 @@ def order_batch_insert_check(spark: SparkSession, base_dir: str, batch_id: int |
     """Validate one load batch of order headers against the orders before it, and append it if no rule breaks.
 
     Without ``batch_id`` the latest batch of the feed is taken. An accepted batch
-    goes to the table at ``accepted_path``, by default a new one in the work folder.
+    joins the orders table at ``accepted_path``, by default one in the work folder that
+    lasts as long as that folder. Later batches are checked against it, too; a batch
+    that it already holds is checked again but not appended twice.
     """
     orders = read_feed(spark, base_dir, "purchase_orders")
     if batch_id is None:
         batch_id = orders.agg(F.max("batch_id")).first()[0]
-    return insert_order_batch(
-        spark, accepted_path or work_dir(spark, "accepted_orders", uuid.uuid4().hex),
-        orders.where(F.col("batch_id") == F.lit(batch_id)), read_feed(spark, base_dir, "shoppers"),
-        existing=orders.where(F.col("batch_id") < F.lit(batch_id)))
+    batch, earlier = (F.col("batch_id") == F.lit(batch_id)), (F.col("batch_id") < F.lit(batch_id))
+    existing, shoppers = orders.where(earlier), read_feed(spark, base_dir, "shoppers")
+    path = accepted_path or _scoped_dir(spark, "accepted_orders", base_dir)
+    if path_exists(spark, path):
+        accepted = spark.read.schema(orders.schema).parquet(path)
+        existing = existing.unionByName(accepted.where(earlier))
+        if not accepted.where(batch).isEmpty():
+            return order_batch_violations(orders.where(batch), existing, shoppers)
+    return insert_order_batch(spark, path, orders.where(batch), shoppers, existing=existing)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import as_date
-from shopflow.operators.merge import read_table, upsert_latest
+from shopflow.operators.merge import committed_tags, read_table, snapshot_path, upsert_latest, write_snapshot
 from shopflow.operators.quality import ORDERS_SPEC, apply_defaults
-from shopflow.plans.lookups import CURRENT_LINES_CTE, CURRENT_ORDERS_CTE, CURRENT_SHOPPERS_CTE, current_orders
+from shopflow.plans.lookups import (CURRENT_LINES_CTE, CURRENT_ORDERS_CTE, CURRENT_SHOPPERS_CTE, current_orders,
+                                    feed_fingerprint)
 from shopflow.session import work_dir
 from shopflow.sources.feeds import ORDER_LINES, PURCHASE_ORDERS, SHOPPERS, read_feed
 
@@ -97,11 +98,43 @@ ORDERS_YEAR_LAYOUT_SQL = (
     f"WITH {CURRENT_ORDERS_CTE} SELECT * FROM cur_orders WHERE order_date = DATE '2023-06-15'")
 
 
-def orders_year_layout(spark: SparkSession, base_dir: str, day="2023-06-15") -> DataFrame:
-    """Write current orders by year of order date, then read one day's orders from that layout."""
-    path = _table_dir(spark, "orders_by_year", base_dir) + "/" + uuid.uuid4().hex
-    write_orders_by_year(current_orders(spark, base_dir), path)
-    return orders_on_day_from_layout(spark, path, day)
+YEARS = "order_year int, digest string, folder string, feed string"
+
+
+def stored_years(spark: SparkSession, table: str) -> DataFrame:
+    """Where each year's orders lie, with a digest of them and the state of the feed that they come from."""
+    tags = committed_tags(spark, table)
+    return spark.read.schema(YEARS).parquet(snapshot_path(spark, table, tags[-1])) if tags else spark.createDataFrame([], YEARS)
+
+
+def refresh_years(spark: SparkSession, orders: DataFrame, table: str, feed: str) -> None:
+    """Writes the years whose orders differ from the stored ones, and a new list of all years.
+
+    Years are compared by a digest over their rows, so a late order or a corrected
+    date rewrites only the years it touches. ``feed`` names the state of the orders;
+    if the list has it already, nothing is read or written.
+    """
+    old = {r.order_year: r for r in stored_years(spark, table).collect()}
+    if any(r.feed == feed for r in old.values()):
+        return
+    digest = F.concat_ws("-", F.count(F.lit(1)), F.sum(F.xxhash64(*orders.columns).cast("decimal(38,0)")))
+    years = dict(orders.groupBy(F.year("order_date")).agg(digest).collect())
+    changed = [year for year, now in years.items() if year not in old or old[year].digest != now]
+    folder = f"{table}-rows/{uuid.uuid4().hex}"
+    if changed:
+        dated = F.year("order_date").isin([year for year in changed if year is not None])
+        write_orders_by_year(orders.where(dated | F.col("order_date").isNull() if None in changed else dated), folder)
+    listed = [(year, now, folder if year in changed else old[year].folder, feed) for year, now in years.items()]
+    tags = committed_tags(spark, table)
+    write_snapshot(spark.createDataFrame(listed, YEARS).coalesce(1), table, tags[-1] + 1 if tags else 0)
+
+
+def orders_year_layout(spark: SparkSession, base_dir: str, day="2023-06-15", table: str | None = None) -> DataFrame:
+    """One day's orders, read from current orders stored by year; only years that changed are stored anew."""
+    table = table or _table_dir(spark, "orders_by_year", base_dir)
+    refresh_years(spark, current_orders(spark, base_dir), table, feed_fingerprint(spark, f"{base_dir}/purchase_orders.parquet"))
+    year = stored_years(spark, table).where(F.col("order_year") == as_date(day).year).first()
+    return orders_on_day_from_layout(spark, year.folder, day) if year else spark.createDataFrame([], PURCHASE_ORDERS)
 
 
 # ---------------------------------------------------------------- defaults

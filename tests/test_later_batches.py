@@ -1,12 +1,17 @@
 """Jobs that run again after more batches have arrived."""
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from shopflow.operators.merge import committed_tags
 from shopflow.plans.posting import order_stock_posting, product_stock_after_posting
 from shopflow.plans.quality import order_batch_insert_check
 from shopflow.plans.reports import shopper_history
-from shopflow.sources.feeds import read_feed
+from shopflow.plans.lookups import orders_on_day
+from shopflow.plans.tables import orders_year_layout, stored_years
+from shopflow.sources.feeds import FEEDS, read_feed
 
 
 def sequential(spark, folder):
@@ -62,7 +67,39 @@ def test_accepted_batch_is_appended_and_refused_one_is_not(spark, small_dir, tmp
     read_feed(spark, small_dir, "shoppers").write.parquet(f"{tmp_dir}/shoppers.parquet")
     assert order_batch_insert_check(spark, tmp_dir, 1, f"{tmp_dir}/accepted").count() == 0
     assert order_batch_insert_check(spark, tmp_dir, 2, f"{tmp_dir}/accepted").count() == good.count() > 0
-    assert {r.batch_id for r in spark.read.parquet(f"{tmp_dir}/accepted").collect()} == {1}
+    assert order_batch_insert_check(spark, tmp_dir, 1, f"{tmp_dir}/accepted").count() == 0  # again appends nothing
+    accepted = spark.read.parquet(f"{tmp_dir}/accepted")
+    assert {r.batch_id for r in accepted.collect()} == {1} and accepted.count() == good.count()
+
+
+def test_the_next_batch_is_checked_against_accepted_ones(spark, tmp_dir):
+    def order(order_id, batch):
+        return (order_id, 1, dt.date(2022, 2, 2), "Pending", Decimal(5), batch, dt.datetime(2022, 3, 1))
+
+    shopper = (1, *"abcde", dt.date(2022, 1, 1), True, dt.datetime(2022, 1, 1))
+    spark.createDataFrame([shopper], FEEDS["shoppers"]).write.parquet(f"{tmp_dir}/shoppers.parquet")
+    got = []
+    for batch, ids in enumerate([[1, 2], [3], [2, 4], [5]]):  # each feed holds its own batch only
+        spark.createDataFrame([order(i, batch) for i in ids], FEEDS["purchase_orders"]) \
+            .write.mode("overwrite").parquet(f"{tmp_dir}/purchase_orders.parquet")
+        got.append([tuple(r) for r in order_batch_insert_check(spark, tmp_dir, accepted_path=f"{tmp_dir}/orders").collect()])
+    assert got == [[], [], [("existing_key", 2, 1)], []]
+    assert sorted(r.order_id for r in spark.read.parquet(f"{tmp_dir}/orders").collect()) == [1, 2, 3, 5]
+
+
+def test_a_new_batch_rewrites_only_the_years_it_touches(spark, small_dir, tmp_dir):
+    feed, table = read_feed(spark, small_dir, "purchase_orders"), f"{tmp_dir}/years"
+    cut = feed.where("year(order_date) = 2024").agg(F.min("batch_id")).first()[0]
+    known = ", ".join(str(r.order_id) for r in feed.where(f"batch_id < {cut}").collect())
+    folders = []
+    for arrived in (f"batch_id < {cut}", f"batch_id >= {cut} AND year(order_date) = 2024 AND order_id NOT IN ({known})"):
+        feed.where(arrived).write.mode("append").parquet(f"{tmp_dir}/purchase_orders.parquet")
+        for day in ("2023-06-15", "2024-06-14", "1999-01-01"):
+            want = sorted(map(repr, orders_on_day(spark, tmp_dir, day).collect()))
+            assert sorted(map(repr, orders_year_layout(spark, tmp_dir, day, table).collect())) == want
+        folders.append({r.order_year: r.folder for r in stored_years(spark, table).collect()})
+    assert len(committed_tags(spark, table)) == 2  # repeated lookups write nothing
+    assert {year for year, folder in folders[1].items() if folders[0].get(year) != folder} == {2024}
 
 
 def test_late_records_take_their_place_in_the_history(spark, small_dir, tmp_dir):
