@@ -37,15 +37,8 @@ def path(url: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """The URL that servers commonly redirect to, the same for all variants of a page's URL.
-
-    Without scheme, fragment, ``www.`` or ``m.`` host, closing slash and ``utm_``
-    parameters. Null where there is no host.
-    """
-    parameters = F.filter(F.split(F.substring(_part(url, 3), 2, 1 << 30), "&"), lambda p: (p != "") & ~p.startswith("utm_"))
-    query = F.when(F.size(parameters) > 0, F.concat(F.lit("?"), F.array_join(parameters, "&"))).otherwise("")
-    name = F.regexp_replace(host(url), r"^(www|m)\.", "")
-    return F.when(name != "", F.concat(name, F.regexp_replace(path(url), "/+$", ""), query))
+    """Host, path and query: what a link must name to lead to a page. Null where there is no host."""
+    return F.when(host(url) != "", F.concat(host(url), path(url), _part(url, 3)))
 
 
 def decoded(text: Column) -> Column:
@@ -83,7 +76,8 @@ def without_dots(url: Column) -> Column:
     kept = F.aggregate(F.slice(names, 2, F.size(names)), F.array(F.lit("")), lambda kept, name: F.when(name == ".", kept)
                        .when(name == "..", F.slice(kept, 1, F.greatest(F.lit(1), F.size(kept) - 1)))
                        .otherwise(F.concat(kept, F.array(name))))
-    return F.when(url.contains("://"), F.concat(F.lit("http://"), host(url), F.array_join(kept, "/"), _part(url, 3)))
+    folder = F.when(F.element_at(names, -1).isin(".", ".."), "/").otherwise("")
+    return F.when(url.contains("://"), F.concat(F.lit("http://"), host(url), F.array_join(kept, "/"), folder, _part(url, 3)))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -121,8 +115,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Whether each page's URL is allowed, by its own rule or else by those of its other addresses.
 
     ``rules`` has ``verdict`` (block or allow), ``rule_host`` and ``rule_path``. URLs
-    are other addresses of one page if they redirect to one address or are
-    connected by redirects and canonical links. A URL without a rule is allowed if
+    are other addresses of one page if redirects and canonical links connect them,
+    and for no other likeness. A URL without a rule is allowed if
     one of these is allowed by a rule, else blocked if one is blocked, else allowed.
 
     Returns ``page_id, host, path, rule, verdict`` for every row; ``rule`` is null

@@ -41,9 +41,9 @@ def test_decisions_reach_other_addresses(spark):
 
     rows = [
         (1, "http://shop.example/a?utm_source=x", link("http://bad.net/a")),   # names a blocked page
-        (2, "https://www.shop.example/a/#top", None),                          # the same page as 1
+        (2, "https://www.shop.example/a", None),                               # looks alike, but no link says so
         (3, "http://bad.net/a", None),
-        (4, "http://mirror.example/b", '<meta http-equiv="refresh" content="0; url=//m.shop.example/a">'),
+        (4, "http://mirror.example/b", '<meta http-equiv="refresh" content="0; url=//shop.example/a?utm_source=x#top">'),
         (5, "http://other.example/a", None),
         (6, "http://both.example/", link("http://bad.net/c")),
         (7, "http://bad.net/c", link("http://good.org/fr/c")),
@@ -52,14 +52,36 @@ def test_decisions_reach_other_addresses(spark):
     ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.verdict for r in judge_pages(pages, spark.sql(RULES_SQL)).collect()}
-    assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "block", 8: "allow", 9: "allow"}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "block", 8: "allow", 9: "allow"}
     assert ("shop.example/a?id=1", "shop.example/a2") in {tuple(r) for r in page_links(pages).collect()}
 
 
+def test_verdicts_equal_a_search_of_the_graph(spark):
+    rng = random.Random(4)
+    urls = [f"http://{rng.choice(['a.example', 'b.example', 'example.com', 'x.net', 'good.org'])}/{rng.choice(['de', 'fr', 'en'])}/{i}"
+            for i in range(250)]
+    links = [(i, rng.randrange(250)) for i in range(250) if rng.random() < 0.6]
+    near = {i: {i} for i in range(250)}
+    for a, b in links:
+        near[a].add(b)
+        near[b].add(a)
+    html = {a: f'<link rel="canonical" href="{urls[b]}">' if a % 2 else f'<meta http-equiv=refresh content="0;url={urls[b]}">' for a, b in links}
+    pages = spark.createDataFrame([(i, url, html.get(i)) for i, url in enumerate(urls)], "page_id long, url string, html string")
+    for r in judge_pages(pages, spark.sql(RULES_SQL)).collect():
+        reached, ahead = set(), [r.page_id]
+        while ahead:
+            page = ahead.pop()
+            if page not in reached:
+                reached.add(page)
+                ahead += near[page]
+        others = {plain(urls[i])[3] for i in reached}
+        assert r.verdict == (plain(urls[r.page_id])[3] or ("allow" if "allow" in others or "block" not in others else "block"))
+
+
 def test_relative_and_encoded_targets(spark):
     page = "https://Shop.example/a/b/c?id=1"
     cases = [("page2.html", "/a/b/page2.html"), ("../x", "/a/x"), ("../../../x/./y", "/x/y"), ("?id=3", "/a/b/c?id=3"), ("/r/../s", "/s"),
-             ("?a=1&amp;b=2", "/a/b/c?a=1&b=2"), ("d?a=1&#38;b=&#x20AC;&no;&c", "/a/b/d?a=1&b=€&no;&c"), (".", "/a/b"),
+             ("?a=1&amp;b=2", "/a/b/c?a=1&b=2"), ("d?a=1&#38;b=&#x20AC;&no;&c", "/a/b/d?a=1&b=€&no;&c"), (".", "/a/b/"), ("..", "/a/"),
              ("go?to=http://bad.net/", "/a/b/go?to=http://bad.net/"), ("//shop.example/q", "/q"), ("HTTP://shop.example/z#f", "/z")]
     rows = [(i, page, f'<link rel="canonical" href="{to}">') for i, (to, _) in enumerate(cases)]
     rows += [(20, page, '<link rel="canonical" href="#top">'), (21, page, '<link rel="canonical" href="mailto:x">'), (22, None, rows[0][2]),
