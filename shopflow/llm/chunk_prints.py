@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.llm.common import read_table, ready
+from shopflow.llm.common import parts_for, read_table, ready
 
 #: Bytes of a chunk: at least, usually, at most. The last chunk of a text may be shorter.
 LEAST, NORMAL, MOST = 8, 28, 128
@@ -23,6 +23,8 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], dtype=
 #: Hexadecimal digits of a chunk in a fingerprint: its hash, then its length.
 HASH_DIGITS, LENGTH_DIGITS = 10, 2
 DIGITS = HASH_DIGITS + LENGTH_DIGITS
+#: Bytes of text in one range of ids.
+RANGE_BYTES = 32 << 20
 
 
 def gear_hashes(text: bytes) -> np.ndarray:
@@ -95,7 +97,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     also gets a copy of the row that begins the next one.
     """
     spark = ready(docs)
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts_for(docs, RANGE_BYTES)
     number = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan")))
     ids = docs.select("doc_id", number.alias("id"))
     inner = sorted({*ids.approxQuantile("id", [i / parts for i in range(1, parts)], 0.25 / parts)} or {0.0})

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.session import checkpoint_dir, ship_package, work_dir
 
@@ -42,6 +43,12 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def parts_for(docs: DataFrame, part_bytes: int, text: str = "text") -> int:
+    """Into how many parts the texts go so that each has about so many bytes, two per shuffle partition at least."""
+    size = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // part_bytes)
+
+
 def slices(texts: list[str | None], most_chars: int) -> Iterator[list[str | None]]:
     """The texts in order, in lists that end once they hold so many characters."""
     part, size = [], 0

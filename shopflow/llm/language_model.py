@@ -20,12 +20,17 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import read_table, ready, slices
+from shopflow.llm.common import parts_for, read_table, ready, slices
+from shopflow.operators.stats import heavy_hitters
 from shopflow.session import work_dir
 
 #: Ids of the places before the first word and after the last one; words have hashes.
 START, END = np.uint64(0), np.uint64(1)
 SLICE_CHARS = 8 << 20
+#: Bytes of text whose word pairs one file holds.
+PART_BYTES = 32 << 20
+#: Words whose pairs are spread over all files.
+MOST_FREQUENT = 200
 #: Words whose ids a worker keeps between slices.
 KEPT_WORDS = 1_000_000
 #: Per word: types of followers seen once, twice and more often, types of predecessors, occurrences.
@@ -265,15 +270,12 @@ class PairModel:
         return int(self.of_words(np.array([END]))[4][0])
 
 
-def frequent_words(docs: DataFrame, parts: int, texts: int = 1000) -> tuple[int, ...]:
-    """Hashes of words that are a large share of some texts: their pairs are counted in several tasks.
-
-    It only balances the work, so a look at a few texts is enough.
-    """
+def frequent_words(docs: DataFrame, most: int) -> tuple[int, ...]:
+    """Hashes of the most frequent words of all texts: their pairs are counted in several tasks."""
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = docs.select("text").limit(texts).select(F.explode(F.split(lower, r"[\x20\x09-\x0D]+")).alias("word"))
-    found = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(parts).collect()
-    return (int(START), *sorted(xxhash.xxh64_intdigest(r.word.encode()) | 2 for r in found if r.word))
+    words = docs.select(F.explode(F.split(lower, r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
+    found = heavy_hitters(words, "word", most).collect()
+    return (int(START), *sorted(xxhash.xxh64_intdigest(r.word.encode()) | 2 for r in found))
 
 
 def train_pair_model(docs: DataFrame) -> PairModel:
@@ -282,11 +284,11 @@ def train_pair_model(docs: DataFrame) -> PairModel:
     Null texts count as empty: one end after the start.
     """
     spark = ready(docs)
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts_for(docs, PART_BYTES)
     folder = work_dir(spark, "language-models", uuid.uuid4().hex)
     store, path = open_store(folder)
     store.create_dir(path)
-    layout = Layout(folder, parts, frequent_words(docs, parts))
+    layout = Layout(folder, parts, frequent_words(docs, MOST_FREQUENT))
     packed = docs.select("text").mapInPandas(
         lambda batches: count_pairs(layout, batches), "part int, before binary, followers binary, words binary, n binary")
     counted = packed.groupBy("part").applyInPandas(
