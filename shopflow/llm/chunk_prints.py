@@ -23,8 +23,8 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], dtype=
 #: Hexadecimal digits of a chunk in a fingerprint: its hash, then its length.
 HASH_DIGITS, LENGTH_DIGITS = 10, 2
 DIGITS = HASH_DIGITS + LENGTH_DIGITS
-#: Bytes of text in one range of ids.
-RANGE_BYTES = 32 << 20
+#: Texts are sorted in ranges of ids: so many per part of so many bytes, which evens out the tasks that get them.
+RANGES_PER_PART, PART_BYTES = 8, 64 << 20
 
 
 def gear_hashes(text: bytes) -> np.ndarray:
@@ -97,7 +97,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     also gets a copy of the row that begins the next one.
     """
     spark = ready(docs)
-    parts = parts_for(docs, RANGE_BYTES)
+    parts = RANGES_PER_PART * parts_for(docs, PART_BYTES)
     number = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan")))
     ids = docs.select("doc_id", number.alias("id"))
     inner = sorted({*ids.approxQuantile("id", [i / parts for i in range(1, parts)], 0.25 / parts)} or {0.0})
