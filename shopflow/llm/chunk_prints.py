@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,10 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], dtype=
 #: Hexadecimal digits of a chunk in a fingerprint: its hash, then its length.
 HASH_DIGITS, LENGTH_DIGITS = 10, 2
 DIGITS = HASH_DIGITS + LENGTH_DIGITS
+COMPARED = T.StructType().add("fingerprint", T.StringType()).add("edited_fingerprint", T.StringType()) \
+    .add("near_edited", T.DoubleType()).add("near_next", T.DoubleType())
+#: Texts compared at once.
+ROWS = 500
 #: Texts are sorted in ranges of ids: so many per part of so many bytes, which evens out the tasks that get them.
 RANGES_PER_PART, PART_BYTES = 8, 64 << 20
 
@@ -79,14 +84,16 @@ def _length(chunks: set[str]) -> int:
     return sum(int(c[HASH_DIGITS:], 16) for c in chunks)
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint_column(texts: pd.Series) -> pd.Series:
-    return texts.map(chunk_fingerprint)
-
-
-@F.pandas_udf(T.DoubleType())
-def contained_column(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series(map(contained, a, b), index=a.index, dtype="float64")
+@F.arrow_udf(COMPARED)
+def _compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for begin in range(0, len(batch), ROWS):  # few at a time: fingerprints are about as long as their texts
+            rows = batch.slice(begin, ROWS)
+            own, edited, following = ([chunk_fingerprint(t.as_py()) for t in rows.field(i)] for i in range(3))
+            yield pa.StructArray.from_arrays(
+                [pa.array(own, pa.string()), pa.array(edited, pa.string()), pa.array(map(contained, own, edited), pa.float64()),
+                 pa.array(map(contained, own, following), pa.float64())],
+                ["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -124,12 +131,9 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.left("text", n - half), F.left("next_text", half))
-    return with_next_text(docs).withColumn("edited", edited).select(
-        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint_column("text").alias("fingerprint"), fingerprint_column("edited").alias("edited_fingerprint"),
-        fingerprint_column("next_text").alias("next_fingerprint")) \
-        .withColumns({"near_edited": contained_column("fingerprint", "edited_fingerprint"),
-                      "near_next": contained_column("fingerprint", "next_fingerprint")}).drop("next_fingerprint")
+    return with_next_text(docs).withColumn("edited", edited) \
+        .withColumn("compared", _compare(F.struct("text", "edited", "next_text"))).select(
+            "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "compared.*")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
