@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 ORDER_STATUSES = ["Pending", "Shipped", "Delivered", "Cancelled"]
 
 
+def clean_status(status: Column) -> Column:
+    """The allowed status that a text equals but for outer white space and the case of A-Z, else the text itself."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    plain = F.translate(F.regexp_replace(status, r"^[ \t\r\n]+|[ \t\r\n]+$", ""), upper, lower)
+    return F.coalesce(*[F.when(plain == s.lower(), s) for s in ORDER_STATUSES], status)
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

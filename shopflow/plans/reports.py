@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions import ORDER_STATUSES, utc_date
+from shopflow.functions import clean_status, utc_date
 from shopflow.operators.category_totals import take_new_batches, totals_by_batch
 from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
 from shopflow.plans.lookups import (CURRENT_LINES_CTE, CURRENT_ORDERS_CTE, CURRENT_SHOPPERS_CTE, current_lines,
@@ -157,13 +157,6 @@ SELECT status, CAST(sum(b) AS BIGINT) AS orders_before, CAST(sum(rb) AS DECIMAL(
   CAST(sum(a) AS BIGINT) AS orders_after, CAST(sum(ra) AS DECIMAL(22,2)) AS revenue_after FROM u GROUP BY status"""
 
 
-def clean_status(status):
-    """The allowed status that a text equals but for outer white space and the case of A-Z, else the text itself."""
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    plain = F.translate(F.regexp_replace(status, r"^[ \t\r\n]+|[ \t\r\n]+$", ""), upper, lower)
-    return F.coalesce(*[F.when(plain == s.lower(), s) for s in ORDER_STATUSES], status)
-
-
 def order_status_cleaning_map(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Orders and revenue per status before and after cleaning.
 

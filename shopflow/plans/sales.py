@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions import utc_date
+from shopflow.functions import clean_status, utc_date
 from shopflow.operators.stats import exact_median, top_k_per_group
 from shopflow.plans.lookups import (CURRENT_LINES_CTE, CURRENT_ORDERS_CTE, CURRENT_SHOPPERS_CTE,
                                     current_lines, current_orders, current_shoppers)
@@ -586,14 +586,13 @@ def overdrawn_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning aids
 
-STATUS_SPELLING_VARIANTS_SQL = f"""WITH {CURRENT_ORDERS_CTE}
-SELECT status, CASE lower(trim(status)) WHEN 'pending' THEN 'Pending' WHEN 'shipped' THEN 'Shipped'
-  WHEN 'delivered' THEN 'Delivered' WHEN 'cancelled' THEN 'Cancelled' END AS canonical_status,
-  count(*) AS orders
-FROM cur_orders
-WHERE lower(trim(status)) IN ('pending', 'shipped', 'delivered', 'cancelled')
+STATUS_SPELLING_VARIANTS_SQL = f"""WITH {CURRENT_ORDERS_CTE},
+v AS (SELECT status, lower(regexp_replace(status, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) AS plain FROM cur_orders)
+SELECT status, CASE plain WHEN 'pending' THEN 'Pending' WHEN 'shipped' THEN 'Shipped'
+  WHEN 'delivered' THEN 'Delivered' WHEN 'cancelled' THEN 'Cancelled' END AS canonical_status, count(*) AS orders
+FROM v WHERE plain IN ('pending', 'shipped', 'delivered', 'cancelled')
   AND status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')
-GROUP BY status"""
+GROUP BY status, plain"""
 
 
 def status_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -602,16 +601,9 @@ def status_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     One row per variant spelling with the allowed status it stands for and
     the number of current orders carrying it: the input for a cleaning map.
     """
-    from shopflow.functions import ORDER_STATUSES
-
-    folded = F.lower(F.trim(F.col("status")))
-    canonical = F.lit(None).cast("string")
-    for s in reversed(ORDER_STATUSES):
-        canonical = F.when(folded == F.lit(s.lower()), F.lit(s)).otherwise(canonical)
-    orders = current_orders(spark, base_dir, "status")
-    variants = orders.where(canonical.isNotNull() & ~F.col("status").isin(*ORDER_STATUSES))
-    return variants.groupBy("status").agg(F.first(canonical).alias("canonical_status"),
-                                          F.count(F.lit(1)).alias("orders"))
+    counts = current_orders(spark, base_dir, "status").groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
+    return counts.select("status", clean_status(F.col("status")).alias("canonical_status"), "orders") \
+        .where("status != canonical_status")
 
 
 CATEGORY_DISCOUNT_IMPACT_SQL = f"""WITH {CURRENT_LINES_CTE}

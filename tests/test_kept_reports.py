@@ -3,8 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from shopflow.plans.reports import category_revenue_by_batch, orders_with_shopper_of_day
-from shopflow.sources.feeds import read_feed
+from shopflow.plans.reports import category_revenue_by_batch, order_status_cleaning_map, orders_with_shopper_of_day
+from shopflow.plans.sales import status_spelling_variants
+from shopflow.sources.feeds import FEEDS, read_feed
 
 REVENUE_FEEDS = ["order_lines", "category_changes", "products"]
 
@@ -58,3 +59,13 @@ def test_category_revenue_follows_lines_and_moves(spark, odd_dir, tmp_dir):
         for _ in range(2):  # again changes nothing
             got = category_revenue_by_batch(spark, tmp_dir, f"{tmp_dir}/state").collect()
     assert len(got) == len(want) and {(r.batch_id, r.category): (r.revenue, r.units) for r in got} == want
+
+
+def test_status_spellings_follow_the_cleaning_rule(spark, tmp_dir):
+    statuses = ["Pending", "\tpending\n", " SHIPPED ", "Shipped", "Returned", "", None, " SHIPPED "]
+    rows = [(i, 1, dt.date(2022, 1, 1), status, Decimal(1), 0, dt.datetime(2022, 1, 2)) for i, status in enumerate(statuses)]
+    spark.createDataFrame(rows, FEEDS["purchase_orders"]).write.parquet(f"{tmp_dir}/purchase_orders.parquet")
+    assert {tuple(r) for r in status_spelling_variants(spark, tmp_dir).collect()} == \
+        {("\tpending\n", "Pending", 1), (" SHIPPED ", "Shipped", 2)}
+    after = {r.status: r.orders_after for r in order_status_cleaning_map(spark, tmp_dir).collect() if r.orders_after}
+    assert after == {"Pending": 2, "Shipped": 3, "Returned": 1, "": 1, None: 1}
