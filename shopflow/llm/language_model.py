@@ -1,7 +1,11 @@
-"""A word-pair language model of a corpus: interpolated modified Kneser-Ney, counted in Spark.
+"""An n-gram language model of a corpus: interpolated modified Kneser-Ney, counted in Spark.
 
 The model is a folder of sorted hash arrays, which workers map into memory to
 score texts. Neither the driver nor a task ever holds all of it.
+
+Words are counted first and get numbers. Counts of word sequences then go down
+from the longest ones: each step merges the sequences of one length, stores them,
+and passes on how many different words precede their endings.
 """
 
 from __future__ import annotations
@@ -11,31 +15,34 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.common import parts_for, read_table, ready, slices
-from shopflow.operators.stats import heavy_hitters
 from shopflow.session import work_dir
 
-#: Ids of the places before the first word and after the last one; words have hashes.
-START, END = np.uint64(0), np.uint64(1)
+#: Hashes of the places before the first word and after the last one. They differ in a high bit, as low ones
+#: aren't stored. The first is the smallest of all, so its number is 0, too.
+START, END = 0, 1 << 63
 SLICE_CHARS = 8 << 20
-#: Bytes of text whose word pairs one file holds.
-PART_BYTES = 32 << 20
-#: Words whose pairs are spread over all files.
-MOST_FREQUENT = 200
+#: Bytes of text whose word sequences one file holds.
+PART_BYTES = 16 << 20
 #: Words whose ids a worker keeps between slices.
 KEPT_WORDS = 1_000_000
-#: Per word: types of followers seen once, twice and more often, types of predecessors, occurrences.
-WORD_COUNTS = ["once", "twice", "often", "before", "n"]
-COUNT_TYPES = [np.uint32] * 4 + [np.int64]
+#: What steps pass on: packed numbers for one part. ``grams`` are word sequences with their counts,
+#: ``contexts`` keys of frequent sequences with the counts of what follows them, ``types`` sums for the whole model.
+PACKED = "part int, kind string, level int, n int, data binary"
+#: Counts of what follows a context: all, and types seen once, twice and more often.
+FOLLOWERS = 4
+#: Sums per length of sequences: types with counts of 1, 2, 3 and 4, of 3 or more, and the total.
+SUMS = 6
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -43,71 +50,102 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-class Vocabulary(dict):
-    """A small number for each word met, and the hash behind each number."""
+def pack(numbers: np.ndarray) -> bytes:
+    """Compresses rows of numbers byte by byte: most of their high bytes are zero."""
+    planes = np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(*numbers.shape, 8)
+    return pa.compress(planes.transpose(0, 2, 1).tobytes(), codec="zstd", asbytes=True)
 
-    def __init__(self):
-        super().__init__()
-        self.hashes = [int(START), int(END)]
-
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self.hashes)
-        self.hashes.append(xxhash.xxh64_intdigest(word) | 2)  # never START or END
-        return number
 
+def unpack(data: bytes, rows: int, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, rows * n * 8, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(rows, 8, n).transpose(0, 2, 1)).view(np.int64)[:, :, 0]
 
-def number_words(texts: list[str | None], words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as one row of numbers, each from 0 (start) to 1 (end), and where each begins.
 
-    Letters A-Z count as lower case; words end at ASCII white space.
-    """
-    rows = [[0, *map(words.__getitem__, (t or "").encode("utf-8", "surrogatepass").lower().split()), 1] for t in texts]
-    begins = np.cumsum([0, *map(len, rows)])
-    return np.fromiter((i for row in rows for i in row), np.int64, begins[-1]), begins[:-1]
+def unpack_all(frame: pd.DataFrame, kind: str, rows: int) -> np.ndarray:
+    """All packed numbers of a kind, side by side."""
+    found = frame[frame["kind"] == kind]
+    return np.concatenate([np.zeros((rows, 0), np.int64), *(unpack(d, rows, n) for d, n in zip(found["data"], found["n"]))],
+                          axis=1)
 
 
-def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    mixed = (before ^ (before >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + word
+def next_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    mixed = (before ^ (before >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + word.astype(np.uint64) + np.uint64(1)
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Which of ``parts`` files has a word or a pair.
+def gram_keys(words: np.ndarray) -> np.ndarray:
+    """A hash for each column of word numbers."""
+    return reduce(next_key, words, np.zeros(words.shape[1], np.uint64))
 
-    Pairs lie with their first word, so that its followers are counted in one
-    task. Those of ``frequent`` first words are spread by both words.
-    """
 
-    folder: str
-    parts: int
-    frequent: tuple[int, ...]
+def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in order, where each stands first, and the sums of each row of counts."""
+    found, first, same = np.unique(keys, return_index=True, return_inverse=True)
+    sums = [np.bincount(same, row, len(found)).astype(np.int64) for row in counts]
+    return found, first, np.array(sums, np.int64).reshape(len(counts), len(found))
 
-    def of_words(self, words: np.ndarray) -> np.ndarray:
-        return ((words >> np.uint64(8)) % np.uint64(self.parts)).astype(np.int64)
 
-    def of_pairs(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        spread = np.isin(before, np.array(self.frequent, np.uint64))
-        return self.of_words(np.where(spread, pair_keys(before, words), before))
+def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that occurs, with the places where it does, in order."""
+    order = np.argsort(parts.astype(np.uint16) if len(parts) and parts.max() < 1 << 16 else parts, kind="stable")
+    begins = np.flatnonzero(np.diff(parts[order], prepend=-1))
+    yield from zip(parts[order[begins]].tolist(), np.split(order, begins[1:]))
 
-    def write(self, kind: str, part: int, arrays: list[np.ndarray]) -> None:
-        """Writes the arrays one after the other; a repeated task puts an equal file in place."""
-        store, folder = open_store(self.folder)
-        path, own = f"{folder}/{kind}-{part}", f"{folder}/{uuid.uuid4().hex}"
-        with store.open_output_stream(own, compression=None) as out:
-            out.write(np.array([len(a) for a in arrays], np.int64).tobytes())
-            for a in arrays:
-                out.write(np.ascontiguousarray(a).data)
-        store.move(own, path)
 
+class Table:
+    """Counts by key, in arrays that can lie in a mapped file.
 
-@lru_cache(100_000)
-def mapped(folder: str, kind: str, part: int, types: tuple) -> list[np.ndarray] | None:
-    """The arrays of a file, mapped into memory; None if there is no such file.
+    Keys are sorted. Their first bits tell where to search, the next 32 are stored.
+    Counts take a byte; larger ones are listed apart.
+    """
+
+    def __init__(self, arrays: list[np.ndarray]):
+        (self.starts, self.keys), self.counts = arrays[:2], arrays[2:]
+        self.bits = len(self.starts).bit_length() - 1
+        self.steps = int(np.diff(self.starts).max()).bit_length()
+
+    @staticmethod
+    def types(counts: int) -> list[type]:
+        return [np.int64, np.uint32, *[np.uint8, np.int64, np.int64] * counts]
+
+    @staticmethod
+    def arrays(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        bits = max(1, len(keys).bit_length() - 2)
+        sizes = np.bincount((keys >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+        arrays = [np.cumsum([0, *sizes]), (keys >> np.uint64(32 - bits)).astype(np.uint32)]
+        for row in counts:
+            large = np.flatnonzero(row >= 255)
+            arrays += [np.minimum(row, 255).astype(np.uint8), large, row[large]]
+        return arrays
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each wanted key its place, and whether it is there."""
+        if not len(self.keys):
+            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+        group, key = (wanted >> np.uint64(64 - self.bits)).astype(np.int64), (wanted >> np.uint64(32 - self.bits)).astype(np.uint32)
+        low, end = self.starts[group], self.starts[group + 1]
+        high = end
+        for _ in range(self.steps):
+            middle = (low + high) >> 1
+            less = (self.keys.take(middle, mode="clip") < key) & (low < high)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        return low, (low < end) & (self.keys.take(low, mode="clip") == key)
+
+    def values(self, places: np.ndarray) -> Iterator[np.ndarray]:
+        for small, large, counts in zip(*[iter(self.counts)] * 3):
+            found = small[places].astype(np.int64)
+            above = np.flatnonzero(found == 255)
+            found[above] = counts[np.searchsorted(large, places[above])]
+            yield found
+
+
+@lru_cache(20_000)
+def mapped(folder: str, name: str, counts: int) -> Table | None:
+    """A table mapped into memory; None if there is no such file.
 
     A file in a store that can't be mapped is copied to a local one, which ends with its mapping.
     """
-    store, path = open_store(f"{folder}/{kind}-{part}")
+    store, path = open_store(f"{folder}/{name}")
     if store.get_file_info(path).type == fs.FileType.NotFound:
         return None
     if isinstance(store, fs.LocalFileSystem):
@@ -118,80 +156,192 @@ def mapped(folder: str, kind: str, part: int, types: tuple) -> list[np.ndarray]
                 copy.write(block)
             copy.flush()
             data = np.memmap(copy, np.uint8, "r")
+    types = Table.types(counts)
     at, arrays = 8 * len(types), []
-    for length, kind_of in zip(data[:at].view(np.int64).tolist(), types):
-        end = at + length * np.dtype(kind_of).itemsize
-        arrays.append(np.frombuffer(data, kind_of, length, at))
-        at = end
-    return arrays
+    for length, kind in zip(data[:at].view(np.int64).tolist(), types):
+        arrays.append(np.frombuffer(data, kind, length, at))
+        at += -(-length * np.dtype(kind).itemsize // 8) * 8
+    return Table(arrays)
 
 
-def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each wanted key its place in the sorted ``keys``, and whether it is there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+@dataclass(frozen=True)
+class Layout:
+    """Which of ``parts`` files has a word or a sequence of words.
 
+    Sequences lie with all others that have the same context, the words before the
+    last one, so that a context's followers are counted in one task. Where a
+    context has only frequent words, they are spread.
+    """
 
-def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each part that occurs, with the places where it does."""
-    order = np.argsort(parts, kind="stable")
-    found, begins = np.unique(parts[order], return_index=True)
-    yield from zip(found.tolist(), np.split(order, begins[1:]))
+    folder: str
+    parts: int
+
+    def of_keys(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> np.uint64(8)) % np.uint64(self.parts)).astype(np.int64)
+
+    def of_grams(self, words: np.ndarray) -> np.ndarray:
+        context = gram_keys(words[:-1])
+        return self.of_keys(np.where(spread(words[:-1]), next_key(context, words[-1]), context))
+
+    def write(self, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Writes a table; a repeated task puts an equal file in place."""
+        store, folder = open_store(self.folder)
+        own, arrays = f"{folder}/{uuid.uuid4().hex}", Table.arrays(keys, counts)
+        with store.open_output_stream(own, compression=None) as out:
+            out.write(np.array([len(a) for a in arrays], np.int64).tobytes())
+            for values, kind in zip(arrays, Table.types(len(counts))):
+                data = np.ascontiguousarray(values, kind).tobytes()
+                out.write(data + bytes(-len(data) % 8))
+        store.move(own, f"{folder}/{name}")
+
+    def look_up(self, kind: str, keys: np.ndarray, parts: np.ndarray, counts: int = 1) -> np.ndarray:
+        """The stored counts of the keys, zero for unknown ones, and in a last row their places in the files."""
+        found = np.zeros((counts + 1, len(keys)), np.int64)
+        for part, at in by_part(parts):
+            if table := mapped(self.folder, f"{kind}-{part}", counts):
+                places, known = table.find(keys[at])
+                found[:, at[known]] = [*table.values(places[known]), places[known]]
+        return found
+
+
+def spread(context: np.ndarray) -> np.ndarray:
+    """Whether all words of each context are frequent: their numbers are odd."""
+    return (context & 1).all(axis=0)
+
+
+class Vocabulary(dict):
+    """A small id for each word met, the hash behind each id, and what the model knows of it."""
+
+    def __init__(self):
+        super().__init__()
+        self.hashes = [START, END]
+        self.known = np.zeros((2, 0), np.int64)
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self.hashes)
+        self.hashes.append(xxhash.xxh64_intdigest(word) | 2)  # never START or END
+        return number
+
+
+def word_ids(texts: list[str | None], words: Vocabulary, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as one row of ids, and where each begins: one place less than ``order`` before its words, an end after them.
+
+    Letters A-Z count as lower case; words end at ASCII white space.
+    """
+    before = [0] * (order - 1)
+    rows = [[*before, *map(words.__getitem__, (t or "").encode("utf-8", "surrogatepass").lower().split()), 1] for t in texts]
+    begins = np.cumsum([0, *map(len, rows)])
+    return np.fromiter((i for row in rows for i in row), np.int64, begins[-1]), begins[:-1]
+
+
+@dataclass(frozen=True)
+class Numbering:
+    """Numbers for the words of ``layout``, in the order of the files; odd ones for words with over ``many`` occurrences."""
+
+    layout: Layout
+    begins: np.ndarray
+    many: int
+
+    def look_up(self, words: Vocabulary) -> np.ndarray:
+        """Number and occurrences of each word of the vocabulary; unknown ones share a number."""
+        new = np.array(words.hashes[words.known.shape[1]:], np.uint64)
+        parts = self.layout.of_keys(new)
+        n, places = self.layout.look_up("words", new, parts)
+        numbers = np.where(n > 0, self.begins[parts] + places, self.begins[-1]) * 2 + (n > self.many)
+        words.known = np.concatenate([words.known, [numbers, n]], axis=1)
+        return words.known
+
+
+def windows(row: np.ndarray, size: int) -> np.ndarray:
+    """For each place of the row, the ``size`` numbers that end there; the first one stands for those before it."""
+    padded = np.concatenate([np.repeat(row[:1], size - 1), row])
+    return np.stack([padded[i:i + len(row)] for i in range(size)])
 
 
-def count_pairs(layout: Layout, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of neighbouring words per slice of texts, as packed arrays for each part."""
+def text_slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Vocabulary]]:
+    """Rows whose texts are worked on at once, and the words met so far."""
     words = Vocabulary()
     for frame in batches:
+        at = 0
         for texts in slices(frame["text"].tolist(), SLICE_CHARS):
             if len(words) > KEPT_WORDS:
                 words = Vocabulary()
-            row, _ = number_words(texts, words)
-            pairs, n = np.unique((row[:-1] << 32 | row[1:])[row[:-1] != 1], return_counts=True)
-            hashes = np.array(words.hashes, np.uint64)
-            before, word = hashes[pairs >> 32], hashes[pairs & 0xFFFFFFFF]
-            packed = []
-            for part, at in by_part(layout.of_pairs(before, word)):
-                starts = np.flatnonzero(np.diff(before[at], prepend=~before[at[:1]]))  # numbers run in order
-                packed.append((part, before[at][starts].tobytes(), np.diff(starts, append=len(at)).tobytes(),
-                               word[at].tobytes(), n[at].tobytes()))
-            yield pd.DataFrame(packed, columns=["part", "before", "followers", "words", "n"])
-
-
-def merge_pairs(layout: Layout, frame: pd.DataFrame) -> pd.DataFrame:
-    """Writes one part of the pairs; returns what it adds to the counts of words, packed by their part."""
-    joined = {c: np.frombuffer(b"".join(frame[c]), t) for c, t in
-              [("before", np.uint64), ("followers", np.int64), ("words", np.uint64), ("n", np.int64)]}
-    before, word = np.repeat(joined["before"], joined["followers"]), joined["words"]
-    keys, first, same = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
-    n = np.bincount(same, joined["n"]).astype(np.int64)
-    once = n == 1
-    layout.write("pairs", int(frame["part"].iloc[0]), [keys[once], keys[~once], n[~once]])
-    ids, at = np.unique(np.concatenate([before[first], word[first]]), return_inverse=True)
-    follows, precedes = at[len(keys):], at[:len(keys)]
-    counts = [np.bincount(precedes[which], minlength=len(ids)) for which in (once, n == 2, n > 2)]
-    counts += [np.bincount(follows, minlength=len(ids)), np.bincount(follows, n, len(ids))]
-    types = [int((n == k).sum()) for k in range(1, 5)]
-    packed = []
-    for part, places in by_part(layout.of_words(ids)):
-        packed.append((part, ids[places].tobytes(), *(c[places].astype(t).tobytes() for c, t in zip(counts, COUNT_TYPES)),
-                       types))
-        types = [0] * 4
-    return pd.DataFrame(packed, columns=["part", "words", *WORD_COUNTS, "pair_types"])
+            yield frame.iloc[at:at + len(texts)], words
+            at += len(texts)
+
+
+def count_words(layout: Layout, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Occurrences of words per slice of texts; the place before a text counts as one."""
+    for frame, words in text_slices(batches):
+        ids, _ = word_ids(frame["text"].tolist(), words, 2)
+        n = np.bincount(ids)
+        used = np.flatnonzero(n)
+        hashes = np.array(words.hashes, np.uint64)[used]
+        yield packed_rows("words", 0, np.stack([hashes.view(np.int64), n[used]]), layout.of_keys(hashes))
+
+
+def packed_rows(kind: str, level: int, numbers: np.ndarray, parts: np.ndarray) -> pd.DataFrame:
+    rows = [(part, kind, level, len(at), pack(numbers[:, at])) for part, at in by_part(parts)]
+    return pd.DataFrame(rows, columns=["part", "kind", "level", "n", "data"])
 
 
 def merge_words(layout: Layout, frame: pd.DataFrame) -> pd.DataFrame:
-    """Writes one part of the words; returns the sums that discounts and totals come from."""
-    words, same = np.unique(np.frombuffer(b"".join(frame["words"]), np.uint64), return_inverse=True)
-    counts = [np.bincount(same, np.frombuffer(b"".join(frame[c]), t), len(words)).astype(t)
-              for c, t in zip(WORD_COUNTS, COUNT_TYPES)]
-    layout.write("words", int(frame["part"].iloc[0]), [words, *counts])
-    before, n = counts[3], counts[4]
-    return pd.DataFrame([{"pair_types": np.sum(frame["pair_types"].tolist(), axis=0).tolist(),
-                          "word_types": [int((before == k).sum()) for k in range(1, 5)],
-                          "pairs": int(before.sum()), "distinct": int((n > 0).sum()), "tokens": int(n.sum())}])
+    """Writes one part of the words; returns how many there are, their occurrences, and the number of texts."""
+    hashes, n = unpack_all(frame, "words", 2)
+    keys, _, n = merged(hashes.view(np.uint64), n[None])
+    part = int(frame["part"].iloc[0])
+    layout.write(f"words-{part}", keys, n)
+    return pd.DataFrame([{"part": part, "words": len(keys), "n": int(n.sum()), "texts": int(n[0][keys == START].sum())}])
+
+
+def count_grams(numbering: Numbering, order: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of sequences of ``order`` words per slice of texts."""
+    for frame, words in text_slices(batches):
+        ids, _ = word_ids(frame["text"].tolist(), words, order)
+        grams = windows(numbering.look_up(words)[0][ids], order)[:, ids != 0]
+        yield packed_grams(numbering.layout, order, grams, np.ones(grams.shape[1]))
+
+
+def packed_grams(layout: Layout, level: int, grams: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    """Equal sequences merged, in the order of their first words, which compresses well."""
+    _, first, n = merged(gram_keys(grams), n[None])
+    order = np.argsort(grams[0, first])
+    grams = grams[:, first[order]]
+    return packed_rows("grams", level, np.concatenate([grams, n[:, order]]), layout.of_grams(grams))
+
+
+def merge_grams(layout: Layout, level: int, frame: pd.DataFrame) -> pd.DataFrame:
+    """Writes one part of the sequences of ``level`` words and of what follows their contexts.
+
+    Passes on their endings with the number of different words before each. An
+    ending at the start of a text has nothing before it and keeps its count.
+    """
+    part = int(frame["part"].iloc[0])
+    numbers = unpack_all(frame, "grams", level + 1)
+    keys, first, n = merged(gram_keys(numbers[:-1]), numbers[-1:])
+    grams = numbers[:-1, first]
+    layout.write(f"grams{level}-{part}", keys, n)
+    frequent = unpack_all(frame, "contexts", 1 + FOLLOWERS)
+    if frequent.shape[1]:
+        found, _, followers = merged(frequent[0].view(np.uint64), frequent[1:])
+        layout.write(f"frequent{level}-{part}", found, followers)
+    n = n[0]
+    sums = np.array([[*((n == k).sum() for k in range(1, 5)), (n > 2).sum(), n.sum()]]).T
+    passed = [frame[frame["kind"] == "types"].assign(part=0), packed_rows("types", level, sums, np.zeros(1, np.int64))]
+    if level > 1:
+        contexts, first, followers = merged(gram_keys(grams[:-1]), np.stack([n, n == 1, n == 2, n > 2]))
+        apart = spread(grams[:-1, first])
+        # A context followed once is left out: that it is known as a shorter sequence tells as much.
+        kept = ~apart & ((followers[0] > 1) | (grams[-2, first] >> 1 == START))
+        layout.write(f"contexts{level - 1}-{part}", contexts[kept], followers[:, kept])
+        passed.append(packed_rows("contexts", level - 1, np.concatenate([contexts[None].view(np.int64), followers])[:, apart],
+                                  layout.of_keys(contexts[apart])))
+        passed.append(packed_grams(layout, level - 1, grams[1:], np.where(grams[1] >> 1 == START, n, 1)))
+    return pd.concat(passed)
+
+
+def merged_by_part(grams: DataFrame, layout: Layout, level: int) -> DataFrame:
+    return grams.groupBy("part").applyInPandas(lambda frame: merge_grams(layout, level, frame), PACKED)
 
 
 def discounts(types: list[int]) -> np.ndarray:
@@ -203,121 +353,92 @@ def discounts(types: list[int]) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class PairModel:
-    """Probability of a word after another, from the files of ``layout`` and a few sums."""
+class Model:
+    """Probability of a word after the ``order - 1`` before it, from stored counts and ``sums`` per length of sequences."""
 
-    layout: Layout
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    word_types: list[int]
-    pairs: int
+    numbering: Numbering
+    order: int
+    sums: np.ndarray
     distinct: int
     tokens: int
 
-    def of_words(self, hashes: np.ndarray) -> list[np.ndarray]:
-        """The stored counts of the words, zero for unknown ones."""
-        counts = [np.zeros(len(hashes), np.float64) for _ in WORD_COUNTS]
-        for part, at in by_part(self.layout.of_words(hashes)):
-            if stored := mapped(self.layout.folder, "words", part, (np.uint64, *COUNT_TYPES)):
-                place, known = look_up(stored[0], hashes[at])
-                for count, values in zip(counts, stored[1:]):
-                    count[at[known]] = values[place[known]]
-        return counts
-
-    def of_pairs(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        n, keys = np.zeros(len(before), np.int64), pair_keys(before, word)
-        for part, at in by_part(self.layout.of_pairs(before, word)):
-            if stored := mapped(self.layout.folder, "pairs", part, (np.uint64, np.uint64, np.int64)):
-                at = at[np.argsort(keys[at])]
-                n[at] = look_up(stored[0], keys[at])[1]
-                place, known = look_up(stored[1], keys[at])
-                n[at[known]] = stored[2][place[known]]
-        return n
-
     def score(self, texts: list[str | None], words: Vocabulary) -> pd.DataFrame:
         """Per text: tokens, known tokens, and its log10 probability by word counts alone and by the model."""
-        row, begins = number_words(texts, words)
-        used, row = np.unique(row, return_inverse=True)
-        hashes = np.array(words.hashes, np.uint64)[used]
-        once, twice, often, before, n = self.of_words(hashes)
+        ids, begins = word_ids(texts, words, self.order)
+        numbers, n = self.numbering.look_up(words)[:, ids]
+        tokens = ids != 0
         base = np.log10((n + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-        # Words by the number of their predecessors, the rest shared by all words and one unknown.
-        taken = self.word_discounts[np.minimum(before, 3).astype(int)]
-        one, two, *_ = self.word_types
-        left = self.word_discounts @ [0, one, two, max(0, self.distinct - one - two)] / max(self.pairs, 1)
-        alone = (before - taken) / max(self.pairs, 1) + (left if self.pairs else 1) / (self.distinct + 1)
-        inside = row[:-1] != np.searchsorted(used, 1)  # no pair begins with an end
-        pairs, same = np.unique((row[:-1] << 32 | row[1:])[inside], return_inverse=True)
-        a, b = pairs >> 32, pairs & 0xFFFFFFFF
-        together = self.of_pairs(hashes[a], hashes[b])
-        total = np.where(hashes == START, self.texts, n)[a]
-        spared = (np.stack([once, twice, often], axis=1) @ self.pair_discounts[1:])[a]
-        seen = total > 0
-        total = np.maximum(total, 1)
-        after = (together - self.pair_discounts[np.minimum(together, 3)]) / total + np.where(seen, spared / total, 1) * alone[b]
-        tokens = hashes[row] != START
-        by_model = np.zeros(len(row))
-        by_model[1:][inside] = np.log10(after)[same]
         return pd.DataFrame({
             "n_tokens": np.add.reduceat(tokens, begins, dtype=np.int64),
-            "n_known": np.add.reduceat(tokens & (n[row] > 0), begins, dtype=np.int64),
-            "base_score": np.add.reduceat(np.where(tokens, base[row], 0), begins),
-            "score": np.add.reduceat(by_model, begins)})
-
-    @property
-    def texts(self) -> int:
-        """Training texts: each has one end."""
-        return int(self.of_words(np.array([END]))[4][0])
-
-
-def frequent_words(docs: DataFrame, most: int) -> tuple[int, ...]:
-    """Hashes of the most frequent words of all texts: their pairs are counted in several tasks."""
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = docs.select(F.explode(F.split(lower, r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-    found = heavy_hitters(words, "word", most).collect()
-    return (int(START), *sorted(xxhash.xxh64_intdigest(r.word.encode()) | 2 for r in found))
-
-
-def train_pair_model(docs: DataFrame) -> PairModel:
-    """Counts all whole texts of ``docs`` into a new folder of shared storage.
+            "n_known": np.add.reduceat(tokens & (n > 0), begins, dtype=np.int64),
+            "base_score": np.add.reduceat(np.where(tokens, base, 0), begins),
+            "score": np.add.reduceat(np.where(tokens, np.log10(self.after(numbers)), 0), begins)})
+
+    def after(self, numbers: np.ndarray) -> np.ndarray:
+        """Each word's probability after those before it: longer sequences correct what shorter ones say."""
+        layout = self.numbering.layout
+        chance = np.full(len(numbers), 1 / (self.distinct + 1))  # all words and one unknown
+        one, two, _, _, often, total = self.sums[0]
+        followers = np.array([total, one, two, often])[:, None]
+        for level, sums in enumerate(self.sums, 1):
+            taken = discounts(sums[:4].tolist())
+            grams = windows(numbers, level)
+            keys, first, same = np.unique(gram_keys(grams), return_index=True, return_inverse=True)
+            grams = grams[:, first]
+            n, _ = layout.look_up(f"grams{level}", keys, layout.of_grams(grams))
+            total, spared = np.maximum(followers[0], 1), taken[1:] @ followers[1:]
+            corrected = ((n - taken[np.minimum(n, 3)])[same] + spared * chance) / total
+            chance = np.where(followers[0] > 0, corrected, chance)
+            if level < self.order:
+                followers = self.followers(level, grams, keys, n)[:, np.concatenate([same[:1], same[:-1]])]
+        return chance
+
+    def followers(self, level: int, contexts: np.ndarray, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        found = np.zeros((FOLLOWERS, len(keys)), np.int64)
+        apart, parts = spread(contexts), self.numbering.layout.of_keys(keys)
+        for kind, which in (("frequent", apart), ("contexts", ~apart)):
+            found[:, which] = self.numbering.layout.look_up(f"{kind}{level}", keys[which], parts[which], FOLLOWERS)[:-1]
+        found[:2, (found[0] == 0) & (n > 0)] = 1
+        return found
+
+
+def train_model(docs: DataFrame, order: int = 3) -> Model:
+    """Counts all whole texts of ``docs`` into a new folder of shared storage: sequences of up to ``order`` words.
 
     Null texts count as empty: one end after the start.
     """
     spark = ready(docs)
-    parts = parts_for(docs, PART_BYTES)
     folder = work_dir(spark, "language-models", uuid.uuid4().hex)
     store, path = open_store(folder)
     store.create_dir(path)
-    layout = Layout(folder, parts, frequent_words(docs, MOST_FREQUENT))
-    packed = docs.select("text").mapInPandas(
-        lambda batches: count_pairs(layout, batches), "part int, before binary, followers binary, words binary, n binary")
-    counted = packed.groupBy("part").applyInPandas(
-        lambda frame: merge_pairs(layout, frame),
-        "part int, words binary, " + ", ".join(f"{c} binary" for c in WORD_COUNTS) + ", pair_types array<long>")
-    sums = counted.groupBy("part").applyInPandas(
-        lambda frame: merge_words(layout, frame),
-        "pair_types array<long>, word_types array<long>, pairs long, distinct long, tokens long").collect()
-    pair_types, word_types = (np.sum([r[i] for r in sums] or [[0] * 4], axis=0).tolist() for i in (0, 1))
-    return PairModel(layout, discounts(pair_types), discounts(word_types), word_types,
-                     *(sum(r[i] for r in sums) for i in (2, 3, 4)))
-
-
-def with_scores(docs: DataFrame, model: PairModel) -> DataFrame:
+    layout = Layout(folder, parts_for(docs, PART_BYTES))
+    texts = docs.select("text")
+    counted = texts.mapInPandas(lambda batches: count_words(layout, batches), PACKED).groupBy("part").applyInPandas(
+        lambda frame: merge_words(layout, frame), "part int, words long, n long, texts long").toPandas()
+    sizes = np.zeros(layout.parts, np.int64)
+    sizes[counted["part"]] = counted["words"]
+    n_texts = int(counted["texts"].sum())
+    tokens = int(counted["n"].sum()) - n_texts
+    numbering = Numbering(layout, np.cumsum([0, *sizes]), tokens // layout.parts)
+    grams = texts.mapInPandas(lambda batches: count_grams(numbering, order, batches), PACKED)
+    for level in range(order, 0, -1):
+        grams = merged_by_part(grams, layout, level)
+    sums = np.zeros((order, SUMS), np.int64)
+    for row in grams.collect():  # a few numbers per part and length
+        sums[row.level - 1] += unpack(row.data, SUMS, row.n)[:, 0]
+    return Model(numbering, order, sums, int(sizes.sum()) - (n_texts > 0), tokens)
+
+
+def with_scores(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` with tokens, known tokens and log10 probabilities of each whole text; perplexity is
     ``10 ** (-score / n_tokens)``."""
     known = ready(docs).sparkContext.broadcast(model)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = Vocabulary()
-        for frame in batches:
-            at = 0
-            for texts in slices(frame["text"].tolist(), SLICE_CHARS):
-                if len(words) > KEPT_WORDS:
-                    words = Vocabulary()
-                scores = known.value.score(texts, words)
-                scores.insert(0, "doc_id", frame["doc_id"].iloc[at:at + len(texts)].to_numpy())
-                at += len(texts)
-                yield scores
+        for frame, words in text_slices(batches):
+            scores = known.value.score(frame["text"].tolist(), words)
+            scores.insert(0, "doc_id", frame["doc_id"].to_numpy())
+            yield scores
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
@@ -332,6 +453,6 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all ``documents`` by a model of those that are not held out."""
     docs = read_table(spark, folder, "documents")
-    model = train_pair_model(docs.where(~held_out()))
+    model = train_model(docs.where(~held_out()))
     return with_scores(docs, model).select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known",
                                            F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
