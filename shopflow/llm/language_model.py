@@ -106,11 +106,11 @@ class Table:
 
     @staticmethod
     def types(counts: int) -> list[type]:
-        return [np.int64, np.uint32, *[np.uint8, np.int64, np.int64] * counts]
+        return [np.uint32, np.uint32, *[np.uint8, np.uint32, np.int64] * counts]
 
     @staticmethod
     def arrays(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        bits = max(1, len(keys).bit_length() - 2)
+        bits = max(1, len(keys).bit_length() - 3)
         sizes = np.bincount((keys >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
         arrays = [np.cumsum([0, *sizes]), (keys >> np.uint64(32 - bits)).astype(np.uint32)]
         for row in counts:
@@ -123,7 +123,7 @@ class Table:
         if not len(self.keys):
             return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
         group, key = (wanted >> np.uint64(64 - self.bits)).astype(np.int64), (wanted >> np.uint64(32 - self.bits)).astype(np.uint32)
-        low, end = self.starts[group], self.starts[group + 1]
+        low, end = self.starts[group].astype(np.int64), self.starts[group + 1].astype(np.int64)
         high = end
         for _ in range(self.steps):
             middle = (low + high) >> 1
