@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import parts_for, read_table, ready, slices
+from shopflow.llm.common import read_table, ready, slices
 from shopflow.session import work_dir
 
 #: Hashes of the places before the first word and after the last one. They differ in a high bit, as low ones
@@ -33,7 +33,7 @@ from shopflow.session import work_dir
 START, END = 0, 1 << 63
 SLICE_CHARS = 8 << 20
 #: Bytes of text whose word sequences one file holds.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 #: Words whose ids a worker keeps between slices.
 KEPT_WORDS = 1_000_000
 #: What steps pass on: packed numbers for one part. ``grams`` are word sequences with their counts,
@@ -411,7 +411,8 @@ def train_model(docs: DataFrame, order: int = 3) -> Model:
     folder = work_dir(spark, "language-models", uuid.uuid4().hex)
     store, path = open_store(folder)
     store.create_dir(path)
-    layout = Layout(folder, parts_for(docs, PART_BYTES))
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    layout = Layout(folder, 1 + size // PART_BYTES)
     texts = docs.select("text")
     counted = texts.mapInPandas(lambda batches: count_words(layout, batches), PACKED).groupBy("part").applyInPandas(
         lambda frame: merge_words(layout, frame), "part int, words long, n long, texts long").toPandas()

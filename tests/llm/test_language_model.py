@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from shopflow.llm import language_model
 from shopflow.llm.language_model import Table, discounts, pack, train_model, unpack, with_scores
 
 
@@ -51,7 +52,8 @@ class PlainModel:
 
 
 @pytest.mark.parametrize("order, training", [(3, 300), (3, 1), (3, 0), (2, 300), (1, 300), (4, 300)])
-def test_matches_plain_model(spark, order, training):
+def test_matches_plain_model(spark, monkeypatch, order, training):
+    monkeypatch.setattr(language_model, "PART_BYTES", 4000)  # several files
     rng = random.Random(1)
     vocabulary = ["the", "The", "é", "É", "of"] * 8 + [f"w{i}" for i in range(60)]
     texts = [None, "", " \t\n", "one", "< > \x00"] + [" ".join(rng.choices(vocabulary, k=rng.randrange(1, 40))) for _ in range(400)]
