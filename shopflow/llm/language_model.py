@@ -78,11 +78,18 @@ def gram_keys(words: np.ndarray) -> np.ndarray:
     return reduce(next_key, words, np.zeros(words.shape[1], np.uint64))
 
 
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys in ascending order, and where each different key begins there."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), ordered[1:] != ordered[:-1]]))
+
+
 def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different keys in order, where each stands first, and the sums of each row of counts."""
-    found, first, same = np.unique(keys, return_index=True, return_inverse=True)
-    sums = [np.bincount(same, row, len(found)).astype(np.int64) for row in counts]
-    return found, first, np.array(sums, np.int64).reshape(len(counts), len(found))
+    """The different keys in order, a place of each, and the sums of each row of counts."""
+    order, begins = sort_keys(keys)
+    places = order[begins]
+    return keys[places], places, np.add.reduceat(counts[:, order], begins, axis=1, dtype=np.int64)
 
 
 def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -383,8 +390,11 @@ class Model:
         for level, sums in enumerate(self.sums, 1):
             taken = discounts(sums[:4].tolist())
             grams = windows(numbers, level)
-            keys, first, same = np.unique(gram_keys(grams), return_index=True, return_inverse=True)
-            grams = grams[:, first]
+            keys = gram_keys(grams)
+            order, begins = sort_keys(keys)
+            same = np.empty_like(order)
+            same[order] = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(order)))
+            grams, keys = grams[:, order[begins]], keys[order[begins]]
             n, _ = layout.look_up(f"grams{level}", keys, layout.of_grams(grams))
             total, spared = np.maximum(followers[0], 1), taken[1:] @ followers[1:]
             corrected = ((n - taken[np.minimum(n, 3)])[same] + spared * chance) / total
