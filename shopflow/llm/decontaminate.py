@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import read_table, ready, slices, unused_name
+from shopflow.llm.common import read_table, ready, slices, stored, unused_name
 
 #: Places where an item may begin, and words compared there, that are held at once.
 PLACES_AT_ONCE, WORDS_AT_ONCE = 1 << 18, 1 << 20
@@ -175,7 +175,8 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, out: str = "item
     ``min_words`` words are found only as exact copies. In scripts without spaces
     each character is a word. A null or empty text holds none.
 
-    Items are searched for in blocks of bounded size, each in one pass over the documents.
+    Items are searched for in blocks of bounded size. Each block but the last is done and
+    its finds are stored before the next one, so workers hold the index of one block.
     """
     spark = ready(docs)
     blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
@@ -183,8 +184,12 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, out: str = "item
         part = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").distinct()
         index = PassageIndex([(r.item_id, r.text) for r in part.orderBy("item_id", "text").collect()],
                              max_edits, min_words)
-        found = _finder(spark.sparkContext.broadcast(index))(F.col("text"))
+        known = spark.sparkContext.broadcast(index)
+        found = _finder(known)(F.col("text"))
         docs = docs.withColumn(out, F.concat(out, found) if block else found)
+        if block < blocks - 1:
+            docs = stored(docs)
+            known.unpersist()
     return docs
 
 

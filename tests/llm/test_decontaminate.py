@@ -1,5 +1,6 @@
 import random
 
+from shopflow.llm import decontaminate
 from shopflow.llm.decontaminate import (PassageIndex, drop_contaminated, fewest_edits, split_words,
                                         with_benchmark_items)
 
@@ -105,3 +106,17 @@ def test_exact_copies_are_always_found_in_odd_rows(spark):
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [6, 7, 9]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_blocks_of_items_are_searched_one_after_the_other(spark, monkeypatch):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(200)]
+    items = [(i, " ".join(made_up(rng, 12, vocabulary))) for i in range(20)]
+    rows = [(i, f"{items[i][1]} and {items[(i * 7 + 1) % 20][1]}") for i in range(20)] + [(20, None), (21, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 6)
+    found = with_benchmark_items(docs, benchmark)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: {x.item_id for x in r["items"]} for r in found.collect()} == {
+        **{i: {i, (i * 7 + 1) % 20} for i in range(20)}, 20: set(), 21: set()}
