@@ -13,14 +13,14 @@ def _move_larger(links: DataFrame) -> DataFrame:
     both = links.union(links.select("other", "node"))
     smallest = stored(both.groupBy("node").agg(F.min("other").alias("least"))
                       .select("node", F.least("node", "least").alias("least")))
-    return both.where("other > node").join(smallest, "node").select(F.col("other").alias("node"),
+    return both.where("other > node").join(smallest.hint("merge"), "node").select(F.col("other").alias("node"),
                                                                   F.col("least").alias("other")).distinct()
 
 
 def _move_smaller(links: DataFrame) -> DataFrame:
     """Links each node and its smaller neighbours to the smallest of these."""
     smallest = stored(links.groupBy("node").agg(F.min("other").alias("least")))
-    moved = links.join(smallest, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+    moved = links.join(smallest.hint("merge"), "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
     return moved.union(smallest).where("node != other").distinct()
 
 
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = stored(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
     while True:
         shared = stars.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
-        chained = stars.join(stars.select(F.col("node").alias("other")), "other", "left_semi").select("node")
+        chained = stars.join(stars.select(F.col("node").alias("other")).hint("merge"), "other", "left_semi").select("node")
         if shared.union(chained).isEmpty():
             return stars.toDF("node", "component")
         stars = stored(_move_smaller(stored(_move_larger(stars))))

@@ -66,6 +66,8 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     ``max_bits // 2`` bits. So one table per half holds every fingerprint by
     the value of that half, each fingerprint asks for all values in the small
     ball around its own, and whole distances decide about what is found.
+    The tables are sorted and merged: one that is broadcast takes many times the
+    size of its file in Spark's driver.
     """
     radius = max_bits // 2
     flips = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(32), n)]
@@ -79,7 +81,7 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
         .select(F.col("fp").alias("a"), "half", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
     differing = F.col("a").bitwiseXOR(F.col("b"))
     found_before = (F.col("half") == 1) & (F.bit_count(F.shiftrightunsigned(differing, 32)) <= radius)
-    return asked.join(table, ["half", "value"]) \
+    return asked.join(table.hint("merge"), ["half", "value"]) \
         .where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits) & ~found_before).select("a", "b")
 
 
@@ -90,10 +92,11 @@ def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
                               simhash_column("text", shingle_words).alias("fp")))
     distinct = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("smallest")))
     linked = connected_components(near_pairs(distinct.select("fp"), max_bits))
-    rooted = stored(distinct.join(linked, F.col("fp") == F.col("node"), "left")
+    rooted = stored(distinct.join(linked.hint("merge"), F.col("fp") == F.col("node"), "left")
                     .select("fp", "smallest", F.coalesce("component", "fp").alias("root")))
     names = stored(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")))
-    return rows.join(stored(rooted.join(names, "root").select("fp", "root", "component_id")), "fp")
+    grouped = stored(rooted.join(names.hint("merge"), "root").select("fp", "root", "component_id"))
+    return rows.join(grouped.hint("merge"), "fp")
 
 
 def simhash_components(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
 from shopflow.llm.simhash import drop_near_duplicates, fingerprint, near_pairs, simhash_components
@@ -49,6 +50,11 @@ def test_near_pairs_match_all_comparisons(spark):
     assert len(rows) == len(want) and set(rows) == want
 
 
+def test_fingerprints_are_never_broadcast(spark):
+    values = spark.range(200).select(F.xxhash64("id").alias("fp"))
+    assert "Broadcast" not in near_pairs(values)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_hubs_and_odd_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)] + [(5, 5), (None, 3), (200, 201)]
     links += [(201, 200), (300, 300)]
