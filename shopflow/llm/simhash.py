@@ -123,7 +123,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     key = unused_name(docs, "text_key")
     keyed = docs.withColumn(key, F.xxhash64("text"))
     same = keyed["doc_id"].eqNullSafe(first["doc_id"]) & (keyed[key] == first["text_key"])
-    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)
+    return keyed.join(first.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
