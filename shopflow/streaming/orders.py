@@ -1,7 +1,7 @@
 """Streaming order and line metrics with corrections, re-sends and late rows.
 
-Each job reads a folder that receives the feed as files, in arrival order
-(a few files per trigger), and keeps its keyed state and its result in
+Each job reads a folder that receives the feed as files, in arrival order,
+up to a total size per trigger, and keeps its keyed state and its result in
 epoch-versioned snapshots under ``state_dir``; the streaming checkpoint
 lives in ``state_dir/_checkpoint``. Stopping and starting again resumes
 from the checkpoint without double counting, because a replayed epoch
@@ -17,6 +17,16 @@ from pyspark.sql import types as T
 from shopflow.operators.merge import KeyedLog
 from shopflow.streaming import latest_snapshot, previous_snapshot, write_snapshot
 
+#: Bytes of files that one trigger takes, so that many small files don't make many triggers.
+TRIGGER_BYTES = 256 << 20
+
+
+def _arrivals(spark: SparkSession, schema: T.StructType, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The stream of files in ``source_dir``, by total size per trigger unless a number of files is given."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", TRIGGER_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source_dir)
+
+
 # ---------------------------------------------------------------- keyed latest-version state
 
 def keyed_changes(batch: DataFrame, state_table: str, epoch: int, key: str, version: str,
@@ -181,7 +191,7 @@ def _product_units_batch(state_dir: str, retention_us: int):
 
 
 def product_units_stream(spark: SparkSession, source_dir: str, state_dir: str, retention_days: int = 30,
-                         max_files_per_trigger: int = 8) -> None:
+                         max_files_per_trigger: int | None = None) -> None:
     """Run the order-line stream: units and gross revenue per product, latest version per item.
 
     Item state is dropped once the newest ``loaded_at`` seen is more than
@@ -191,8 +201,7 @@ def product_units_stream(spark: SparkSession, source_dir: str, state_dir: str, r
     """
     from shopflow.sources.feeds import ORDER_LINES
 
-    stream = (spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
+    stream = _arrivals(spark, ORDER_LINES, source_dir, max_files_per_trigger)
     retention_us = retention_days * 86400 * 1_000_000
     query = (stream.writeStream.foreachBatch(_product_units_batch(state_dir, retention_us))
              .option("checkpointLocation", f"{state_dir}/_checkpoint").trigger(availableNow=True).start())

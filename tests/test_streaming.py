@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from shopflow.operators.merge import committed_tags
 from shopflow.sources.feeds import ORDER_LINES, PURCHASE_ORDERS
 from shopflow.streaming import orders as S
 
@@ -107,6 +108,18 @@ def test_days_close_once_with_final_counts(spark, tmp_dir):
     assert closed == [(d, 2)]
 
 
+@pytest.mark.parametrize("run, table, schema", [
+    (S.product_units_stream, "products", ORDER_LINES)])
+def test_many_small_files_make_one_trigger(spark, tmp_dir, run, table, schema):
+    src, state = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "state")
+    os.makedirs(src)
+    for i in range(10):
+        row = _order(i, "Pending", "1.00", i) if schema is PURCHASE_ORDERS else (i, 1, 7, 1, Decimal("1.00"), None, 0, T0)
+        _drop(spark, src, f"f{i}", [row], schema, 1_000 + i)
+    run(spark, src + "/*", state)
+    assert committed_tags(spark, f"{state}/{table}") == [0]
+
+
 @pytest.mark.parametrize("files", [1, 8])
 def test_versions_past_the_retention_count_anew_for_any_trigger_size(spark, tmp_dir, files):
     src, state = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "state")
