@@ -116,7 +116,7 @@ def _status_totals_batch(state_dir: str, retention_us: int | None):
 
 
 def order_status_totals_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                               max_files_per_trigger: int = 8, retention_days: int | None = None) -> None:
+                               max_files_per_trigger: int | None = None, retention_days: int | None = None) -> None:
     """Run the order stream until every file in ``source_dir`` is processed.
 
     A later row of an order replaces its earlier one (moving the order
@@ -129,8 +129,7 @@ def order_status_totals_stream(spark: SparkSession, source_dir: str, state_dir:
     """
     from shopflow.sources.feeds import PURCHASE_ORDERS
 
-    stream = (spark.readStream.schema(PURCHASE_ORDERS).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
+    stream = _arrivals(spark, PURCHASE_ORDERS, source_dir, max_files_per_trigger)
     retention_us = retention_days * 86400 * 1_000_000 if retention_days else None
     query = (stream.writeStream.foreachBatch(_status_totals_batch(state_dir, retention_us))
              .option("checkpointLocation", f"{state_dir}/_checkpoint").trigger(availableNow=True).start())
