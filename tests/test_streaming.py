@@ -109,7 +109,8 @@ def test_days_close_once_with_final_counts(spark, tmp_dir):
 
 
 @pytest.mark.parametrize("run, table, schema", [
-    (S.order_status_totals_stream, "totals", PURCHASE_ORDERS), (S.product_units_stream, "products", ORDER_LINES)])
+    (S.order_status_totals_stream, "totals", PURCHASE_ORDERS), (S.daily_windows_stream, "day_counts", PURCHASE_ORDERS),
+    (S.product_units_stream, "products", ORDER_LINES)])
 def test_many_small_files_make_one_trigger(spark, tmp_dir, run, table, schema):
     src, state = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "state")
     os.makedirs(src)
