@@ -7,7 +7,7 @@ misread a part with swapped columns, so the folder is read in four steps:
 
 1. **List** the files directly in the folder whose names end in ``.csv``
    (case-sensitive). Spark's file readers skip names starting with ``_``
-   or ``.``, so the listing uses the Hadoop FileSystem API directly.
+   or ``.``, so the listing asks the file system itself.
 2. **Read lines** in parallel: byte ranges of the files are spread over tasks
    and each task streams its ranges record by record (``mapInPandas`` with
    ``pyarrow.fs``), emitting ``(file_path, line_no, line)``. Line numbers
@@ -74,11 +74,18 @@ class LedgerScan:
     in_every_file: frozenset = frozenset()
 
 
-def _fs_and_path(spark: SparkSession, folder: str):
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs, path
+def _filesystem(uri: str):
+    """The file system of a URI and the path within it."""
+    from pyarrow import fs as pafs
+
+    if uri.startswith("file:"):
+        local = uri[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return pafs.LocalFileSystem(), local
+    if uri.startswith("s3a://") or uri.startswith("s3n://"):
+        uri = "s3://" + uri.split("://", 1)[1]
+    return pafs.FileSystem.from_uri(uri)
 
 
 def list_csv_parts(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
@@ -87,33 +94,23 @@ def list_csv_parts(spark: SparkSession, folder: str, suffix: str = ".csv") -> Da
     Returns ``file_path`` (``<folder name>/<file name>``), ``uri``, ``size``
     and ``modified_at``. Subfolders are not entered.
     """
-    fs, path = _fs_and_path(spark, folder)
+    from pyarrow import fs as pafs
+
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
     base = folder.rstrip("/").rsplit("/", 1)[-1]
-    rows = []
-    for st in fs.listStatus(path):
-        if not st.isFile():
-            continue
-        name = st.getPath().getName()
-        if not name.endswith(suffix):
-            continue
-        rows.append((f"{base}/{name}", st.getPath().toString(), int(st.getLen()),
-                     pd.Timestamp(int(st.getModificationTime()), unit="ms", tz="UTC").to_pydatetime()))
+    store, inside = _filesystem(root)
+    rows = [(f"{base}/{found.base_name}", f"{root}/{found.base_name}", found.size,
+             pd.Timestamp(found.mtime_ns // 1_000_000, unit="ms", tz="UTC").to_pydatetime())
+            for found in store.get_file_info(pafs.FileSelector(inside))
+            if found.type == pafs.FileType.File and found.base_name.endswith(suffix)]
     schema = "file_path string, uri string, size bigint, modified_at timestamp"
     return spark.createDataFrame(rows, schema)
 
 
 def _open_uri(uri: str):
-    from pyarrow import fs as pafs
-
-    if uri.startswith("file:"):
-        local = uri[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem().open_input_file(local)
-    if uri.startswith("s3a://") or uri.startswith("s3n://"):
-        uri = "s3://" + uri.split("://", 1)[1]
-    filesystem, p = pafs.FileSystem.from_uri(uri)
-    return filesystem.open_input_file(p)
+    filesystem, path = _filesystem(uri)
+    return filesystem.open_input_file(path)
 
 
 def _lines_from(stream, begin: int, end: int, block: int = 1 << 20):
@@ -281,19 +278,15 @@ def missing_to_null(col, tokens=MISSING_TOKENS):
 def file_intake(lines: DataFrame, parts: DataFrame) -> DataFrame:
     """Per listed file: header, status (accepted/rejected), reason and data row count."""
     nonblank = F.trim(F.col("line")) != ""
-    heads = lines.where(nonblank).groupBy("file_path").agg(
-        F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_line"),
-        F.count(F.lit(1)).alias("_nonblank"), F.max(F.col("bad_utf8").cast("int")).alias("_bad"))
-    bad_any = lines.groupBy("file_path").agg(F.max(F.col("bad_utf8").cast("int")).alias("_bad_all"))
-    data = lines.join(heads.select("file_path", "header_line", "header"), "file_path") \
-        .where(nonblank & (F.col("line_no") > F.col("header_line")))
-    widest = data.groupBy("file_path").agg(F.max(field_count(F.col("line"))).alias("_widest"))
-    info = parts.select("file_path", "modified_at").join(heads, "file_path", "left") \
-        .join(widest, "file_path", "left").join(bad_any, "file_path", "left")
-    header_fields = field_count(F.col("header"))
+    # A header is as wide as itself, so a file's widest line tells whether any row is wider.
+    heads = lines.groupBy("file_path").agg(
+        F.min_by("line", F.when(nonblank, F.col("line_no"))).alias("header"),
+        F.min(F.when(nonblank, F.col("line_no"))).alias("header_line"), F.count_if(nonblank).alias("_nonblank"),
+        F.max(F.when(nonblank, field_count(F.col("line")))).alias("_widest"), F.bool_or("bad_utf8").alias("_bad"))
+    info = parts.select("file_path", "modified_at").join(heads, "file_path", "left")
     reason = (F.when(F.col("header").isNull(), "empty")
-              .when(F.coalesce(F.col("_bad_all"), F.lit(0)) > 0, "invalid_utf8")
-              .when(F.coalesce(F.col("_widest"), F.lit(0)) > header_fields, "extra_fields"))
+              .when(F.col("_bad"), "invalid_utf8")
+              .when(F.col("_widest") > field_count(F.col("header")), "extra_fields"))
     return info.select(
         "file_path", "modified_at", "header", "header_line",
         F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
@@ -346,9 +339,10 @@ def parse_parts(spark: SparkSession, parts: DataFrame, aliases: dict[str, str] |
     """
     # The files are read once; intake, typing and the job itself read the
     # checkpointed lines, which also cuts the lineage back to the files.
+    # The intake, one row per file, is decided once too.
     checkpoint_dir(spark)
     lines = read_lines(parts).checkpoint(eager=True)
-    intake = file_intake(lines, parts)
+    intake = file_intake(lines, parts).checkpoint(eager=True)
     accepted = intake.where(F.col("status") == "accepted").select("file_path", "header", "header_line")
     variants = accepted.groupBy("header").agg(F.min("file_path").alias("first_path")).collect()
     if not variants:
@@ -357,14 +351,15 @@ def parse_parts(spark: SparkSession, parts: DataFrame, aliases: dict[str, str] |
     width = max(len(_parse_header(h)) for h in positions) + 1
     wide = ", ".join(f"f{i} string" for i in range(width))
 
-    data = lines.join(accepted, "file_path", "inner") \
-        .where((F.trim(F.col("line")) != "") & (F.col("line_no") > F.col("header_line")))
-    parsed = F.from_csv(F.col("line"), wide, {"escape": '"', "mode": "PERMISSIVE", "multiLine": "true"})
-    fields = F.array(*[parsed.getField(f"f{i}") for i in range(width)])
     pos_map = F.create_map(*[x for h, pos in positions.items()
                              for x in (F.lit(h), F.array(*[F.lit(p).cast("int") for p in pos]))])
-    aligned = data.select(F.col("file_path").alias("_file"), F.col("line_no").alias("_line"),
-                          fields.alias("_f"), F.element_at(pos_map, F.col("header")).alias("_pos"))
+    layouts = accepted.select("file_path", "header_line", F.element_at(pos_map, F.col("header")).alias("_pos"))
+    data = lines.join(F.broadcast(layouts), "file_path") \
+        .where((F.trim(F.col("line")) != "") & (F.col("line_no") > F.col("header_line")))
+    parsed = F.from_csv(F.col("line"), wide, {"escape": '"', "mode": "PERMISSIVE", "multiLine": "true"})
+    # Fields taken from ``parsed`` directly would each parse the line again.
+    fields = F.transform(F.array(parsed), lambda row: F.array(*[row[f"f{i}"] for i in range(width)]))[0]
+    aligned = data.select(F.col("file_path").alias("_file"), F.col("line_no").alias("_line"), fields.alias("_f"), "_pos")
     raw_cols = [missing_to_null(F.try_element_at(F.col("_f"), F.col("_pos")[i])).alias(c)
                 for i, c in enumerate(columns)]
     strings = aligned.select("_file", "_line", *raw_cols)
@@ -414,8 +409,9 @@ def _scan(spark: SparkSession, folder: str, parts: DataFrame) -> LedgerScan:
     if parsed.strings is None:
         raise ValueError(f"no readable CSV file in {folder}")
     columns = parsed.columns
-    types = infer_types(parsed.strings, columns)
-    typed = parsed.strings.select("_file", "_line",
+    strings = parsed.strings.checkpoint(eager=True)  # types need all values before any is cast
+    types = infer_types(strings, columns)
+    typed = strings.select("_file", "_line",
                                   *[cast_to(F.col(f"`{c}`"), types[c]).alias(c) for c in columns])
     everywhere = frozenset(c for i, c in enumerate(columns)
                            if all(p[i] is not None for p in parsed.positions.values()))

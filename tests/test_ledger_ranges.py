@@ -53,3 +53,13 @@ def test_a_long_part_is_spread_over_tasks(spark, tmp_dir):
     busy = got.where("file_path like '%long.csv'").selectExpr("spark_partition_id() as task").distinct().count()
     assert busy == got.rdd.getNumPartitions()
     assert parse_parts(spark, parts).strings.count() == 3001
+
+
+def test_lines_are_parsed_once(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "parts")
+    os.mkdir(folder)
+    for i in range(20):
+        with open(os.path.join(folder, f"p{i}.csv"), "w") as out:
+            out.write(f"txn_id,category,unit_price\n{i},a,1.5\n")
+    plan = parse_parts(spark, list_csv_parts(spark, folder)).strings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1
