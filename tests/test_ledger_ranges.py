@@ -8,6 +8,7 @@ import pandas as pd
 
 from shopflow.sources import ledger
 from shopflow.sources.ledger import list_csv_parts, parse_parts, read_lines
+from shopflow.streaming.ledger import ingest_new_parts
 
 
 def in_ranges(data, size):
@@ -55,7 +56,7 @@ def test_a_long_part_is_spread_over_tasks(spark, tmp_dir):
     assert parse_parts(spark, parts).strings.count() == 3001
 
 
-def test_lines_are_parsed_once(spark, tmp_dir):
+def test_lines_are_parsed_once_and_small_parts_share_a_commit(spark, tmp_dir):
     folder = os.path.join(tmp_dir, "parts")
     os.mkdir(folder)
     for i in range(20):
@@ -63,3 +64,4 @@ def test_lines_are_parsed_once(spark, tmp_dir):
             out.write(f"txn_id,category,unit_price\n{i},a,1.5\n")
     plan = parse_parts(spark, list_csv_parts(spark, folder)).strings._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_csv") == 1
+    assert ingest_new_parts(spark, folder, os.path.join(tmp_dir, "state")) == 1
