@@ -16,6 +16,8 @@ from __future__ import annotations
 from functools import reduce
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,33 +79,44 @@ def reference_changes(children: DataFrame, waiting: DataFrame, parents: DataFram
     return late.select("parent", F.inline(events))
 
 
+def first_batch_reaching(time, ends: list[int], batches: list[int]):
+    """The first of the ``batches`` whose end is at or after ``time``; ``ends`` ascend and reach every time, all in microseconds."""
+    until, ids = np.array(ends), np.array(batches)
+
+    @F.pandas_udf("bigint")
+    def reached(times: pd.Series) -> pd.Series:
+        return pd.Series(ids[np.searchsorted(until, times)])
+
+    return reached(F.unix_micros(time))
+
+
 def score_new_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame, shoppers: DataFrame, products: DataFrame,
                       state: str) -> None:
     """Scores all batches above the last one taken, in one pass; without any it writes nothing."""
-    done = stored(spark, state, "batches").agg(F.max("batch_id"), F.max("loaded_until")).first()
+    done = stored(spark, state, "batches").agg(F.max("batch_id"), F.unix_micros(F.max("loaded_until"))).first()
     rows = {ORDERS_SPEC.name: orders, LINES_SPEC.name: lines}
     if done[0] is not None:
         rows = {name: df.where(F.col("batch_id") > done[0]) for name, df in rows.items()}
-    ends = reduce(DataFrame.union, [df.groupBy("batch_id").agg(F.max("loaded_at")) for df in rows.values()])
-    latest = sorted(ends.groupBy("batch_id").agg(F.max("max(loaded_at)")).collect())
+    ends = reduce(DataFrame.union, [df.groupBy("batch_id").agg(F.max("loaded_at").alias("end")) for df in rows.values()])
+    latest = sorted(ends.groupBy("batch_id").agg(F.unix_micros(F.max("end"))).collect())
     if not latest:
         return
     first, last = latest[0][0], latest[-1][0]
     until = list(accumulate([done[1] or latest[0][1], *(end for _, end in latest)], max))[1:]
     out = fresh_snapshot_path(state, last)
-    spark.createDataFrame([(b, end) for (b, _), end in zip(latest, until)], TABLES["batches"]).write.parquet(f"{out}/batches")
+    spark.createDataFrame([(b, end) for (b, _), end in zip(latest, until)], "batch_id bigint, end bigint") \
+        .select("batch_id", F.timestamp_micros("end").alias("loaded_until")).write.parquet(f"{out}/batches")
 
     counts = {spec.name: rows[spec.name].groupBy(F.col(spec.key).alias("key"), "batch_id").agg(F.count(F.lit(1)).alias("n"))
               .checkpoint(eager=True) for spec in SPECS}
     known = {name: stored(spark, state, "keys").where(F.col("table_name") == name).groupBy("key").agg(F.sum("n").alias("n"))
              for name in rows}
     # A customer is known from the first batch whose rows reach the time of their first record.
-    known_at = F.array(*[F.struct(F.lit(end).alias("until"), F.lit(b).cast("bigint").alias("batch_id")) for (b, _), end in zip(latest, until)])
-    seen = F.element_at(F.filter(known_at, lambda b: b.until >= F.col("seen")), 1).batch_id
+    since = first_batch_reaching(F.col("seen"), until, [b for b, _ in latest])
     before = F.lit(first - 1).cast("bigint")
     parents = {
         "shoppers": shoppers.groupBy(F.col("customer_id").alias("parent")).agg(F.min("updated_at").alias("seen"))
-        .where(F.col("seen") <= F.lit(until[-1])).select("parent", seen.alias("since")),
+        .where(F.unix_micros("seen") <= until[-1]).select("parent", since.alias("since")),
         "purchase_orders": counts[ORDERS_SPEC.name].select("key", "batch_id").union(known[ORDERS_SPEC.name].select("key", before))
         .groupBy(F.col("key").alias("parent")).agg(F.min("batch_id").alias("since")),
         "products": products.select(F.col("product_id").alias("parent"), before.alias("since")).distinct(),
@@ -133,9 +146,7 @@ def score_new_batches(spark: SparkSession, orders: DataFrame, lines: DataFrame,
 def scorecard(spark: SparkSession, state: str) -> DataFrame:
     """Failing rows after each batch, by table and rule, with how many failures began and ended in it."""
     scores = stored(spark, state, "scores")
-    batches = sorted(r.batch_id for r in stored(spark, state, "batches").collect())
-    rules = scores.select("table_name", "rule").distinct()
-    grid = rules.withColumn("batch_id", F.explode(F.array(*[F.lit(b).cast("bigint") for b in batches])))
+    grid = stored(spark, state, "batches").select("batch_id").crossJoin(scores.select("table_name", "rule").distinct())
     failing = F.sum(F.col("new_failures") - F.col("resolved")).over(Window.partitionBy("table_name", "rule").orderBy("batch_id"))
     return grid.join(scores, ["batch_id", "table_name", "rule"], "left").fillna(0, ["new_failures", "resolved"]) \
         .select("batch_id", "table_name", "rule", failing.alias("failing_rows"), "new_failures", "resolved") \

@@ -2,6 +2,9 @@
 
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from shopflow.operators.scorecard import first_batch_reaching
 from shopflow.plans.quality import rule_scorecard_by_batch, rule_violation_summary
 from shopflow.sources.feeds import read_feed
 
@@ -63,3 +66,10 @@ def test_scorecard_equals_full_checks_and_goes_on(spark, odd_dir, tmp_dir):
     full = {(r.table_name, r.rule): r.failing_rows for r in rule_violation_summary(spark, tmp_dir).collect()
             if r.table_name in FEEDS[:2]}
     assert {(r.table_name, r.rule): r.failing_rows for r in got if r.batch_id == last and r.failing_rows} == full
+
+
+def test_first_batch_that_reaches_a_time_among_many(spark):
+    ends, batches = [i // 2 * 10 for i in range(5000)], [3 * i for i in range(5000)]
+    times = spark.range(0, 24_991, 7)
+    got = times.select("id", first_batch_reaching(F.timestamp_micros("id"), ends, batches).alias("batch")).collect()
+    assert all(r.batch == -(-r.id // 10) * 6 for r in got)
