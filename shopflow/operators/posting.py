@@ -13,16 +13,19 @@ Read literally that is a sequential loop. It is computed here without one:
 * A round finds both kinds for all open orders at once, by prefix sums of
   demand per product along the posting sequence. The first open order is
   always decided, and usually many more are.
+* Later orders never affect earlier ones. So the sequence is cut into blocks, and
+  each round takes in the next one: orders far behind the first open one can't be
+  decided yet and cost nothing until their turn.
 * What the accepted orders took before each row that is still open is kept
-  with the row, so the next round reads open orders only.
+  with the row, so the next round reads open and new orders only.
 * Only products whose total demand exceeds their stock can refuse an
   order, so the rounds run on those products' rows alone.
 * An order may be tried in several batches until one posts it. A later try is
   accepted only once the earlier ones are refused, and void once one is accepted.
 
 A prefix sum never gathers a product's whole history in one task, even for a
-product on a large share of all lines: its rows are split into slices along the
-sequence, and a small table of slice totals supplies the offsets. Each round is
+product on a large share of all lines: its rows are split along the sequence, by
+block, and a small table of totals per block supplies the offsets. Each round is
 written once, and a restarted job continues after the last finished one.
 """
 
@@ -36,9 +39,12 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import ORDER_STATUSES
 from shopflow.operators.merge import committed_tags, snapshot_path, write_snapshot
-from shopflow.operators.stats import in_slices, sum_before
+from shopflow.operators.stats import sum_before
 from shopflow.session import checkpoint_dir, work_dir
 
+#: The posting sequence is cut into so many blocks at most, and into fewer if they would have less rows than this.
+MOST_BLOCKS, BLOCK_ROWS = 32, 250_000
+
 
 @dataclass
 class PostingInput:
@@ -105,14 +111,16 @@ def write_round(rows: DataFrame, rounds_dir: str, number: int) -> None:
     those of earlier rounds, written with those of this round.
     """
     order, one_try = Window.partitionBy("order_id"), Window.partitionBy("order_id", "batch_id")
-    earliest = F.col("batch_id") == F.min("batch_id").over(order)
     fits = F.col("taken") + F.col("_before") + F.col("qty") <= F.col("stock")
+    # Windows over an order come first: those over one of its tries then need no further shuffle.
     most = sum_before(rows, "product_id", SEQUENCE, F.col("qty"), "_before") \
-        .withColumn("accepted", F.bool_and(fits).over(one_try) & earliest).drop("_before").persist()
+        .withColumn("_earliest", F.min("batch_id").over(order)) \
+        .withColumn("accepted", F.bool_and(fits).over(one_try) & (F.col("batch_id") == F.col("_earliest"))) \
+        .withColumn("_settled", F.bool_or("accepted").over(order)).drop("_before", "_earliest").persist()
     used = F.when(F.col("accepted"), F.col("qty")).otherwise(0)
     decided = sum_before(most, "product_id", SEQUENCE, used, "_before") \
-        .withColumn("open", F.bool_and(fits).over(one_try) & ~F.bool_or("accepted").over(order)) \
-        .withColumn("taken", F.col("taken") + F.col("_before")).drop("_before")
+        .withColumn("open", F.bool_and(fits).over(one_try) & ~F.col("_settled")) \
+        .withColumn("taken", F.col("taken") + F.col("_before")).drop("_before", "_settled")
     write_snapshot(decided, rounds_dir, number)
     most.unpersist()
 
@@ -122,7 +130,8 @@ def _contended(demand: DataFrame, valid: DataFrame) -> DataFrame:
 
     Any other product can never refuse an order, whatever was accepted
     before, so only these rows take part in the rounds. Another try of an order
-    among them that has no such row gets one of no product.
+    among them that has no such row gets one of no product. ``resent`` marks the
+    orders with several tries.
     """
     totals = demand.groupBy("product_id").agg(F.sum("qty").alias("_total"), F.first("stock").alias("_stock"))
     tight = totals.where(F.col("_total") > F.col("_stock")).select("product_id")
@@ -132,7 +141,15 @@ def _contended(demand: DataFrame, valid: DataFrame) -> DataFrame:
     others = valid.join(repeated, "order_id", "left_semi").join(rows, ["order_id", "batch_id"], "left_anti")
     nothing = others.select(F.lit(None).cast(rows.schema["product_id"].dataType).alias("product_id"), "order_id", "batch_id",
                             F.lit(0).cast("bigint").alias("qty"), F.lit(0).cast("bigint").alias("stock"))
-    return rows.unionByName(nothing)
+    return rows.unionByName(nothing).join(repeated.withColumn("resent", F.lit(True)), "order_id", "left").fillna(False, "resent")
+
+
+def _arriving(block: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows of the next block with the stock ``taken`` by all orders accepted before; without tries of orders posted by then."""
+    accepted = earlier.where("accepted")
+    taken = accepted.groupBy("product_id").agg(F.sum("qty").alias("taken"))
+    return block.join(accepted.where("resent").select("order_id"), "order_id", "left_anti") \
+        .join(taken, "product_id", "left").fillna(0, "taken")
 
 
 def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResult:
@@ -149,20 +166,29 @@ def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResu
     checks = order_rule_checks(inp).checkpoint(eager=True)
     valid = checks.where(F.size("rules") == 0).select("order_id", "batch_id")
     demand = _demand(inp, valid).checkpoint(eager=True)
-    done = committed_tags(spark, rounds_dir)
-    if not done:
-        first = in_slices(_contended(demand, valid), "product_id", SEQUENCE).withColumn("taken", F.lit(0).cast("bigint"))
-        write_round(first, rounds_dir, 0)
-        done = [0]
+    if not committed_tags(spark, f"{rounds_dir}/blocks"):
+        blocks = min(MOST_BLOCKS, 1 + demand.count() // BLOCK_ROWS)
+        write_snapshot(_contended(demand, valid).repartitionByRange(blocks, *SEQUENCE).withColumn("slice", F.spark_partition_id()),
+                       f"{rounds_dir}/blocks", 0)
+    blocks = spark.read.parquet(snapshot_path(spark, f"{rounds_dir}/blocks", 0))
+    last = blocks.agg(F.max("slice")).first()[0] or 0
+    rounds = len(committed_tags(spark, rounds_dir))
+    folders = [snapshot_path(spark, rounds_dir, k) for k in range(rounds)]
     while True:
-        last = spark.read.parquet(snapshot_path(spark, rounds_dir, done[-1]))
-        still_open = last.where("open").drop("accepted", "open")
-        if still_open.isEmpty():
-            break
-        write_round(still_open, rounds_dir, done[-1] + 1)
-        done.append(done[-1] + 1)
-    rounds = len(done)
-    contended = spark.read.parquet(*[snapshot_path(spark, rounds_dir, k) for k in done])
+        new = blocks.where(F.col("slice") == rounds)
+        rows = new.withColumn("taken", F.lit(0).cast("bigint"))
+        if rounds:
+            rows = spark.read.parquet(folders[-1]).where("open").drop("accepted", "open")
+            if rounds <= last:
+                new = _arriving(new, spark.read.parquet(*folders)).persist()
+                rows = rows.unionByName(new)
+            elif rows.isEmpty():
+                break
+        write_round(rows, rounds_dir, rounds)
+        new.unpersist()
+        folders.append(snapshot_path(spark, rounds_dir, rounds))
+        rounds += 1
+    contended = spark.read.parquet(*folders)
     final = contended.groupBy("order_id", "batch_id").agg(F.bool_or("accepted").alias("ok"))
     # Valid orders without a contended product are always accepted, in their first valid try.
     accepted = F.when(F.coalesce(F.col("ok"), F.size("rules") == 0), F.col("batch_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import cleaning as C
 from shopflow.operators import quality as Q
 from shopflow.operators.current import latest_rows
-from shopflow.operators.merge import committed_tags, read_table, upsert_latest
+from shopflow.operators.merge import committed_tags, read_table, snapshot_path, upsert_latest
 from shopflow.operators.posting import PostingInput, post_orders
 from shopflow.operators.stats import exact_median, most_frequent, top_k_per_group
 from shopflow.plans.insights import email_clusters
@@ -181,6 +181,31 @@ def test_posting_matches_sequential_loop(spark):
     assert {r["product_id"]: r["stock_after"] for r in result.stock.collect()} == left
 
 
+def _scarce_posting(spark):
+    """Made-up orders that want far more of ten products than there is, and what a plain loop posts of them."""
+    rnd = random.Random(5)
+    orders = [(i, i // 10, 1, "Pending", dt.date(2024, 1, 1), Decimal("10.00")) for i in range(400)]
+    lines = [(i, p, rnd.choice([1, 2, 3]), Decimal("2.00"), None) for i in range(400) for p in rnd.sample(range(10), 2)]
+    stock = {p: 60 for p in range(10)}
+    inp = PostingInput(
+        orders=spark.createDataFrame(orders, "order_id bigint, batch_id bigint, customer_id bigint, status string, "
+                                             "order_date date, total_amount decimal(12,2)"),
+        lines=spark.createDataFrame(lines, "order_id bigint, product_id bigint, quantity int, "
+                                           "unit_price decimal(10,2), discount_pct decimal(5,2)"),
+        customers=spark.createDataFrame([(1,)], "customer_id bigint"),
+        products=spark.createDataFrame(list(stock.items()), "product_id bigint, stock_qty int"))
+    return inp, _brute_post(orders, lines, {1}, stock)
+
+
+def test_a_posting_round_leaves_out_orders_far_behind(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr("shopflow.operators.posting.BLOCK_ROWS", 200)
+    inp, (want, _) = _scarce_posting(spark)
+    result = post_orders(inp, f"{tmp_dir}/rounds")
+    assert {r["order_id"]: r["posted"] for r in result.decisions.collect()} == want
+    first = spark.read.parquet(snapshot_path(spark, f"{tmp_dir}/rounds", 0))
+    assert 0 < first.count() < 400 and first.agg(F.max("order_id")).first()[0] < 200
+
+
 def test_two_lines_that_fit_alone_but_not_together_are_refused(spark):
     inp = PostingInput(
         orders=spark.createDataFrame([(1, 0, 1, "Pending", dt.date(2024, 1, 1), Decimal("5.00"))],
