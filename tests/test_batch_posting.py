@@ -72,3 +72,8 @@ def test_equals_a_loop_over_batches_and_later_runs_go_on(spark, odd_dir, tmp_dir
     assert record["tries"].where("posted = (size(rules) > 0)").count() == 0
     assert record["posted_lines"].agg(F.sum("quantity")).first()[0] == sum(units or 0 for *_, units in want.values())
     assert scarce > 1 or any(b != p for b, p, _ in want.values() if p is not None)
+
+
+def test_equals_a_loop_when_tries_of_an_order_lie_in_several_blocks(spark, odd_dir, tmp_dir, monkeypatch):
+    monkeypatch.setattr("shopflow.operators.posting.BLOCK_ROWS", 5000)
+    test_equals_a_loop_over_batches_and_later_runs_go_on(spark, odd_dir, tmp_dir, 10)
