@@ -199,9 +199,10 @@ def _scarce_posting(spark):
 
 def test_a_posting_round_leaves_out_orders_far_behind(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr("shopflow.operators.posting.BLOCK_ROWS", 200)
-    inp, (want, _) = _scarce_posting(spark)
+    inp, (want, left) = _scarce_posting(spark)
     result = post_orders(inp, f"{tmp_dir}/rounds")
     assert {r["order_id"]: r["posted"] for r in result.decisions.collect()} == want
+    assert {r["product_id"]: r["stock_after"] for r in result.stock.collect()} == left
     first = spark.read.parquet(snapshot_path(spark, f"{tmp_dir}/rounds", 0))
     assert 0 < first.count() < 400 and first.agg(F.max("order_id")).first()[0] < 200
 
