@@ -43,7 +43,8 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "m
     counts = df.where(F.col(value).isNotNull()) \
         .groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(value).cast("double").alias("_v")) \
         .agg(F.count(F.lit(1)).alias("_n")).withColumn("_keys", F.struct(F.lit(0), *names))
-    ranked = sum_before(in_slices(counts, "_keys", ["_v"]), "_keys", ["_v"], F.col("_n"), "_before")
+    counts = in_slices(counts, "_keys", ["_v"])
+    ranked = sum_before(counts, "_keys", ["_v"], F.col("_n"), "_before")
     sizes = counts.groupBy("_keys").agg(F.sum("_n").alias("_size"))
     middle = ranked.join(sizes.withColumnRenamed("_keys", "_of"), F.col("_keys").eqNullSafe(F.col("_of")))
     low, high = F.floor((F.col("_size") + 1) / 2), F.ceil((F.col("_size") + 1) / 2)

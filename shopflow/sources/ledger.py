@@ -31,6 +31,8 @@ from __future__ import annotations
 import csv
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -263,8 +265,8 @@ def read_lines(parts: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
 
 def field_count(line):
     """Number of comma-separated fields, commas inside quotes not counted."""
-    unquoted = F.regexp_replace(line, _QUOTED, "")
-    return F.size(F.split(unquoted, ",", -1))
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED, "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
 def _parse_header(text: str) -> list[str]:
@@ -279,11 +281,15 @@ def file_intake(lines: DataFrame, parts: DataFrame) -> DataFrame:
     """Per listed file: header, status (accepted/rejected), reason and data row count."""
     nonblank = F.trim(F.col("line")) != ""
     # A header is as wide as itself, so a file's widest line tells whether any row is wider.
+    # Only numbers are aggregated, as text among them would have all lines sorted; the headers are looked up afterwards.
+    checkpoint_dir(lines.sparkSession)
     heads = lines.groupBy("file_path").agg(
-        F.min_by("line", F.when(nonblank, F.col("line_no"))).alias("header"),
         F.min(F.when(nonblank, F.col("line_no"))).alias("header_line"), F.count_if(nonblank).alias("_nonblank"),
-        F.max(F.when(nonblank, field_count(F.col("line")))).alias("_widest"), F.bool_or("bad_utf8").alias("_bad"))
-    info = parts.select("file_path", "modified_at").join(heads, "file_path", "left")
+        F.max(F.when(nonblank, field_count(F.col("line")))).alias("_widest"), F.bool_or("bad_utf8").alias("_bad")) \
+        .checkpoint(eager=True)
+    first = F.broadcast(heads.select("file_path", F.col("header_line").alias("line_no")))
+    headers = lines.join(first, ["file_path", "line_no"]).select("file_path", F.col("line").alias("header"))
+    info = parts.select("file_path", "modified_at").join(heads, "file_path", "left").join(headers, "file_path", "left")
     reason = (F.when(F.col("header").isNull(), "empty")
               .when(F.col("_bad"), "invalid_utf8")
               .when(F.col("_widest") > field_count(F.col("header")), "extra_fields"))
@@ -359,10 +365,14 @@ def parse_parts(spark: SparkSession, parts: DataFrame, aliases: dict[str, str] |
     parsed = F.from_csv(F.col("line"), wide, {"escape": '"', "mode": "PERMISSIVE", "multiLine": "true"})
     # Fields taken from ``parsed`` directly would each parse the line again.
     fields = F.transform(F.array(parsed), lambda row: F.array(*[row[f"f{i}"] for i in range(width)]))[0]
+    # Most lines have nothing that a CSV parser treats specially, and splitting these is much faster.
+    special = reduce(or_, [F.col("line").contains(c) for c in ('"', "\r", "\n", "\0")])
+    fields = F.when(special, fields).otherwise(F.split("line", ",", -1))
     aligned = data.select(F.col("file_path").alias("_file"), F.col("line_no").alias("_line"), fields.alias("_f"), "_pos")
-    raw_cols = [missing_to_null(F.try_element_at(F.col("_f"), F.col("_pos")[i])).alias(c)
-                for i, c in enumerate(columns)]
-    strings = aligned.select("_file", "_line", *raw_cols)
+    # One function over all columns: written out for each, the generated code grows too large for the JVM to compile.
+    values = F.transform("_pos", lambda at: missing_to_null(F.try_element_at(F.col("_f"), at)))
+    strings = aligned.select("_file", "_line", values.alias("_values")) \
+        .select("_file", "_line", *[F.col("_values")[i].alias(c) for i, c in enumerate(columns)])
     return ParsedParts(files=intake, strings=strings, columns=columns, positions=positions)
 
 
@@ -421,14 +431,16 @@ def _scan(spark: SparkSession, folder: str, parts: DataFrame) -> LedgerScan:
 def infer_types(strings: DataFrame, columns: list[str]) -> dict[str, str]:
     """bigint if every value is an integer, else double if every value is a number, else string.
 
-    A column without values is double. One aggregate covers all columns.
+    A column without values is double. One aggregate covers all columns; patterns
+    are tried only on values whose first character may begin a number.
     """
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(f"`{c}`")
+        may_be_number = F.ascii(v) <= ord("9")
         aggs += [F.count(v).alias(f"n{i}"),
-                 F.count_if(v.rlike(INT_PATTERN) & v.try_cast(T.LongType()).isNotNull()).alias(f"i{i}"),
-                 F.count_if(v.rlike(NUMBER_PATTERN)).alias(f"d{i}")]
+                 F.count_if(may_be_number & v.rlike(INT_PATTERN) & v.try_cast(T.LongType()).isNotNull()).alias(f"i{i}"),
+                 F.count_if(may_be_number & v.rlike(NUMBER_PATTERN)).alias(f"d{i}")]
     stats = strings.agg(*aggs).first()
     out = {}
     for i, c in enumerate(columns):

@@ -7,7 +7,7 @@ import statistics
 import pytest
 
 from shopflow.plans import ledger
-from shopflow.sources.ledger import MISSING_TOKENS, scan_ledger
+from shopflow.sources.ledger import MISSING_TOKENS, list_csv_parts, parse_parts, scan_ledger
 from shopflow.streaming.ledger import ingest_new_parts, ingested_rows, rejected_parts
 
 # Made-up ledger parts for the test: mixed header spellings and orders, quoted commas,
@@ -300,3 +300,19 @@ def test_long_fields_line_ends_in_quotes_and_repeated_names(spark, tmp_dir):
     profile = {r.column_name: r.nulls for r in ledger.ledger_audit_matrix(spark, parts).collect()}
     assert profile["Txn_ID"] == 0 and set(profile) == set(scan.columns)
     assert [r.txn_id for r in ledger.ledger_head_tail(spark, parts, 1).collect()] == [1, 3]
+
+
+def test_plain_and_quoted_lines_align_alike_with_one_function_for_all_columns(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "parts")
+    os.mkdir(folder)
+    names = [f"c{i}" for i in range(12)]
+    rows = [[" a ", "", "NA", "1"] + ["x"] * 8, ["short"]]
+    for part, quote in (("plain.csv", ""), ("quoted.csv", '"')):
+        with open(os.path.join(folder, part), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join([",".join(names)] + [",".join(f"{quote}{v}{quote}" for v in row) for row in rows]))
+    strings = parse_parts(spark, list_csv_parts(spark, folder)).strings
+    got = {(r._file.split("/")[1], r._line): tuple(r)[2:] for r in strings.collect()}
+    assert got["plain.csv", 2] == got["quoted.csv", 2] == (" a ", None, None, "1") + ("x",) * 8
+    assert got["plain.csv", 3] == got["quoted.csv", 3] == ("short",) + (None,) * 11
+    # Generated code that grows with the columns is at some point no longer compiled by the JVM.
+    assert strings._jdf.queryExecution().optimizedPlan().toString().count("#N/A") <= 1
