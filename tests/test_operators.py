@@ -207,6 +207,32 @@ def test_a_posting_round_leaves_out_orders_far_behind(spark, tmp_dir, monkeypatc
     assert 0 < first.count() < 400 and first.agg(F.max("order_id")).first()[0] < 200
 
 
+def test_a_long_chain_of_orders_for_one_product_takes_few_rounds(spark):
+    # Each made-up pair halves the stock left and then wants one more than there is.
+    wanted = [q for k in reversed(range(12)) for q in (2 ** k, 2 ** k + 1)]
+    ids = range(len(wanted))
+    inp = PostingInput(
+        orders=spark.createDataFrame([(i, 0, 1, "Pending", dt.date(2024, 1, 1), Decimal("5.00")) for i in ids],
+                                     "order_id bigint, batch_id bigint, customer_id bigint, status string, "
+                                     "order_date date, total_amount decimal(12,2)"),
+        lines=spark.createDataFrame([(i, 7, wanted[i], Decimal("1.00"), None) for i in ids],
+                                    "order_id bigint, product_id bigint, quantity int, unit_price decimal(10,2), "
+                                    "discount_pct decimal(5,2)"),
+        customers=spark.createDataFrame([(1,)], "customer_id bigint"),
+        products=spark.createDataFrame([(7, 2 ** 12)], "product_id bigint, stock_qty int"))
+    result = post_orders(inp)
+    assert {r.order_id: r.posted for r in result.decisions.collect()} == {i: i % 2 == 0 for i in ids}
+    assert result.stock.first()["stock_after"] == 1 and result.rounds <= 3
+
+
+def test_products_on_very_many_lines_are_posted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("shopflow.operators.posting.PRODUCT_ROWS", 20)
+    inp, (want, left) = _scarce_posting(spark)
+    result = post_orders(inp)
+    assert {r["order_id"]: r["posted"] for r in result.decisions.collect()} == want
+    assert {r["product_id"]: r["stock_after"] for r in result.stock.collect()} == left
+
+
 def test_two_lines_that_fit_alone_but_not_together_are_refused(spark):
     inp = PostingInput(
         orders=spark.createDataFrame([(1, 0, 1, "Pending", dt.date(2024, 1, 1), Decimal("5.00"))],
