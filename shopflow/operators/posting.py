@@ -180,7 +180,7 @@ def write_round(rows: DataFrame, rounds_dir: str, number: int, in_parts: bool =
     write_snapshot(decided.drop("fit", "_worst", "_doubts", "_next", "_is_next"), rounds_dir, number)
 
 
-def _contended(demand: DataFrame, valid: DataFrame) -> DataFrame:
+def _contended(demand: DataFrame, valid: DataFrame, several_tries: bool) -> DataFrame:
     """Demand rows of products whose total valid demand exceeds their stock.
 
     Any other product can never refuse an order, whatever was accepted
@@ -191,6 +191,8 @@ def _contended(demand: DataFrame, valid: DataFrame) -> DataFrame:
     totals = demand.groupBy("product_id").agg(F.sum("qty").alias("_total"), F.first("stock").alias("_stock"),
                                               (F.count(F.lit(1)) > PRODUCT_ROWS).alias("large"))
     rows = demand.join(totals.where(F.col("_total") > F.col("_stock")).select("product_id", "large"), "product_id")
+    if not several_tries:
+        return rows.withColumn("resent", F.lit(False))
     repeated = valid.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1") \
         .join(rows, "order_id", "left_semi").select("order_id")
     others = valid.join(repeated, "order_id", "left_semi").join(rows, ["order_id", "batch_id"], "left_anti")
@@ -226,7 +228,7 @@ def post_orders(inp: PostingInput, rounds_dir: str | None = None) -> PostingResu
     demand = _demand(inp, valid).checkpoint(eager=True)
     if not committed_tags(spark, f"{rounds_dir}/blocks"):
         blocks = min(MOST_BLOCKS, 1 + demand.count() // BLOCK_ROWS)
-        rows = _contended(demand, valid)
+        rows = _contended(demand, valid, "batch_id" in inp.lines.columns)
         write_snapshot(rows.repartitionByRange(blocks * BLOCK_PARTS, *SEQUENCE).withColumn("part", F.spark_partition_id())
                        .withColumn("block", F.floor(F.col("part") / BLOCK_PARTS).cast("int"))
                        .withColumn("part", F.when(F.col("large"), F.col("part")).otherwise(-1)).drop("large"),
